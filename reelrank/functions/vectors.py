@@ -18,10 +18,10 @@ def dot(left: Column, right: Column, size: int) -> Column:
     return sum((left[i].cast("double") * right[i] for i in range(size)), F.lit(0.0))
 
 
-def cosine(left: Column, right: Column, size: int) -> Column:
-    """The cosine of the angle between two vectors; null if either is null or all zero."""
-    lengths = F.sqrt(dot(left, left, size) * dot(right, right, size))
-    return F.try_divide(dot(left, right, size), lengths)
+def unit(vector: Column, size: int) -> Column:
+    """A vector that is not all zero, scaled to length 1; the dot product of two is their cosine."""
+    length = F.sqrt(dot(vector, vector, size))
+    return F.zip_with(vector, F.array_repeat(length, size), lambda value, by: value / by)
 
 
 def distance(left: Column, right: Column, size: int) -> Column:

@@ -26,6 +26,7 @@ from reelrank.functions.matrices import flatten, ranges
 from reelrank.functions.ratings import SCORE_SCALE
 from reelrank.operators.ranking import best_first, top_k_per_group
 from reelrank.operators.ratings import rating_pairs
+from reelrank.operators.skew import by_tile
 from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 
@@ -40,7 +41,7 @@ class OverlapLimits:
     # Movies in one basket; a user with more gets several, or a bit in the mask.
     basket_movies: int = 2048
     # Partner visits that one call counts.
-    tile_work: int = 4_000_000
+    tile_work: int = 16_000_000
 
 
 def co_rated_movies(
@@ -60,12 +61,9 @@ def co_rated_movies(
     n_tiles = task_count(ratings.sparkSession, total_work, limits.tile_work)
 
     piece = hash_bucket(F.col("n_pieces"), F.lit("piece"), "item_id")
-    entries = rated.join(movies, "item_id").withColumn("piece", piece)
-    tiles = _tiles(entries, n_tiles)
-    counts = (
-        tiles.repartition(task_count(ratings.sparkSession, n_tiles, 8), "shared", "tile")
-        .groupBy("shared", "tile")
-        .applyInArrow(lambda key, rows: _count_partners(rows, None if key[0].as_py() else k), _COUNTS_SCHEMA)
+    entries = rated.join(movies, "item_id").withColumn("piece", piece).repartition("user_id", "piece")
+    counts = by_tile(_tiles(entries, n_tiles), n_tiles).applyInArrow(
+        lambda key, rows: _count_partners(rows, k if key[0].as_py() < n_tiles else None), _COUNTS_SCHEMA
     )
     overlaps = (
         counts.groupBy("item_id", "other_item_id", "size", "n_masked")
@@ -108,60 +106,68 @@ def _describe_movies(rated: DataFrame, k: int, min_raters: int, limits: OverlapL
 
 
 def _tiles(entries: DataFrame, n_tiles: int) -> DataFrame:
-    """Rows that set some movies of one user beside one of that user's baskets, keyed by task."""
+    """Rows that set some movies of one user beside one of that user's baskets.
+
+    Tiles below ``n_tiles`` hold everything about their movies; those above hold parts of shared ones.
+    """
     # A movie that stays in every basket is counted there in full, so its mask must add nothing.
     partners = entries.where("bit = 0 OR in_all_baskets").withColumn(
         "mask", F.when(F.col("in_all_baskets"), 0).otherwise(F.col("mask"))
     )
     baskets = partners.groupBy("user_id", "piece").agg(*_packed("partner"))
 
-    shared = F.col("shared")
-    part = F.when(shared, F.col("piece")).otherwise(hash_bucket(n_tiles, "item_id"))
-    subjects = entries.groupBy("user_id", "shared", part.alias("part")).agg(*_packed("movie"))
-    tile = F.when(shared, hash_bucket(n_tiles, "user_id", "part", "piece")).otherwise(F.col("part"))
-    return subjects.join(baskets, "user_id").withColumn("tile", tile).drop("user_id", "part", "piece")
+    own_tile = F.when(~F.col("shared"), hash_bucket(n_tiles, "item_id")).alias("own_tile")
+    subjects = entries.groupBy("user_id", F.col("piece").alias("own_piece"), own_tile).agg(*_packed("movie"))
+    tile = F.coalesce("own_tile", n_tiles + hash_bucket(n_tiles, "user_id", "own_piece", "piece"))
+    rows = subjects.join(baskets, "user_id").withColumn("tile", tile)
+    return rows.drop("user_id", "own_piece", "own_tile", "piece")
 
 
 def _packed(role: str) -> list[Column]:
-    """A bounded group of movies as three parallel arrays."""
-    fields = ("item_id", "n_raters", "mask")
-    return [F.collect_list(F.struct(*fields))[name].alias(f"{role}_{name}") for name in fields]
+    """A bounded group of movies as parallel arrays. Masks are left out if all of them are 0."""
+    movies = F.collect_list(F.struct("item_id", "n_raters", "mask"))
+    return [
+        movies["item_id"].alias(f"{role}_ids"),
+        movies["n_raters"].alias(f"{role}_raters"),
+        F.when(F.bit_or("mask") != 0, movies["mask"]).alias(f"{role}_masks"),
+    ]
+
+
+class _Packed:
+    """One role's movies in a tile: the rows as small ``codes``, and what is known of each code."""
+
+    def __init__(self, tile: pa.Table, role: str) -> None:
+        ids, self.lengths = flatten(tile[f"{role}_ids"])
+        codes, self.ids = pd.factorize(ids)
+        self.codes = codes.astype(np.int32)
+        self.raters, self.masks = np.zeros(len(self.ids)), np.zeros(len(self.ids), np.int64)
+        self.raters[codes] = flatten(tile[f"{role}_raters"])[0]
+        masks, n_masks = flatten(tile[f"{role}_masks"])
+        self.masks[codes[np.repeat(n_masks > 0, self.lengths)]] = masks
 
 
 def _count_partners(tile: pa.Table, k: int | None) -> pa.Table:
     """Count how often each movie of a tile meets each partner; keep its best ``k``, or all."""
-    movie_codes, n_movies, (movie_id, movie_raters, movie_mask) = _unpack(tile, "movie")
-    partner_codes, basket_sizes, (partner_id, partner_raters, partner_mask) = _unpack(tile, "partner")
-    basket_starts = np.cumsum(basket_sizes) - basket_sizes
-    rows_by_movie = np.repeat(np.arange(tile.num_rows), n_movies)[np.argsort(movie_codes)]
+    movies, partners = _Packed(tile, "movie"), _Packed(tile, "partner")
+    basket_starts = np.cumsum(partners.lengths) - partners.lengths
+    rows_by_movie = np.repeat(np.arange(tile.num_rows), movies.lengths)[np.argsort(movies.codes)]
     found = []
-    for movie, rows in enumerate(np.split(rows_by_movie, np.cumsum(np.bincount(movie_codes))[:-1])):
-        met = partner_codes[ranges(basket_starts[rows], basket_sizes[rows])]
-        others, n_met = np.unique(met[partner_id[met] != movie_id[movie]], return_counts=True)
-        n_masked = np.bitwise_count(partner_mask[others] & movie_mask[movie]).astype(np.int64)
-        size = np.sqrt(partner_raters[others] * float(movie_raters[movie]))
-        keep = _best((n_met + n_masked) / size, partner_id[others], k)
-        found.append(
-            (np.full(len(keep), movie_id[movie]), partner_id[others[keep]], size[keep], n_masked[keep], n_met[keep])
-        )
+    for movie, rows in enumerate(np.split(rows_by_movie, np.cumsum(np.bincount(movies.codes))[:-1])):
+        met = partners.codes[ranges(basket_starts[rows], partners.lengths[rows])]
+        others, n_met = np.unique(met, return_counts=True)
+        other_ids = partners.ids[others]
+        n_masked = np.bitwise_count(partners.masks[others] & movies.masks[movie])
+        size = np.sqrt(partners.raters[others] * movies.raters[movie])
+        keep = np.arange(len(others)) if k is None else _best((n_met + n_masked) / size, other_ids, k + 1)
+        keep = keep[other_ids[keep] != movies.ids[movie]]
+        own_id = np.full(len(keep), movies.ids[movie])
+        found.append((own_id, other_ids[keep], size[keep], n_masked[keep].astype(np.int64), n_met[keep]))
     columns = [np.concatenate(parts) for parts in zip(*found)]
     return pa.table(columns, names=["item_id", "other_item_id", "size", "n_masked", "n_met"])
 
 
-def _unpack(tile: pa.Table, role: str) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Packed movies as small codes, the length of each row, and the three fields by code."""
-    ids, lengths = flatten(tile[f"{role}_item_id"])
-    codes, distinct = pd.factorize(ids)
-    example = np.empty(len(distinct), np.int64)
-    example[codes] = np.arange(len(codes))
-    fields = [flatten(tile[f"{role}_{name}"])[0][example] for name in ("n_raters", "mask")]
-    return codes.astype(np.int32), lengths, [distinct, *fields]
-
-
-def _best(scores: np.ndarray, ids: np.ndarray, k: int | None) -> np.ndarray:
-    """The indexes of the ``k`` highest scores, ties going to the smaller id; of all without ``k``."""
-    if k is None or len(scores) <= k:
-        return np.arange(len(scores))
-    keys = np.rint(scores * SCORE_SCALE)
+def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The indexes of the ``k`` highest scores; ties go to the smaller id."""
+    keys, k = np.rint(scores * SCORE_SCALE), min(k, len(scores))
     contenders = np.flatnonzero(keys >= np.partition(keys, -k)[-k])
     return contenders[np.lexsort((ids[contenders], -keys[contenders]))[:k]]

@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.catalog import is_relevance
-from reelrank.functions.matrices import flatten, from_matrix, to_lists, to_matrix
+from reelrank.functions.hashing import hash_bucket
+from reelrank.functions.matrices import flatten, from_matrix, to_matrix, to_numpy
 from reelrank.functions.ratings import SCORE_SCALE
 from reelrank.functions.text import tag_match_key
+from reelrank.operators.ranking import best_first, top_k_per_group
 from reelrank.operators.ratings import liked_pairs
+from reelrank.operators.skew import HotKeys, by_tile
 from reelrank.operators.tags import TOP_TAGS
+from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 
 # The tags are a fixed vocabulary and the length of every vector. Far more than this is a data error.
 MAX_TAGS = 16_384
 
+_TILE_VALUES = 2**24
+
 
 def tag_vocabulary(rows: DataFrame) -> list[int]:
     """The distinct ``tag_id`` values in ascending order, which is the order of vector coordinates."""
@@ -51,35 +57,37 @@ def relevance_vectors(scores: DataFrame, tag_ids: Sequence[int] | None = None) -
 
 
 def user_taste_tags(
-    ratings: DataFrame, scores: DataFrame, tags: DataFrame, k: int = TOP_TAGS
+    ratings: DataFrame,
+    scores: DataFrame,
+    tags: DataFrame,
+    k: int = TOP_TAGS,
+    tile_values: int = _TILE_VALUES,
 ) -> DataFrame:
     """Each user's ``k`` tags with the highest mean relevance over the movies that they liked.
 
-    Whole vectors are averaged, so a liked movie is one row and not one for each tag.
+    Users are hashed into tiles, and each tile receives the vectors of its movies once, so nothing
+    is shuffled per like and tag. A user with more likes than fit a tile is cut into slices.
     """
     tag_ids = tag_vocabulary(tags)
-
-    @F.arrow_udf("array<struct<tag_id: bigint, avg_relevance: double>>")
-    def strongest(means: pa.Array) -> pa.Array:
-        relevance = to_matrix(means)
-        best = np.argsort(-np.rint(relevance * SCORE_SCALE), axis=1, kind="stable")[:, :k]
-        fields = [np.array(tag_ids, np.int64)[best].ravel(), np.take_along_axis(relevance, best, 1).ravel()]
-        entries = pa.StructArray.from_arrays(fields, ["tag_id", "avg_relevance"])
-        return to_lists(entries, np.full(len(best), best.shape[1]))
-
-    sums = ", ".join(f"sum(features[{slot}]) / count(*)" for slot in range(len(tag_ids)))
-    tastes = (
-        liked_pairs(ratings)
-        .join(relevance_vectors(scores, tag_ids), "item_id")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n_movies"), F.expr(f"array({sums})").cast("array<double>").alias("means"))
+    vectors = relevance_vectors(scores, tag_ids)
+    liked = materialize(liked_pairs(ratings.join(vectors, "item_id", "left_semi")))
+    tile_rows = max(1, tile_values // max(1, len(tag_ids)))
+    fans = HotKeys(liked, "user_id", tile_rows)
+    n_tiles = task_count(ratings.sparkSession, liked.count(), tile_rows)
+
+    likes = fans.split(liked, "item_id").withColumn("tile", hash_bucket(n_tiles, *fans.join_keys))
+    likes = likes.select("tile", "user_id", "item_id", fans.is_hot.alias("is_partial"))
+    needed = likes.select("tile", "item_id").distinct().join(vectors, "item_id")
+    sums = by_tile(likes, n_tiles).cogroup(by_tile(needed, n_tiles)).applyInArrow(
+        lambda pairs, movies: _relevance_sums(pairs, movies, np.array(tag_ids, np.int64), k),
+        "user_id BIGINT, tag_id BIGINT, total DOUBLE, n_movies BIGINT",
     )
-    ranked = tastes.select("user_id", "n_movies", F.posexplode(strongest("means")))
-    return (
-        ranked.select("user_id", (F.col("pos") + 1).alias("position"), "col.*", "n_movies")
-        .join(tags, "tag_id")
-        .select("user_id", "position", "tag_id", "tag", "avg_relevance", "n_movies")
+    # After the cut in the tiles, a user has k rows, or one for each tag and slice.
+    means = sums.repartition("user_id").groupBy("user_id", "tag_id").agg(
+        (F.sum("total") / F.sum("n_movies")).alias("avg_relevance"), F.sum("n_movies").alias("n_movies")
     )
+    best = top_k_per_group(means, ["user_id"], best_first("avg_relevance", "tag_id"), k)
+    return best.join(tags, "tag_id").select("user_id", "position", "tag_id", "tag", "avg_relevance", "n_movies")
 
 
 def remap_tags(named_scores: DataFrame, current_tags: DataFrame) -> DataFrame:
@@ -88,3 +96,17 @@ def remap_tags(named_scores: DataFrame, current_tags: DataFrame) -> DataFrame:
     current = current_tags.groupBy(name).agg(F.min("tag_id").alias("tag_id"))
     exported = named_scores.select("item_id", F.col("tag_id").alias("export_tag_id"), "relevance", name)
     return exported.join(current, "name", "left").select("item_id", "export_tag_id", "tag_id", "relevance")
+
+
+def _relevance_sums(likes: pa.Table, movies: pa.Table, tag_ids: np.ndarray, k: int) -> pa.Table:
+    """Sum each user's liked vectors; keep the best ``k`` tags, or all if other tiles have more."""
+    likes, movies = likes.sort_by("user_id"), movies.sort_by("item_id")
+    liked = np.searchsorted(to_numpy(movies["item_id"]), to_numpy(likes["item_id"]))
+    users, starts, counts = np.unique(to_numpy(likes["user_id"]), return_index=True, return_counts=True)
+    totals = np.add.reduceat(to_matrix(movies["features"])[liked], starts)
+
+    kept = np.repeat(to_numpy(likes["is_partial"])[starts, None], len(tag_ids), axis=1)
+    ranking = np.argsort(-np.rint(totals / counts[:, None] * SCORE_SCALE), axis=1, kind="stable")
+    np.put_along_axis(kept, ranking[:, :k], True, axis=1)
+    user, tag = kept.nonzero()
+    return pa.table({"user_id": users[user], "tag_id": tag_ids[tag], "total": totals[kept], "n_movies": counts[user]})

@@ -37,7 +37,8 @@ def fold_in_users(model: FactorModel, ratings: DataFrame, reg_param: float = REG
 
     Ratings of cold movies are not used, and a user who has no other gets no vector.
     """
-    rated = rating_cells(ratings).join(model.item_factors, "item_id").groupBy("user_id")
+    movies = _as_columns(model.item_factors, model.rank, "item_id")
+    rated = rating_cells(ratings).join(movies, "item_id").groupBy("user_id")
     return _solve(rated, AlsParams(model.rank, reg_param=reg_param)).select("user_id", "features")
 
 
@@ -81,15 +82,16 @@ def _alternate(
     """Solve for the users and then for the movies, for as long as the caller asks."""
     user_state, movie_state = LoopState(), LoopState()
     while True:
-        rated = matrix.by_user(movies.select("item_id", "features"), "left")
+        rated = matrix.by_user(_as_columns(movies, params.rank, "item_id"), "left")
         users = _solve(rated, params, _background(movies, params))
         users = user_state.replace(users.select("user_id", "features"))
-        movies = movie_state.replace(_solve(matrix.by_movie(users), params, _background(users, params)))
+        rated = matrix.by_movie(_as_columns(users, params.rank, "user_id"))
+        movies = movie_state.replace(_solve(rated, params, _background(users, params)))
         yield users, movies
 
 
 def _solve(cells: GroupedData, params: AlsParams, background: np.ndarray | float = 0.0) -> DataFrame:
-    """The best ``features`` for each group of cells, which carry the other side's ``features``.
+    """The best ``features`` for each group of cells, which carry the other side's coordinates.
 
     With implicit feedback a row has weight ``1 + alpha * rating`` and target 1. ``background``
     supplies the weight 1 that every pair has, observed or not.
@@ -108,17 +110,22 @@ def _solve(cells: GroupedData, params: AlsParams, background: np.ndarray | float
 
     sums = cells.agg(
         _product_sums(weight, rank).alias("products"),
-        _sums([f"({target}) * features[{i}]" for i in range(rank)]).alias("moments"),
+        _sums([f"({target}) * x{i}" for i in range(rank)]).alias("moments"),
         F.sum("n").alias("n"),
         F.sum("squares").alias("squares"),
     )
     return sums.withColumn("features", solution("products", "moments", "n")).drop("products")
 
 
+def _as_columns(vectors: DataFrame, rank: int, *keys: str) -> DataFrame:
+    """Vectors as columns ``x0``, ``x1``, ..., over which the many sums compile to much less code."""
+    return vectors.selectExpr(*keys, *[f"double(features[{i}]) AS x{i}" for i in range(rank)])
+
+
 def _product_sums(weight: str, rank: int) -> Column:
     """The upper triangle of the weighted sum of each vector's product with itself."""
     entries = zip(*np.triu_indices(rank))
-    return _sums([f"double({weight}) * features[{i}] * features[{j}]" for i, j in entries])
+    return _sums([f"{weight} * x{i} * x{j}" for i, j in entries])
 
 
 def _sums(terms: list[str]) -> Column:
@@ -127,7 +134,9 @@ def _sums(terms: list[str]) -> Column:
 
 def _background(vectors: DataFrame, params: AlsParams) -> np.ndarray | float:
     """What all pairs add to an implicit-feedback system, after Hu, Koren and Volinsky (2008)."""
-    return np.array(vectors.agg(_product_sums("1", params.rank)).first()[0]) if params.implicit else 0.0
+    if not params.implicit:
+        return 0.0
+    return np.array(_as_columns(vectors, params.rank).agg(_product_sums("1", params.rank)).first()[0])
 
 
 def _training_error(solved: DataFrame, params: AlsParams) -> float | None:

@@ -17,13 +17,13 @@ from reelrank.defaults import LIST_LENGTH
 from reelrank.functions.ratings import score_key
 from reelrank.operators.ranking import top_k_per_group
 from reelrank.operators.ratings import raters
-from reelrank.operators.skew import HotKeys
+from reelrank.operators.skew import HotKeys, spread
 from reelrank.schemas import PAIR
 from reelrank.sources.scratch import materialize
 
 MIN_COMMON = 5
 
-_BITMAP_WORDS = 4
+_BITMAP_WORDS = 8
 _RATERS_PER_SLICE = 10_000
 _USERS = ["user_id", "other_user_id"]
 
@@ -46,24 +46,14 @@ def like_minded_users(
 
     new = new.join(known.groupBy("item_id").agg(F.count("*").alias("n_raters")), "item_id")
     popular = top_k_per_group(new, ["user_id"], [F.desc("n_raters"), "item_id"], min_common - 1)
-    popular = materialize(popular.select(*PAIR, "opinion"))
-    rare = new.join(popular, PAIR, "left_anti").join(_bitmaps(new, "user_id", "new", min_common), "user_id")
+    new = new.join(popular.select(*PAIR, F.lit(True).alias("is_popular")), PAIR, "left")
+    new = materialize(new.fillna({"is_popular": False}).drop("n_raters"))
 
-    crowded = HotKeys(known, "item_id", slice_rows)
-    signed = known.join(materialize(_bitmaps(known, "other_user_id", "known", min_common)), "other_user_id")
-    gap = F.abs(F.col("opinion") - F.col("other_opinion"))
-    found = (
-        crowded.split(signed, "other_user_id")
-        .repartition(history.sparkSession.sparkContext.defaultParallelism, *crowded.join_keys)
-        .join(crowded.replicate(materialize(rare)), crowded.join_keys)
-        .where(_most_in_common() >= min_common)
-        .groupBy(_USERS)
-        .agg(F.count("*").alias("n_rare"), F.sum(gap).alias("rare_gap"))
-    )
+    found = _pairs_through_rare_movies(new, known, min_common, slice_rows)
     n_common = F.col("n_rare") + F.count("other_opinion")
-    total_gap = F.col("rare_gap") + F.coalesce(F.sum(gap), F.lit(0.0))
+    total_gap = F.col("rare_gap") + F.coalesce(F.sum(_gap()), F.lit(0.0))
     compared = (
-        found.join(popular, "user_id", "left")
+        found.join(new.where("is_popular"), "user_id", "left")
         .join(known, ["other_user_id", "item_id"], "left")
         .groupBy(*_USERS, "n_rare", "rare_gap")
         .agg(n_common.alias("n_common"), (total_gap / n_common).alias("mean_gap"))
@@ -77,18 +67,43 @@ def _opinions(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(PAIR).agg(F.avg("rating").alias("opinion"))
 
 
-def _bitmaps(opinions: DataFrame, user: str, role: str, min_common: int) -> DataFrame:
-    """Movie count and bitmap words of the users who have enough movies to be compared."""
+def _gap() -> Column:
+    return F.abs(F.col("opinion") - F.col("other_opinion"))
+
+
+def _pairs_through_rare_movies(new: DataFrame, known: DataFrame, min_common: int, slice_rows: int) -> DataFrame:
+    """The pairs that may have enough in common, with ``n_rare`` and ``rare_gap`` over the rarer movies."""
+    new_bitmaps = new.groupBy("user_id").agg(*_bitmap("new"), *_bitmap("popular", "is_popular"))
+    known_bitmaps = known.groupBy("other_user_id").agg(*_bitmap("known"))
+    seekers = new.where("NOT is_popular").join(materialize(new_bitmaps), "user_id")
+    sought = known.join(materialize(known_bitmaps.where(F.col("known_movies") >= min_common)), "other_user_id")
+
+    crowded = HotKeys(known, "item_id", slice_rows)
+    return (
+        spread(crowded.split(sought, "other_user_id"), crowded.join_keys)
+        .join(crowded.replicate(seekers), crowded.join_keys)
+        .where(_most_shared("new") >= min_common)
+        .groupBy(_USERS)
+        .agg(
+            F.count("*").alias("n_rare"),
+            F.sum(_gap()).alias("rare_gap"),
+            F.max(_most_shared("popular")).alias("most_popular"),
+        )
+        .where(F.col("n_rare") + F.col("most_popular") >= min_common)
+    )
+
+
+def _bitmap(name: str, condition: str = "true") -> list[Column]:
+    """Aggregates for the number of movies that meet the condition, and for their bitmap's words."""
+    slot = f"pmod(hash(item_id), {64 * _BITMAP_WORDS})"
     words = [
-        F.expr(f"bit_or(if(slot div 64 = {word}, shiftleft(1L, slot % 64), 0L))").alias(f"{role}_{word}")
+        f"bit_or(if({condition} AND {slot} div 64 = {word}, shiftleft(1L, {slot} % 64), 0L)) AS {name}_{word}"
         for word in range(_BITMAP_WORDS)
     ]
-    slots = opinions.withColumn("slot", F.pmod(F.hash("item_id"), F.lit(64 * _BITMAP_WORDS)))
-    bitmaps = slots.groupBy(user).agg(F.count("*").alias(f"{role}_movies"), *words)
-    return bitmaps.where(F.col(f"{role}_movies") >= min_common)
+    return [F.expr(aggregate) for aggregate in (f"count_if({condition}) AS {name}_movies", *words)]
 
 
-def _most_in_common() -> Column:
-    """Each bit that only the newcomer has stands for at least one movie that is not shared."""
-    unshared = " + ".join(f"bit_count(new_{word} & ~known_{word})" for word in range(_BITMAP_WORDS))
-    return F.col("new_movies") - F.expr(unshared)
+def _most_shared(name: str) -> Column:
+    """Each bit that the known user lacks stands for at least one movie that is not shared."""
+    unshared = " + ".join(f"bit_count({name}_{word} & ~known_{word})" for word in range(_BITMAP_WORDS))
+    return F.col(f"{name}_movies") - F.expr(unshared)

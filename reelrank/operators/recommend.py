@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.defaults import LIST_LENGTH, MIN_RATINGS, THRESHOLDS
 from reelrank.functions.ratings import score_key
-from reelrank.functions.vectors import cosine
+from reelrank.functions.vectors import dot, is_zero, unit
 from reelrank.model import FactorModel
 from reelrank.operators.catalog import (
     attach_counts,
@@ -25,11 +25,13 @@ from reelrank.operators.ranking import best_first, top_k, top_k_per_group, top_k
 from reelrank.operators.ratings import liked_pairs, raters, rating_pairs
 from reelrank.operators.scoring import predict, predict_for_user
 from reelrank.operators.search import top_inner_products
-from reelrank.operators.skew import HotKeys
+from reelrank.operators.skew import HotKeys, spread
 from reelrank.sources.scratch import materialize
 
 LIST_COLUMNS = ["position", "item_id", "title", "prediction", "n_ratings"]
 
+_LIKED_PER_SLICE = 10_000
+
 
 def eligible_movies(
     model: FactorModel, movies: DataFrame, stats: DataFrame, min_ratings: int = MIN_RATINGS
@@ -177,20 +179,20 @@ def explain_lists(model: FactorModel, lists: DataFrame, ratings: DataFrame) -> D
     ``because_item_id`` and ``similarity`` are null if no liked movie has a cosine with it.
     """
     entry = ["user_id", "position", "item_id"]
-    entries = materialize(lists.join(model.item_factors, "item_id").select(*entry, "features"))
+    entries = materialize(lists.select(entry))
     readers = entries.where("position = 1").select("user_id")
-    liked = materialize(
-        liked_pairs(ratings.join(readers, "user_id", "left_semi"))
-        .join(model.item_factors, "item_id")
-        .selectExpr("user_id", "item_id AS because_item_id", "features AS liked_features")
-    )
-    fans = HotKeys(liked, "user_id")
+    liked = materialize(liked_pairs(ratings.join(readers, "user_id", "left_semi")))
+    directed = model.item_factors.where(~is_zero(F.col("features")))
+    directions = materialize(directed.select("item_id", unit(F.col("features"), model.rank).alias("direction")))
+
+    fans = HotKeys(liked, "user_id", _LIKED_PER_SLICE)
+    likes = fans.split(liked, "item_id").join(directions, "item_id")
+    likes = likes.withColumnsRenamed({"item_id": "because_item_id", "direction": "liked_direction"})
     closest = F.min(F.struct(-score_key(F.col("similarity")), "because_item_id", "similarity"))
     reasons = (
-        fans.split(liked, "because_item_id")
-        .join(fans.replicate(entries), fans.join_keys)
-        .withColumn("similarity", cosine(F.col("features"), F.col("liked_features"), model.rank))
-        .where(F.col("similarity").isNotNull())
+        spread(fans.replicate(entries).join(directions, "item_id"), fans.join_keys)
+        .join(spread(likes, fans.join_keys), fans.join_keys)
+        .withColumn("similarity", dot(F.col("direction"), F.col("liked_direction"), model.rank))
         .groupBy(entry)
         .agg(closest.alias("closest"))
     )

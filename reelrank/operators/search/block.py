@@ -1,6 +1,7 @@
 """What one task does in a search: score a batch of queries against a block of candidates."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +18,26 @@ NO_FLOOR = -1e100
 # An all-zero query ties with every candidate and wants the smallest ids, so those are seen first.
 LOWEST_IDS = 256
 
-_QUERIES_PER_SCAN = 1024
-_SCORES_PER_STEP = _QUERIES_PER_SCAN * LOWEST_IDS
+_QUERIES_PER_SCAN = 512
+_STEP = 1024
+_GROUP = 16
+_GROUPS_PER_PORTION = 8192
+
+
+class Aim(NamedTuple):
+    """Queries in a frame: a score is ``base + gain * level``, the level being how far along ``direction``."""
+
+    direction: np.ndarray
+    base: np.ndarray
+    gain: np.ndarray
+    tie_margin: np.ndarray
 
 
 class Frame:
-    """The center and spread of the candidates, which bound any score by Cauchy-Schwarz.
+    """Coordinates in which the candidates form a ball about the origin.
 
-    A candidate's radius is its distance from the center in units of the spread, and
-    ``query . candidate <= query . center + |query . spread| * radius``. The bound holds for any
-    frame; one that fits the candidates only makes it tight.
+    In them a query ranks candidates by how far they lie along its direction, which is at most their
+    radius. That bound holds in any frame; one that fits the candidates only makes it tight.
     """
 
     def __init__(self, vectors: np.ndarray) -> None:
@@ -35,20 +46,34 @@ class Frame:
         variances, self.axes = np.linalg.eigh(covariance)
         self.spread = np.sqrt(np.abs(variances) + (1e-6 * np.trace(covariance) or 1.0))
 
+    def locate(self, candidates: np.ndarray) -> np.ndarray:
+        """The coordinates of each candidate."""
+        return (candidates - self.center) @ self.axes / self.spread
+
     def radius(self, candidates: np.ndarray) -> np.ndarray:
-        """The radius of each candidate."""
-        return np.linalg.norm((candidates - self.center) @ self.axes / self.spread, axis=1)
+        """Each candidate's distance from the origin."""
+        return np.linalg.norm(self.locate(candidates), axis=1)
+
+    def aim(self, queries: np.ndarray) -> Aim:
+        """How each query sees these coordinates."""
+        stretched, base = queries @ self.axes * self.spread, queries @ self.center
+        gain = np.linalg.norm(stretched, axis=1)
+        gain[gain == 0] = 1.0
+        return Aim(stretched / gain[:, None], base, gain, 1e-9 * (1 + (1 + np.abs(base)) / gain))
 
     def radius_needed(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
         """For each query, the radius below which no candidate can reach or tie its floor."""
-        base = queries @ self.center
-        gain = np.linalg.norm(queries @ self.axes * self.spread, axis=1)
-        shortfall = floors - base - 1e-9 * (1 + np.abs(floors) + np.abs(base))
-        return np.divide(shortfall, gain, out=np.zeros_like(gain), where=(gain > 0) & (shortfall > 0))
+        aim = self.aim(queries)
+        return np.maximum((floors - aim.base) / aim.gain - aim.tie_margin, 0.0)
 
 
 class Block:
-    """Candidates in memory, outermost first, so that a query can stop well before the end."""
+    """Candidates in memory, outermost first, so that a query can stop well before the end.
+
+    Selecting among all scores would cost several times as much as computing them. So a rough scan in
+    single precision keeps only the peak of each small group of candidates, and the few groups that
+    can matter, rounding errors allowed for, are then scored exactly.
+    """
 
     def __init__(self, candidates: Rows, cosine: bool = False, frame: Frame | None = None) -> None:
         ids = to_numpy(candidates["candidate_id"])
@@ -56,79 +81,74 @@ class Block:
         self.cosine = cosine
         self.frame = frame or Frame(vectors)
         radius = self.frame.radius(vectors)
+        self.rounding = 2 * (vectors.shape[1] + 2) * float(np.finfo(np.float32).eps) * radius.max()
         radius[np.argsort(ids)[:LOWEST_IDS]] = np.inf
         order = np.lexsort((ids, -radius))
-        self.ids, self.vectors, self.radius = ids[order], vectors[order], radius[order]
+        self.ids, self.radius = ids[order], radius[order]
         self.by_id = np.argsort(self.ids)
+        self.vectors = np.pad(vectors[order], [(0, -len(ids) % _GROUP), (0, 0)])
+        self.points = self.frame.locate(self.vectors).astype(np.float32)
 
     def search(self, queries: Rows, k: int, reach: float = 1.0) -> Iterator[pa.RecordBatch]:
         """The best ``k`` candidates of this block for each query.
 
         Queries may carry ``excluded``, a list of candidate ids, and ``floor``, a score already
-        reached elsewhere. A ``reach`` below 1 gives up on distant candidates sooner than is safe.
+        reached elsewhere. A ``reach`` below 1 gives up on the inner candidates sooner than is safe.
         """
         for start in range(0, queries.num_rows, _QUERIES_PER_SCAN):
             batch = queries.slice(start, _QUERIES_PER_SCAN)
-            vectors = vectors_of(batch["vector"], self.cosine)
-            shortlist = self._shortlist(vectors, _floors(batch), self._banned(batch), k, reach)
-            rows, columns, scores, positions = self._best(vectors, *shortlist, k)
-            yield pa.record_batch({
-                "query_id": to_numpy(batch["query_id"])[rows],
-                "position": positions.astype(np.int32),
-                "candidate_id": self.ids[columns],
-                "score": scores,
-            })
-
-    def _shortlist(self, queries, floors, banned, k, reach) -> tuple[np.ndarray, np.ndarray]:
-        """The (query, candidate) indexes of all scores that reach or tie their query's k-th best."""
-        leaders = np.repeat(floors[:, None], k, axis=1)
-        active = np.arange(len(queries))
-        rows, columns, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        start = 0
-        while active.size:
-            stop = start + _SCORES_PER_STEP // active.size if start else LOWEST_IDS
-            step = queries[active] @ self.vectors[start:stop].T
-            _strike_out(step, active, start, banned)
-
-            improves = step.max(axis=1) >= _tie_margin(leaders[active, 0])
-            step, movers = step[improves], active[improves]
-            leaders[movers] = np.partition(np.hstack([leaders[movers], step]), -k, axis=1)[:, -k:]
-            cut = _tie_margin(leaders[:, 0])
-            row, column = np.divmod(np.flatnonzero(step >= cut[movers, None]), step.shape[1])
-
-            kept = scores >= cut[rows]
-            rows = np.concatenate([rows[kept], movers[row]])
-            columns = np.concatenate([columns[kept], column + start])
-            scores = np.concatenate([scores[kept], step[row, column]])
-            if len(rows) > _SCORES_PER_STEP + leaders.size:
-                rows, columns, scores, _ = self._best(queries, rows, columns, k)
-
-            if stop >= len(self.ids):
+            vectors, banned = vectors_of(batch["vector"], self.cosine), self._banned(batch)
+            promising, cuts = self._scan(vectors, _floors(batch), banned, k, reach)
+            for rows, groups in _in_portions(promising):
+                rows, columns, scores = self._rescore(vectors, rows, groups, cuts, banned)
+                yield _first_hits(to_numpy(batch["query_id"]), rows, self.ids[columns], scores, k)
+
+    def _scan(
+        self, queries: np.ndarray, floors: np.ndarray, banned: np.ndarray, k: int, reach: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, which groups can hold one of its best ``k``, and a score that those reach."""
+        aim = self.frame.aim(queries)
+        directions, margins = aim.direction.astype(np.float32), aim.tie_margin + self.rounding
+        levels = ((floors - aim.base) / aim.gain).clip(-1e30, 1e30).astype(np.float32)
+        leaders = np.repeat(levels[:, None], k, axis=1)
+        n_banned = np.bincount(banned % _QUERIES_PER_SCAN, minlength=len(queries))
+        looks_further = queries.any(axis=1) | (n_banned + k > LOWEST_IDS)
+        active, peaks = np.arange(len(queries)), []
+        for start in range(0, len(self.ids), _STEP):
+            if start:
+                active = np.flatnonzero(looks_further & (reach * self.radius[start] >= leaders[:, 0] - margins))
+            if not active.size:
                 break
-            if start == 0:
-                active = active[queries.any(axis=1) | (np.bincount(rows, minlength=active.size) < k)]
-            needed = self.frame.radius_needed(queries[active], leaders[active, 0])
-            active, start = active[reach * self.radius[stop] >= needed], stop
-        return rows, columns
-
-    def _best(self, queries, rows, columns, k) -> tuple[np.ndarray, ...]:
-        """Order a shortlist exactly. Scoring pair by pair gives equal vectors equal scores."""
-        scores = (queries[rows] * self.vectors[columns]).sum(axis=1) + 0.0
-        order = np.lexsort((self.ids[columns], -np.rint(scores * SCORE_SCALE), rows))
-        positions = np.arange(1, len(order) + 1) - np.searchsorted(rows[order], rows[order])
-        order = order[positions <= k]
-        return rows[order], columns[order], scores[order], positions[positions <= k]
-
-    def _banned(self, queries: Rows) -> tuple[np.ndarray, np.ndarray]:
-        """The (query, candidate) indexes of the excluded pairs in this block, by candidate."""
+            scores = self.points[start : start + _STEP] @ directions[active].T
+            scores[len(self.ids) - start :] = -np.inf
+            _strike_out(scores, start, active, banned)
+            found = scores.reshape(-1, _GROUP, active.size).max(axis=1).T
+            leaders[active] = np.partition(np.hstack([leaders[active], found]), -k, axis=1)[:, -k:]
+            peaks.append(np.full((len(queries), found.shape[1]), -np.inf, np.float32))
+            peaks[-1][active] = found
+        cuts = leaders[:, 0] - margins
+        return np.hstack(peaks) >= cuts[:, None], aim.base + aim.gain * cuts
+
+    def _rescore(
+        self, queries: np.ndarray, rows: np.ndarray, groups: np.ndarray, cuts: np.ndarray, banned: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query index, candidate index and score of the allowed members that reach their query's cut."""
+        members = self.vectors.reshape(-1, _GROUP, queries.shape[1])[groups]
+        scores = np.einsum("gmd,gd->gm", members, queries[rows])
+        which, member = np.divmod(np.flatnonzero(scores >= cuts[rows, None]), _GROUP)
+        rows, columns, scores = rows[which], groups[which] * _GROUP + member, scores[which, member]
+        codes = columns * _QUERIES_PER_SCAN + rows
+        allowed = (columns < len(self.ids)) & (np.append(banned, -1)[np.searchsorted(banned, codes)] != codes)
+        return rows[allowed], columns[allowed], scores[allowed]
+
+    def _banned(self, queries: Rows) -> np.ndarray:
+        """The excluded pairs within this block, as sorted codes of candidate index and query index."""
         if "excluded" not in queries.schema.names:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
+            return np.empty(0, np.int64)
         ids, lengths = flatten(queries["excluded"])
         nearest = np.searchsorted(self.ids, ids, sorter=self.by_id).clip(max=len(self.ids) - 1)
-        columns = self.by_id[nearest]
-        present = np.flatnonzero(self.ids[columns] == ids)
-        order = present[np.argsort(columns[present])]
-        return np.repeat(np.arange(len(lengths)), lengths)[order], columns[order]
+        rows, columns = np.repeat(np.arange(len(lengths)), lengths), self.by_id[nearest]
+        return np.sort((columns * _QUERIES_PER_SCAN + rows)[self.ids[columns] == ids])
 
 
 def vectors_of(column: pa.Array | pa.ChunkedArray, cosine: bool) -> np.ndarray:
@@ -143,14 +163,32 @@ def _floors(queries: Rows) -> np.ndarray:
     return np.full(queries.num_rows, NO_FLOOR)
 
 
-def _tie_margin(scores: np.ndarray) -> np.ndarray:
-    return scores - (2 + np.abs(scores)) / SCORE_SCALE
-
-
-def _strike_out(step: np.ndarray, active: np.ndarray, start: int, banned: tuple) -> None:
-    """Make the excluded pairs within one step lose to everything."""
-    rows, columns = banned
-    span = slice(*np.searchsorted(columns, [start, start + step.shape[1]]))
-    slots = np.searchsorted(active, rows[span]).clip(max=len(active) - 1)
-    live = active[slots] == rows[span]
-    step[slots[live], columns[span][live] - start] = -np.inf
+def _strike_out(scores: np.ndarray, start: int, active: np.ndarray, banned: np.ndarray) -> None:
+    """Make the excluded pairs among one step's scores lose to everything."""
+    first, last = banned.searchsorted([start * _QUERIES_PER_SCAN, (start + _STEP) * _QUERIES_PER_SCAN])
+    columns, rows = np.divmod(banned[first:last], _QUERIES_PER_SCAN)
+    slots = active.searchsorted(rows) % len(active)
+    is_active = active[slots] == rows
+    scores[columns[is_active] - start, slots[is_active]] = -np.inf
+
+
+def _in_portions(promising: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The marked (query, group) indexes, in whole queries, so that mass ties cannot exhaust memory."""
+    rows, groups = np.divmod(np.flatnonzero(promising), promising.shape[1])
+    starts = np.searchsorted(rows, rows[_GROUPS_PER_PORTION::_GROUPS_PER_PORTION])
+    return zip(np.split(rows, starts), np.split(groups, starts))
+
+
+def _first_hits(
+    query_ids: np.ndarray, rows: np.ndarray, candidate_ids: np.ndarray, scores: np.ndarray, k: int
+) -> pa.RecordBatch:
+    """The best ``k`` scored pairs of each query, in order; ``rows`` must be ascending."""
+    order = np.lexsort((candidate_ids, -np.rint(scores * SCORE_SCALE), rows.astype(np.int16)))
+    positions = np.arange(1, len(order) + 1) - np.searchsorted(rows, rows)
+    order, positions = order[positions <= k], positions[positions <= k]
+    return pa.record_batch({
+        "query_id": query_ids[rows[order]],
+        "position": positions.astype(np.int32),
+        "candidate_id": candidate_ids[order],
+        "score": scores[order],
+    })

@@ -18,6 +18,7 @@ from reelrank.operators.ranking import top_k_per_group
 from reelrank.operators.search import passes
 from reelrank.operators.search.block import Block, vectors_of
 from reelrank.operators.search.passes import SearchLimits
+from reelrank.operators.skew import spread
 from reelrank.sources.scratch import materialize
 
 _ROWS_PER_STEP = 256
@@ -56,16 +57,14 @@ def nearest_by_cosine(
     true hits of a sample; lists stay full and scores true.
     """
     queries = queries.where(~is_zero(F.col("vector"))).withColumn("excluded", F.array("query_id"))
-    # Of any number of equal vectors, only those with the k + 1 smallest ids can be on a list.
-    usable = candidates.where(~is_zero(F.col("vector")))
-    candidates = materialize(top_k_per_group(usable, ["vector"], ["candidate_id"], k + 1).drop("position"))
+    candidates = materialize(_without_surplus_copies(candidates.where(~is_zero(F.col("vector"))), k))
     n_candidates, size = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not n_candidates:
         return passes.no_hits(queries)
     broadcast_rows = limits.broadcast_values // size
     if n_candidates <= min(limits.unindexed_rows, broadcast_rows):
         block = Block(candidates.toArrow(), cosine=True)
-        return passes.search_broadcast(passes.spread_queries(queries), block, k)
+        return passes.search_broadcast(spread(queries, ["query_id"]), block, k)
 
     n_cells = max(1, min(math.ceil(n_candidates / limits.cell_rows), limits.max_cells, broadcast_rows))
     sample = passes.sample_rows(candidates, "candidate_id", n_cells, n_candidates)
@@ -74,12 +73,20 @@ def nearest_by_cosine(
     members = materialize(_with_cells(candidates, pivots))
     at_home = materialize(_with_cells(queries, pivots))
 
-    first = materialize(passes.search_cells(at_home, members, k, limits, cosine=True))
+    tile_rows = limits.tile_values // size
+    first = materialize(passes.search_cells(at_home, members, k, tile_rows, cosine=True))
     visits = _visits(passes.with_floors(at_home, first, k), pivots, reach)
-    second = passes.search_cells(visits, members, k, limits, cosine=True)
+    second = passes.search_cells(visits, members, k, tile_rows, cosine=True)
     return passes.merge_hits(first.unionByName(second), k)
 
 
+def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
+    """Of any number of equal vectors, only those with the ``k + 1`` smallest ids can be on a list."""
+    # Sorting by a hash first spares almost all comparisons of whole vectors.
+    hashed = candidates.withColumn("digest", F.xxhash64("vector"))
+    return top_k_per_group(hashed, ["digest", "vector"], ["candidate_id"], k + 1).select(candidates.columns)
+
+
 def _with_cells(rows: DataFrame, pivots: Pivots) -> DataFrame:
     @F.arrow_udf("int")
     def cell_of(vector: pa.Array) -> pa.Array:

@@ -15,6 +15,7 @@ from reelrank.functions.vectors import is_zero
 from reelrank.operators.search import passes
 from reelrank.operators.search.block import LOWEST_IDS, Block, Frame
 from reelrank.operators.search.passes import SearchLimits
+from reelrank.operators.skew import spread
 from reelrank.sources.scratch import materialize
 
 # Shell s holds radii from 2 ** (s / 16) up to the next shell; the two end shells are open.
@@ -60,7 +61,7 @@ def top_inner_products(
         first = materialize(_search_head(queries, Block(head, frame=frame), excluded, k, reach))
     unsettled = _without_settled_zeros(passes.with_floors(queries, first, k), first, k, last_low_id)
     visits = _visits(unsettled, frame, reach, tail_shell)
-    second = passes.search_cells(visits, members, k, limits, excluded=excluded)
+    second = passes.search_cells(visits, members, k, limits.tile_values // size, excluded=excluded)
     return passes.merge_hits(first.unionByName(second), k)
 
 
@@ -69,7 +70,7 @@ def _search_head(
 ) -> DataFrame:
     head_ids = queries.sparkSession.createDataFrame(pa.table({"candidate_id": head.ids}))
     in_head = excluded.join(F.broadcast(head_ids), "candidate_id", "left_semi")
-    askers = passes.with_excluded(passes.spread_queries(queries), in_head, ["query_id"])
+    askers = passes.with_excluded(spread(queries, ["query_id"]), in_head, ["query_id"])
     return passes.search_broadcast(askers, head, k, reach)
 
 

@@ -12,10 +12,12 @@ from reelrank.functions.hashing import hash_bucket, hash_fraction
 from reelrank.functions.matrices import to_numpy
 from reelrank.operators.ranking import best_first, top_k_per_group
 from reelrank.operators.search.block import HITS_SCHEMA, NO_FLOOR, Block, vectors_of
+from reelrank.operators.skew import by_tile
 from reelrank.session import task_count
 
-_TILE = ["cell", "block", "lane"]
-_SCORES_PER_TASK = 2_000_000_000
+_SCORES_PER_TASK = 4_000_000_000
+_TILES_PER_TASK = 4
+_SHORTEST_LANE = 2048
 
 
 @dataclass(frozen=True)
@@ -25,12 +27,12 @@ class SearchLimits:
     # Numbers in a broadcast block of candidates; 16 MiB of doubles.
     broadcast_values: int = 2**21
     # Candidates up to which a cosine search is cheaper without cells.
-    unindexed_rows: int = 2**15
+    unindexed_rows: int = 2**16
     # Candidates that a cosine cell should hold, and the most cells to make.
-    cell_rows: int = 1024
+    cell_rows: int = 4096
     max_cells: int = 2**14
-    # Queries, and candidates, that meet in one call; larger cells are cut into tiles.
-    tile_rows: int = 2**15
+    # Numbers in the queries, and in the candidates, that meet in one tile.
+    tile_values: int = 2**20
     # Queries that are answered exactly to tune an approximate search.
     probes: int = 512
 
@@ -66,45 +68,34 @@ def search_cells(
     visits: DataFrame,
     members: DataFrame,
     k: int,
-    limits: SearchLimits,
+    tile_rows: int,
     cosine: bool = False,
     excluded: DataFrame | None = None,
 ) -> DataFrame:
     """Score each visit, a query with a ``cell``, against the candidates that are in that cell.
 
-    A large cell is cut into blocks and a popular one into lanes of visitors, so that no call gets
-    much more than ``limits.tile_rows`` of either. Returns up to ``k`` hits for every block visited.
+    A large cell is cut into blocks and a popular one into lanes of visitors. Each block meets each
+    lane in a tile of about ``tile_rows`` a side at most, which returns up to ``k`` hits per query.
     """
-    spark = visits.sparkSession
-    sizes = members.groupBy("cell").agg(F.count("*").alias("n_members"))
-    demand = visits.groupBy("cell").agg(F.count("*").alias("n_visits"))
-    # One row per cell, and both searches cap the number of cells.
-    load = sizes.join(demand, "cell").toArrow()
-    n_scores = to_numpy(load["n_members"]).astype(float) @ to_numpy(load["n_visits"])
-    grid = F.broadcast(spark.createDataFrame(load))
-    n_blocks, n_lanes = (
-        F.ceil(F.col(count) / limits.tile_rows).cast("int") for count in ("n_members", "n_visits")
-    )
+    grid, tasks = _plan_tiles(visits, members, tile_rows)
+    n_blocks, n_lanes = F.col("n_blocks"), F.col("n_lanes")
+    tile = (F.col("first_tile") + F.col("block") * n_lanes + F.col("lane")).cast("int")
 
     placed = members.join(grid, "cell").withColumn("block", hash_bucket(n_blocks, "candidate_id"))
-    right = placed.withColumn("lane", _each_of(n_lanes)).select(*_TILE, "candidate_id", "vector")
-    left = (
-        visits.join(grid, "cell")
-        .withColumn("block", _each_of(n_blocks))
-        .select(*visits.columns, "block", hash_bucket(n_lanes, "query_id").alias("lane"))
-    )
+    blocks = placed.withColumn("lane", _each_of(n_lanes)).select(tile.alias("tile"), "candidate_id", "vector")
+    lanes = visits.join(grid, "cell").withColumn("lane", hash_bucket(n_lanes, "query_id"))
+    lanes = lanes.withColumn("block", _each_of(n_blocks))
     if excluded is not None:
         by_block = excluded.join(placed.select("candidate_id", "cell", "block"), "candidate_id")
-        left = with_excluded(left, by_block, ["query_id", "cell", "block"])
+        lanes = with_excluded(lanes, by_block, ["query_id", "cell", "block"])
+    lanes = lanes.withColumn("tile", tile).drop("block", "lane", *grid.columns)
 
     def answer(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         if not queries.num_rows or not candidates.num_rows:
             return pa.table({})
         return pa.Table.from_batches(Block(candidates, cosine).search(queries, k))
 
-    tasks = task_count(spark, n_scores, _SCORES_PER_TASK)
-    left, right = (side.toDF(*side.columns).repartition(tasks, *_TILE) for side in (left, right))
-    return left.groupBy(_TILE).cogroup(right.groupBy(_TILE)).applyInArrow(answer, HITS_SCHEMA)
+    return by_tile(lanes, tasks).cogroup(by_tile(blocks, tasks)).applyInArrow(answer, HITS_SCHEMA)
 
 
 def with_excluded(queries: DataFrame, pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -124,11 +115,6 @@ def merge_hits(hits: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(hits, ["query_id"], best_first("score", "candidate_id"), k)
 
 
-def spread_queries(queries: DataFrame) -> DataFrame:
-    """Use every core: Spark sizes tasks by bytes, and a query is few bytes but much work."""
-    return queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, "query_id")
-
-
 def probe(
     queries: DataFrame, candidates: DataFrame, k: int, limits: SearchLimits, cosine: bool = False
 ) -> ProbeHits | None:
@@ -162,5 +148,21 @@ def no_hits(queries: DataFrame) -> DataFrame:
     return queries.sparkSession.createDataFrame([], HITS_SCHEMA).limit(0)
 
 
+def _plan_tiles(visits: DataFrame, members: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
+    """How each visited cell is cut and where its tile numbers start, and the tasks that all need."""
+    spark = visits.sparkSession
+    sizes = members.groupBy("cell").agg(F.count("*").alias("n_members"))
+    demand = visits.groupBy("cell").agg(F.count("*").alias("n_visits"))
+    # One row per cell, and both searches cap the number of cells.
+    load = sizes.join(demand, "cell").toArrow().sort_by("n_members")
+    n_members, n_visits = to_numpy(load["n_members"]), to_numpy(load["n_visits"])
+    tasks = task_count(spark, n_members.astype(float) @ n_visits, _SCORES_PER_TASK)
+    lane_rows = min(tile_rows, max(_SHORTEST_LANE, n_visits.sum() // (_TILES_PER_TASK * tasks)))
+    n_blocks, n_lanes = -(-n_members // tile_rows), -(-n_visits // lane_rows)
+    first_tile = np.cumsum(n_blocks * n_lanes) - n_blocks * n_lanes
+    grid = pa.table({"cell": load["cell"], "n_blocks": n_blocks, "n_lanes": n_lanes, "first_tile": first_tile})
+    return F.broadcast(spark.createDataFrame(grid)), tasks
+
+
 def _each_of(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))

@@ -1,10 +1,12 @@
-"""Salting for the joins whose skew adaptive execution cannot repair.
+"""Even tasks for the steps whose skew adaptive execution cannot repair.
 
 Adaptive execution splits the hot partitions of a plain lookup join by itself. It cannot when one
 side keeps a fixed partitioning, or when a join is heavy through its output and not its input.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import hash_bucket
@@ -13,11 +15,29 @@ from reelrank.sources.scratch import materialize
 SLICE_ROWS = 100_000
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` over all cores, for rows that are few bytes but much work.
+
+    Spark sizes tasks by their input, and would otherwise merge such rows into a few long ones.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def by_tile(rows: DataFrame, tasks: int) -> GroupedData:
+    """Group rows by their ``tile`` number, dealing the tiles to the tasks in turn.
+
+    Tiles are few and heavy, so hashing them would leave some tasks idle and others with several.
+    """
+    # Fresh column identities let two frames with a common ancestor be cogrouped.
+    return rows.toDF(*rows.columns).repartitionById(tasks, "tile").groupBy("tile")
+
+
 class HotKeys:
     """The values of ``key`` that have over ``slice_rows`` rows, each cut into slices of that size.
 
     Join ``split(large side)`` to ``replicate(other side)`` on ``join_keys``. Only the rows of hot
-    keys are copied, and data without a hot key gets the plain join.
+    keys are copied, and data without a hot key gets the plain join. ``is_hot`` tells, on
+    rows from ``split``, whether their key has other slices.
     """
 
     def __init__(self, rows: DataFrame, key: str, slice_rows: int = SLICE_ROWS) -> None:
@@ -26,13 +46,14 @@ class HotKeys:
         self._hot = materialize(rows.groupBy(key).agg(slices).where("n_slices > 1"))
         self._found = not self._hot.isEmpty()
         self.join_keys = [key, "slice"] if self._found else [key]
+        self.is_hot = F.col("n_slices") > 1 if self._found else F.lit(False)
 
     def split(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Deal each hot key's rows over its slices, by a column that varies within the key."""
         if not self._found:
             return rows
         slice_of_row = hash_bucket(F.col("n_slices"), F.lit("slice"), spread_by)
-        return self._with_counts(rows).withColumn("slice", slice_of_row).drop("n_slices")
+        return self._with_counts(rows).withColumn("slice", slice_of_row)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each hot key's rows to all of its slices."""

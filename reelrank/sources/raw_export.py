@@ -1,8 +1,9 @@
 """Line-by-line parsing of export files that may be damaged.
 
 Each parser takes a frame with a ``line`` column, batch or streaming, and adds the typed columns and
-an ``outcome``: ``stored``, ``header``, or the reason why the line is bad. A CSV reader would guess
-at a stray quote or run on into the next line; matching whole lines keeps damage to its own line.
+an ``outcome``: ``stored``, ``header``, or the reason why the line is bad. The typed columns mean
+something only for stored lines. A CSV reader would guess at a stray quote or run on into the next
+line; matching whole lines keeps damage to its own line.
 """
 
 from collections.abc import Mapping
@@ -23,11 +24,16 @@ LINES_SCHEMA = "line STRING"
 
 # Ids fit 64 bits, times are epoch seconds, and decimals have neither sign nor exponent.
 ID = "[0-9]{1,18}"
+OPTIONAL_ID = f"(?:{ID})?"
+QUOTABLE_ID = f'(?:{ID}|"{ID}")'
 SECONDS = "[0-9]{1,10}"
 DECIMAL = r"[0-9]+(?:\.[0-9]+)?"
 # A field is quoted with inner quotes doubled, or free of commas and quotes. The quantifiers are
 # possessive so that a very long field cannot overflow the matcher's stack.
 FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
+# Anything up to the next comma, and anything at all.
+PLAIN = "[^,]*+"
+REST = "(?s:.*+)"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -80,127 +86,120 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     """Parse ratings. An unreadable time becomes null, and further fields are ignored."""
     user, movie, stars, seconds = _plain_fields(4)
     columns = {
-        "user_id": _whole_number(user, ID),
-        "item_id": _whole_number(movie, ID),
-        "rating": _decimal(stars),
-        "rated_at": event_time(_whole_number(seconds, SECONDS)),
+        "user_id": user.try_cast("bigint"),
+        "item_id": movie.try_cast("bigint"),
+        "rating": stars.try_cast("double"),
+        "rated_at": _time(seconds),
     }
     checks = {
-        "too_few_fields": stars.isNotNull(),
-        "bad_id": _present("user_id", "item_id"),
-        "bad_rating": on_scale(F.col("rating")),
+        "too_few_fields": _line_is(PLAIN, PLAIN, REST),
+        "bad_id": _line_is(ID, ID, REST),
+        "bad_rating": on_scale(_third_decimal()),
     }
-    return _classify(lines, csv_files.RATINGS_CSV, columns, checks)
+    return _with_outcome(lines.withColumns(columns), csv_files.RATINGS_CSV, checks)
 
 
 def parse_movies(lines: DataFrame) -> DataFrame:
     """Parse the catalog. Text is unquoted and otherwise unchanged; empty text becomes null."""
-    well_formed, (movie, title, genres) = _quotable_fields(3)
-    columns = {"item_id": _whole_number(movie, ID), "title": title, "genres": genres}
-    checks = {"bad_fields": well_formed, "bad_id": _present("item_id")}
-    return _classify(lines, csv_files.MOVIES_CSV, columns, checks)
+    movie, title, genres = _unquoted_fields(3)
+    columns = {"item_id": movie.try_cast("bigint"), "title": title, "genres": genres}
+    checks = {"bad_fields": _line_is(FIELD, FIELD, FIELD), "bad_id": _line_is(QUOTABLE_ID, REST)}
+    return _with_outcome(lines.withColumns(columns), csv_files.MOVIES_CSV, checks)
 
 
 def parse_tags(lines: DataFrame) -> DataFrame:
     """Parse free-text tags. An empty tag and an unreadable time become null."""
-    well_formed, (user, movie, tag, seconds) = _quotable_fields(4)
+    user, movie, tag, seconds = _unquoted_fields(4)
     columns = {
-        "user_id": _whole_number(user, ID),
-        "item_id": _whole_number(movie, ID),
+        "user_id": user.try_cast("bigint"),
+        "item_id": movie.try_cast("bigint"),
         "tag": tag,
-        "tagged_at": event_time(_whole_number(seconds, SECONDS)),
+        "tagged_at": _time(seconds),
     }
-    checks = {"bad_fields": well_formed, "bad_id": _present("user_id", "item_id")}
-    return _classify(lines, csv_files.TAGS_CSV, columns, checks)
+    checks = {
+        "bad_fields": _line_is(FIELD, FIELD, FIELD, FIELD),
+        "bad_id": _line_is(QUOTABLE_ID, QUOTABLE_ID, REST),
+    }
+    return _with_outcome(lines.withColumns(columns), csv_files.TAGS_CSV, checks)
 
 
 def parse_links(lines: DataFrame) -> DataFrame:
     """Parse outside ids. Either may be empty, and ``imdb_id`` stays text for its leading zeros."""
-    movie, imdb, tmdb, surplus = _plain_fields(4)
+    movie, imdb, tmdb = _plain_fields(3)
     columns = {
-        "item_id": _whole_number(movie, ID),
+        "item_id": movie.try_cast("bigint"),
         "imdb_id": F.nullif(imdb, F.lit("")),
-        "tmdb_id": _whole_number(tmdb, ID),
+        "tmdb_id": tmdb.try_cast("bigint"),
     }
     checks = {
-        "bad_fields": tmdb.isNotNull() & surplus.isNull(),
-        "bad_id": _present("item_id"),
-        "bad_outside_id": _matches(imdb, f"(?:{ID})?") & _matches(tmdb, f"(?:{ID})?"),
+        "bad_fields": _line_is(PLAIN, PLAIN, PLAIN),
+        "bad_id": _line_is(ID, REST),
+        "bad_outside_id": _line_is(ID, OPTIONAL_ID, OPTIONAL_ID),
     }
-    return _classify(lines, csv_files.LINKS_CSV, columns, checks)
+    return _with_outcome(lines.withColumns(columns), csv_files.LINKS_CSV, checks)
 
 
 def parse_genome_tags(lines: DataFrame) -> DataFrame:
     """Parse the names of an export's relevance tags."""
-    (tag_id,) = _plain_fields(1)
-    well_formed, (_, name) = _quotable_fields(2)
-    columns = {"tag_id": _whole_number(tag_id, ID), "tag": name}
-    checks = {"bad_fields": well_formed, "bad_id": _present("tag_id"), "no_name": _present("tag")}
-    return _classify(lines, csv_files.GENOME_TAGS_CSV, columns, checks)
+    tag_id, name = _unquoted_fields(2)
+    columns = {"tag_id": tag_id.try_cast("bigint"), "tag": name}
+    checks = {"bad_fields": _line_is(FIELD, FIELD), "bad_id": _line_is(ID, REST), "no_name": name.isNotNull()}
+    return _with_outcome(lines.withColumns(columns), csv_files.GENOME_TAGS_CSV, checks)
 
 
 def parse_genome_scores(lines: DataFrame, tag_names: DataFrame) -> DataFrame:
     """Parse relevance scores and name their tags from the same export's ``(tag_id, tag)``."""
-    movie, tag_id, relevance, surplus = _plain_fields(4)
+    movie, tag_id, relevance = _plain_fields(3)
     columns = {
-        "item_id": _whole_number(movie, ID),
-        "tag_id": _whole_number(tag_id, ID),
-        "relevance": _decimal(relevance),
+        "item_id": movie.try_cast("bigint"),
+        "tag_id": tag_id.try_cast("bigint"),
+        "relevance": relevance.try_cast("double"),
     }
     checks = {
-        "bad_fields": relevance.isNotNull() & surplus.isNull(),
-        "bad_id": _present("item_id", "tag_id"),
-        "bad_relevance": is_relevance(F.col("relevance")),
+        "bad_fields": _line_is(PLAIN, PLAIN, PLAIN),
+        "bad_id": _line_is(ID, ID, REST),
+        "bad_relevance": is_relevance(_third_decimal()),
+        "unknown_tag": F.col("tag").isNotNull(),
     }
-    scores = _classify(lines, csv_files.GENOME_SCORES_CSV, columns, checks)
-    unnamed = (F.col("outcome") == STORED) & F.col("tag").isNull()
-    return (
-        scores.join(tag_names, "tag_id", "left")
-        .withColumn("outcome", F.when(unnamed, "unknown_tag").otherwise(F.col("outcome")))
-        .select("line", "item_id", "tag_id", "tag", "relevance", "outcome")
-    )
+    named = lines.withColumns(columns).join(tag_names, "tag_id", "left")
+    named = named.select("line", "item_id", "tag_id", "tag", "relevance")
+    return _with_outcome(named, csv_files.GENOME_SCORES_CSV, checks)
 
 
-def _classify(
-    lines: DataFrame, layout: CsvLayout, columns: dict[str, Column], checks: Mapping[str, Column]
-) -> DataFrame:
-    """Add ``columns``, and as the outcome the name of the first check that does not hold."""
+def _with_outcome(lines: DataFrame, layout: CsvLayout, checks: Mapping[str, Column]) -> DataFrame:
+    """Add the outcome, which for a bad line is the name of the first check that does not hold."""
     outcome = F.when(F.col("line") == layout.header, HEADER)
     for reason, holds in checks.items():
         outcome = outcome.when(~holds.eqNullSafe(True), reason)
-    return lines.withColumns(columns).withColumn("outcome", outcome.otherwise(STORED))
-
-
-def _plain_fields(count: int) -> list[Column]:
-    """The first fields between commas, null where the line has ended."""
-    pieces = F.split("line", ",")
-    return [F.get(pieces, index) for index in range(count)]
+    return lines.withColumn("outcome", outcome.otherwise(STORED))
 
 
-def _quotable_fields(count: int) -> tuple[Column, list[Column]]:
-    """Whether the line is exactly ``count`` CSV fields, and their unquoted text, null if empty."""
-    pattern = r"\A" + ",".join([FIELD] * count) + r"\z"
-    fields = [F.regexp_extract("line", pattern, group) for group in range(1, count + 1)]
-    return F.col("line").rlike(pattern), [_unquote(field) for field in fields]
+def _exactly(*fields: str) -> str:
+    return r"\A" + ",".join(fields) + r"\z"
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"|"\z', "")
-    return F.nullif(F.replace(inner, F.lit('""'), F.lit('"')), F.lit(""))
+def _line_is(*fields: str) -> Column:
+    return F.col("line").rlike(_exactly(*fields))
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
+def _third_decimal() -> Column:
+    """The third field as a number if it is a plain decimal, otherwise null."""
+    return F.regexp_extract("line", _exactly(PLAIN, PLAIN, f"({DECIMAL})(?:,{REST})?"), 1).try_cast("double")
 
 
-def _whole_number(text: Column, pattern: str) -> Column:
-    return F.when(_matches(text, pattern), text).cast("bigint")
+def _plain_fields(count: int) -> list[Column]:
+    """The first fields between commas, null where the line has ended."""
+    pieces = F.split("line", ",")
+    return [F.get(pieces, index) for index in range(count)]
 
 
-def _decimal(text: Column) -> Column:
-    return F.when(_matches(text, DECIMAL), text).cast("double")
+def _unquoted_fields(count: int) -> list[Column]:
+    """The text of a line of exactly ``count`` CSV fields, null where it is empty."""
+    pattern = _exactly(*[FIELD] * count)
+    fields = [F.regexp_extract("line", pattern, group) for group in range(1, count + 1)]
+    inner = [F.regexp_replace(field, r'\A"|"\z', "") for field in fields]
+    return [F.nullif(F.replace(text, F.lit('""'), F.lit('"')), F.lit("")) for text in inner]
 
 
-def _present(first: str, *others: str) -> Column:
-    present = F.col(first).isNotNull()
-    return present & _present(*others) if others else present
+def _time(seconds: Column) -> Column:
+    return event_time(F.when(seconds.rlike(_exactly(SECONDS)), seconds).cast("bigint"))

@@ -76,4 +76,4 @@ def test_a_salted_join_has_even_groups_and_the_plain_result(spark, skewed):
     names, hot = spark.range(100).selectExpr("id AS user_id", "-id AS name"), HotKeys(skewed, "user_id", 1000)
     split = hot.split(skewed, "item_id")
     assert split.groupBy(hot.join_keys).count().agg(F.max("count")).first()[0] < 1200
-    assert_same_rows(split.join(hot.replicate(names), hot.join_keys).drop("slice"), skewed.join(names, "user_id"))
+    assert_same_rows(split.join(hot.replicate(names), hot.join_keys).drop("slice", "n_slices"), skewed.join(names, "user_id"))

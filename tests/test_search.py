@@ -11,7 +11,7 @@ from reelrank.operators.search.block import Block
 from tests.brute_force import best_lists
 from tests.support import assert_same_rows, rows_of
 
-TIGHT = SearchLimits(broadcast_values=400, unindexed_rows=50, cell_rows=40, tile_rows=64, probes=200)
+TIGHT = SearchLimits(broadcast_values=400, unindexed_rows=50, cell_rows=40, tile_values=256, probes=200)
 BOTH_WAYS = pytest.mark.parametrize("limits", [SearchLimits(), TIGHT], ids=["broadcast", "cells"])
 
 
@@ -85,7 +85,7 @@ def test_cosines_are_exact(spark, limits):
 def test_a_search_needs_no_broadcast_head(spark):
     rng = np.random.default_rng(3)
     queries, candidates = awkward_vectors(rng, 30), dict.fromkeys(range(40), np.ones(4))
-    limits = SearchLimits(broadcast_values=0, tile_rows=8)
+    limits = SearchLimits(broadcast_values=0, tile_values=32)
     hits = top_inner_products(*frames(spark, queries, candidates), 3, pair_frame(spark, []), limits=limits)
     assert_same_rows(hits, best_lists(queries, candidates, 3))
 
