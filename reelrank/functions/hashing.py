@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PAIR_HASH_RANGE = 2**32
 _FRACTION_STEPS = 2**52
 
 

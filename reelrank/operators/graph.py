@@ -30,7 +30,7 @@ def dense_core(
     degree = F.count("*").alias("degree")
     with rating_matrix(ratings) as matrix:
         loop = LoopState()
-        counted, n_before = matrix.cells.groupBy("item_id").agg(degree), None
+        counted, n_before = matrix.movies, None
         while True:
             movies = loop.replace(counted.where(F.col("degree") >= min_raters))
             users = matrix.by_user(movies.select("item_id")).agg(degree)

@@ -57,7 +57,9 @@ def warm_start(
     params = AlsParams(rank, max_iter, reg_param)
     errors: list[float] = []
     with rating_matrix(ratings) as matrix:
-        for users, movies in islice(_alternate(matrix, item_factors, params), max_iter):
+        start = matrix.movies.join(item_factors, "item_id", "left")
+        start = start.withColumn("features", F.coalesce("features", F.lit([0.0] * rank)))
+        for users, movies in islice(_alternate(matrix, start, params), max_iter):
             error = _training_error(movies, params)
             if error is None:
                 break
@@ -72,7 +74,7 @@ def fit_by_sums(ratings: DataFrame, params: AlsParams) -> tuple[DataFrame, DataF
     """User and movie vectors from a random start, never holding all ratings of an id in one task."""
     draws = [hash_fraction(F.lit(params.seed), F.lit(i), "item_id") for i in range(params.rank)]
     with rating_matrix(ratings) as matrix:
-        start = matrix.cells.select("item_id").distinct().withColumn("features", F.array(*draws))
+        start = matrix.movies.withColumn("features", F.array(*draws))
         return next(islice(_alternate(matrix, start, params), params.max_iter - 1, None))
 
 
@@ -82,7 +84,7 @@ def _alternate(
     """Solve for the users and then for the movies, for as long as the caller asks."""
     user_state, movie_state = LoopState(), LoopState()
     while True:
-        rated = matrix.by_user(_as_columns(movies, params.rank, "item_id"), "left")
+        rated = matrix.by_user(_as_columns(movies, params.rank, "item_id"))
         users = _solve(rated, params, _background(movies, params))
         users = user_state.replace(users.select("user_id", "features"))
         rated = matrix.by_movie(_as_columns(users, params.rank, "user_id"))
@@ -129,7 +131,7 @@ def _product_sums(weight: str, rank: int) -> Column:
 
 
 def _sums(terms: list[str]) -> Column:
-    return F.expr("array(" + ", ".join(f"coalesce(sum({term}), 0D)" for term in terms) + ")")
+    return F.expr("array(" + ", ".join(f"sum({term})" for term in terms) + ")")
 
 
 def _background(vectors: DataFrame, params: AlsParams) -> np.ndarray | float:

@@ -13,7 +13,9 @@ from reelrank.schemas import PAIR
 
 def later_likes(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The pairs that were liked among the arrivals and never rated in the history."""
-    return liked_pairs(arrivals).join(rating_pairs(history).distinct(), PAIR, "left_anti")
+    liked = liked_pairs(arrivals)
+    rated_before = rating_pairs(history).join(liked, PAIR, "left_semi").distinct()
+    return liked.join(rated_before, PAIR, "left_anti")
 
 
 def ranking_metrics(

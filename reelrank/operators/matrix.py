@@ -14,6 +14,8 @@ from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 
 _CELLS_PER_TASK = 4_000_000
+# Movie values of up to 128 MiB are worth a broadcast, since it spares a shuffle of all the ratings.
+_MAX_BROADCAST_VALUES = 2**24
 
 
 def rating_cells(ratings: DataFrame) -> DataFrame:
@@ -28,20 +30,24 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
 class RatingMatrix:
     """``rating_cells``, kept partitioned by user, with very active users cut into slices.
 
-    User values travel to the cells, and sums per movie are combined within each task, so neither a
-    hot user nor a hot movie overloads one. The cells themselves are shuffled again only when the
-    movie values are too many for Spark to broadcast.
+    Values travel to the cells, and sums per movie are combined within each task, so neither a hot user
+    nor a hot movie overloads one. The cells are shuffled again only if the movie values are too many to
+    broadcast. ``movies`` has the ``item_id`` and the number of raters, ``degree``, of every movie.
     """
 
     cells: DataFrame
     active_users: HotKeys
+    movies: DataFrame
+    n_movies: int
 
-    def by_user(self, movie_values: DataFrame, how: str = "inner") -> GroupedData:
-        """The cells beside their movie's values, ready to be summed per user."""
-        return self.cells.join(movie_values, "item_id", how).groupBy("user_id")
+    def by_user(self, movie_values: DataFrame) -> GroupedData:
+        """The cells beside a row of numbers for some or all of ``movies``, ready to be summed per user."""
+        if self.n_movies * len(movie_values.columns) <= _MAX_BROADCAST_VALUES:
+            movie_values = F.broadcast(movie_values)
+        return self.cells.join(movie_values, "item_id").groupBy("user_id")
 
     def by_movie(self, user_values: DataFrame) -> GroupedData:
-        """The cells beside their user's values, ready to be summed per movie."""
+        """The cells beside a row of numbers for some or all users, ready to be summed per movie."""
         values = self.active_users.replicate(user_values)
         return self.cells.join(values, self.active_users.join_keys).groupBy("item_id")
 
@@ -50,9 +56,12 @@ class RatingMatrix:
 def rating_matrix(ratings: DataFrame, slice_rows: int = SLICE_ROWS) -> Iterator[RatingMatrix]:
     """Cache the matrix for the length of a block. A lost part is rebuilt from a scratch table."""
     cells = materialize(rating_cells(ratings))
+    movies = materialize(cells.groupBy("item_id").agg(F.count("*").alias("degree")))
+    n_movies, n_cells = movies.agg(F.count("*"), F.sum("degree")).first()
     active_users = HotKeys(cells, "user_id", slice_rows)
-    keys, tasks = active_users.join_keys, task_count(cells.sparkSession, cells.count(), _CELLS_PER_TASK)
+    keys, tasks = active_users.join_keys, task_count(cells.sparkSession, n_cells or 0, _CELLS_PER_TASK)
     laid_out = active_users.split(cells, "item_id").repartition(tasks, *keys).sortWithinPartitions(keys)
     with cached(laid_out):
+        # Once the cache is filled, the planner knows its partitioning and does not shuffle it again.
         laid_out.count()
-        yield RatingMatrix(laid_out, active_users)
+        yield RatingMatrix(laid_out, active_users, movies, n_movies)

@@ -7,12 +7,13 @@ from reelrank.functions.vectors import dot
 from reelrank.model import FactorModel
 from reelrank.operators.ratings import rating_pairs
 from reelrank.schemas import PAIR
+from reelrank.sources.scratch import materialize
 
 
 def with_predictions(model: FactorModel, rows: DataFrame) -> DataFrame:
     """Add ``cold_user``, ``cold_movie`` and ``prediction``, which is null if either is cold.
 
-    Every row is kept, and ``rows`` may be a stream. Both joins are lookups in a table with unique
+    Every row is kept. Both joins are lookups in a table with unique
     keys, which Spark broadcasts if it is small and otherwise splits around a hot key.
     """
     users = model.user_factors.select("user_id", F.col("features").alias("user_vector"))
@@ -63,7 +64,8 @@ def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     Predictions are reduced to one per pair first, since they repeat whenever the requests did.
     """
     once = predictions.groupBy(PAIR).agg(F.max("prediction").alias("prediction"))
-    return ratings.join(once, PAIR)
+    # Spark splits a hot pair only if both sides are shuffled for the join, so ``once`` is written first.
+    return ratings.join(materialize(once), PAIR)
 
 
 def _request_status() -> Column:

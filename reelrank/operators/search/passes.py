@@ -13,7 +13,7 @@ from reelrank.functions.matrices import to_numpy
 from reelrank.operators.ranking import best_first, top_k_per_group
 from reelrank.operators.search.block import HITS_SCHEMA, NO_FLOOR, Block, vectors_of
 from reelrank.operators.skew import by_tile
-from reelrank.session import task_count
+from reelrank.session import local_table, task_count
 
 _SCORES_PER_TASK = 4_000_000_000
 _TILES_PER_TASK = 4
@@ -145,7 +145,7 @@ def reach_for(recall: float, needed: np.ndarray, allowed: np.ndarray) -> float:
 
 def no_hits(queries: DataFrame) -> DataFrame:
     """The result of a search without candidates."""
-    return queries.sparkSession.createDataFrame([], HITS_SCHEMA).limit(0)
+    return local_table(queries.sparkSession, [], HITS_SCHEMA)
 
 
 def _plan_tiles(visits: DataFrame, members: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:

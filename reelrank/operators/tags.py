@@ -49,3 +49,15 @@ def movie_profiles(
         .join(top_tag, "item_id", "left")
         .fillna({"n_taggers": 0})
     )
+
+
+def side_data_coverage(links: DataFrame, applications: DataFrame, named_scores: DataFrame) -> DataFrame:
+    """For every movie in any of the three: its outside ids, its tags' count and length, its relevances."""
+    tagged = applications.groupBy("item_id").agg(
+        F.count("*").alias("n_tag_applications"), F.sum(F.length("tag")).alias("n_tag_characters")
+    )
+    scored = named_scores.where(is_relevance(F.col("relevance"))).groupBy("item_id").agg(
+        F.count("*").alias("n_relevances"), F.avg("relevance").alias("avg_relevance")
+    )
+    every_movie = links.join(tagged, "item_id", "full").join(scored, "item_id", "full")
+    return every_movie.fillna(0, ["n_tag_applications", "n_tag_characters", "n_relevances"])

@@ -18,6 +18,10 @@ from reelrank.sources.scratch import materialize
 # MLlib keeps a block of ratings in one task's memory, at 8 bytes each.
 MAX_BLOCK_RATINGS = 20_000_000
 
+# An id with this share of the ratings holds up every iteration, unless even that is very little work.
+_HOT_SHARE = 0.25
+_HARMLESS_RATINGS = 1_000_000
+
 _MAX_CODE = 2**31 - 1
 _CODE_BUCKETS = 4099
 _RATINGS_PER_BLOCK_PAIR = 10_000
@@ -28,8 +32,8 @@ class Trainer:
     """Ratings prepared once for any number of fits, on all of their rows or on parts.
 
     MLlib takes 32-bit ids, so users and movies are given codes, and models are translated back. It
-    also puts all ratings of an id in one block. If an id has more than ``max_block_ratings``, or the
-    codes run out, the fit is done by ``least_squares.fit_by_sums``, which has neither limit.
+    also puts all ratings of an id in one block. If one id would overfill a block or dominate the work,
+    or the codes run out, the fit is done by ``least_squares.fit_by_sums``, which has neither limit.
 
     ``ratings`` has the given columns plus the codes. With ``reuse`` it is a scratch table, which
     pays off from the second fit on.
@@ -42,7 +46,8 @@ class Trainer:
         totals = ids.agg(F.sum("n_ratings"), F.max("n_ratings"), F.max("code")).first()
         both_sides, busiest, last_code = (total or 0 for total in totals)
         self._n_ratings = both_sides // 2
-        self._suits_mllib = busiest <= max_block_ratings and last_code <= _MAX_CODE
+        tolerable = min(max_block_ratings, max(_HARMLESS_RATINGS, _HOT_SHARE * self._n_ratings))
+        self._suits_mllib = busiest <= tolerable and last_code <= _MAX_CODE
         self._users = ids.where("side = 'user'").selectExpr("id AS user_id", "code AS user_code")
         self._movies = ids.where("side = 'movie'").selectExpr("id AS item_id", "code AS item_code")
         if self._suits_mllib:
@@ -59,7 +64,7 @@ class Trainer:
             users, movies = fit_by_sums(rows, params)
         else:
             params = replace(params, num_blocks=params.num_blocks or block_count(n_ratings))
-            fitted = _estimator(params).fit(rows)
+            fitted = _estimator(params, n_ratings).fit(rows)
             users = fitted.userFactors.toDF("user_code", "features").join(self._users, "user_code")
             movies = fitted.itemFactors.toDF("item_code", "features").join(self._movies, "item_code")
         return FactorModel(
@@ -114,7 +119,9 @@ def _with_codes(ids: DataFrame) -> DataFrame:
     return ids.withColumn("code", place * _CODE_BUCKETS + bucket)
 
 
-def _estimator(params: AlsParams) -> ALS:
+def _estimator(params: AlsParams, n_ratings: int) -> ALS:
+    # A short fit on few ratings recovers a lost block from its lineage faster than it can checkpoint.
+    is_quick = n_ratings <= _HARMLESS_RATINGS and params.max_iter <= 2 * _CHECKPOINT_INTERVAL
     return ALS(
         userCol="user_code",
         itemCol="item_code",
@@ -126,5 +133,5 @@ def _estimator(params: AlsParams) -> ALS:
         alpha=params.alpha,
         numUserBlocks=params.num_blocks,
         numItemBlocks=params.num_blocks,
-        checkpointInterval=_CHECKPOINT_INTERVAL,
+        checkpointInterval=-1 if is_quick else _CHECKPOINT_INTERVAL,
     )

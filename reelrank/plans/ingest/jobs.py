@@ -11,6 +11,7 @@ from reelrank.operators.catalog import movie_titles
 from reelrank.operators.genome import remap_tags
 from reelrank.operators.ratings import counted_ratings
 from reelrank.operators.stats import with_item_stats
+from reelrank.operators.tags import side_data_coverage
 from reelrank.sources import csv_files, raw_export
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.ingested import store_parsed
@@ -79,10 +80,29 @@ def load_complete_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     they show whether anything was lost on the way.
     """
     data, out, export = Dataset(spark, data_dir), output_folder(spark, out_dir), new_folder(spark, "export")
-    csv_files.write_csv(data.table("ratings"), f"{export}/ratings.csv", csv_files.RATINGS_CSV)
-    csv_files.write_csv(data.movies, f"{export}/movies.csv", csv_files.MOVIES_CSV)
-    ratings = publish_table(csv_files.read_ratings(spark, f"{export}/ratings.csv"), f"{out}/ratings")
-    movies = csv_files.read_movies(spark, f"{export}/movies.csv", multiline=True)
-    movies = publish_table(movies, f"{out}/movies")
+    ratings_csv = _export(data.table("ratings"), export, csv_files.RATINGS_CSV)
+    movies_csv = _export(data.movies, export, csv_files.MOVIES_CSV)
+    ratings = publish_table(csv_files.read_ratings(spark, ratings_csv), f"{out}/ratings")
+    movies = publish_table(csv_files.read_movies(spark, movies_csv, multiline=True), f"{out}/movies")
     counts = with_item_stats(movie_titles(movies), counted_ratings(ratings))
     return publish_table(counts, f"{out}/movie_counts")
+
+
+def load_side_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export all tags, links and relevance as CSV, load and store them, and sum up each movie's."""
+    data, out, export = Dataset(spark, data_dir), output_folder(spark, out_dir), new_folder(spark, "export")
+    tags_csv = _export(data.table("movie_tags"), export, csv_files.TAGS_CSV)
+    links_csv = _export(data.table("movie_links"), export, csv_files.LINKS_CSV)
+    scores_csv = _export(data.table("genome_scores"), export, csv_files.GENOME_SCORES_CSV)
+    names_csv = _export(data.table("genome_tags"), export, csv_files.GENOME_TAGS_CSV)
+    return side_data_coverage(
+        publish_table(csv_files.read_links(spark, links_csv), f"{out}/links"),
+        publish_table(csv_files.read_tags(spark, tags_csv, multiline=True), f"{out}/tags"),
+        publish_table(csv_files.read_genome(spark, scores_csv, names_csv), f"{out}/genome"),
+    )
+
+
+def _export(table: DataFrame, folder: str, layout: csv_files.CsvLayout) -> str:
+    path = f"{folder}/{layout.file_name}"
+    csv_files.write_csv(table, path, layout)
+    return path

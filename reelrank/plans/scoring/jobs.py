@@ -42,6 +42,13 @@ def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.prediction_errors(data.stored_model(), data.history)
 
 
+def requested_pair_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the predictions made for requested pairs beside the ratings that those pairs were given."""
+    data = Dataset(spark, data_dir)
+    served = scoring.predict(data.stored_model(), data.table("score_requests"))
+    return evaluation.served_errors(served, data.all_ratings)
+
+
 def stored_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the stored model's error on the history, and how much of it the model can score."""
     data = Dataset(spark, data_dir)

@@ -2,12 +2,14 @@
 
 import contextvars
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -16,17 +18,29 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def build_session(
-    name: str = "reelrank", settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start or join a session. The master and the sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+def build_session(name: str = "reelrank") -> SparkSession:
+    """Start or join a session. ``SETTINGS`` apply where the cluster's configuration is silent."""
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    for key, value in SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few literal rows as a table that the optimizer can see into and that needs no Python worker."""
+    columns, rows = StructType.fromDDL(schema), list(rows)
+    values = {name: [row[index] for row in rows] for index, name in enumerate(columns.names)}
+    return spark.createDataFrame(pa.table(values), columns)
 
 
 def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:

@@ -11,6 +11,7 @@ from reelrank import schemas
 from reelrank.defaults import RANK
 from reelrank.functions.ratings import on_scale
 from reelrank.model import FactorModel
+from reelrank.session import local_table
 from reelrank.sources import files, raw_export
 from reelrank.sources.csv_files import RATINGS_CSV, CsvLayout
 from reelrank.sources.scratch import materialize
@@ -100,4 +101,4 @@ def vector_size(factors: DataFrame) -> int:
 def ratings_from_rows(spark: SparkSession, rows: Iterable[tuple[int, int, float]]) -> DataFrame:
     """A ratings table from ``(user_id, item_id, rating)`` triples, such as a typed-in profile."""
     triples = [(user_id, item_id, float(rating)) for user_id, item_id, rating in rows]
-    return spark.createDataFrame(triples, "user_id BIGINT, item_id BIGINT, rating DOUBLE")
+    return local_table(spark, triples, "user_id BIGINT, item_id BIGINT, rating DOUBLE")

@@ -1,23 +1,18 @@
-"""Consumers that must remember single ratings for good.
-
-That state grows with the feed and never expires, so it is kept in Parquet tables and not in Spark's
-state store. Summaries are recomputed only for the days or users that a batch touches.
-"""
+"""Consumers that follow single ratings, and so must recognize a repeat however late it comes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import schemas
 from reelrank.defaults import PROFILE_MOVIES
-from reelrank.functions.times import SECONDS_PER_DAY, utc_date
+from reelrank.functions.times import SECONDS_PER_DAY, event_time, utc_date
 from reelrank.operators.ranking import top_k_per_group
-from reelrank.operators.ratings import raters, recency
+from reelrank.operators.ratings import counted_ratings, raters, recency
 from reelrank.schemas import PAIR
 from reelrank.sources.tables import publish_once
 from reelrank.streaming.consumer import Consumer
-from reelrank.streaming.running_table import RunningTable, latest_per, min_per
+from reelrank.streaming.running_table import RunningTable, latest_per, min_per, sum_per
 
-_first_deliveries = min_per([*PAIR, "rating", "rated_sec"])
 _first_ratings = min_per(PAIR)
 
 
@@ -38,37 +33,53 @@ class CurrentRatings(Consumer):
 
 
 class DailyActivity(Consumer):
-    """Ratings by the UTC day they were given. A row that is delivered again counts once."""
+    """Ratings by the UTC day they were given. A row that is delivered again counts once.
+
+    The state store remembers in which batch each rating, and each user's day, was first seen, so a
+    batch adds to the daily sums only what is new. A rating is late until some delivery of it turns
+    out to have arrived within ``late_after`` seconds.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, late_after: int = SECONDS_PER_DAY) -> None:
         super().__init__(spark, folder)
         self._late_after = late_after
-        self._events = RunningTable(spark, f"{folder}/events", schemas.NEW_RATINGS, _first_deliveries)
-        schema = "rated_day DATE, n_ratings BIGINT, n_users BIGINT, avg_rating DOUBLE, n_late BIGINT"
-        self._days = RunningTable(spark, f"{folder}/days", schema, latest_per(["rated_day"]))
+        schema = "rated_day DATE, n_ratings BIGINT, n_users BIGINT, total DOUBLE, n_on_time BIGINT"
+        self._days = RunningTable(spark, f"{folder}/days", schema, sum_per(["rated_day"]))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # Within a stream this is the time of the batch, which a replay keeps.
+        batch_time = F.current_timestamp()
+        on_time = F.col("arrived_at") <= event_time(F.col("rated_sec") + self._late_after)
+        # Each row is a sighting of its rating and, with a null event, of its user on that day.
+        event = F.explode(F.array(F.struct("item_id", "rating", "rated_sec"), F.lit(None)))
+        sightings = counted_ratings(stream).where(F.col("rated_sec").isNotNull()).withColumn("event", event)
+        # Unlike dropDuplicates, an aggregation combines copies before they are shuffled.
+        return sightings.groupBy(utc_date(F.col("rated_sec")).alias("rated_day"), "user_id", "event").agg(
+            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
+            (F.min(F.when(on_time, batch_time)) == F.max(batch_time)).alias("newly_on_time"),
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.where(F.col("rated_sec").isNotNull())
-        self._events.add(_first_deliveries(dated), batch_id)
-
-        day = utc_date(F.col("rated_sec")).alias("rated_day")
-        is_late = F.col("arrived_at") > F.timestamp_seconds(F.col("rated_sec") + self._late_after)
-        touched = self._events.read().select("*", day).join(dated.select(day).distinct(), "rated_day", "left_semi")
-        days = touched.groupBy("rated_day").agg(
-            F.count("*").alias("n_ratings"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.avg("rating").alias("avg_rating"),
-            F.count_if(is_late).alias("n_late"),
+        is_rating, is_new = F.col("event").isNotNull(), F.col("is_new")
+        added = batch.groupBy("rated_day").agg(
+            F.count_if(is_rating & is_new).alias("n_ratings"),
+            F.count_if(~is_rating & is_new).alias("n_users"),
+            F.sum(F.when(is_new, F.col("event.rating"))).alias("total"),
+            F.count_if(is_rating & F.col("newly_on_time")).alias("n_on_time"),
         )
-        self._days.add(days, batch_id)
+        self._days.add(added, batch_id)
 
     def result(self) -> DataFrame:
-        """Per day: ratings, raters, their mean, and how many came over ``late_after`` seconds late."""
-        return self._days.read()
+        """Per day: ratings, raters, the mean rating, and how many ratings came late."""
+        mean, n_late = "total / n_ratings AS avg_rating", "n_ratings - n_on_time AS n_late"
+        return self._days.read().selectExpr("rated_day", "n_ratings", "n_users", mean, n_late)
 
 
 class ProfileProgress(Consumer):
-    """Follows the users who are not in the history until they have rated ``needed`` movies."""
+    """Follows the users who are not in the history until they have rated ``needed`` movies.
+
+    Only new users' ratings are kept, and only the profiles that a batch touches are recomputed.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, history: DataFrame, needed: int = PROFILE_MOVIES
