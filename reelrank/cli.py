@@ -23,7 +23,7 @@ _ALS_OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. With ``--out`` its result is published as ``<out>/result``; a few rows are shown."""
+    """Run one job and show a few rows. With ``--out``, publish the result as ``<out>/result``."""
     options = build_parser().parse_args(arguments)
     spark = build_session(f"reelrank {options.job.__name__}")
     with scratch_scope(spark):
@@ -36,7 +36,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser, derived from the signatures and docstrings of the jobs."""
-    parser = argparse.ArgumentParser(prog="reelrank", description="Ratings and recommendation jobs.")
+    parser = argparse.ArgumentParser(
+        prog="reelrank", description="Ratings and recommendation jobs."
+    )
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         about = inspect.getdoc(job).replace("``", "").replace("%", "%%")

@@ -58,7 +58,10 @@ def movie_id_problems(
     )
     listed, none = F.col("listed") > 0, F.lit(0).cast("bigint")
     findings = [
-        *[_finding(f"{name}_not_listed", ~listed & (F.col(name) > 0), F.col(name)) for name in others],
+        *[
+            _finding(f"{name}_not_listed", ~listed & (F.col(name) > 0), F.col(name))
+            for name in others
+        ],
         _finding("no_link", listed & (F.col("linked") == 0), none),
         _finding("no_rating_or_tag", listed & (F.col("rated") + F.col("tagged") == 0), none),
     ]
@@ -69,7 +72,8 @@ def movie_id_problems(
 def genome_density(scores: DataFrame, tags: DataFrame) -> DataFrame:
     """Per movie, how many of the tags have a usable, an unusable or no relevance."""
     named = scores.join(tags.select("tag_id", F.lit(True).alias("known")), "tag_id", "left")
-    known, usable = F.col("known").isNotNull(), is_relevance(F.col("relevance")).eqNullSafe(True)
+    known = F.col("known").isNotNull()
+    usable = is_relevance(F.col("relevance")).eqNullSafe(True)
     counts = named.groupBy("item_id").agg(
         F.count_if(known & usable).alias("n_valid"),
         F.count_if(known & ~usable).alias("n_invalid"),
@@ -80,4 +84,6 @@ def genome_density(scores: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def _finding(problem: str, applies: Column, n_rows: Column) -> Column:
-    return F.struct(F.lit(problem).alias("problem"), applies.alias("applies"), n_rows.alias("n_rows"))
+    return F.struct(
+        F.lit(problem).alias("problem"), applies.alias("applies"), n_rows.alias("n_rows")
+    )

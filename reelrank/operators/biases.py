@@ -45,15 +45,16 @@ def _solve_movie_biases(
 ) -> DataFrame:
     """Solve ``bias - echo(bias) = target``, which is what is left once the users are eliminated.
 
-    ``echo`` averages movie values over users and back. Simply alternating would need about a hundred
-    passes over the ratings; conjugate gradients need about ten. This is the variant of
+    ``echo`` averages movie values over users and back. Simply alternating would need about a
+    hundred passes over the ratings; conjugate gradients need 10 to 20. This is the variant of
     Chronopoulos and Gear (1989), which takes all its sums at one point of the iteration.
     """
     average = _best_bias(F.col("n") * F.col("bias"), damping)
     weight, residual, image = F.col("n_ratings"), F.col("residual"), F.col("image")
     loop = LoopState()
     state = targets.withColumnRenamed("bias", "residual")
-    state = loop.replace(state.withColumns(dict.fromkeys(["bias", "heading", "heading_image"], F.lit(0.0))))
+    zeros = dict.fromkeys(["bias", "heading", "heading_image"], F.lit(0.0))
+    state = loop.replace(state.withColumns(zeros))
     step, previous_norm = 1.0, None
     while True:
         by_user = matrix.by_user(state.select("item_id", residual.alias("bias"))).agg(*average)
@@ -61,9 +62,11 @@ def _solve_movie_biases(
         state = state.join(echo, "item_id").withColumn("image", residual - F.col("echo"))
         state = loop.replace(state.drop("echo"))
         norm, curvature, largest = state.agg(
-            F.sum(weight * residual * residual), F.sum(weight * residual * image), F.max(F.abs(residual))
+            F.sum(weight * residual * residual),
+            F.sum(weight * residual * image),
+            F.max(F.abs(residual)),
         ).first()
-        # The echo shrinks every value by damping squared, which turns a residual into an error bound.
+        # The echo shrinks every value by damping squared, so the residual bounds the error.
         if not largest or largest <= tolerance * (1 - damping**-2):
             return state.select("item_id", "n_ratings", "bias")
 

@@ -61,10 +61,17 @@ def co_rated_movies(
     n_tiles = task_count(ratings.sparkSession, total_work, limits.tile_work)
 
     piece = hash_bucket(F.col("n_pieces"), F.lit("piece"), "item_id")
-    entries = rated.join(movies, "item_id").withColumn("piece", piece).repartition("user_id", "piece")
-    counts = by_tile(_tiles(entries, n_tiles), n_tiles).applyInArrow(
-        lambda key, rows: _count_partners(rows, k if key[0].as_py() < n_tiles else None), _COUNTS_SCHEMA
+    entries = (
+        rated.join(movies, "item_id")
+        .withColumn("piece", piece)
+        .repartition("user_id", "piece")
     )
+
+    def count(tile: pa.Table) -> pa.Table:
+        is_whole = tile["tile"][0].as_py() < n_tiles
+        return _count_partners(tile, k if is_whole else None)
+
+    counts = by_tile(_tiles(entries, n_tiles), n_tiles).applyInArrow(count, _COUNTS_SCHEMA)
     overlaps = (
         counts.groupBy("item_id", "other_item_id", "size", "n_masked")
         .agg((F.sum("n_met") + F.col("n_masked")).alias("n_common"))
@@ -92,9 +99,11 @@ def _describe_users(pairs: DataFrame, k: int, limits: OverlapLimits) -> DataFram
 
 
 def _describe_movies(rated: DataFrame, k: int, min_raters: int, limits: OverlapLimits) -> DataFrame:
-    """Per movie with enough raters: their number and mask, and the work of counting its partners."""
+    """Per movie with enough raters: their number and mask, and the work of counting partners."""
     movies = rated.groupBy("item_id").agg(
-        F.count("*").alias("n_raters"), F.bit_or("bit").alias("mask"), F.sum("basket_size").alias("work")
+        F.count("*").alias("n_raters"),
+        F.bit_or("bit").alias("mask"),
+        F.sum("basket_size").alias("work"),
     )
     movies = movies.where(F.col("n_raters") >= min_raters)
     smallest = top_k_per_group(movies.where("mask != 0"), ["mask"], ["n_raters", "item_id"], k + 1)
@@ -108,7 +117,7 @@ def _describe_movies(rated: DataFrame, k: int, min_raters: int, limits: OverlapL
 def _tiles(entries: DataFrame, n_tiles: int) -> DataFrame:
     """Rows that set some movies of one user beside one of that user's baskets.
 
-    Tiles below ``n_tiles`` hold everything about their movies; those above hold parts of shared ones.
+    Tiles below ``n_tiles`` hold all raters of their movies; those above hold parts of shared ones.
     """
     # A movie that stays in every basket is counted there in full, so its mask must add nothing.
     partners = entries.where("bit = 0 OR in_all_baskets").withColumn(
@@ -117,7 +126,10 @@ def _tiles(entries: DataFrame, n_tiles: int) -> DataFrame:
     baskets = partners.groupBy("user_id", "piece").agg(*_packed("partner"))
 
     own_tile = F.when(~F.col("shared"), hash_bucket(n_tiles, "item_id")).alias("own_tile")
-    subjects = entries.groupBy("user_id", F.col("piece").alias("own_piece"), own_tile).agg(*_packed("movie"))
+    subjects = (
+        entries.groupBy("user_id", F.col("piece").alias("own_piece"), own_tile)
+        .agg(*_packed("movie"))
+    )
     tile = F.coalesce("own_tile", n_tiles + hash_bucket(n_tiles, "user_id", "own_piece", "piece"))
     rows = subjects.join(baskets, "user_id").withColumn("tile", tile)
     return rows.drop("user_id", "own_piece", "own_tile", "piece")
@@ -151,23 +163,29 @@ def _count_partners(tile: pa.Table, k: int | None) -> pa.Table:
     movies, partners = _Packed(tile, "movie"), _Packed(tile, "partner")
     basket_starts = np.cumsum(partners.lengths) - partners.lengths
     rows_by_movie = np.repeat(np.arange(tile.num_rows), movies.lengths)[np.argsort(movies.codes)]
+    movie_starts = np.cumsum(np.bincount(movies.codes))[:-1]
     found = []
-    for movie, rows in enumerate(np.split(rows_by_movie, np.cumsum(np.bincount(movies.codes))[:-1])):
+    for movie, rows in enumerate(np.split(rows_by_movie, movie_starts)):
         met = partners.codes[ranges(basket_starts[rows], partners.lengths[rows])]
         others, n_met = np.unique(met, return_counts=True)
         other_ids = partners.ids[others]
         n_masked = np.bitwise_count(partners.masks[others] & movies.masks[movie])
         size = np.sqrt(partners.raters[others] * movies.raters[movie])
-        keep = np.arange(len(others)) if k is None else _best((n_met + n_masked) / size, other_ids, k + 1)
+        # One more than k, because a movie also meets itself.
+        keep = _best((n_met + n_masked) / size, other_ids, len(others) if k is None else k + 1)
         keep = keep[other_ids[keep] != movies.ids[movie]]
         own_id = np.full(len(keep), movies.ids[movie])
-        found.append((own_id, other_ids[keep], size[keep], n_masked[keep].astype(np.int64), n_met[keep]))
+        found.append(
+            (own_id, other_ids[keep], size[keep], n_masked[keep].astype(np.int64), n_met[keep])
+        )
     columns = [np.concatenate(parts) for parts in zip(*found)]
     return pa.table(columns, names=["item_id", "other_item_id", "size", "n_masked", "n_met"])
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """The indexes of the ``k`` highest scores; ties go to the smaller id."""
-    keys, k = np.rint(scores * SCORE_SCALE), min(k, len(scores))
+    if len(scores) <= k:
+        return np.arange(len(scores))
+    keys = np.rint(scores * SCORE_SCALE)
     contenders = np.flatnonzero(keys >= np.partition(keys, -k)[-k])
     return contenders[np.lexsort((ids[contenders], -keys[contenders]))[:k]]

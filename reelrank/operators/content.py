@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.defaults import MAX_STARS, MIN_RATINGS, MIN_STARS
 from reelrank.functions.catalog import genre_array
 from reelrank.functions.ratings import clip_to_scale
-from reelrank.model import AlsParams
+from reelrank.model import AlsParams, FactorModel
 from reelrank.operators.genome import relevance_vectors, tag_vocabulary
 from reelrank.operators.ridge import fit_ridge
 from reelrank.operators.scoring import with_predictions
@@ -49,7 +49,9 @@ def predict_mean_ratings(
     are left out of the model that judges it.
     """
     target = F.when(F.col("n_ratings") >= min_ratings, F.array("avg_rating"))
-    examples = materialize(with_item_stats(relevance_vectors(scores), ratings).withColumn("targets", target))
+    examples = materialize(
+        with_item_stats(relevance_vectors(scores), ratings).withColumn("targets", target)
+    )
     estimate = fit_ridge(examples).predict_unseen(F.col("features"), F.col("targets"))[0]
     return examples.select(
         "item_id", "n_ratings", "avg_rating", clip_to_scale(estimate).alias("predicted_rating")
@@ -63,23 +65,24 @@ def predict_with_side_data(
     pairs: DataFrame,
     params: AlsParams = AlsParams(),
 ) -> DataFrame:
-    """``(user_id, item_id, is_cold, prediction)`` for each distinct pair, on the scale and never null.
+    """``(user_id, item_id, is_cold, prediction)`` per distinct pair; on the scale, never null.
 
     The fallback is the movie's quality plus the user's generosity. The factor model takes over from
     it as both the user and the movie gain ratings.
     """
     stats = materialize(item_stats(ratings))
-    mean = stats.agg(F.sum(F.col("avg_rating") * F.col("n_ratings")) / F.sum("n_ratings")).first()[0]
+    mean = stats.selectExpr("sum(avg_rating * n_ratings) / sum(n_ratings)").first()[0]
     mean = (MIN_STARS + MAX_STARS) / 2 if mean is None else mean
     qualities = materialize(_movie_qualities(stats, movies, scores, mean))
+    generosity = F.sum(F.col("rating") - F.col("quality")) / (F.count("*") + PRIOR_RATINGS)
     generosities = ratings.join(qualities, "item_id").groupBy("user_id").agg(
-        F.count("*").alias("n_given"),
-        (F.sum(F.col("rating") - F.col("quality")) / (F.count("*") + PRIOR_RATINGS)).alias("generosity"),
+        F.count("*").alias("n_given"), generosity.alias("generosity")
     )
-    known = (
-        with_predictions(train_als(ratings, params), pairs.select(PAIR).distinct())
-        .join(qualities, "item_id", "left")
-        .join(materialize(generosities), "user_id", "left")
+    fitted = train_als(ratings, params)
+    user_side = materialize(fitted.user_factors.join(generosities, "user_id"))
+    movie_side = materialize(fitted.item_factors.join(qualities, "item_id", "right"))
+    known = with_predictions(
+        FactorModel(user_side, movie_side, fitted.rank), pairs.select(PAIR).distinct()
     )
     fallback = F.coalesce("quality", F.lit(mean)) + F.coalesce("generosity", F.lit(0.0))
     support = F.least("n_given", "n_ratings")
@@ -91,8 +94,10 @@ def predict_with_side_data(
     )
 
 
-def _movie_qualities(stats: DataFrame, movies: DataFrame, scores: DataFrame, mean: float) -> DataFrame:
-    """Each movie's mean rating, pulled towards what its genres and tag relevance lead one to expect."""
+def _movie_qualities(
+    stats: DataFrame, movies: DataFrame, scores: DataFrame, mean: float
+) -> DataFrame:
+    """Each movie's mean rating, pulled towards what its genres and tag relevance suggest."""
     tag_ids, listed = tag_vocabulary(scores), _with_genre_lists(movies)
     features = F.concat(
         _genre_flags(_common_genres(listed)),
@@ -107,8 +112,10 @@ def _movie_qualities(stats: DataFrame, movies: DataFrame, scores: DataFrame, mea
         .withColumn("targets", F.when(F.col("n_ratings") > PRIOR_RATINGS, F.array("avg_rating")))
     )
     estimate = fit_ridge(examples).predict_unseen(F.col("features"), F.col("targets"))[0]
-    total = F.col("n_ratings") * F.col("avg_rating") + PRIOR_RATINGS * F.coalesce(estimate, F.lit(mean))
-    return examples.select("item_id", "n_ratings", (total / (F.col("n_ratings") + PRIOR_RATINGS)).alias("quality"))
+    n_ratings, expected = F.col("n_ratings"), F.coalesce(estimate, F.lit(mean))
+    total = n_ratings * F.col("avg_rating") + PRIOR_RATINGS * expected
+    quality = total / (n_ratings + PRIOR_RATINGS)
+    return examples.select("item_id", "n_ratings", quality.alias("quality"))
 
 
 def _with_genre_lists(movies: DataFrame) -> DataFrame:

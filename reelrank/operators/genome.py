@@ -19,14 +19,14 @@ from reelrank.operators.tags import TOP_TAGS
 from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 
-# The tags are a fixed vocabulary and the length of every vector. Far more than this is a data error.
+# The tags are a fixed vocabulary and the length of every vector. More than this is a data error.
 MAX_TAGS = 16_384
 
 _TILE_VALUES = 2**24
 
 
 def tag_vocabulary(rows: DataFrame) -> list[int]:
-    """The distinct ``tag_id`` values in ascending order, which is the order of vector coordinates."""
+    """The distinct ``tag_id`` values in ascending order, which is that of vector coordinates."""
     found = rows.select("tag_id").distinct().orderBy("tag_id").take(MAX_TAGS + 1)
     if len(found) > MAX_TAGS:
         raise ValueError(f"over {MAX_TAGS} distinct tag ids cannot be a relevance vocabulary")
@@ -34,7 +34,7 @@ def tag_vocabulary(rows: DataFrame) -> list[int]:
 
 
 def relevance_vectors(scores: DataFrame, tag_ids: Sequence[int] | None = None) -> DataFrame:
-    """``(item_id, features)`` for every movie in ``scores``, over ``tag_ids`` or else over all tags.
+    """``(item_id, features)`` for every movie in ``scores``, over ``tag_ids`` or over all tags.
 
     A relevance that is missing, null or outside 0 to 1 counts as 0.
     """
@@ -70,7 +70,7 @@ def user_taste_tags(
     """
     tag_ids = tag_vocabulary(tags)
     vectors = relevance_vectors(scores, tag_ids)
-    liked = materialize(liked_pairs(ratings.join(vectors, "item_id", "left_semi")))
+    liked = materialize(liked_pairs(ratings).join(vectors, "item_id", "left_semi"))
     tile_rows = max(1, tile_values // max(1, len(tag_ids)))
     fans = HotKeys(liked, "user_id", tile_rows)
     n_tiles = task_count(ratings.sparkSession, liked.count(), tile_rows)
@@ -84,29 +84,45 @@ def user_taste_tags(
     )
     # After the cut in the tiles, a user has k rows, or one for each tag and slice.
     means = sums.repartition("user_id").groupBy("user_id", "tag_id").agg(
-        (F.sum("total") / F.sum("n_movies")).alias("avg_relevance"), F.sum("n_movies").alias("n_movies")
+        (F.sum("total") / F.sum("n_movies")).alias("avg_relevance"),
+        F.sum("n_movies").alias("n_movies"),
     )
     best = top_k_per_group(means, ["user_id"], best_first("avg_relevance", "tag_id"), k)
-    return best.join(tags, "tag_id").select("user_id", "position", "tag_id", "tag", "avg_relevance", "n_movies")
+    return best.join(tags, "tag_id").select(
+        "user_id", "position", "tag_id", "tag", "avg_relevance", "n_movies"
+    )
 
 
 def remap_tags(named_scores: DataFrame, current_tags: DataFrame) -> DataFrame:
-    """Give another export's scores the current ``tag_id`` with the same name, or null if none has it."""
+    """Give another export's scores the current ``tag_id`` of the same name, or null."""
     name = tag_match_key(F.col("tag")).alias("name")
     current = current_tags.groupBy(name).agg(F.min("tag_id").alias("tag_id"))
-    exported = named_scores.select("item_id", F.col("tag_id").alias("export_tag_id"), "relevance", name)
-    return exported.join(current, "name", "left").select("item_id", "export_tag_id", "tag_id", "relevance")
+    exported = named_scores.select(
+        "item_id", F.col("tag_id").alias("export_tag_id"), "relevance", name
+    )
+    return exported.join(current, "name", "left").select(
+        "item_id", "export_tag_id", "tag_id", "relevance"
+    )
 
 
 def _relevance_sums(likes: pa.Table, movies: pa.Table, tag_ids: np.ndarray, k: int) -> pa.Table:
     """Sum each user's liked vectors; keep the best ``k`` tags, or all if other tiles have more."""
     likes, movies = likes.sort_by("user_id"), movies.sort_by("item_id")
     liked = np.searchsorted(to_numpy(movies["item_id"]), to_numpy(likes["item_id"]))
-    users, starts, counts = np.unique(to_numpy(likes["user_id"]), return_index=True, return_counts=True)
+    users, starts, counts = np.unique(
+        to_numpy(likes["user_id"]), return_index=True, return_counts=True
+    )
     totals = np.add.reduceat(to_matrix(movies["features"])[liked], starts)
 
     kept = np.repeat(to_numpy(likes["is_partial"])[starts, None], len(tag_ids), axis=1)
     ranking = np.argsort(-np.rint(totals / counts[:, None] * SCORE_SCALE), axis=1, kind="stable")
     np.put_along_axis(kept, ranking[:, :k], True, axis=1)
     user, tag = kept.nonzero()
-    return pa.table({"user_id": users[user], "tag_id": tag_ids[tag], "total": totals[kept], "n_movies": counts[user]})
+    return pa.table(
+        {
+            "user_id": users[user],
+            "tag_id": tag_ids[tag],
+            "total": totals[kept],
+            "n_movies": counts[user],
+        }
+    )

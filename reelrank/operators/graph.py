@@ -6,6 +6,7 @@ from itertools import batched
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,8 @@ def dense_core(
             users = users.where(F.col("degree") >= min_movies)
             if (n_movies := movies.count()) == n_before:
                 return stack_sides(materialize(users), movies)
-            counted, n_before = matrix.by_movie(users.select("user_id")).agg(degree), n_movies
+            counted = matrix.by_movie(users.select("user_id")).agg(degree)
+            n_before = n_movies
 
 
 def rating_islands(ratings: DataFrame) -> DataFrame:
@@ -46,10 +48,14 @@ def rating_islands(ratings: DataFrame) -> DataFrame:
     Each user is folded into their least movie, which leaves a much smaller graph of movies alone.
     """
     users = materialize(
-        ratings.groupBy("user_id").agg(F.min("item_id").alias("node"), F.count("*").alias("n_ratings"))
+        ratings.groupBy("user_id").agg(
+            F.min("item_id").alias("node"), F.count("*").alias("n_ratings")
+        )
     )
     links = ratings.join(users, "user_id").selectExpr("item_id AS source", "node AS target")
-    folded = users.groupBy("node").agg(F.count("*").alias("n_users"), F.sum("n_ratings").alias("n_ratings"))
+    folded = users.groupBy("node").agg(
+        F.count("*").alias("n_users"), F.sum("n_ratings").alias("n_ratings")
+    )
     islands = connected_components(links).join(folded, "node", "left").groupBy("component")
     return islands.agg(
         F.min("node").alias("island_id"),
@@ -72,7 +78,9 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
         stars = materialize(_local_stars(edges, len(merges), batches_per_chunk))
         if merges and stars.isEmpty():
             break
-        merged = materialize(stars.groupBy("node").agg(F.min_by("root", "priority").alias("component")))
+        merged = materialize(
+            stars.groupBy("node").agg(F.min_by("root", "priority").alias("component"))
+        )
         merges.append(merged)
         edges = (
             stars.join(merged.toDF("node", "source"), "node")
@@ -96,10 +104,12 @@ def _local_stars(edges: DataFrame, salt: int, batches_per_chunk: int) -> DataFra
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in map(pa.Table.from_batches, batched(batches, batches_per_chunk)):
             ends, nodes = pd.factorize(np.concatenate([to_numpy(end) for end in chunk.columns]))
-            priority = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(salt)).view(np.int64)
+            priority = hash_array(hash_array(nodes) + np.uint64(salt)).view(np.int64)
             order = np.argsort(priority)
             roots = order[_least_connected(np.argsort(order)[ends].reshape(2, -1), len(nodes))]
-            yield pa.record_batch({"node": nodes[order], "root": nodes[roots], "priority": priority[roots]})
+            yield pa.record_batch(
+                {"node": nodes[order], "root": nodes[roots], "priority": priority[roots]}
+            )
 
     ends = edges.select(F.col("source").cast("bigint"), F.col("target").cast("bigint"))
     return ends.mapInArrow(connect, "node BIGINT, root BIGINT, priority BIGINT")

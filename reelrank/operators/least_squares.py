@@ -32,7 +32,9 @@ class Refresh(NamedTuple):
     errors: list[float]
 
 
-def fold_in_users(model: FactorModel, ratings: DataFrame, reg_param: float = REG_PARAM) -> DataFrame:
+def fold_in_users(
+    model: FactorModel, ratings: DataFrame, reg_param: float = REG_PARAM
+) -> DataFrame:
     """Fit ``(user_id, features)`` for the users in ``ratings`` against the model's movie vectors.
 
     Ratings of cold movies are not used, and a user who has no other gets no vector.
@@ -71,7 +73,7 @@ def warm_start(
 
 
 def fit_by_sums(ratings: DataFrame, params: AlsParams) -> tuple[DataFrame, DataFrame]:
-    """User and movie vectors from a random start, never holding all ratings of an id in one task."""
+    """User and movie vectors from a random start; no task ever holds all ratings of an id."""
     draws = [hash_fraction(F.lit(params.seed), F.lit(i), "item_id") for i in range(params.rank)]
     with rating_matrix(ratings) as matrix:
         start = matrix.movies.withColumn("features", F.array(*draws))
@@ -92,7 +94,9 @@ def _alternate(
         yield users, movies
 
 
-def _solve(cells: GroupedData, params: AlsParams, background: np.ndarray | float = 0.0) -> DataFrame:
+def _solve(
+    cells: GroupedData, params: AlsParams, background: np.ndarray | float = 0.0
+) -> DataFrame:
     """The best ``features`` for each group of cells, which carry the other side's coordinates.
 
     With implicit feedback a row has weight ``1 + alpha * rating`` and target 1. ``background``
@@ -120,7 +124,7 @@ def _solve(cells: GroupedData, params: AlsParams, background: np.ndarray | float
 
 
 def _as_columns(vectors: DataFrame, rank: int, *keys: str) -> DataFrame:
-    """Vectors as columns ``x0``, ``x1``, ..., over which the many sums compile to much less code."""
+    """Vectors as columns ``x0``, ``x1``, ..., over which the many sums compile to less code."""
     return vectors.selectExpr(*keys, *[f"double(features[{i}]) AS x{i}" for i in range(rank)])
 
 
@@ -138,7 +142,9 @@ def _background(vectors: DataFrame, params: AlsParams) -> np.ndarray | float:
     """What all pairs add to an implicit-feedback system, after Hu, Koren and Volinsky (2008)."""
     if not params.implicit:
         return 0.0
-    return np.array(_as_columns(vectors, params.rank).agg(_product_sums("1", params.rank)).first()[0])
+    return np.array(
+        _as_columns(vectors, params.rank).agg(_product_sums("1", params.rank)).first()[0]
+    )
 
 
 def _training_error(solved: DataFrame, params: AlsParams) -> float | None:

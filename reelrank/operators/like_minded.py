@@ -17,7 +17,7 @@ from reelrank.defaults import LIST_LENGTH
 from reelrank.functions.ratings import score_key
 from reelrank.operators.ranking import top_k_per_group
 from reelrank.operators.ratings import raters
-from reelrank.operators.skew import HotKeys, spread
+from reelrank.operators.skew import HotKeys, spread, thinned
 from reelrank.schemas import PAIR
 from reelrank.sources.scratch import materialize
 
@@ -38,16 +38,13 @@ def like_minded_users(
     """For each user who is only in ``arrivals``, the ``k`` users of ``history`` who differ least.
 
     An opinion is the mean of a user's ratings of a movie. ``mean_gap`` is the mean absolute
-    difference of opinions over the ``n_common`` shared movies, of which there must be ``min_common``.
+    difference of opinions over the ``n_common`` shared movies, of which there must be
+    ``min_common``.
     """
     new = materialize(_opinions(arrivals).join(raters(history), "user_id", "left_anti"))
-    relevant = history.join(new.select("item_id").distinct(), "item_id", "left_semi")
-    known = materialize(_opinions(relevant).toDF("other_user_id", "item_id", "other_opinion"))
-
-    new = new.join(known.groupBy("item_id").agg(F.count("*").alias("n_raters")), "item_id")
-    popular = top_k_per_group(new, ["user_id"], [F.desc("n_raters"), "item_id"], min_common - 1)
-    new = new.join(popular.select(*PAIR, F.lit(True).alias("is_popular")), PAIR, "left")
-    new = materialize(new.fillna({"is_popular": False}).drop("n_raters"))
+    known = _opinions(history).toDF("other_user_id", "item_id", "other_opinion")
+    known = materialize(thinned(known, new, "item_id"))
+    new = materialize(_with_popular_marked(new, known, min_common - 1))
 
     found = _pairs_through_rare_movies(new, known, min_common, slice_rows)
     n_common = F.col("n_rare") + F.count("other_opinion")
@@ -59,7 +56,9 @@ def like_minded_users(
         .agg(n_common.alias("n_common"), (total_gap / n_common).alias("mean_gap"))
         .where(F.col("n_common") >= min_common)
     )
-    best = top_k_per_group(compared, ["user_id"], [score_key(F.col("mean_gap")), "other_user_id"], k)
+    best = top_k_per_group(
+        compared, ["user_id"], [score_key(F.col("mean_gap")), "other_user_id"], k
+    )
     return best.select("user_id", "position", "other_user_id", "n_common", "mean_gap")
 
 
@@ -67,16 +66,29 @@ def _opinions(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(PAIR).agg(F.avg("rating").alias("opinion"))
 
 
+def _with_popular_marked(new: DataFrame, known: DataFrame, n_popular: int) -> DataFrame:
+    """The newcomers' opinions of known movies, with ``is_popular`` on each one's most rated few."""
+    rater_counts = materialize(known.groupBy("item_id").agg(F.count("*").alias("n_raters")))
+    counted = new.join(rater_counts, "item_id")
+    popular = top_k_per_group(counted, ["user_id"], [F.desc("n_raters"), "item_id"], n_popular)
+    marked = counted.join(popular.select(*PAIR, "position"), PAIR, "left")
+    return marked.select(*new.columns, F.col("position").isNotNull().alias("is_popular"))
+
+
 def _gap() -> Column:
     return F.abs(F.col("opinion") - F.col("other_opinion"))
 
 
-def _pairs_through_rare_movies(new: DataFrame, known: DataFrame, min_common: int, slice_rows: int) -> DataFrame:
-    """The pairs that may have enough in common, with ``n_rare`` and ``rare_gap`` over the rarer movies."""
+def _pairs_through_rare_movies(
+    new: DataFrame, known: DataFrame, min_common: int, slice_rows: int
+) -> DataFrame:
+    """The pairs that may have enough in common, with their count and gap over the rarer movies."""
     new_bitmaps = new.groupBy("user_id").agg(*_bitmap("new"), *_bitmap("popular", "is_popular"))
     known_bitmaps = known.groupBy("other_user_id").agg(*_bitmap("known"))
     seekers = new.where("NOT is_popular").join(materialize(new_bitmaps), "user_id")
-    sought = known.join(materialize(known_bitmaps.where(F.col("known_movies") >= min_common)), "other_user_id")
+    sought = known.join(
+        materialize(known_bitmaps.where(F.col("known_movies") >= min_common)), "other_user_id"
+    )
 
     crowded = HotKeys(known, "item_id", slice_rows)
     return (
@@ -96,8 +108,9 @@ def _pairs_through_rare_movies(new: DataFrame, known: DataFrame, min_common: int
 def _bitmap(name: str, condition: str = "true") -> list[Column]:
     """Aggregates for the number of movies that meet the condition, and for their bitmap's words."""
     slot = f"pmod(hash(item_id), {64 * _BITMAP_WORDS})"
+    bit = f"shiftleft(1L, {slot} % 64)"
     words = [
-        f"bit_or(if({condition} AND {slot} div 64 = {word}, shiftleft(1L, {slot} % 64), 0L)) AS {name}_{word}"
+        f"bit_or(if({condition} AND {slot} div 64 = {word}, {bit}, 0L)) AS {name}_{word}"
         for word in range(_BITMAP_WORDS)
     ]
     return [F.expr(aggregate) for aggregate in (f"count_if({condition}) AS {name}_movies", *words)]
@@ -105,5 +118,7 @@ def _bitmap(name: str, condition: str = "true") -> list[Column]:
 
 def _most_shared(name: str) -> Column:
     """Each bit that the known user lacks stands for at least one movie that is not shared."""
-    unshared = " + ".join(f"bit_count({name}_{word} & ~known_{word})" for word in range(_BITMAP_WORDS))
+    unshared = " + ".join(
+        f"bit_count({name}_{word} & ~known_{word})" for word in range(_BITMAP_WORDS)
+    )
     return F.col(f"{name}_movies") - F.expr(unshared)

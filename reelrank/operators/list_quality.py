@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.ratings import liked_pairs, rating_pairs
+from reelrank.operators.skew import thinned
 from reelrank.schemas import PAIR
+from reelrank.sources.scratch import materialize
 
 
 def later_likes(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The pairs that were liked among the arrivals and never rated in the history."""
-    liked = liked_pairs(arrivals)
-    rated_before = rating_pairs(history).join(liked, PAIR, "left_semi").distinct()
+    liked = materialize(liked_pairs(arrivals))
+    rated_before = rating_pairs(thinned(history, liked, "user_id")).distinct()
     return liked.join(rated_before, PAIR, "left_anti")
 
 
@@ -32,10 +34,14 @@ def ranking_metrics(
 
     def tally(threshold: int) -> Column:
         on_list = F.col("min_ratings") == threshold
-        return F.struct(F.count_if(on_list).alias("hits"), F.sum(F.when(on_list, gain)).alias("gain"))
+        return F.struct(
+            F.count_if(on_list).alias("hits"), F.sum(F.when(on_list, gain)).alias("gain")
+        )
 
     def means(index: int, threshold: int) -> Column:
-        hits, gained = (F.coalesce(F.col("tallies")[index][name], F.lit(0)) for name in ("hits", "gain"))
+        hits, gained = (
+            F.coalesce(F.col("tallies")[index][name], F.lit(0)) for name in ("hits", "gain")
+        )
         return F.struct(
             F.lit(threshold).alias("min_ratings"),
             F.count("*").alias("n_users"),
@@ -46,13 +52,15 @@ def ranking_metrics(
 
     users = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
     tallies = F.array(*map(tally, thresholds)).alias("tallies")
-    per_user = users.join(lists.join(relevant, PAIR).groupBy("user_id").agg(tallies), "user_id", "left")
+    per_user = users.join(
+        lists.join(relevant, PAIR).groupBy("user_id").agg(tallies), "user_id", "left"
+    )
     rows = F.array(*[means(index, threshold) for index, threshold in enumerate(thresholds)])
     return per_user.agg(rows.alias("rows")).select(F.inline("rows"))
 
 
 def exposure(lists: DataFrame, pool: DataFrame) -> DataFrame:
-    """For each movie of the pool, how many lists hold it and lead with it, and its mean position."""
+    """For each movie of the pool: the lists that hold it, those it leads, and its mean position."""
     shown = lists.groupBy("item_id").agg(
         F.count("*").alias("n_lists"),
         F.count_if(F.col("position") == 1).alias("n_first"),

@@ -22,7 +22,9 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
     """One row per pair, with the number ``n``, the ``total`` and the ``squares`` of its ratings."""
     rating = F.col("rating")
     return ratings.groupBy(PAIR).agg(
-        F.count("*").alias("n"), F.sum(rating).alias("total"), F.sum(rating * rating).alias("squares")
+        F.count("*").alias("n"),
+        F.sum(rating).alias("total"),
+        F.sum(rating * rating).alias("squares"),
     )
 
 
@@ -30,9 +32,10 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
 class RatingMatrix:
     """``rating_cells``, kept partitioned by user, with very active users cut into slices.
 
-    Values travel to the cells, and sums per movie are combined within each task, so neither a hot user
-    nor a hot movie overloads one. The cells are shuffled again only if the movie values are too many to
-    broadcast. ``movies`` has the ``item_id`` and the number of raters, ``degree``, of every movie.
+    Values travel to the cells, and sums per movie are combined within each task, so neither a hot
+    user nor a hot movie overloads one. The cells are shuffled again only if the movie values are
+    too many to broadcast. ``movies`` has the ``item_id`` and the number of raters, ``degree``, of
+    every movie.
     """
 
     cells: DataFrame
@@ -41,13 +44,13 @@ class RatingMatrix:
     n_movies: int
 
     def by_user(self, movie_values: DataFrame) -> GroupedData:
-        """The cells beside a row of numbers for some or all of ``movies``, ready to be summed per user."""
+        """The cells beside a row of numbers for some of ``movies``, grouped by user."""
         if self.n_movies * len(movie_values.columns) <= _MAX_BROADCAST_VALUES:
             movie_values = F.broadcast(movie_values)
         return self.cells.join(movie_values, "item_id").groupBy("user_id")
 
     def by_movie(self, user_values: DataFrame) -> GroupedData:
-        """The cells beside a row of numbers for some or all users, ready to be summed per movie."""
+        """The cells beside a row of numbers for some of the users, grouped by movie."""
         values = self.active_users.replicate(user_values)
         return self.cells.join(values, self.active_users.join_keys).groupBy("item_id")
 
@@ -59,9 +62,13 @@ def rating_matrix(ratings: DataFrame, slice_rows: int = SLICE_ROWS) -> Iterator[
     movies = materialize(cells.groupBy("item_id").agg(F.count("*").alias("degree")))
     n_movies, n_cells = movies.agg(F.count("*"), F.sum("degree")).first()
     active_users = HotKeys(cells, "user_id", slice_rows)
-    keys, tasks = active_users.join_keys, task_count(cells.sparkSession, n_cells or 0, _CELLS_PER_TASK)
-    laid_out = active_users.split(cells, "item_id").repartition(tasks, *keys).sortWithinPartitions(keys)
+    tasks = task_count(cells.sparkSession, n_cells or 0, _CELLS_PER_TASK)
+    laid_out = (
+        active_users.split(cells, "item_id")
+        .repartition(tasks, *active_users.join_keys)
+        .sortWithinPartitions(active_users.join_keys)
+    )
     with cached(laid_out):
-        # Once the cache is filled, the planner knows its partitioning and does not shuffle it again.
+        # Once the cache is filled, the planner knows its partitioning and adds no shuffle.
         laid_out.count()
         yield RatingMatrix(laid_out, active_users, movies, n_movies)

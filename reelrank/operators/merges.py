@@ -16,9 +16,11 @@ def upsert_ratings(current: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def upsert_movies(catalog: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge one change per movie into the catalog. A null title or genres keeps the stored value."""
+    """Merge one change per movie into the catalog. A null field keeps the stored value."""
     stored = catalog.select("item_id", F.struct("title", "genres").alias("before"))
-    after = F.struct(*[F.coalesce(name, f"before.{name}").alias(name) for name in ("title", "genres")])
+    after = F.struct(
+        *[F.coalesce(name, f"before.{name}").alias(name) for name in ("title", "genres")]
+    )
     merged = stored.join(changes, "item_id", "full").withColumn("after", after)
     return merged.select("item_id", "after.title", "after.genres", _outcome())
 

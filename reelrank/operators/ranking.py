@@ -44,7 +44,9 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int)
     A huge group never reaches one task: Spark cuts every group to ``k`` rows before the shuffle.
     It does so only up to a configured ``k``, so longer lists are first cut within hashed slices.
     """
-    cut_early_up_to = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    cut_early_up_to = int(
+        rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    )
     if k > cut_early_up_to:
         sliced = [*keys, hash_bucket(_LONG_LIST_SLICES, *rows.columns)]
         rows = _first_rows(rows, sliced, order, k).drop("position")

@@ -1,11 +1,12 @@
 """Lists of the best unrated movies. Every filter applies before the cut, so lists come out full.
 
-``ratings`` says what each user has rated already, ``movies`` what may be recommended, and ``stats``,
-from ``item_stats``, how well each movie is known. They are separate because the counts usually come
-from the history alone while new ratings are excluded as well.
+``ratings`` says what each user has rated already, ``movies`` what may be recommended, and
+``stats``, from ``item_stats``, how well each movie is known. They are separate because the counts
+usually come from the history alone while new ratings are excluded as well.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from reelrank.operators.ranking import best_first, top_k, top_k_per_group, top_k
 from reelrank.operators.ratings import liked_pairs, raters, rating_pairs
 from reelrank.operators.scoring import predict, predict_for_user
 from reelrank.operators.search import top_inner_products
-from reelrank.operators.skew import HotKeys, spread
+from reelrank.operators.skew import HotKeys, spread, thinned
 from reelrank.sources.scratch import materialize
 
 LIST_COLUMNS = ["position", "item_id", "title", "prediction", "n_ratings"]
@@ -70,7 +71,9 @@ def scenarios_for_user(
     thresholds: Sequence[int] = THRESHOLDS,
 ) -> DataFrame:
     """One user's list for each ``min_ratings`` in ``thresholds``, cut from the same scores."""
-    unrated = unrated_pairs(user_id, eligible_movies(model, movies, stats, min(thresholds)), ratings)
+    unrated = unrated_pairs(
+        user_id, eligible_movies(model, movies, stats, min(thresholds)), ratings
+    )
     contenders = (
         predict_for_user(model, user_id, unrated)
         .withColumn("min_ratings", F.explode(F.lit(sorted(set(thresholds)))))
@@ -146,7 +149,7 @@ def recommend_with_fallback(
     with_mean = F.array_append(F.col("features").cast("array<double>"), F.col("avg_rating"))
     pool = eligible_movies(model, movies, stats, min_ratings)
     pool = materialize(pool.select("item_id", with_mean.alias("features")))
-    lists = best_unrated(askers, pool, ratings.join(users, "user_id", "left_semi"), k)
+    lists = best_unrated(askers, pool, thinned(ratings, users, "user_id"), k)
     return lists.join(askers, "user_id").select(
         "user_id", "position", "item_id", F.col("prediction").alias("score"), "source"
     )
@@ -156,7 +159,8 @@ def rank_shortlists(
     model: FactorModel, requests: DataFrame, movies: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """The best ``k`` of the listed movies that each user asked about, rated already or not."""
-    scored = attach_titles(predict(model, rating_pairs(requests).distinct()), movies)
+    listed = replace(model, item_factors=materialize(attach_titles(model.item_factors, movies)))
+    scored = predict(listed, rating_pairs(requests).distinct())
     return top_k_per_user(scored, k).select("user_id", "position", "item_id", "title", "prediction")
 
 
@@ -168,8 +172,10 @@ def movie_audiences(
     k: int = LIST_LENGTH,
     min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
-    """For each eligible movie, the ``k`` users with the highest prediction who have not rated it."""
-    pool = materialize(eligible_movies(model, movies, stats, min_ratings).select("item_id", "features"))
+    """For each eligible movie, the ``k`` users with the top prediction who have not rated it."""
+    pool = materialize(
+        eligible_movies(model, movies, stats, min_ratings).select("item_id", "features")
+    )
     return _best_partners(pool, "item_id", model.user_factors, "user_id", ratings, k)
 
 
@@ -181,9 +187,11 @@ def explain_lists(model: FactorModel, lists: DataFrame, ratings: DataFrame) -> D
     entry = ["user_id", "position", "item_id"]
     entries = materialize(lists.select(entry))
     readers = entries.where("position = 1").select("user_id")
-    liked = materialize(liked_pairs(ratings.join(readers, "user_id", "left_semi")))
+    liked = materialize(liked_pairs(thinned(ratings, readers, "user_id")))
     directed = model.item_factors.where(~is_zero(F.col("features")))
-    directions = materialize(directed.select("item_id", unit(F.col("features"), model.rank).alias("direction")))
+    directions = materialize(
+        directed.select("item_id", unit(F.col("features"), model.rank).alias("direction"))
+    )
 
     fans = HotKeys(liked, "user_id", _LIKED_PER_SLICE)
     likes = fans.split(liked, "item_id").join(directions, "item_id")
@@ -232,8 +240,8 @@ def _best_partners(
 def _audience(
     model: FactorModel, users: DataFrame | None, ratings: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The vectors and the ratings of the chosen users."""
+    """The vectors of the chosen users, and at least their ratings."""
     if users is None:
         return model.user_factors, ratings
     vectors = materialize(model.user_factors.join(raters(users), "user_id", "left_semi"))
-    return vectors, ratings.join(vectors, "user_id", "left_semi")
+    return vectors, thinned(ratings, vectors, "user_id")

@@ -69,9 +69,10 @@ def fit_ridge(rows: DataFrame, penalty: float = RIDGE_PENALTY) -> RidgeModel:
         return RidgeModel(0, np.empty(0), np.empty(0))
 
     size = to_numpy(totals["row"]).max() + 1
-    sums = to_numpy(totals.sort_by([("row", "ascending"), ("column", "ascending")])["value"]).reshape(size, -1)
+    in_order = totals.sort_by([("row", "ascending"), ("column", "ascending")])
+    sums = to_numpy(in_order["value"]).reshape(size, -1)
     system = sums[:, :size] + np.diag([0.0] + [penalty] * (size - 1))
-    # Not ``inv``: OpenBLAS's threaded LU can deadlock in a process that has forked, as this one has.
+    # Not ``inv``: OpenBLAS's threaded LU can deadlock after the fork that starts Spark.
     inverse = np.linalg.pinv(system, hermitian=True)
     return RidgeModel(round(sums[0, 0]), inverse @ sums[:, size:], inverse)
 

@@ -13,22 +13,21 @@ from reelrank.sources.scratch import materialize
 def with_predictions(model: FactorModel, rows: DataFrame) -> DataFrame:
     """Add ``cold_user``, ``cold_movie`` and ``prediction``, which is null if either is cold.
 
-    Every row is kept. Both joins are lookups in a table with unique
-    keys, which Spark broadcasts if it is small and otherwise splits around a hot key.
+    Every row is kept, and further columns of the factor tables come along. Both joins are lookups
+    in a table with unique keys, which Spark broadcasts if it is small and otherwise splits at a hot
+    key.
     """
-    users = model.user_factors.select("user_id", F.col("features").alias("user_vector"))
-    movies = model.item_factors.select("item_id", F.col("features").alias("movie_vector"))
     user_vector, movie_vector = F.col("user_vector"), F.col("movie_vector")
-    return (
-        rows.join(users, "user_id", "left")
-        .join(movies, "item_id", "left")
-        .select(
-            *rows.columns,
-            user_vector.isNull().alias("cold_user"),
-            movie_vector.isNull().alias("cold_movie"),
-            dot(user_vector, movie_vector, model.rank).alias("prediction"),
-        )
-    )
+    scores = {
+        "cold_user": user_vector.isNull(),
+        "cold_movie": movie_vector.isNull(),
+        "prediction": dot(user_vector, movie_vector, model.rank),
+    }
+    users = model.user_factors.withColumnRenamed("features", "user_vector")
+    movies = model.item_factors.withColumnRenamed("features", "movie_vector")
+    scored = rows.join(users, "user_id", "left").join(movies, "item_id", "left").withColumns(scores)
+    added = scored.drop(*rows.columns, "user_vector", "movie_vector").columns
+    return scored.select(*rows.columns, *added)
 
 
 def predict(model: FactorModel, pairs: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def predict_one(model: FactorModel, user_id: int, item_id: int) -> DataFrame:
 
 
 def answer_requests(model: FactorModel, requests: DataFrame) -> DataFrame:
-    """Give every request, in a batch or a stream, a ``status`` and if possible a ``prediction``."""
+    """Give every request a ``status`` and if possible a ``prediction``."""
     scored = with_predictions(model, rating_pairs(requests))
     return scored.select(*PAIR, _request_status().alias("status"), "prediction")
 
@@ -64,7 +63,7 @@ def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     Predictions are reduced to one per pair first, since they repeat whenever the requests did.
     """
     once = predictions.groupBy(PAIR).agg(F.max("prediction").alias("prediction"))
-    # Spark splits a hot pair only if both sides are shuffled for the join, so ``once`` is written first.
+    # Spark cannot split a hot pair in a join that reads straight from an aggregation.
     return ratings.join(materialize(once), PAIR)
 
 

@@ -25,7 +25,7 @@ _GROUPS_PER_PORTION = 8192
 
 
 class Aim(NamedTuple):
-    """Queries in a frame: a score is ``base + gain * level``, the level being how far along ``direction``."""
+    """Queries in a frame. A candidate at ``level`` along one scores ``base + gain * level``."""
 
     direction: np.ndarray
     base: np.ndarray
@@ -70,9 +70,9 @@ class Frame:
 class Block:
     """Candidates in memory, outermost first, so that a query can stop well before the end.
 
-    Selecting among all scores would cost several times as much as computing them. So a rough scan in
-    single precision keeps only the peak of each small group of candidates, and the few groups that
-    can matter, rounding errors allowed for, are then scored exactly.
+    Selecting among all scores would cost several times as much as computing them. So a rough scan
+    in single precision keeps only the peak of each small group of candidates, and the few groups
+    that can matter, rounding errors allowed for, are then scored exactly.
     """
 
     def __init__(self, candidates: Rows, cosine: bool = False, frame: Frame | None = None) -> None:
@@ -106,9 +106,10 @@ class Block:
     def _scan(
         self, queries: np.ndarray, floors: np.ndarray, banned: np.ndarray, k: int, reach: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, which groups can hold one of its best ``k``, and a score that those reach."""
+        """Per query, the groups that can hold one of its best ``k``, and a score those reach."""
         aim = self.frame.aim(queries)
-        directions, margins = aim.direction.astype(np.float32), aim.tie_margin + self.rounding
+        directions = aim.direction.astype(np.float32)
+        margins = aim.tie_margin + self.rounding
         levels = ((floors - aim.base) / aim.gain).clip(-1e30, 1e30).astype(np.float32)
         leaders = np.repeat(levels[:, None], k, axis=1)
         n_banned = np.bincount(banned % _QUERIES_PER_SCAN, minlength=len(queries))
@@ -116,7 +117,8 @@ class Block:
         active, peaks = np.arange(len(queries)), []
         for start in range(0, len(self.ids), _STEP):
             if start:
-                active = np.flatnonzero(looks_further & (reach * self.radius[start] >= leaders[:, 0] - margins))
+                can_improve = reach * self.radius[start] >= leaders[:, 0] - margins
+                active = np.flatnonzero(looks_further & can_improve)
             if not active.size:
                 break
             scores = self.points[start : start + _STEP] @ directions[active].T
@@ -130,19 +132,25 @@ class Block:
         return np.hstack(peaks) >= cuts[:, None], aim.base + aim.gain * cuts
 
     def _rescore(
-        self, queries: np.ndarray, rows: np.ndarray, groups: np.ndarray, cuts: np.ndarray, banned: np.ndarray
+        self,
+        queries: np.ndarray,
+        rows: np.ndarray,
+        groups: np.ndarray,
+        cuts: np.ndarray,
+        banned: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query index, candidate index and score of the allowed members that reach their query's cut."""
+        """Query index, candidate index and score of the allowed members that make the cut."""
         members = self.vectors.reshape(-1, _GROUP, queries.shape[1])[groups]
         scores = np.einsum("gmd,gd->gm", members, queries[rows])
         which, member = np.divmod(np.flatnonzero(scores >= cuts[rows, None]), _GROUP)
         rows, columns, scores = rows[which], groups[which] * _GROUP + member, scores[which, member]
         codes = columns * _QUERIES_PER_SCAN + rows
-        allowed = (columns < len(self.ids)) & (np.append(banned, -1)[np.searchsorted(banned, codes)] != codes)
+        is_banned = np.append(banned, -1)[np.searchsorted(banned, codes)] == codes
+        allowed = (columns < len(self.ids)) & ~is_banned
         return rows[allowed], columns[allowed], scores[allowed]
 
     def _banned(self, queries: Rows) -> np.ndarray:
-        """The excluded pairs within this block, as sorted codes of candidate index and query index."""
+        """The excluded pairs within this block, as sorted codes of candidate and query index."""
         if "excluded" not in queries.schema.names:
             return np.empty(0, np.int64)
         ids, lengths = flatten(queries["excluded"])
@@ -165,7 +173,9 @@ def _floors(queries: Rows) -> np.ndarray:
 
 def _strike_out(scores: np.ndarray, start: int, active: np.ndarray, banned: np.ndarray) -> None:
     """Make the excluded pairs among one step's scores lose to everything."""
-    first, last = banned.searchsorted([start * _QUERIES_PER_SCAN, (start + _STEP) * _QUERIES_PER_SCAN])
+    first, last = banned.searchsorted(
+        [start * _QUERIES_PER_SCAN, (start + _STEP) * _QUERIES_PER_SCAN]
+    )
     columns, rows = np.divmod(banned[first:last], _QUERIES_PER_SCAN)
     slots = active.searchsorted(rows) % len(active)
     is_active = active[slots] == rows
@@ -173,7 +183,7 @@ def _strike_out(scores: np.ndarray, start: int, active: np.ndarray, banned: np.n
 
 
 def _in_portions(promising: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The marked (query, group) indexes, in whole queries, so that mass ties cannot exhaust memory."""
+    """The marked (query, group) indexes, a few whole queries at a time in case of mass ties."""
     rows, groups = np.divmod(np.flatnonzero(promising), promising.shape[1])
     starts = np.searchsorted(rows, rows[_GROUPS_PER_PORTION::_GROUPS_PER_PORTION])
     return zip(np.split(rows, starts), np.split(groups, starts))

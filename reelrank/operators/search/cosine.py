@@ -36,7 +36,7 @@ class Pivots:
         return np.concatenate(nearest).astype(np.int32)
 
     def margins(self, points: np.ndarray, homes: np.ndarray) -> np.ndarray:
-        """For each point and cell, the distance to the plane between that cell and the point's own."""
+        """For each point and cell, the distance to the plane between that cell and its own."""
         closeness = points @ self.vectors.T
         lead = np.take_along_axis(closeness, homes[:, None], axis=1) - closeness
         apart = np.sqrt(np.abs(2 - 2 * self.vectors[homes] @ self.vectors.T))
@@ -57,7 +57,9 @@ def nearest_by_cosine(
     true hits of a sample; lists stay full and scores true.
     """
     queries = queries.where(~is_zero(F.col("vector"))).withColumn("excluded", F.array("query_id"))
-    candidates = materialize(_without_surplus_copies(candidates.where(~is_zero(F.col("vector"))), k))
+    candidates = materialize(
+        _without_surplus_copies(candidates.where(~is_zero(F.col("vector"))), k)
+    )
     n_candidates, size = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not n_candidates:
         return passes.no_hits(queries)
@@ -66,7 +68,9 @@ def nearest_by_cosine(
         block = Block(candidates.toArrow(), cosine=True)
         return passes.search_broadcast(spread(queries, ["query_id"]), block, k)
 
-    n_cells = max(1, min(math.ceil(n_candidates / limits.cell_rows), limits.max_cells, broadcast_rows))
+    n_cells = max(
+        1, min(math.ceil(n_candidates / limits.cell_rows), limits.max_cells, broadcast_rows)
+    )
     sample = passes.sample_rows(candidates, "candidate_id", n_cells, n_candidates)
     pivots = Pivots(vectors_of(sample["vector"], cosine=True))
     reach = _reach(pivots, queries, candidates, k, recall, limits)
@@ -81,10 +85,13 @@ def nearest_by_cosine(
 
 
 def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
-    """Of any number of equal vectors, only those with the ``k + 1`` smallest ids can be on a list."""
+    """Of any number of equal vectors, only the ``k + 1`` with the smallest ids can be on a list."""
     # Sorting by a hash first spares almost all comparisons of whole vectors.
     hashed = candidates.withColumn("digest", F.xxhash64("vector"))
-    return top_k_per_group(hashed, ["digest", "vector"], ["candidate_id"], k + 1).select(candidates.columns)
+    return (
+        top_k_per_group(hashed, ["digest", "vector"], ["candidate_id"], k + 1)
+        .select(candidates.columns)
+    )
 
 
 def _with_cells(rows: DataFrame, pivots: Pivots) -> DataFrame:
@@ -127,7 +134,9 @@ def _reach(
         return 1.0
     homes, targets = pivots.cells(hits.queries), pivots.cells(hits.candidates)
     needed = [
-        np.take_along_axis(pivots.margins(hits.queries[rows], homes[rows]), targets[rows, None], axis=1)
+        np.take_along_axis(
+            pivots.margins(hits.queries[rows], homes[rows]), targets[rows, None], axis=1
+        )
         for rows in _steps(len(homes))
     ]
     return passes.reach_for(recall, np.concatenate(needed).ravel(), _distance(hits.floors))

@@ -50,7 +50,11 @@ def top_inner_products(
     sample = passes.sample_rows(candidates, "candidate_id", _FRAME_SAMPLE, n_candidates)
     frame = Frame(to_matrix(sample["vector"]))
     reach = _reach(frame, queries, candidates, k, recall, limits)
-    lowest = candidates.select("candidate_id").orderBy("candidate_id").limit(min(LOWEST_IDS, head_rows // 2))
+    lowest = (
+        candidates.select("candidate_id")
+        .orderBy("candidate_id")
+        .limit(min(LOWEST_IDS, head_rows // 2))
+    )
     last_low_id = lowest.agg(F.max("candidate_id")).first()[0]
     members = materialize(_with_shells(candidates, frame, last_low_id))
     tail_shell = _outermost_tail_shell(members, head_rows)
@@ -87,7 +91,9 @@ def _with_shells(candidates: DataFrame, frame: Frame, last_low_id: int | None) -
         return _shell(frame.radius(to_matrix(vector)))
 
     is_low = F.col("candidate_id") <= F.lit(last_low_id)
-    return candidates.withColumn("cell", F.when(is_low, _OUTERMOST + 1).otherwise(shell_of("vector")))
+    return candidates.withColumn(
+        "cell", F.when(is_low, _OUTERMOST + 1).otherwise(shell_of("vector"))
+    )
 
 
 def _outermost_tail_shell(members: DataFrame, head_rows: int) -> int:

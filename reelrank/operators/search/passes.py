@@ -1,4 +1,4 @@
-"""The Spark side of a search: bringing queries and blocks of candidates together in bounded tasks."""
+"""The Spark side of a search: bringing queries and candidates together in bounded tasks."""
 
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -82,7 +82,9 @@ def search_cells(
     tile = (F.col("first_tile") + F.col("block") * n_lanes + F.col("lane")).cast("int")
 
     placed = members.join(grid, "cell").withColumn("block", hash_bucket(n_blocks, "candidate_id"))
-    blocks = placed.withColumn("lane", _each_of(n_lanes)).select(tile.alias("tile"), "candidate_id", "vector")
+    blocks = placed.withColumn("lane", _each_of(n_lanes)).select(
+        tile.alias("tile"), "candidate_id", "vector"
+    )
     lanes = visits.join(grid, "cell").withColumn("lane", hash_bucket(n_lanes, "query_id"))
     lanes = lanes.withColumn("block", _each_of(n_blocks))
     if excluded is not None:
@@ -99,14 +101,18 @@ def search_cells(
 
 
 def with_excluded(queries: DataFrame, pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``excluded`` lists. ``pairs`` must lie within one block per key, which bounds each list."""
+    """Add ``excluded`` lists. Each key's ``pairs`` must lie in one block, which bounds its list."""
     lists = pairs.groupBy(keys).agg(F.collect_set("candidate_id").alias("excluded"))
     return queries.join(lists, keys, "left")
 
 
 def with_floors(queries: DataFrame, hits: DataFrame, k: int) -> DataFrame:
     """Add ``floor``, a score that the query has reached with ``k`` candidates among ``hits``."""
-    floors = hits.where(F.col("position") == k).groupBy("query_id").agg(F.max("score").alias("floor"))
+    floors = (
+        hits.where(F.col("position") == k)
+        .groupBy("query_id")
+        .agg(F.max("score").alias("floor"))
+    )
     return queries.join(floors, "query_id", "left").fillna({"floor": NO_FLOOR})
 
 
@@ -133,7 +139,9 @@ def probe(
     floors = np.full(probes.num_rows, np.inf)
     np.minimum.at(floors, owner, to_numpy(hits["score"]))
     return ProbeHits(
-        vectors_of(probes["vector"], cosine)[owner], vectors_of(hits["vector"], cosine), floors[owner]
+        vectors_of(probes["vector"], cosine)[owner],
+        vectors_of(hits["vector"], cosine),
+        floors[owner],
     )
 
 
@@ -149,7 +157,7 @@ def no_hits(queries: DataFrame) -> DataFrame:
 
 
 def _plan_tiles(visits: DataFrame, members: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
-    """How each visited cell is cut and where its tile numbers start, and the tasks that all need."""
+    """How each visited cell is cut and where its tile numbers start, and the tasks needed."""
     spark = visits.sparkSession
     sizes = members.groupBy("cell").agg(F.count("*").alias("n_members"))
     demand = visits.groupBy("cell").agg(F.count("*").alias("n_visits"))
@@ -160,7 +168,9 @@ def _plan_tiles(visits: DataFrame, members: DataFrame, tile_rows: int) -> tuple[
     lane_rows = min(tile_rows, max(_SHORTEST_LANE, n_visits.sum() // (_TILES_PER_TASK * tasks)))
     n_blocks, n_lanes = -(-n_members // tile_rows), -(-n_visits // lane_rows)
     first_tile = np.cumsum(n_blocks * n_lanes) - n_blocks * n_lanes
-    grid = pa.table({"cell": load["cell"], "n_blocks": n_blocks, "n_lanes": n_lanes, "first_tile": first_tile})
+    grid = pa.table(
+        {"cell": load["cell"], "n_blocks": n_blocks, "n_lanes": n_lanes, "first_tile": first_tile}
+    )
     return F.broadcast(spark.createDataFrame(grid)), tasks
 
 

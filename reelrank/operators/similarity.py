@@ -47,7 +47,9 @@ def taste_clusters(
         labelled = points.withColumn("prediction", F.lit(0))
     else:
         labelled = KMeans(featuresCol="point", k=clusters, seed=seed).fit(points).transform(points)
-    members = materialize(labelled.select("user_id", "features", F.col("prediction").alias("label")))
+    members = materialize(
+        labelled.select("user_id", "features", F.col("prediction").alias("label"))
+    )
     means = members.groupBy("label").agg(
         F.min("user_id").alias("cluster_id"),
         F.array(*[F.avg(F.col("features")[i]) for i in range(rank)]).alias("mean"),

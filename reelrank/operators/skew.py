@@ -4,8 +4,9 @@ Adaptive execution splits the hot partitions of a plain lookup join by itself. I
 side keeps a fixed partitioning, or when a join is heavy through its output and not its input.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -14,6 +15,34 @@ from reelrank.sources.scratch import materialize
 
 SLICE_ROWS = 100_000
 
+_MAX_BROADCAST_KEYS = 4_000_000
+
+
+def thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose ``key`` is not in the stored table ``wanted``, if that is cheap.
+
+    Too many keys to broadcast would mean shuffling raw rows by a key that may be hot. Then all rows
+    are returned, so the caller must only save work by this and not depend on it.
+    """
+    keys = wanted.select(key)
+    if keys.count() > _MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys), key, "left_semi")
+
+
+def without_local_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together, without a shuffle.
+
+    On a stream, ``dropDuplicates`` would send every copy of a row to the same task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            equal_rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from equal_rows.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` over all cores, for rows that are few bytes but much work.

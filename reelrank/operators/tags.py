@@ -51,8 +51,10 @@ def movie_profiles(
     )
 
 
-def side_data_coverage(links: DataFrame, applications: DataFrame, named_scores: DataFrame) -> DataFrame:
-    """For every movie in any of the three: its outside ids, its tags' count and length, its relevances."""
+def side_data_coverage(
+    links: DataFrame, applications: DataFrame, named_scores: DataFrame
+) -> DataFrame:
+    """For every movie in any of the three: outside ids, count and length of tags, relevances."""
     tagged = applications.groupBy("item_id").agg(
         F.count("*").alias("n_tag_applications"), F.sum(F.length("tag")).alias("n_tag_characters")
     )

@@ -18,7 +18,7 @@ from reelrank.sources.scratch import materialize
 # MLlib keeps a block of ratings in one task's memory, at 8 bytes each.
 MAX_BLOCK_RATINGS = 20_000_000
 
-# An id with this share of the ratings holds up every iteration, unless even that is very little work.
+# An id with this share of the ratings holds up every iteration, unless that is still few ratings.
 _HOT_SHARE = 0.25
 _HARMLESS_RATINGS = 1_000_000
 
@@ -32,8 +32,9 @@ class Trainer:
     """Ratings prepared once for any number of fits, on all of their rows or on parts.
 
     MLlib takes 32-bit ids, so users and movies are given codes, and models are translated back. It
-    also puts all ratings of an id in one block. If one id would overfill a block or dominate the work,
-    or the codes run out, the fit is done by ``least_squares.fit_by_sums``, which has neither limit.
+    also puts all ratings of an id in one block. If one id would overfill a block or dominate the
+    work, or the codes run out, the fit is done by ``least_squares.fit_by_sums``, which has neither
+    limit.
 
     ``ratings`` has the given columns plus the codes. With ``reuse`` it is a scratch table, which
     pays off from the second fit on.
@@ -55,7 +56,7 @@ class Trainer:
         self.ratings = materialize(ratings) if reuse else ratings
 
     def fit(self, params: AlsParams = AlsParams(), where: Column | None = None) -> FactorModel:
-        """Fit on the rows that satisfy ``where``, or on all. No rows give a model without vectors."""
+        """Fit on all rows, or those that satisfy ``where``. Without rows the model is empty."""
         rows = self.ratings if where is None else self.ratings.where(where)
         n_ratings = self._n_ratings if where is None else rows.count()
         if not n_ratings:
@@ -65,8 +66,8 @@ class Trainer:
         else:
             params = replace(params, num_blocks=params.num_blocks or block_count(n_ratings))
             fitted = _estimator(params, n_ratings).fit(rows)
-            users = fitted.userFactors.toDF("user_code", "features").join(self._users, "user_code")
-            movies = fitted.itemFactors.toDF("item_code", "features").join(self._movies, "item_code")
+            users = fitted.userFactors.join(self._users, F.col("id") == F.col("user_code"))
+            movies = fitted.itemFactors.join(self._movies, F.col("id") == F.col("item_code"))
         return FactorModel(
             users.select("user_id", "features"),
             movies.select("item_id", "features"),
@@ -101,26 +102,26 @@ def train_implicit_als(observed: DataFrame, params: AlsParams = AlsParams()) ->
 
 
 def model_rows(model: FactorModel, ratings: DataFrame) -> DataFrame:
-    """A model as one table, ``(side, id, n_ratings, features)``, beside the rows it was fitted on."""
+    """A model and the counts of its ratings as one table: ``(side, id, n_ratings, features)``."""
     vectors = stack_sides(model.user_factors, model.item_factors)
     return ratings_per_id(ratings).join(vectors, ["side", "id"])
 
 
 def block_count(n_ratings: int) -> int:
-    """Blocks per side: as many as leave each pair of blocks worth a message, more if they overflow."""
+    """Blocks per side: as many as leave each pair of them worth a message, and none overfull."""
     balanced = math.ceil(math.sqrt(n_ratings / _RATINGS_PER_BLOCK_PAIR))
     return max(2, balanced, math.ceil(n_ratings / MAX_BLOCK_RATINGS))
 
 
 def _with_codes(ids: DataFrame) -> DataFrame:
-    """Number the ids of each side almost densely, within hash buckets so as to need no global sort."""
+    """Number the ids of each side almost densely, within hash buckets to avoid a global sort."""
     bucket = hash_bucket(_CODE_BUCKETS, "id")
     place = F.row_number().over(Window.partitionBy("side", bucket).orderBy("id")).cast("bigint") - 1
     return ids.withColumn("code", place * _CODE_BUCKETS + bucket)
 
 
 def _estimator(params: AlsParams, n_ratings: int) -> ALS:
-    # A short fit on few ratings recovers a lost block from its lineage faster than it can checkpoint.
+    # A short fit on few ratings recomputes a lost block faster than it writes a checkpoint.
     is_quick = n_ratings <= _HARMLESS_RATINGS and params.max_iter <= 2 * _CHECKPOINT_INTERVAL
     return ALS(
         userCol="user_code",

@@ -1,8 +1,8 @@
 """The jobs, by area. Each reads its tables from ``data_dir`` and returns its result as a DataFrame.
 
 A job that stores anything takes ``out_dir``, which defaults to a new folder under
-``spark.checkpoint.dir``. Where plain SQL can say what a job returns, ``<job>.sql`` beside it does so
-in DuckDB's dialect, and the tests hold the job to it.
+``spark.checkpoint.dir``. Where plain SQL can say what a job returns, ``<job>.sql`` beside it does
+so in DuckDB's dialect, and the tests hold the job to it.
 """
 
 import inspect
@@ -17,12 +17,14 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name: the public functions of each area's ``jobs`` module."""
-    modules = [import_module(f"{__name__}.{area.name}.jobs") for area in pkgutil.iter_modules(__path__)]
+    modules = [
+        import_module(f"{__name__}.{area.name}.jobs") for area in pkgutil.iter_modules(__path__)
+    ]
     return {
         name: job
         for module in modules
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(job) and inspect.getmodule(job) is module and not name.startswith("_")
     }
 
 

@@ -22,7 +22,9 @@ def audit_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None
         )
         return history.union(feed)
 
-    publish_table(on_both(audits.offending_ratings), f"{output_folder(spark, out_dir)}/offending_ratings")
+    publish_table(
+        on_both(audits.offending_ratings), f"{output_folder(spark, out_dir)}/offending_ratings"
+    )
     return on_both(audits.rating_audit)
 
 

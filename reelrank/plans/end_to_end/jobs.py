@@ -5,8 +5,8 @@ Each stage is stored under a label made from its inputs and settings. A second r
 for example, is served without tuning again.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ from reelrank.operators.ratings import add_ratings, counted_ratings, ratings_of
 from reelrank.operators.recommend import LIST_COLUMNS, scenarios_for_user
 from reelrank.operators.splits import split_train_test
 from reelrank.operators.stats import item_stats, row_counts
-from reelrank.operators.training import train_als
+from reelrank.operators.training import retrain_with_ratings
 from reelrank.schemas import TRIPLE
-from reelrank.session import map_concurrently
+from reelrank.session import run_together
 from reelrank.sources.dataset import Dataset, ratings_from_rows
 from reelrank.sources.models import save_model_once
 from reelrank.sources.scratch import output_folder
@@ -45,40 +45,28 @@ def recommender_end_to_end(
     k: int = LIST_LENGTH,
     thresholds: Sequence[int] = THRESHOLDS,
 ) -> DataFrame:
-    """Tune the rank, test it, retrain with a new user, save the model and publish that user's lists.
+    """Tune the rank, test it, retrain with a new user, save the model and publish their lists.
 
     ``profile`` holds the user's ratings, as a table or as ``(user_id, item_id, rating)`` triples.
     By default they are taken from ``new_ratings``.
     """
-    data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    data = Dataset(spark, data_dir)
     data.check(*_BASE_TABLES, *(["new_ratings"] if profile is None else []))
     new = _profile_ratings(data, profile, user_id)
-    history, everything = data.history, add_ratings(data.history, new)
-
-    inputs = data.fingerprint(*_BASE_TABLES)
-    counted = {name: data.table(name) for name in _BASE_TABLES}
-    publish_once(spark, f"{out}/row_counts", inputs, lambda: row_counts(counted))
-    stats = publish_once(spark, f"{out}/item_stats", inputs, lambda: item_stats(history))
-
-    study = label_for(inputs, sorted(ranks), params, split_seed)
-    trials = publish_once(
-        spark, f"{out}/trials", study, lambda: tuning.select_rank(data.export_ratings(), ranks, params, split_seed)
+    stages = _Stages(
+        data, output_folder(spark, out_dir), data.fingerprint(*_BASE_TABLES), split_seed
     )
-    chosen = replace(params, rank=tuning.chosen_rank(trials))
-    fit = label_for(inputs, chosen, _content_hash(new))
-
-    def test_error() -> float | None:
-        train, test = split_train_test(history, seed=split_seed)
-        tested = publish_once(spark, f"{out}/test_error", study, lambda: tuning.evaluate_holdout(train, test, chosen))
-        return tested.first().rmse
 
-    def final_model() -> FactorModel:
-        return save_model_once(spark, f"{out}/model", fit, lambda: train_als(everything, chosen))
-
-    test_rmse, model = map_concurrently(spark, lambda stage: stage(), [test_error, final_model])
+    _, stats, chosen = run_together(
+        spark, stages.count_rows, stages.count_ratings, lambda: stages.choose_rank(ranks, params)
+    )
+    test_rmse, model = run_together(
+        spark, lambda: stages.test(chosen), lambda: stages.retrain(chosen, new)
+    )
 
     def lists() -> DataFrame:
-        return scenarios_for_user(model, user_id, everything, data.movies, stats, k, thresholds).select(
+        rated = add_ratings(data.history, new)
+        return scenarios_for_user(model, user_id, rated, data.movies, stats, k, thresholds).select(
             "min_ratings",
             *LIST_COLUMNS,
             F.lit(model.rank).alias("rank"),
@@ -86,8 +74,53 @@ def recommender_end_to_end(
             F.lit(model.params["n_trained"]).cast("bigint").alias("n_trained"),
         )
 
-    served = label_for(study, fit, user_id, k, sorted(thresholds))
-    return publish_once(spark, f"{out}/recommendations", served, lists)
+    settings = chosen, split_seed, _content_hash(new), user_id, k, sorted(thresholds)
+    return stages.table("recommendations", lists, *settings)
+
+
+@dataclass(frozen=True)
+class _Stages:
+    """The stages of a run, stored under ``out``. ``inputs`` is the fingerprint of ``data``."""
+
+    data: Dataset
+    out: str
+    inputs: str
+    split_seed: int
+
+    def table(self, name: str, build: Callable[[], DataFrame], *settings: object) -> DataFrame:
+        return publish_once(
+            self.data.spark, f"{self.out}/{name}", label_for(self.inputs, *settings), build
+        )
+
+    def count_rows(self) -> DataFrame:
+        return self.table(
+            "row_counts", lambda: row_counts({n: self.data.table(n) for n in _BASE_TABLES})
+        )
+
+    def count_ratings(self) -> DataFrame:
+        return self.table("item_stats", lambda: item_stats(self.data.history))
+
+    def choose_rank(self, ranks: Sequence[int], params: AlsParams) -> AlsParams:
+        def trials() -> DataFrame:
+            return tuning.select_rank(self.data.export_ratings(), ranks, params, self.split_seed)
+
+        recorded = self.table("trials", trials, sorted(ranks), params, self.split_seed)
+        return replace(params, rank=tuning.chosen_rank(recorded))
+
+    def test(self, params: AlsParams) -> float | None:
+        def error() -> DataFrame:
+            sets = split_train_test(self.data.history.select(TRIPLE), seed=self.split_seed)
+            return tuning.evaluate_holdout(*sets, params)
+
+        return self.table("test_error", error, params, self.split_seed).first().rmse
+
+    def retrain(self, params: AlsParams, new: DataFrame) -> FactorModel:
+        return save_model_once(
+            self.data.spark,
+            f"{self.out}/model",
+            label_for(self.inputs, params, _content_hash(new)),
+            lambda: retrain_with_ratings(self.data.history, new, params),
+        )
 
 
 def _profile_ratings(data: Dataset, profile: Profile | None, user_id: int) -> DataFrame:

@@ -46,7 +46,7 @@ def ingest_tags_csv(
 def ingest_links_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, export_dir: str | None = None
 ) -> DataFrame:
-    """Load the movies' ids in outside databases, keeping leading zeros and setting bad lines aside."""
+    """Load the movies' ids in outside databases with their leading zeros; set bad lines aside."""
     lines = Dataset(spark, data_dir).export_file(csv_files.LINKS_CSV, export_dir)
     return store_parsed(raw_export.parse_links(lines), f"{output_folder(spark, out_dir)}/links")
 
@@ -59,42 +59,48 @@ def ingest_genome_csv(
     tag_lines = data.export_file(csv_files.GENOME_TAGS_CSV, export_dir, keep_order=True)
     tags = raw_export.parse_genome_tags(tag_lines)
     names = materialize(raw_export.last_stored_per(tags, "tag_id"))
-    scores = raw_export.parse_genome_scores(data.export_file(csv_files.GENOME_SCORES_CSV, export_dir), names)
+    score_lines = data.export_file(csv_files.GENOME_SCORES_CSV, export_dir)
+    scores = raw_export.parse_genome_scores(score_lines, names)
     return store_parsed(scores, f"{output_folder(spark, out_dir)}/genome", tags)
 
 
 def remap_genome_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Translate an export's relevance scores to the current tag ids, which differ between exports."""
+    """Translate an export's relevance scores to the current tag ids; every export has its own."""
     data = Dataset(spark, data_dir)
     export = data.table("export_lines")
     tags = raw_export.parse_genome_tags(raw_export.file_lines(export, csv_files.GENOME_TAGS_CSV))
     names = materialize(raw_export.last_stored_per(tags, "tag_id"))
-    scores = raw_export.parse_genome_scores(raw_export.file_lines(export, csv_files.GENOME_SCORES_CSV), names)
+    score_lines = raw_export.file_lines(export, csv_files.GENOME_SCORES_CSV)
+    scores = raw_export.parse_genome_scores(score_lines, names)
     return remap_tags(raw_export.stored_rows(scores), data.table("genome_tags"))
 
 
 def load_complete_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export all ratings and movies as CSV, load them back, and store each movie's count and mean.
 
-    The loaded ``ratings`` and ``movies`` are stored too. The counts come from those copies alone, so
-    they show whether anything was lost on the way.
+    The loaded ``ratings`` and ``movies`` are stored too. The counts come from those copies alone,
+    so they show whether anything was lost on the way.
     """
-    data, out, export = Dataset(spark, data_dir), output_folder(spark, out_dir), new_folder(spark, "export")
-    ratings_csv = _export(data.table("ratings"), export, csv_files.RATINGS_CSV)
-    movies_csv = _export(data.movies, export, csv_files.MOVIES_CSV)
+    data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    ratings_csv = _export(data.table("ratings"), csv_files.RATINGS_CSV)
+    movies_csv = _export(data.movies, csv_files.MOVIES_CSV)
     ratings = publish_table(csv_files.read_ratings(spark, ratings_csv), f"{out}/ratings")
-    movies = publish_table(csv_files.read_movies(spark, movies_csv, multiline=True), f"{out}/movies")
+    movies = publish_table(
+        csv_files.read_movies(spark, movies_csv, multiline=True), f"{out}/movies"
+    )
     counts = with_item_stats(movie_titles(movies), counted_ratings(ratings))
     return publish_table(counts, f"{out}/movie_counts")
 
 
-def load_side_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_side_tables_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Export all tags, links and relevance as CSV, load and store them, and sum up each movie's."""
-    data, out, export = Dataset(spark, data_dir), output_folder(spark, out_dir), new_folder(spark, "export")
-    tags_csv = _export(data.table("movie_tags"), export, csv_files.TAGS_CSV)
-    links_csv = _export(data.table("movie_links"), export, csv_files.LINKS_CSV)
-    scores_csv = _export(data.table("genome_scores"), export, csv_files.GENOME_SCORES_CSV)
-    names_csv = _export(data.table("genome_tags"), export, csv_files.GENOME_TAGS_CSV)
+    data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    tags_csv = _export(data.table("movie_tags"), csv_files.TAGS_CSV)
+    links_csv = _export(data.table("movie_links"), csv_files.LINKS_CSV)
+    scores_csv = _export(data.table("genome_scores"), csv_files.GENOME_SCORES_CSV)
+    names_csv = _export(data.table("genome_tags"), csv_files.GENOME_TAGS_CSV)
     return side_data_coverage(
         publish_table(csv_files.read_links(spark, links_csv), f"{out}/links"),
         publish_table(csv_files.read_tags(spark, tags_csv, multiline=True), f"{out}/tags"),
@@ -102,7 +108,7 @@ def load_side_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def _export(table: DataFrame, folder: str, layout: csv_files.CsvLayout) -> str:
-    path = f"{folder}/{layout.file_name}"
+def _export(table: DataFrame, layout: csv_files.CsvLayout) -> str:
+    path = new_folder(table.sparkSession, "export")
     csv_files.write_csv(table, path, layout)
     return path

@@ -37,7 +37,9 @@ def recommend_one_user(
 ) -> DataFrame:
     """List one user's best unrated movies."""
     data = Dataset(spark, data_dir)
-    return recommend.recommend_for_user(data.stored_model(), user_id, *_context(data), k, min_ratings)
+    return recommend.recommend_for_user(
+        data.stored_model(), user_id, *_context(data), k, min_ratings
+    )
 
 
 def publish_recommendations(
@@ -50,8 +52,11 @@ def publish_recommendations(
     format: str = "parquet",
 ) -> DataFrame:
     """Publish every user's exact list as a table that replaces the previous one whole."""
-    data, path = Dataset(spark, data_dir), f"{output_folder(spark, out_dir)}/recommendations"
-    lists = recommend.recommend_for_users(data.stored_model(), None, *_context(data), k, min_ratings)
+    data = Dataset(spark, data_dir)
+    path = f"{output_folder(spark, out_dir)}/recommendations"
+    lists = recommend.recommend_for_users(
+        data.stored_model(), None, *_context(data), k, min_ratings
+    )
     write_recommendations(lists, path, format)
     return read_recommendations(spark, path, format)
 
@@ -72,11 +77,17 @@ def approx_recommendations(
 
 
 def recommend_scenarios(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, thresholds: Sequence[int] = THRESHOLDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = LIST_LENGTH,
+    thresholds: Sequence[int] = THRESHOLDS,
 ) -> DataFrame:
     """Give each user who sent new ratings one list for each minimum rating count."""
     data = Dataset(spark, data_dir)
-    return recommend.recommend_scenarios(data.stored_model(), data.arrivals, *_context(data), k, thresholds)
+    return recommend.recommend_scenarios(
+        data.stored_model(), data.arrivals, *_context(data), k, thresholds
+    )
 
 
 def recommend_by_genre(
@@ -91,7 +102,9 @@ def recommend_by_genre(
     data = Dataset(spark, data_dir)
     rated, movies, stats = _context(data)
     chosen = filter_genres(movies, genres)
-    return recommend.recommend_for_users(data.stored_model(), None, rated, chosen, stats, k, min_ratings)
+    return recommend.recommend_for_users(
+        data.stored_model(), None, rated, chosen, stats, k, min_ratings
+    )
 
 
 def recommend_recent(
@@ -106,7 +119,9 @@ def recommend_recent(
     data = Dataset(spark, data_dir)
     rated, movies, stats = _context(data)
     recent = filter_recent(movies, data.history, since)
-    return recommend.recommend_for_users(data.stored_model(), None, rated, recent, stats, k, min_ratings)
+    return recommend.recommend_for_users(
+        data.stored_model(), None, rated, recent, stats, k, min_ratings
+    )
 
 
 def recommend_with_fallback(
@@ -135,14 +150,18 @@ def recommend_without_retraining(
     vectors = fold_in_users(model, their_ratings, reg_param)
     vectors = publish_table(vectors, f"{output_folder(spark, out_dir)}/new_user_factors")
     extended = replace(model, user_factors=vectors)
-    lists = recommend.recommend_for_users(extended, None, their_ratings, movies, stats, k, min_ratings)
+    lists = recommend.recommend_for_users(
+        extended, None, their_ratings, movies, stats, k, min_ratings
+    )
     return lists.select(_BARE_LIST)
 
 
 def rank_requested_movies(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """Rank the movies that each user asked about by predicted rating, and keep the best."""
     data = Dataset(spark, data_dir)
-    return recommend.rank_shortlists(data.stored_model(), data.table("score_requests"), data.movies, k)
+    return recommend.rank_shortlists(
+        data.stored_model(), data.table("score_requests"), data.movies, k
+    )
 
 
 def movie_audiences(
@@ -156,7 +175,7 @@ def movie_audiences(
 def explain_recommendations(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, min_ratings: int = MIN_RATINGS
 ) -> DataFrame:
-    """Give the lists of the feed's users a reason per movie: the most similar one that they liked."""
+    """Give each movie on the lists of the feed's users a reason: the nearest one they liked."""
     data = Dataset(spark, data_dir)
     model = data.stored_model()
     lists = recommend.recommend_for_users(model, data.arrivals, *_context(data), k, min_ratings)
@@ -164,21 +183,27 @@ def explain_recommendations(
 
 
 def ranking_metrics(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, thresholds: Sequence[int] = THRESHOLDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = LIST_LENGTH,
+    thresholds: Sequence[int] = THRESHOLDS,
 ) -> DataFrame:
     """Check lists drawn from the history alone against what their users went on to like."""
     data = Dataset(spark, data_dir)
     model, history = data.stored_model(), data.history
     likes = list_quality.later_likes(history, data.arrivals)
     likes = materialize(likes.join(model.user_factors, "user_id", "left_semi"))
-    lists = recommend.recommend_scenarios(model, likes, history, data.movies, item_stats(history), k, thresholds)
+    lists = recommend.recommend_scenarios(
+        model, likes, history, data.movies, item_stats(history), k, thresholds
+    )
     return list_quality.ranking_metrics(lists, likes, thresholds, k)
 
 
 def recommendation_exposure(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, min_ratings: int = MIN_RATINGS
 ) -> DataFrame:
-    """Count how many lists hold each eligible movie, to show which are pushed and which never are."""
+    """Count the lists that hold each eligible movie, to show which are pushed and which ignored."""
     data = Dataset(spark, data_dir)
     model, (rated, movies, stats) = data.stored_model(), _context(data)
     pool = materialize(recommend.eligible_movies(model, movies, stats, min_ratings))

@@ -26,7 +26,9 @@ def ratings_preview(spark: SparkSession, data_dir: str, *, n: int = 3) -> DataFr
     return preview(Dataset(spark, data_dir).table("ratings"), n, order)
 
 
-def item_stats(spark: SparkSession, data_dir: str, *, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
+def item_stats(
+    spark: SparkSession, data_dir: str, *, thresholds: Sequence[int] = THRESHOLDS
+) -> DataFrame:
     """Count and average each movie's ratings, and mark which thresholds the count reaches."""
     reached = {f"at_least_{threshold}": F.col("n_ratings") >= threshold for threshold in thresholds}
     return stats.item_stats(Dataset(spark, data_dir).history).withColumns(reached)
@@ -58,8 +60,10 @@ def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.genre_trends(data.history, data.movies)
 
 
-def approx_genre_audiences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a sketch of the raters of each genre and year, and estimate audiences from those alone."""
+def approx_genre_audiences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store a sketch of the raters of each genre and year, and estimate audiences from those."""
     data = Dataset(spark, data_dir)
     sketches = genres.audience_sketches(data.history, data.movies)
     stored = publish_table(sketches, f"{output_folder(spark, out_dir)}/audience_sketches")
@@ -75,4 +79,6 @@ def user_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_taste_tags(spark: SparkSession, data_dir: str, *, k: int = TOP_TAGS) -> DataFrame:
     """Describe each user by the tags that are most relevant to the movies they liked."""
     data = Dataset(spark, data_dir)
-    return genome.user_taste_tags(data.history, data.table("genome_scores"), data.table("genome_tags"), k)
+    return genome.user_taste_tags(
+        data.history, data.table("genome_scores"), data.table("genome_tags"), k
+    )

@@ -24,7 +24,9 @@ def predict_one_rating(
     """Predict one user's rating of one movie; no row if the model lacks either."""
     data = Dataset(spark, data_dir)
     predicted = scoring.predict_one(data.stored_model(), user_id, item_id)
-    return attach_titles(predicted, data.movies, "left").select("user_id", "item_id", "title", "prediction")
+    return attach_titles(predicted, data.movies, "left").select(
+        "user_id", "item_id", "title", "prediction"
+    )
 
 
 def score_with_reloaded_model(
@@ -43,7 +45,7 @@ def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requested_pair_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the predictions made for requested pairs beside the ratings that those pairs were given."""
+    """Set the predictions for requested pairs beside the ratings that those pairs were given."""
     data = Dataset(spark, data_dir)
     served = scoring.predict(data.stored_model(), data.table("score_requests"))
     return evaluation.served_errors(served, data.all_ratings)

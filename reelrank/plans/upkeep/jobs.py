@@ -28,7 +28,8 @@ def append_new_ratings(
     ``delivery`` names the batch; by default the name follows from its files. The job offers it a
     second time, as a sender's retry would, and fails unless the table turns that away.
     """
-    data, path = Dataset(spark, data_dir), f"{output_folder(spark, out_dir)}/training_ratings"
+    data = Dataset(spark, data_dir)
+    path = f"{output_folder(spark, out_dir)}/training_ratings"
     tables.append_delivery(data.table("ratings").withColumn("is_new", F.lit(False)), path, _BASE)
     new = data.table("new_ratings").drop("arrived_at").withColumn("is_new", F.lit(True))
     delivery = delivery or data.fingerprint("new_ratings")
@@ -38,14 +39,21 @@ def append_new_ratings(
     return tables.read_deliveries(spark, path, f"{schemas.RATINGS}, is_new BOOLEAN")
 
 
-def upsert_latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_latest_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge ``new_ratings`` into the table of each user's current rating of each movie."""
-    data, path = Dataset(spark, data_dir), f"{output_folder(spark, out_dir)}/current_ratings"
+    data = Dataset(spark, data_dir)
+    path = f"{output_folder(spark, out_dir)}/current_ratings"
     tables.publish_once(spark, path, _BASE, lambda: latest_ratings(data.history))
-    return tables.publish_table(merges.upsert_ratings(tables.read_table(spark, path), data.arrivals), path)
+    return tables.publish_table(
+        merges.upsert_ratings(tables.read_table(spark, path), data.arrivals), path
+    )
 
 
-def merge_catalog_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_catalog_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge an export's movies into the stored catalog: add new ones, correct titles and genres."""
     data, path = Dataset(spark, data_dir), f"{output_folder(spark, out_dir)}/catalog"
     tables.publish_once(spark, path, _BASE, lambda: data.movies)
@@ -100,4 +108,6 @@ def _store_split(
     """One pass writes a folder for each ``split_name``, so each set can be read alone."""
     ratings = Dataset(spark, data_dir).table("ratings")
     labelled = ratings.withColumn("split_name", splits.split_name(names, weights, seed))
-    return tables.publish_table(labelled, f"{output_folder(spark, out_dir)}/splits", partition_by="split_name")
+    return tables.publish_table(
+        labelled, f"{output_folder(spark, out_dir)}/splits", partition_by="split_name"
+    )

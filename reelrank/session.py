@@ -37,7 +37,7 @@ def build_session(name: str = "reelrank") -> SparkSession:
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A few literal rows as a table that the optimizer can see into and that needs no Python worker."""
+    """A few literal rows as a table that is part of the plan and needs no Python worker."""
     columns, rows = StructType.fromDDL(schema), list(rows)
     values = {name: [row[index] for row in rows] for index, name in enumerate(columns.names)}
     return spark.createDataFrame(pa.table(values), columns)
@@ -51,7 +51,7 @@ def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 4
 ) -> list[Result]:
-    """Run independent Spark jobs side by side, so that one fills the cores that another leaves idle.
+    """Run independent Spark jobs side by side, so that one fills the cores another leaves idle.
 
     Each thread inherits the caller's job group and scratch scope. Results keep the order of
     ``items``, and after a failure no further item is started.
@@ -65,3 +65,8 @@ def map_concurrently(
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """``map_concurrently`` for steps of different kinds."""
+    return map_concurrently(spark, lambda step: step(), steps)

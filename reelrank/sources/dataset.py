@@ -14,7 +14,6 @@ from reelrank.model import FactorModel
 from reelrank.session import local_table
 from reelrank.sources import files, raw_export
 from reelrank.sources.csv_files import RATINGS_CSV, CsvLayout
-from reelrank.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -55,16 +54,16 @@ class Dataset:
     def export_file(
         self, layout: CsvLayout, export_dir: str | None = None, keep_order: bool = False
     ) -> DataFrame:
-        """The lines of one file of ``export_dir``, or else of the export archived in ``export_lines``."""
+        """The lines of one file of ``export_dir``, or of the export kept in ``export_lines``."""
         if export_dir:
             return raw_export.read_lines(self.spark, f"{export_dir}/{layout.file_name}")
         restored = raw_export.unpack_file(self.table("export_lines"), layout, keep_order)
         return raw_export.read_lines(self.spark, restored)
 
     def export_ratings(self, export_dir: str | None = None) -> DataFrame:
-        """The good ratings of the small export, parsed once."""
+        """The good ratings of the small export."""
         parsed = raw_export.parse_ratings(self.export_file(RATINGS_CSV, export_dir))
-        return materialize(raw_export.stored_rows(parsed).select(schemas.TRIPLE))
+        return raw_export.stored_rows(parsed).select(schemas.TRIPLE)
 
     def stored_model(self) -> FactorModel:
         """The model that is in service."""

@@ -47,7 +47,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A short name for the present state of some files: their names, sizes and modification times."""
+    """A short name for the state of some files: their names, sizes and modification times."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     file_hash = F.xxhash64("path", "length", "modificationTime")
     return listing.agg(F.hex(F.xxhash64(F.bit_xor(file_hash)))).first()[0]

@@ -143,7 +143,11 @@ def parse_genome_tags(lines: DataFrame) -> DataFrame:
     """Parse the names of an export's relevance tags."""
     tag_id, name = _unquoted_fields(2)
     columns = {"tag_id": tag_id.try_cast("bigint"), "tag": name}
-    checks = {"bad_fields": _line_is(FIELD, FIELD), "bad_id": _line_is(ID, REST), "no_name": name.isNotNull()}
+    checks = {
+        "bad_fields": _line_is(FIELD, FIELD),
+        "bad_id": _line_is(ID, REST),
+        "no_name": name.isNotNull(),
+    }
     return _with_outcome(lines.withColumns(columns), csv_files.GENOME_TAGS_CSV, checks)
 
 
@@ -184,7 +188,10 @@ def _line_is(*fields: str) -> Column:
 
 def _third_decimal() -> Column:
     """The third field as a number if it is a plain decimal, otherwise null."""
-    return F.regexp_extract("line", _exactly(PLAIN, PLAIN, f"({DECIMAL})(?:,{REST})?"), 1).try_cast("double")
+    return (
+        F.regexp_extract("line", _exactly(PLAIN, PLAIN, f"({DECIMAL})(?:,{REST})?"), 1)
+        .try_cast("double")
+    )
 
 
 def _plain_fields(count: int) -> list[Column]:

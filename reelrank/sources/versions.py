@@ -31,7 +31,7 @@ class Version(NamedTuple):
 
 
 def label_for(*causes: object) -> str:
-    """A label for a result that is determined by ``causes``: fingerprints, settings, other labels."""
+    """A label for a result that is determined by ``causes``, such as fingerprints and settings."""
     return hashlib.sha256(repr(causes).encode()).hexdigest()[:16]
 
 

@@ -8,6 +8,7 @@ from reelrank.defaults import PROFILE_MOVIES
 from reelrank.functions.times import SECONDS_PER_DAY, event_time, utc_date
 from reelrank.operators.ranking import top_k_per_group
 from reelrank.operators.ratings import counted_ratings, raters, recency
+from reelrank.operators.skew import without_local_copies
 from reelrank.schemas import PAIR
 from reelrank.sources.tables import publish_once
 from reelrank.streaming.consumer import Consumer
@@ -35,9 +36,9 @@ class CurrentRatings(Consumer):
 class DailyActivity(Consumer):
     """Ratings by the UTC day they were given. A row that is delivered again counts once.
 
-    The state store remembers in which batch each rating, and each user's day, was first seen, so a
-    batch adds to the daily sums only what is new. A rating is late until some delivery of it turns
-    out to have arrived within ``late_after`` seconds.
+    A row states up to three facts: its user was active that day, the rating was given, and it
+    arrived within ``late_after`` seconds. Spark's state store lets each fact through once, so a
+    batch only adds to the daily sums, and the order of deliveries cannot matter.
     """
 
     def __init__(self, spark: SparkSession, folder: str, late_after: int = SECONDS_PER_DAY) -> None:
@@ -47,25 +48,30 @@ class DailyActivity(Consumer):
         self._days = RunningTable(spark, f"{folder}/days", schema, sum_per(["rated_day"]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Within a stream this is the time of the batch, which a replay keeps.
-        batch_time = F.current_timestamp()
-        on_time = F.col("arrived_at") <= event_time(F.col("rated_sec") + self._late_after)
-        # Each row is a sighting of its rating and, with a null event, of its user on that day.
-        event = F.explode(F.array(F.struct("item_id", "rating", "rated_sec"), F.lit(None)))
-        sightings = counted_ratings(stream).where(F.col("rated_sec").isNotNull()).withColumn("event", event)
-        # Unlike dropDuplicates, an aggregation combines copies before they are shuffled.
-        return sightings.groupBy(utc_date(F.col("rated_sec")).alias("rated_day"), "user_id", "event").agg(
-            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
-            (F.min(F.when(on_time, batch_time)) == F.max(batch_time)).alias("newly_on_time"),
+        deadline = event_time(F.col("rated_sec") + self._late_after)
+        on_time = F.when(F.col("arrived_at") <= deadline, "on_time")
+        facts = F.array_compact(F.array(F.lit("active"), F.lit("rated"), on_time))
+        rows = (
+            counted_ratings(stream)
+            .where("rated_sec IS NOT NULL")
+            .withColumn("fact", F.explode(facts))
         )
+        details = [
+            F.when(F.col("fact") != "active", F.col(name)).alias(name)
+            for name in ("item_id", "rating", "rated_sec")
+        ]
+        stated = rows.select(
+            "fact", utc_date(F.col("rated_sec")).alias("rated_day"), "user_id", *details
+        )
+        return without_local_copies(stated).dropDuplicates()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_rating, is_new = F.col("event").isNotNull(), F.col("is_new")
+        fact = F.col("fact")
         added = batch.groupBy("rated_day").agg(
-            F.count_if(is_rating & is_new).alias("n_ratings"),
-            F.count_if(~is_rating & is_new).alias("n_users"),
-            F.sum(F.when(is_new, F.col("event.rating"))).alias("total"),
-            F.count_if(is_rating & F.col("newly_on_time")).alias("n_on_time"),
+            F.count_if(fact == "rated").alias("n_ratings"),
+            F.count_if(fact == "active").alias("n_users"),
+            F.sum(F.when(fact == "rated", F.col("rating"))).alias("total"),
+            F.count_if(fact == "on_time").alias("n_on_time"),
         )
         self._days.add(added, batch_id)
 
@@ -106,10 +112,12 @@ class ProfileProgress(Consumer):
         self._profiles.add(counts.join(times, "user_id"), batch_id)
 
     def result(self) -> DataFrame:
-        """Per new user: distinct movies, the first arrival, and the one that completed the profile."""
+        """Per new user: distinct movies, the first arrival, and the one that made them ready."""
         return self._profiles.read()
 
 
 def _winners(rows: DataFrame) -> DataFrame:
-    pairs = rows.groupBy(PAIR).agg(F.max(recency()).alias("winner"), F.sum("n_received").alias("n_received"))
+    pairs = rows.groupBy(PAIR).agg(
+        F.max(recency()).alias("winner"), F.sum("n_received").alias("n_received")
+    )
     return pairs.select(*PAIR, "winner.rating", "winner.rated_sec", "n_received")

@@ -25,13 +25,17 @@ class RatingFileLoader(Consumer):
         stored_rating = F.when(F.col("outcome") == STORED, F.col("rating"))
         with cached(batch):
             append_delivery(stored_rows(batch), f"{self.folder}/ratings", f"batch-{batch_id}")
-            append_delivery(quarantined_lines(batch), f"{self.folder}/quarantine", f"batch-{batch_id}")
+            append_delivery(
+                quarantined_lines(batch), f"{self.folder}/quarantine", f"batch-{batch_id}"
+            )
             tallies = F.count("*").alias("n_lines"), F.sum(stored_rating).alias("total")
             self._outcomes.add(batch.groupBy("outcome").agg(*tallies), batch_id)
 
     def result(self) -> DataFrame:
         """The number of lines by outcome, and the mean of the stored ratings."""
-        return self._outcomes.read().selectExpr("outcome", "n_lines", "total / n_lines AS avg_rating")
+        return self._outcomes.read().selectExpr(
+            "outcome", "n_lines", "total / n_lines AS avg_rating"
+        )
 
     def ratings(self) -> DataFrame:
         """All good rows so far."""
@@ -40,4 +44,6 @@ class RatingFileLoader(Consumer):
 
     def quarantine(self) -> DataFrame:
         """All bad lines so far, each with its reason."""
-        return read_deliveries(self.spark, f"{self.folder}/quarantine", "line STRING, reason STRING")
+        return read_deliveries(
+            self.spark, f"{self.folder}/quarantine", "line STRING, reason STRING"
+        )

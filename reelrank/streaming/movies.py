@@ -1,4 +1,4 @@
-"""Running figures per movie. Their state is as large as the catalog, so Spark's state store holds it."""
+"""Running figures per movie, whose state in Spark's state store is as large as the catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,27 +20,37 @@ class RunningItemStats(Consumer):
     ) -> None:
         super().__init__(spark, folder)
         self._min_ratings = min_ratings
-        self._before = publish_once(spark, f"{folder}/history", "start", lambda: _totals(history, "old"))
-        schema = "item_id BIGINT, n_new BIGINT, total_new DOUBLE"
-        self._since = RunningTable(spark, f"{folder}/received", schema, latest_per(["item_id"]))
+        self._before = publish_once(
+            spark, f"{folder}/history", "start", lambda: _totals(history, "old")
+        )
+        schema = (
+            "item_id BIGINT, n_ratings BIGINT, avg_rating DOUBLE, "
+            "n_new BIGINT, newly_eligible BOOLEAN"
+        )
+        self._stats = RunningTable(spark, f"{folder}/item_stats", schema, latest_per(["item_id"]))
+        if not self._stats.exists():
+            nothing_new = dict.fromkeys(["n_new", "total_new"], F.lit(0).cast("bigint"))
+            self._stats.add(self._figures(self._before.withColumns(nothing_new)), batch_id=-1)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _totals(counted_ratings(stream), "new")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._since.add(batch, batch_id)
+        changed = batch.join(self._before, "item_id", "left").fillna(0)
+        self._stats.add(self._figures(changed), batch_id)
 
     def result(self) -> DataFrame:
         """The figures, and whether the feed has lifted the movie to ``min_ratings``."""
+        return self._stats.read()
+
+    def _figures(self, totals: DataFrame) -> DataFrame:
         n_ratings = F.col("n_old") + F.col("n_new")
-        newly_eligible = (F.col("n_old") < self._min_ratings) & (n_ratings >= self._min_ratings)
-        return self._before.join(self._since.read(), "item_id", "full").fillna(0).select(
-            "item_id",
-            n_ratings.alias("n_ratings"),
-            ((F.col("total_old") + F.col("total_new")) / n_ratings).alias("avg_rating"),
-            "n_new",
-            newly_eligible.alias("newly_eligible"),
-        )
+        was_short = F.col("n_old") < self._min_ratings
+        return totals.withColumns({
+            "n_ratings": n_ratings,
+            "avg_rating": (F.col("total_old") + F.col("total_new")) / n_ratings,
+            "newly_eligible": was_short & (n_ratings >= self._min_ratings),
+        })
 
 
 class TrendingMovies(Consumer):
@@ -54,9 +64,13 @@ class TrendingMovies(Consumer):
     ) -> None:
         super().__init__(spark, folder)
         self._k, self._lateness = k, lateness
-        schema = "window_start DATE, position INT, item_id BIGINT, n_ratings BIGINT, avg_rating DOUBLE"
+        schema = (
+            "window_start DATE, position INT, item_id BIGINT, n_ratings BIGINT, avg_rating DOUBLE"
+        )
         current = latest_per(["window_start", "item_id"])
-        self._charts = RunningTable(spark, f"{folder}/charts", schema, lambda parts: self._chart(current(parts)))
+        self._charts = RunningTable(
+            spark, f"{folder}/charts", schema, lambda parts: self._chart(current(parts))
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         ratings = counted_ratings(stream)

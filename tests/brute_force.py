@@ -31,7 +31,9 @@ def best_lists(queries, candidates, k, excluded=frozenset(), cosine=False):
 def eligible_vectors(movie_vectors, history, movies, min_ratings=25):
     """The vectors of the listed movies with enough ratings."""
     counts, listed = history.item_id.value_counts(), set(movies.item_id)
-    return {m: v for m, v in movie_vectors.items() if m in listed and counts.get(m, 0) >= min_ratings}
+    return {
+        m: v for m, v in movie_vectors.items() if m in listed and counts.get(m, 0) >= min_ratings
+    }
 
 
 def pairs_of(ratings):
@@ -51,7 +53,9 @@ def least_squares(ratings, key, other_key, other_vectors, rank, reg_param=0.1):
 
 def rmse(ratings, users, movies):
     """The error of two dicts of vectors that know every row."""
-    predicted = [users[user] @ movies[movie] for user, movie in zip(ratings.user_id, ratings.item_id)]
+    predicted = [
+        users[user] @ movies[movie] for user, movie in zip(ratings.user_id, ratings.item_id)
+    ]
     return root_mean_square(ratings.rating - predicted)
 
 

@@ -67,7 +67,7 @@ def job_runs(request, spark, datasets):
 
 @pytest.fixture
 def result(job_runs, job, dataset):
-    """What the test's ``job`` returns on its ``dataset`` with default parameters, as an Arrow table."""
+    """What the test's ``job`` returns on its ``dataset`` by default, as an Arrow table."""
     return job_runs[job, dataset].result()
 
 

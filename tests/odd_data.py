@@ -26,13 +26,38 @@ TITLES = [
     '""',
     "Long " * 5000 + "(2020)",
 ]
-GENRES = [None, "", "(no genres listed)", "Comedy", "comedy|Drama|", "Sci-Fi|War|Sci-Fi", "Drama| Comedy"]
-TAGS = [None, "", " \t", "Café", "café ", "CAFÉ", "cafe", "so  slow", "So\tSlow", " ", "🎬", "～"]
+GENRES = [
+    None,
+    "",
+    "(no genres listed)",
+    "Comedy",
+    "comedy|Drama|",
+    "Sci-Fi|War|Sci-Fi",
+    "Drama| Comedy",
+]
+TAGS = [
+    None,
+    "",
+    " \t",
+    "Café",
+    "cafe\u0301 ",
+    "CAFÉ",
+    "cafe",
+    "so  slow",
+    "So\tSlow",
+    "\u00a0",
+    "🎬",
+    "～",
+]
 
 EXPORT = {
     "ratings.csv": [
         "userId,movieId,rating,timestamp",
-        *(f"{user},{movie},{1 + (user * movie) % 9 / 2},{user}" for user in range(30) for movie in range(12)),
+        *(
+            f"{user},{movie},{1 + (user * movie) % 9 / 2},{user}"
+            for user in range(30)
+            for movie in range(12)
+        ),
         "userId,movieId,rating,timestamp",
         "",
         ",,",
@@ -47,7 +72,7 @@ EXPORT = {
         "1,2,1e0,4",
         "1,2,NaN,4",
         "1,2,5.01,4",
-        "1,2,3 ",
+        "1,2,3\u2028",
         '"1",2,3,4',
         "١,2,3,4",
         f"{'9' * 18},2,3,9999999999",
@@ -70,12 +95,37 @@ EXPORT = {
         "9000,First,Comedy",
         "9000,Second,",
         '9001,"' + 'ab""' * 20_000 + '",Drama',
-        '9002,"""", ',
+        '9002,"""",\u2028',
         "movieId,title,genres",
     ],
-    "tags.csv": ["userId,movieId,tag,timestamp", "1,2,null,5", '1,2,"a, ""b""","7"', "1,2,,x", "1,,a,5", "1,2,a"],
-    "links.csv": ["movieId,imdbId,tmdbId", "1,0000012,007", "2,,", "2,,", ",1,1", "3,tt1,1", "4,1", "5,1,1,"],
-    "genome-tags.csv": ["tagId,tag", "1,old name", '1," SLOW, Dark "', "2,été", "3,", '4,""', "5,new", '1,"bad'],
+    "tags.csv": [
+        "userId,movieId,tag,timestamp",
+        "1,2,null,5",
+        '1,2,"a, ""b""","7"',
+        "1,2,,x",
+        "1,,a,5",
+        "1,2,a",
+    ],
+    "links.csv": [
+        "movieId,imdbId,tmdbId",
+        "1,0000012,007",
+        "2,,",
+        "2,,",
+        ",1,1",
+        "3,tt1,1",
+        "4,1",
+        "5,1,1,",
+    ],
+    "genome-tags.csv": [
+        "tagId,tag",
+        "1,old name",
+        '1," SLOW, Dark "',
+        "2,été",
+        "3,",
+        '4,""',
+        "5,new",
+        '1,"bad',
+    ],
     "genome-scores.csv": [
         "movieId,tagId,relevance",
         "1,1,0.5",
@@ -101,17 +151,32 @@ def tables():
             (movie, TITLES[i % len(TITLES)], GENRES[i % len(GENRES)])
             for i, movie in enumerate([*MOVIES[:4], *MOVIES[5:], 777, 778])
         ],
-        "movie_links": [(1, "0000012", 7), (2, None, 7), (3, "", None), (2**33, "9", 2**40), (999, "1", 1)],
+        "movie_links": [
+            (1, "0000012", 7),
+            (2, None, 7),
+            (3, "", None),
+            (2**33, "9", 2**40),
+            (999, "1", 1),
+        ],
         "movie_tags": [
             (draw.choice([1, 2, 3, 5000]), draw.choice([1, 2, 777, 998]), draw.choice(TAGS), None)
             for _ in range(120)
         ],
-        "genome_tags": [(1, "slow, dark"), (2, "Slow, Dark "), (3, "ÉTÉ"), (4, "ete"), (2**35, "x"), (-1, "y"), (8, "z")],
+        "genome_tags": [
+            (1, "slow, dark"),
+            (2, "Slow, Dark "),
+            (3, "ÉTÉ"),
+            (4, "ete"),
+            (2**35, "x"),
+            (-1, "y"),
+            (8, "z"),
+        ],
         "genome_scores": _relevances(draw),
         "user_factors": _factors(draw, [0, 1000, 4242, *USERS[::2], *USERS[1:60:2]]),
         "item_factors": _factors(draw, [*MOVIES[:7], *MOVIES[9:], 777]),
         "score_requests": [
-            (draw.choice([None, 0, 0, 0, 1, 138, 9999]), draw.choice([None, 12345, *MOVIES])) for _ in range(300)
+            (draw.choice([None, 0, 0, 0, 1, 138, 9999]), draw.choice([None, 12345, *MOVIES]))
+            for _ in range(300)
         ],
         "export_lines": [
             (10 * number + offset, name, line)
@@ -146,8 +211,12 @@ def _feed(draw):
     for user in [*NEW_USERS, *USERS[:25]]:
         for movie in draw.sample([*MOVIES, 777], 14 if user in NEW_USERS[:8] else 3):
             arrived = FEED_START + draw.randrange(20) * 43_200
-            given = draw.choice([None, 0, arrived, arrived + 60, arrived - 86_400, arrived - 86_401])
-            rows.append((user, movie, _stars(draw), given, arrived * 10**6 + draw.choice([-1, 0, 1])))
+            given = draw.choice(
+                [None, 0, arrived, arrived + 60, arrived - 86_400, arrived - 86_401]
+            )
+            rows.append(
+                (user, movie, _stars(draw), given, arrived * 10**6 + draw.choice([-1, 0, 1]))
+            )
     delivered_again = [(*row[:4], row[4] + 10**12) for row in rows[::9]]
     return rows + delivered_again + [(4242, 1, None, 1, 0), (1500, 888, 4.0, 1, 0)]
 

@@ -22,7 +22,9 @@ ARROW_TYPES = {
 
 def runs(job, *datasets):
     """Mark a test that checks the ``result`` of one job on each of the data sets."""
-    return pytest.mark.parametrize(("job", "dataset"), [(job, name) for name in datasets], ids=datasets)
+    return pytest.mark.parametrize(
+        ("job", "dataset"), [(job, name) for name in datasets], ids=datasets
+    )
 
 
 @contextmanager
@@ -78,7 +80,7 @@ def vectors(factors):
 
 
 def rows_of(table):
-    """The rows of a Spark or Arrow table as tuples, in an order that noise in floats cannot change."""
+    """The rows of a Spark or Arrow table as tuples, in an order that float noise cannot change."""
     table = table if isinstance(table, pa.Table) else table.toArrow()
     columns = [c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns]
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
@@ -91,7 +93,10 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            close = [pytest.approx(v, abs=tolerance, nan_ok=True) if isinstance(v, float) else v for v in wanted]
+            close = [
+                pytest.approx(v, abs=tolerance, nan_ok=True) if isinstance(v, float) else v
+                for v in wanted
+            ]
             assert list(got) == close
 
 

@@ -22,13 +22,21 @@ def test_leaving_one_out_equals_refitting_without_it(spark):
     for row, predicted in examples.select("id", estimate).collect():
         others = [i for i in range(10) if i != row]
         system = design[others].T @ design[others] + np.diag([0] + [0.5] * 5)
-        assert predicted == pytest.approx(design[row] @ np.linalg.solve(system, design[others].T @ targets[others]))
+        assert predicted == pytest.approx(
+            design[row] @ np.linalg.solve(system, design[others].T @ targets[others])
+        )
 
 
 def test_a_genre_that_only_the_movie_itself_has_is_never_its_guess(spark):
-    movies = spark.createDataFrame([(1, "A", "War"), (2, "B", "Drama"), (3, "C", None)], schemas.MOVIES)
-    scores = spark.createDataFrame([(1, 1, 1.0), (2, 2, 1.0), (3, 1, 0.9), (3, 2, None)], schemas.GENOME_SCORES)
-    assert_same_rows(predict_genres(movies, scores), [(1, True, "Drama"), (2, True, "War"), (3, False, "War")])
+    movies = spark.createDataFrame(
+        [(1, "A", "War"), (2, "B", "Drama"), (3, "C", None)], schemas.MOVIES
+    )
+    scores = spark.createDataFrame(
+        [(1, 1, 1.0), (2, 2, 1.0), (3, 1, 0.9), (3, 2, None)], schemas.GENOME_SCORES
+    )
+    assert_same_rows(
+        predict_genres(movies, scores), [(1, True, "Drama"), (2, True, "War"), (3, False, "War")]
+    )
 
 
 def test_the_only_example_teaches_the_others_but_not_itself(spark):
@@ -36,4 +44,6 @@ def test_the_only_example_teaches_the_others_but_not_itself(spark):
     ratings = ratings_from_rows(spark, [(1, 1, 4.0)] * 25 + [(1, 2, 1.0)])
     expected = [(1, 25, 4.0, None), (2, 1, 1.0, 4.0), (3, 0, None, 4.0)]
     assert_same_rows(predict_mean_ratings(scores, ratings), expected)
-    assert_same_rows(predict_mean_ratings(scores, ratings, 26), [(*row[:3], None) for row in expected])
+    assert_same_rows(
+        predict_mean_ratings(scores, ratings, 26), [(*row[:3], None) for row in expected]
+    )

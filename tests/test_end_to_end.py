@@ -22,7 +22,9 @@ PROFILE = [(0, 1, 5), (0, 2, 0.5), (0, 500, 4.5)]
 def fits(monkeypatch):
     """The settings of every fit that starts during the test."""
     started, fit = [], Trainer.fit
-    monkeypatch.setattr(Trainer, "fit", lambda self, params: started.append(params) or fit(self, params))
+    monkeypatch.setattr(
+        Trainer, "fit", lambda self, params: started.append(params) or fit(self, params)
+    )
     return started
 
 
@@ -35,7 +37,8 @@ def command(spark, monkeypatch):
 
 @runs("recommender_end_to_end", "sf0.001", "sf0.01")
 def test_both_lists_come_with_a_small_test_error(result, folder):
-    lists, profile = result.to_pandas(), counted(folder, "new_ratings").query("user_id == 0")
+    lists = result.to_pandas()
+    profile = counted(folder, "new_ratings").query("user_id == 0")
     assert set(lists.min_ratings) == {25, 100} and (lists.n_ratings >= lists.min_ratings).all()
     assert not lists.item_id.isin(profile.item_id).any()
     assert (lists.test_rmse < 0.75).all()
@@ -44,7 +47,9 @@ def test_both_lists_come_with_a_small_test_error(result, folder):
 
 def test_finished_stages_are_not_redone(spark, datasets, tmp_path, monkeypatch, fits):
     def run(profile):
-        return jobs.recommender_end_to_end(spark, datasets["odd"], str(tmp_path), profile=profile, **QUICK)
+        return jobs.recommender_end_to_end(
+            spark, datasets["odd"], str(tmp_path), profile=profile, **QUICK
+        )
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(jobs, "scenarios_for_user", lambda *_: 1 / 0)
@@ -73,7 +78,9 @@ def test_unusable_inputs_are_all_named_before_any_fit(spark, tmp_path, fits):
 def test_the_command_line_takes_a_profile_as_triples(spark, datasets, tmp_path, command):
     options = "--ranks 2 --max-iter 2 --k 3 --thresholds 10 --profile 0,1,5 0,2,0.5".split()
     command("recommender_end_to_end", "--data", datasets["odd"], "--out", tmp_path, *options)
-    assert_same_rows(read_table(spark, f"{tmp_path}/result").select("min_ratings", "rank"), [(10, 2)] * 3)
+    assert_same_rows(
+        read_table(spark, f"{tmp_path}/result").select("min_ratings", "rank"), [(10, 2)] * 3
+    )
     assert load_model(spark, f"{tmp_path}/model").params["max_iter"] == 2
     for stage in ("row_counts", "item_stats", "trials", "test_error", "recommendations"):
         assert not read_table(spark, f"{tmp_path}/{stage}").isEmpty()

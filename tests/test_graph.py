@@ -10,7 +10,9 @@ from tests.support import assert_same_rows, settings
 def test_a_long_chain_is_one_island(spark):
     chain = [(user, user + step, 3.0) for user in range(5000) for step in (0, 1)]
     ratings = ratings_from_rows(spark, [*chain, (9000, 9001, 1.0), (9001, 9000, 1.0)])
-    assert_same_rows(rating_islands(ratings), [(0, 5000, 5001, 10_000), (9000, 1, 1, 1), (9001, 1, 1, 1)])
+    assert_same_rows(
+        rating_islands(ratings), [(0, 5000, 5001, 10_000), (9000, 1, 1, 1), (9001, 1, 1, 1)]
+    )
 
 
 def test_components_are_found_when_no_task_sees_much_of_them(spark):

@@ -30,11 +30,14 @@ def export_dir(tmp_path_factory):
         (jobs.ingest_genome_csv, "genome", ["genome-scores.csv"]),
     ],
 )
-def test_a_rerun_from_windows_files_accounts_for_every_line(spark, datasets, export_dir, tmp_path, job, table, files):
+def test_a_rerun_from_windows_files_accounts_for_every_line(
+    spark, datasets, export_dir, tmp_path, job, table, files
+):
     from_archive = job(spark, datasets["odd"], str(tmp_path))
     job(spark, datasets["empty"], str(tmp_path), export_dir=export_dir)
 
-    rows, quarantine = read_ingested(spark, f"{tmp_path}/{table}"), read_quarantine(spark, f"{tmp_path}/{table}")
+    rows = read_ingested(spark, f"{tmp_path}/{table}")
+    quarantine = read_quarantine(spark, f"{tmp_path}/{table}")
     lines = [line for name in files for line in EXPORT[name] if line != EXPORT[name][0]]
     assert_same_rows(rows, from_archive)
     assert rows.count() + quarantine.where(F.col("line").isin(lines)).count() == len(lines)
@@ -60,7 +63,9 @@ def test_the_last_line_wins_across_files_and_splits(spark, tmp_path):
     (tmp_path / "b.csv").write_text("".join(f"1,second {n}\n" for n in range(100)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         parsed = raw_export.parse_genome_tags(raw_export.read_lines(spark, str(tmp_path)))
-        assert_same_rows(raw_export.last_stored_per(parsed, "tag_id"), [(0, "first 48"), (1, "second 99")])
+        assert_same_rows(
+            raw_export.last_stored_per(parsed, "tag_id"), [(0, "first 48"), (1, "second 99")]
+        )
 
 
 @pytest.mark.parametrize(
@@ -71,7 +76,9 @@ def test_the_last_line_wins_across_files_and_splits(spark, tmp_path):
         ("movie_links", csv_files.LINKS_CSV, csv_files.read_links),
     ],
 )
-def test_only_empty_text_changes_on_the_way_through_csv(spark, datasets, tmp_path, name, layout, reader):
+def test_only_empty_text_changes_on_the_way_through_csv(
+    spark, datasets, tmp_path, name, layout, reader
+):
     table = Dataset(spark, datasets["odd"]).table(name)
     csv_files.write_csv(table.repartition(3), f"{tmp_path}/files", layout)
     assert_same_rows(reader(spark, f"{tmp_path}/files"), table.replace("", None))

@@ -21,9 +21,13 @@ def test_co_rated_movies_do_not_depend_on_the_limits(spark, datasets, limits):
 
 
 def test_movies_linked_only_by_users_who_rate_everything(spark, tmp_path):
-    own_audiences = [(1000 * movie + user, movie) for movie in range(1, 90) for user in range(24 + movie % 7)]
+    own_audiences = [
+        (1000 * movie + user, movie) for movie in range(1, 90) for user in range(24 + movie % 7)
+    ]
     everywhere = [(-step, movie) for step in (1, 2, 3) for movie in range(1, 90, step)]
-    folder = write_dataset(tmp_path, ratings=[(*pair, 3.0, 0) for pair in own_audiences + everywhere])
+    folder = write_dataset(
+        tmp_path, ratings=[(*pair, 3.0, 0) for pair in own_audiences + everywhere]
+    )
     found = co_rated_movies(Dataset(spark, folder).history, limits=OverlapLimits(basket_movies=10))
     assert_same_rows(found, run_sql(folder, expected_sql(jobs.co_rated_movies)))
 
@@ -36,6 +40,10 @@ def test_like_minded_users_with_sliced_movies(spark, datasets):
 
 def test_one_shared_movie_can_be_enough(spark):
     schema = "user_id BIGINT, item_id BIGINT, rating DOUBLE"
-    history = spark.createDataFrame([(1, 10, 4.0), (1, 10, 5.0), (2, 10, 1.0), (3, 11, 3.0)], schema)
+    history = spark.createDataFrame(
+        [(1, 10, 4.0), (1, 10, 5.0), (2, 10, 1.0), (3, 11, 3.0)], schema
+    )
     arrivals = spark.createDataFrame([(0, 10, 4.0), (1, 11, 3.0)], schema)
-    assert_same_rows(like_minded_users(history, arrivals, min_common=1), [(0, 1, 1, 1, 0.5), (0, 2, 2, 1, 3.0)])
+    assert_same_rows(
+        like_minded_users(history, arrivals, min_common=1), [(0, 1, 1, 1, 0.5), (0, 2, 2, 1, 3.0)]
+    )

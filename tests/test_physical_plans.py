@@ -43,14 +43,21 @@ def test_one_users_list_needs_no_python_and_no_full_sort(spark, datasets, plan_o
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("name", ["recommend_scenarios", "movie_audiences", "similar_movies", "co_rated_movies"])
+@pytest.mark.parametrize(
+    "name", ["recommend_scenarios", "movie_audiences", "similar_movies", "co_rated_movies"]
+)
 def test_no_job_falls_back_on_a_product_of_tables(spark, datasets, plan_of, name):
     with settings(spark, NO_BROADCAST):
-        assert not re.search("Cartesian|NestedLoop", plan_of(all_jobs()[name](spark, datasets["odd"])))
+        assert not re.search(
+            "Cartesian|NestedLoop", plan_of(all_jobs()[name](spark, datasets["odd"]))
+        )
 
 
 def test_groups_are_cut_before_they_are_shuffled(skewed, plan_of):
-    assert re.search(r"row_number\(\), 15, Partial", plan_of(top_k_per_group(skewed, ["user_id"], ["rating"], 15)))
+    assert re.search(
+        r"row_number\(\), 15, Partial",
+        plan_of(top_k_per_group(skewed, ["user_id"], ["rating"], 15)),
+    )
 
 
 def test_a_very_long_list_is_still_exact(skewed):
@@ -73,7 +80,11 @@ def test_scoring_splits_a_hot_user_and_a_hot_movie(spark, skewed, plan_of):
 
 
 def test_a_salted_join_has_even_groups_and_the_plain_result(spark, skewed):
-    names, hot = spark.range(100).selectExpr("id AS user_id", "-id AS name"), HotKeys(skewed, "user_id", 1000)
+    names = spark.range(100).selectExpr("id AS user_id", "-id AS name")
+    hot = HotKeys(skewed, "user_id", 1000)
     split = hot.split(skewed, "item_id")
     assert split.groupBy(hot.join_keys).count().agg(F.max("count")).first()[0] < 1200
-    assert_same_rows(split.join(hot.replicate(names), hot.join_keys).drop("slice", "n_slices"), skewed.join(names, "user_id"))
+    assert_same_rows(
+        split.join(hot.replicate(names), hot.join_keys).drop("slice", "n_slices"),
+        skewed.join(names, "user_id"),
+    )

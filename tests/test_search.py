@@ -11,7 +11,9 @@ from reelrank.operators.search.block import Block
 from tests.brute_force import best_lists
 from tests.support import assert_same_rows, rows_of
 
-TIGHT = SearchLimits(broadcast_values=400, unindexed_rows=50, cell_rows=40, tile_values=256, probes=200)
+TIGHT = SearchLimits(
+    broadcast_values=400, unindexed_rows=50, cell_rows=40, tile_values=256, probes=200
+)
 BOTH_WAYS = pytest.mark.parametrize("limits", [SearchLimits(), TIGHT], ids=["broadcast", "cells"])
 
 
@@ -29,11 +31,16 @@ def smooth_vectors(rng, count, size=6):
 
 
 def table(id_column, vectors):
-    return pa.table({id_column: pa.array(list(vectors), pa.int64()), "vector": list(vectors.values())})
+    return pa.table(
+        {id_column: pa.array(list(vectors), pa.int64()), "vector": list(vectors.values())}
+    )
 
 
 def frames(spark, queries, candidates):
-    return spark.createDataFrame(table("query_id", queries)), spark.createDataFrame(table("candidate_id", candidates))
+    return (
+        spark.createDataFrame(table("query_id", queries)),
+        spark.createDataFrame(table("candidate_id", candidates)),
+    )
 
 
 def pair_frame(spark, pairs):
@@ -46,10 +53,13 @@ def recall(found, exact):
 
 
 @settings(max_examples=40, deadline=None, derandomize=True, database=None)
-@given(st.integers(0, 10**6), st.integers(1, 1100), st.integers(1, 1500), st.sampled_from([1, 15, 300]))
+@given(
+    st.integers(0, 10**6), st.integers(1, 1100), st.integers(1, 1500), st.sampled_from([1, 15, 300])
+)
 def test_a_block_finds_the_exact_best(seed, n_queries, n_candidates, k):
     rng = np.random.default_rng(seed)
-    queries, candidates = awkward_vectors(rng, n_queries), awkward_vectors(rng, n_candidates)
+    queries = awkward_vectors(rng, n_queries)
+    candidates = awkward_vectors(rng, n_candidates)
     lowest = sorted(candidates)
     banned = {query: [*lowest[: rng.choice([0, 3, 400])], 12345] for query in queries}
     askers = table("query_id", queries).append_column("excluded", pa.array(banned.values()))
@@ -65,11 +75,15 @@ def test_inner_products_are_exact(spark, limits):
     rng = np.random.default_rng(1)
     queries, candidates = awkward_vectors(rng, 300), awkward_vectors(rng, 700)
     ids = list(queries)
-    excluded = {(query, candidate) for query, _, candidate, _ in best_lists(queries, candidates, 4)[::2]}
+    excluded = {
+        (query, candidate) for query, _, candidate, _ in best_lists(queries, candidates, 4)[::2]
+    }
     excluded |= {(ids[0], candidate) for candidate in candidates}
     excluded |= {(query, candidate) for query in ids[1:3] for candidate in sorted(candidates)[:-3]}
 
-    hits = top_inner_products(*frames(spark, queries, candidates), 7, pair_frame(spark, excluded), limits=limits)
+    hits = top_inner_products(
+        *frames(spark, queries, candidates), 7, pair_frame(spark, excluded), limits=limits
+    )
 
     assert_same_rows(hits, best_lists(queries, candidates, 7, excluded))
 
@@ -86,7 +100,9 @@ def test_a_search_needs_no_broadcast_head(spark):
     rng = np.random.default_rng(3)
     queries, candidates = awkward_vectors(rng, 30), dict.fromkeys(range(40), np.ones(4))
     limits = SearchLimits(broadcast_values=0, tile_values=32)
-    hits = top_inner_products(*frames(spark, queries, candidates), 3, pair_frame(spark, []), limits=limits)
+    hits = top_inner_products(
+        *frames(spark, queries, candidates), 3, pair_frame(spark, []), limits=limits
+    )
     assert_same_rows(hits, best_lists(queries, candidates, 3))
 
 
@@ -94,7 +110,9 @@ def test_a_search_needs_no_broadcast_head(spark):
 def test_approximate_inner_products_reach_their_recall(spark, limits):
     rng = np.random.default_rng(4)
     queries, candidates = smooth_vectors(rng, 1000), smooth_vectors(rng, 3000)
-    hits = top_inner_products(*frames(spark, queries, candidates), 10, pair_frame(spark, []), 0.9, limits)
+    hits = top_inner_products(
+        *frames(spark, queries, candidates), 10, pair_frame(spark, []), 0.9, limits
+    )
     found, exact = rows_of(hits), best_lists(queries, candidates, 10)
     assert len(found) == len(exact)
     assert recall(found, exact) >= 0.88

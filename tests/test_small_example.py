@@ -60,7 +60,9 @@ def model(spark):
     users = [(0, [2.0, 1.0]), (1, [1.0, 1.0])]
     movies = [(1, [2.0, 2.0]), (2, [2.0, 1.0]), (3, [1.0, 3.0]), (4, [2.5, 0.5])]
     return FactorModel(
-        spark.createDataFrame(users, schemas.USER_FACTORS), spark.createDataFrame(movies, schemas.ITEM_FACTORS), 2
+        spark.createDataFrame(users, schemas.USER_FACTORS),
+        spark.createDataFrame(movies, schemas.ITEM_FACTORS),
+        2,
     )
 
 
@@ -102,7 +104,10 @@ def test_a_pair_rated_twice_joins_its_prediction_twice(spark, model):
 def test_a_list_skips_rated_movies_and_breaks_ties_by_id(model, context, min_ratings, expected):
     alone = recommend_for_user(model, 0, *context, min_ratings=min_ratings)
     assert [row.item_id for row in alone.orderBy("position").collect()] == expected
-    assert_same_rows(recommend_for_users(model, None, *context, min_ratings=min_ratings).where("user_id = 0"), alone)
+    assert_same_rows(
+        recommend_for_users(model, None, *context, min_ratings=min_ratings).where("user_id = 0"),
+        alone,
+    )
 
 
 def test_each_threshold_is_cut_from_its_own_candidates(model, context):

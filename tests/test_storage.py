@@ -80,7 +80,9 @@ def test_a_stopped_release_leaves_the_previous_model_and_lists(spark, model, pat
 @pytest.mark.parametrize("format", ["parquet", "orc", "json", "csv"])
 def test_lists_come_back_as_written_in_every_format(spark, path, format):
     rows = [(2**40, 1, ' "Two",\nlines\\ ', 0.1 + 0.2), (1, 2, None, -1.0)]
-    lists = spark.createDataFrame(rows, "user_id BIGINT, position INT, title STRING, prediction DOUBLE")
+    lists = spark.createDataFrame(
+        rows, "user_id BIGINT, position INT, title STRING, prediction DOUBLE"
+    )
     write_recommendations(lists, path, format)
     assert_same_rows(read_recommendations(spark, path, format), rows, tolerance=0)
 
@@ -104,8 +106,14 @@ def test_each_set_of_a_split_can_be_read_alone(spark, datasets, path):
 def test_the_audit_stores_the_rows_that_it_counts(spark, datasets, path):
     reasons = ["null_rating", "off_scale", "off_step"]
     report = audit_ratings(spark, datasets["odd"], path).collect()
-    stored = tables.read_table(spark, f"{path}/offending_ratings").groupBy("source", "reason").count()
-    assert_same_rows(stored, [(r.source, why, r[f"n_{why}"]) for r in report for why in reasons if r[f"n_{why}"]])
+    stored = (
+        tables.read_table(spark, f"{path}/offending_ratings")
+        .groupBy("source", "reason")
+        .count()
+    )
+    assert_same_rows(
+        stored, [(r.source, why, r[f"n_{why}"]) for r in report for why in reasons if r[f"n_{why}"]]
+    )
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):

@@ -27,10 +27,14 @@ def sides(result):
 
 
 def expected_lists(model, folder, user_ids, min_ratings=25):
-    users = {user: vector for user, vector in vectors(model.user_factors).items() if user in user_ids}
+    users = {
+        user: vector for user, vector in vectors(model.user_factors).items() if user in user_ids
+    }
     history, movies = counted(folder, "ratings"), read(folder, "movies")
     pool = brute_force.eligible_vectors(vectors(model.item_factors), history, movies, min_ratings)
-    return brute_force.best_lists(users, pool, 15, brute_force.pairs_of(counted(folder, "ratings", "new_ratings")))
+    return brute_force.best_lists(
+        users, pool, 15, brute_force.pairs_of(counted(folder, "ratings", "new_ratings"))
+    )
 
 
 @BOTH_SOLVERS
@@ -48,14 +52,17 @@ def test_the_side_solved_last_satisfies_its_equations(spark, datasets, max_block
 def test_implicit_feedback_weighs_every_pair(spark, datasets, max_block_ratings):
     params = AlsParams(rank=3, max_iter=2, implicit=True, alpha=4.0)
     observed = interactions(Dataset(spark, datasets["odd"]).history)
-    model, pairs = Trainer(observed, False, max_block_ratings).fit(params), observed.toPandas()
+    model = Trainer(observed, False, max_block_ratings).fit(params)
+    pairs = observed.toPandas()
     found = {"user_id": vectors(model.user_factors), "item_id": vectors(model.item_factors)}
     last, fixed = ("user_id", "item_id") if model.params["num_blocks"] else ("item_id", "user_id")
     design = np.array(list(found[fixed].values()))
     for key, partners in pairs.groupby(last)[fixed]:
         seen = np.isin(list(found[fixed]), partners)
         weighted = design.T * (1 + 4.0 * seen)
-        expected = np.linalg.solve(weighted @ design + 0.1 * seen.sum() * np.eye(3), weighted @ seen)
+        expected = np.linalg.solve(
+            weighted @ design + 0.1 * seen.sum() * np.eye(3), weighted @ seen
+        )
         assert found[last][key] == pytest.approx(expected, abs=1e-5)
 
 
@@ -76,14 +83,26 @@ def test_slicing_active_users_changes_no_sum(spark, datasets):
 
 def test_the_layout_of_the_input_does_not_change_the_model(spark, datasets):
     history = Dataset(spark, datasets["odd"]).history
-    first, second = (vectors(train_als(rows, QUICK).item_factors) for rows in (history, history.repartition(5)))
+    first, second = (
+        vectors(train_als(rows, QUICK).item_factors) for rows in (history, history.repartition(5))
+    )
     assert all(first[movie] == pytest.approx(second[movie], abs=1e-6) for movie in first)
 
 
 def test_scoring_agrees_with_mllib(spark, datasets):
-    ratings = Dataset(spark, datasets["odd"]).history.where("user_id BETWEEN 0 AND 99 AND item_id < 999")
-    fitted = ALS(rank=3, maxIter=2, userCol="user_id", itemCol="item_id").setNumBlocks(2).fit(ratings)
-    model = FactorModel(fitted.userFactors.toDF("user_id", "features"), fitted.itemFactors.toDF("item_id", "features"), 3)
+    ratings = Dataset(spark, datasets["odd"]).history.where(
+        "user_id BETWEEN 0 AND 99 AND item_id < 999"
+    )
+    fitted = (
+        ALS(rank=3, maxIter=2, userCol="user_id", itemCol="item_id")
+        .setNumBlocks(2)
+        .fit(ratings)
+    )
+    model = FactorModel(
+        fitted.userFactors.toDF("user_id", "features"),
+        fitted.itemFactors.toDF("item_id", "features"),
+        3,
+    )
     pairs = ratings.select("user_id", "item_id").distinct()
     assert_same_rows(predict(model, pairs), fitted.transform(pairs), tolerance=1e-5)
 
@@ -98,7 +117,8 @@ def test_the_reloaded_model_fits_its_ratings(result, folder):
 
 @runs("train_implicit_model", "sf0.001", "sf0.01")
 def test_observed_pairs_are_preferred(result, folder):
-    (users, movies), observed = sides(result), brute_force.pairs_of(counted(folder, "ratings"))
+    (users, movies) = sides(result)
+    observed = brute_force.pairs_of(counted(folder, "ratings"))
     overall = np.mean(list(users.values()), axis=0) @ np.mean(list(movies.values()), axis=0)
     assert sum(result["n_interactions"].to_pylist()) == 2 * len(observed)
     assert np.mean([users[user] @ movies[movie] for user, movie in observed]) >= 2 * overall > 0
@@ -135,14 +155,18 @@ def test_the_profile_is_added_after_sampling(spark, datasets, tmp_path):
     lists = jobs.retrain_on_sample(spark, datasets["sf0.001"], str(tmp_path))
     model = load_model(spark, f"{tmp_path}/release")
     profile = counted(datasets["sf0.001"], "new_ratings").query("user_id == 0")
-    assert model.params["sample_size"] == pytest.approx(0.7 * len(counted(datasets["sf0.001"], "ratings")), rel=0.05)
+    assert model.params["sample_size"] == pytest.approx(
+        0.7 * len(counted(datasets["sf0.001"], "ratings")), rel=0.05
+    )
     assert model.params["n_trained"] == model.params["sample_size"] + len(profile)
     expected = [row[1:] for row in expected_lists(model, datasets["sf0.001"], {0})]
     assert_same_rows(lists.select("position", "item_id", "prediction"), expected)
 
 
 def test_the_earliest_of_equal_trials_is_best_and_an_unscored_one_never(spark):
-    trials = spark.createDataFrame([(0, None), (1, float("nan")), (3, 0.5), (2, 0.5)], "trial INT, rmse DOUBLE")
+    trials = spark.createDataFrame(
+        [(0, None), (1, float("nan")), (3, 0.5), (2, 0.5)], "trial INT, rmse DOUBLE"
+    )
     assert_same_rows(tuning.best_trial(trials), [(2, 0.5)])
     assert tuning.best_trial(trials.where("trial < 2")).isEmpty()
 
@@ -151,7 +175,9 @@ def test_a_stopped_search_redoes_no_finished_trial(spark, datasets, tmp_path, mo
     sets = split_train_test(Dataset(spark, datasets["odd"]).history)
     grid, fitted, fit = tuning.parameter_grid([2, 3], [0.1, 50.0], QUICK), [], Trainer.fit
     first = tuning.tune(*sets, grid[:3], str(tmp_path))
-    monkeypatch.setattr(training.Trainer, "fit", lambda self, params: fitted.append(params) or fit(self, params))
+    monkeypatch.setattr(
+        training.Trainer, "fit", lambda self, params: fitted.append(params) or fit(self, params)
+    )
 
     resumed = tuning.tune(*sets, grid, str(tmp_path))
 
