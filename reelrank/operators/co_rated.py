@@ -12,7 +12,9 @@ their own exact treatment:
   it is one of the ``k + 1`` with the fewest raters, so only those stay in their baskets.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -31,7 +33,16 @@ from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 
 _MASK_BITS = 63
-_COUNTS_SCHEMA = "item_id BIGINT, other_item_id BIGINT, size DOUBLE, n_masked BIGINT, n_met BIGINT"
+_LISTS_PER_BATCH = 1000
+# What a tile reports of a pair: the geometric mean of the two audiences, and their overlap as the
+# masks give it and as counted in this tile's baskets.
+_COUNTS = {
+    "item_id": "BIGINT",
+    "other_item_id": "BIGINT",
+    "size": "DOUBLE",
+    "n_masked": "BIGINT",
+    "n_met": "BIGINT",
+}
 
 
 @dataclass(frozen=True)
@@ -40,7 +51,7 @@ class OverlapLimits:
 
     # Movies in one basket; a user with more gets several, or a bit in the mask.
     basket_movies: int = 2048
-    # Partner visits that one call counts.
+    # Partner visits that one call counts; a movie with over a quarter of that is shared.
     tile_work: int = 16_000_000
 
 
@@ -67,11 +78,15 @@ def co_rated_movies(
         .repartition("user_id", "piece")
     )
 
-    def count(tile: pa.Table) -> pa.Table:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
         is_whole = tile["tile"][0].as_py() < n_tiles
-        return _count_partners(tile, k if is_whole else None)
+        counted = _count_partners(tile, k if is_whole else None)
+        for some in batched(counted, _LISTS_PER_BATCH if is_whole else 1):
+            yield pa.record_batch([np.concatenate(parts) for parts in zip(*some)], list(_COUNTS))
 
-    counts = by_tile(_tiles(entries, n_tiles), n_tiles).applyInArrow(count, _COUNTS_SCHEMA)
+    schema = ", ".join(f"{name} {kind}" for name, kind in _COUNTS.items())
+    counts = by_tile(_tiles(entries, n_tiles), n_tiles).applyInArrow(count, schema)
     overlaps = (
         counts.groupBy("item_id", "other_item_id", "size", "n_masked")
         .agg((F.sum("n_met") + F.col("n_masked")).alias("n_common"))
@@ -110,7 +125,7 @@ def _describe_movies(rated: DataFrame, k: int, min_raters: int, limits: OverlapL
     return movies.join(smallest.select("item_id", "position"), "item_id", "left").select(
         *movies.columns,
         F.col("position").isNotNull().alias("in_all_baskets"),
-        (F.col("work") > limits.tile_work).alias("shared"),
+        (F.col("work") > limits.tile_work / 4).alias("shared"),
     )
 
 
@@ -158,13 +173,12 @@ class _Packed:
         self.masks[codes[np.repeat(n_masks > 0, self.lengths)]] = masks
 
 
-def _count_partners(tile: pa.Table, k: int | None) -> pa.Table:
-    """Count how often each movie of a tile meets each partner; keep its best ``k``, or all."""
+def _count_partners(tile: pa.Table, k: int | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each movie of a tile, the ``_COUNTS`` columns of its best ``k`` partners, or of all."""
     movies, partners = _Packed(tile, "movie"), _Packed(tile, "partner")
     basket_starts = np.cumsum(partners.lengths) - partners.lengths
     rows_by_movie = np.repeat(np.arange(tile.num_rows), movies.lengths)[np.argsort(movies.codes)]
     movie_starts = np.cumsum(np.bincount(movies.codes))[:-1]
-    found = []
     for movie, rows in enumerate(np.split(rows_by_movie, movie_starts)):
         met = partners.codes[ranges(basket_starts[rows], partners.lengths[rows])]
         others, n_met = np.unique(met, return_counts=True)
@@ -175,11 +189,7 @@ def _count_partners(tile: pa.Table, k: int | None) -> pa.Table:
         keep = _best((n_met + n_masked) / size, other_ids, len(others) if k is None else k + 1)
         keep = keep[other_ids[keep] != movies.ids[movie]]
         own_id = np.full(len(keep), movies.ids[movie])
-        found.append(
-            (own_id, other_ids[keep], size[keep], n_masked[keep].astype(np.int64), n_met[keep])
-        )
-    columns = [np.concatenate(parts) for parts in zip(*found)]
-    return pa.table(columns, names=["item_id", "other_item_id", "size", "n_masked", "n_met"])
+        yield own_id, other_ids[keep], size[keep], n_masked[keep].astype(np.int64), n_met[keep]
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:

@@ -24,7 +24,7 @@ _HARMLESS_RATINGS = 1_000_000
 
 _MAX_CODE = 2**31 - 1
 _CODE_BUCKETS = 4099
-_RATINGS_PER_BLOCK_PAIR = 10_000
+_RATINGS_PER_BLOCK_PAIR = 25_000
 _CHECKPOINT_INTERVAL = 5
 
 

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelrank import schemas
 from reelrank.defaults import RANK
@@ -15,6 +14,9 @@ from reelrank.session import local_table
 from reelrank.sources import files, raw_export
 from reelrank.sources.csv_files import RATINGS_CSV, CsvLayout
 
+# Stored types that the Parquet reader converts to a declared one without loss.
+_ALSO_READABLE = {"bigint": ["int"], "double": ["float"], "timestamp": ["timestamp_ntz"]}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -85,9 +87,9 @@ class Dataset:
             return [f"{self.path(name)} does not exist"]
         found = dict(self.spark.read.parquet(self.path(name)).dtypes)
         return [
-            f"{name}.{column.name} should be {wanted} but is {found.get(column.name, 'missing')}"
-            for column in StructType.fromDDL(schemas.TABLES[name])
-            if found.get(column.name) != (wanted := column.dataType.simpleString())
+            f"{name}.{column} should be {wanted} but is {found.get(column, 'missing')}"
+            for column, wanted in self.table(name).dtypes
+            if found.get(column) not in (wanted, *_ALSO_READABLE.get(wanted, ()))
         ]
 
 

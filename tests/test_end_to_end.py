@@ -9,7 +9,7 @@ from reelrank.model import AlsParams
 from reelrank.operators.training import Trainer
 from reelrank.plans import all_jobs
 from reelrank.plans.end_to_end import jobs
-from reelrank.sources.dataset import ratings_from_rows
+from reelrank.sources.dataset import Dataset, ratings_from_rows
 from reelrank.sources.models import load_model
 from reelrank.sources.tables import read_table
 from tests.support import assert_same_rows, counted, runs, write_dataset
@@ -75,6 +75,17 @@ def test_unusable_inputs_are_all_named_before_any_fit(spark, tmp_path, fits):
     assert not fits
 
 
+def test_narrower_stored_types_are_accepted_and_widened(spark, tmp_path):
+    types = [pa.int32(), pa.int32(), pa.float32(), pa.int32(), pa.timestamp("us")]
+    names = ["user_id", "item_id", "rating", "rated_sec", "arrived_at"]
+    pq.write_table(
+        pa.table([pa.array([3], kind) for kind in types], names), tmp_path / "new_ratings.parquet"
+    )
+    data = Dataset(spark, str(tmp_path))
+    data.check("new_ratings")
+    assert_same_rows(data.arrivals, [(3, 3, 3.0, 3, 3)])
+
+
 def test_the_command_line_takes_a_profile_as_triples(spark, datasets, tmp_path, command):
     options = "--ranks 2 --max-iter 2 --k 3 --thresholds 10 --profile 0,1,5 0,2,0.5".split()
     command("recommender_end_to_end", "--data", datasets["odd"], "--out", tmp_path, *options)
