@@ -153,10 +153,12 @@ def _tiles(entries: DataFrame, n_tiles: int) -> DataFrame:
 def _packed(role: str) -> list[Column]:
     """A bounded group of movies as parallel arrays. Masks are left out if all of them are 0."""
     movies = F.collect_list(F.struct("item_id", "n_raters", "mask"))
+    # Empty and not null: Spark takes quadratic time to hand a run of null arrays to Arrow.
+    masks = F.when(F.bit_or("mask") != 0, movies["mask"]).otherwise(F.array())
     return [
         movies["item_id"].alias(f"{role}_ids"),
         movies["n_raters"].alias(f"{role}_raters"),
-        F.when(F.bit_or("mask") != 0, movies["mask"]).alias(f"{role}_masks"),
+        masks.alias(f"{role}_masks"),
     ]
 
 

@@ -103,7 +103,10 @@ def search_cells(
 def with_excluded(queries: DataFrame, pairs: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``excluded`` lists. Each key's ``pairs`` must lie in one block, which bounds its list."""
     lists = pairs.groupBy(keys).agg(F.collect_set("candidate_id").alias("excluded"))
-    return queries.join(lists, keys, "left")
+    # Empty and not null: Spark takes quadratic time to hand a run of null arrays to Arrow.
+    return queries.join(lists, keys, "left").withColumn(
+        "excluded", F.coalesce("excluded", F.array())
+    )
 
 
 def with_floors(queries: DataFrame, hits: DataFrame, k: int) -> DataFrame:

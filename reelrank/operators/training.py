@@ -25,6 +25,7 @@ _HARMLESS_RATINGS = 1_000_000
 _MAX_CODE = 2**31 - 1
 _CODE_BUCKETS = 4099
 _RATINGS_PER_BLOCK_PAIR = 25_000
+# Bounds what a lost executor costs. The lineage of ten iterations can also overflow a task's stack.
 _CHECKPOINT_INTERVAL = 5
 
 
@@ -65,7 +66,7 @@ class Trainer:
             users, movies = fit_by_sums(rows, params)
         else:
             params = replace(params, num_blocks=params.num_blocks or block_count(n_ratings))
-            fitted = _estimator(params, n_ratings).fit(rows)
+            fitted = _estimator(params).fit(rows)
             users = fitted.userFactors.join(self._users, F.col("id") == F.col("user_code"))
             movies = fitted.itemFactors.join(self._movies, F.col("id") == F.col("item_code"))
         return FactorModel(
@@ -120,9 +121,7 @@ def _with_codes(ids: DataFrame) -> DataFrame:
     return ids.withColumn("code", place * _CODE_BUCKETS + bucket)
 
 
-def _estimator(params: AlsParams, n_ratings: int) -> ALS:
-    # A short fit on few ratings recomputes a lost block faster than it writes a checkpoint.
-    is_quick = n_ratings <= _HARMLESS_RATINGS and params.max_iter <= 2 * _CHECKPOINT_INTERVAL
+def _estimator(params: AlsParams) -> ALS:
     return ALS(
         userCol="user_code",
         itemCol="item_code",
@@ -134,5 +133,5 @@ def _estimator(params: AlsParams, n_ratings: int) -> ALS:
         alpha=params.alpha,
         numUserBlocks=params.num_blocks,
         numItemBlocks=params.num_blocks,
-        checkpointInterval=-1 if is_quick else _CHECKPOINT_INTERVAL,
+        checkpointInterval=_CHECKPOINT_INTERVAL,
     )

@@ -11,6 +11,9 @@ from reelrank.sources.scratch import scratch_scope
 from tests import odd_data
 from tests.support import write_dataset
 
+# Thousands of tiny Spark jobs gain nothing from the optimizing compiler, and pay for its work.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,7 +22,9 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
+        .config("spark.default.parallelism", "3")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
