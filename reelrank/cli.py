@@ -45,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="folder of the input tables")
-        command.add_argument("--out", help="folder for the result and whatever else the job stores")
+        command.add_argument("--out", help="folder for all output; without it nothing is kept")
         command.add_argument("--show", type=int, default=30, help="rows of the result to print")
         for parameter in _keyword_parameters(job):
             _add_option(command, parameter)

@@ -29,7 +29,7 @@ from reelrank.functions.ratings import SCORE_SCALE
 from reelrank.operators.ranking import best_first, top_k_per_group
 from reelrank.operators.ratings import rating_pairs
 from reelrank.operators.skew import by_tile
-from reelrank.session import task_count
+from reelrank.session import part_count
 from reelrank.sources.scratch import materialize
 
 _MASK_BITS = 63
@@ -69,7 +69,7 @@ def co_rated_movies(
     rated = pairs.join(_describe_users(pairs, k, limits), "user_id")
     movies = materialize(_describe_movies(rated, k, min_raters, limits))
     total_work = movies.agg(F.sum("work")).first()[0] or 0
-    n_tiles = task_count(ratings.sparkSession, total_work, limits.tile_work)
+    n_tiles = part_count(ratings.sparkSession, total_work, limits.tile_work)
 
     piece = hash_bucket(F.col("n_pieces"), F.lit("piece"), "item_id")
     entries = (

@@ -1,10 +1,14 @@
 """Models that learn from what a movie is about, for the cases that ratings alone cannot cover."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import MAX_STARS, MIN_RATINGS, MIN_STARS
 from reelrank.functions.catalog import genre_array
+from reelrank.functions.hashing import hash_bucket
 from reelrank.functions.ratings import clip_to_scale
 from reelrank.model import AlsParams, FactorModel
 from reelrank.operators.genome import relevance_vectors, tag_vocabulary
@@ -15,28 +19,32 @@ from reelrank.operators.training import train_als
 from reelrank.schemas import PAIR
 from reelrank.sources.scratch import materialize
 
-# The models know this many of the most common genre names; the rest are stray spellings.
-MODELLED_GENRES = 256
+# One regression takes about this many genres, as targets or, the most common ones, as features.
+GENRES_PER_FIT = 256
 # A mean is pulled towards what was expected of it as if that had been seen this many times.
 PRIOR_RATINGS = 3
 
 
-def predict_genres(movies: DataFrame, scores: DataFrame) -> DataFrame:
+def predict_genres(
+    movies: DataFrame, scores: DataFrame, genres_per_fit: int = GENRES_PER_FIT
+) -> DataFrame:
     """``(item_id, has_genres, predicted_genre)`` for the listed movies with tag relevance.
 
-    Each genre's membership is regressed on the relevances, and the highest estimate wins. A movie's
-    own genres are left out of the model that judges it.
+    Each genre's membership is regressed on the relevances, about ``genres_per_fit`` at a time, and
+    the highest estimate wins. A movie's own genres are left out of the model that judges it.
     """
     described = _with_genre_lists(movies).join(relevance_vectors(scores), "item_id")
-    names = _common_genres(described)
-    has_genres = F.size("genre_list") > 0
-    examples = described.withColumn("targets", F.when(has_genres, _genre_flags(names)))
-    estimates = fit_ridge(examples).predict_unseen(F.col("features"), F.col("targets"))
-    winner = F.array_position("estimates", F.array_max("estimates")).cast("int")
-    return examples.withColumn("estimates", estimates).select(
-        "item_id",
-        has_genres.alias("has_genres"),
-        F.get(F.lit(names).cast("array<string>"), winner - 1).alias("predicted_genre"),
+    described = described.withColumn("has_genres", F.size("genre_list") > 0)
+    genres = materialize(described.select(F.explode("genre_list").alias("genre")).distinct())
+    n_fits = max(1, math.ceil(genres.count() / genres_per_fit))
+
+    def best_of_fit(fit: int) -> DataFrame:
+        chosen = genres.where(hash_bucket(n_fits, "genre") == fit).collect()
+        return _likeliest_genre(described, sorted(row.genre for row in chosen))
+
+    guesses = reduce(DataFrame.union, map(best_of_fit, range(n_fits)))
+    return guesses.groupBy("item_id", "has_genres").agg(
+        F.max("guess")["genre"].alias("predicted_genre")
     )
 
 
@@ -94,6 +102,17 @@ def predict_with_side_data(
     )
 
 
+def _likeliest_genre(described: DataFrame, names: list[str]) -> DataFrame:
+    """Each movie's best ``guess`` among the names, as a struct of its estimate and the genre."""
+    examples = described.withColumn("targets", F.when(F.col("has_genres"), _genre_flags(names)))
+    estimates = fit_ridge(examples).predict_unseen(F.col("features"), F.col("targets"))
+    rated = examples.withColumns(
+        {"estimate": estimates, "genre": F.lit(names).cast("array<string>")}
+    )
+    guess = F.array_max(F.arrays_zip("estimate", "genre"))
+    return rated.select("item_id", "has_genres", guess.alias("guess"))
+
+
 def _movie_qualities(
     stats: DataFrame, movies: DataFrame, scores: DataFrame, mean: float
 ) -> DataFrame:
@@ -124,7 +143,7 @@ def _with_genre_lists(movies: DataFrame) -> DataFrame:
 
 def _common_genres(movies: DataFrame) -> list[str]:
     counts = movies.select(F.explode("genre_list").alias("genre")).groupBy("genre").count()
-    return [row.genre for row in counts.orderBy(F.desc("count"), "genre").take(MODELLED_GENRES)]
+    return [row.genre for row in counts.orderBy(F.desc("count"), "genre").take(GENRES_PER_FIT)]
 
 
 def _genre_flags(names: list[str]) -> Column:

@@ -16,7 +16,7 @@ from reelrank.operators.ranking import best_first, top_k_per_group
 from reelrank.operators.ratings import liked_pairs
 from reelrank.operators.skew import HotKeys, by_tile
 from reelrank.operators.tags import TOP_TAGS
-from reelrank.session import task_count
+from reelrank.session import part_count
 from reelrank.sources.scratch import materialize
 
 # The tags are a fixed vocabulary and the length of every vector. More than this is a data error.
@@ -73,7 +73,7 @@ def user_taste_tags(
     liked = materialize(liked_pairs(ratings).join(vectors, "item_id", "left_semi"))
     tile_rows = max(1, tile_values // max(1, len(tag_ids)))
     fans = HotKeys(liked, "user_id", tile_rows)
-    n_tiles = task_count(ratings.sparkSession, liked.count(), tile_rows)
+    n_tiles = part_count(ratings.sparkSession, liked.count(), tile_rows)
 
     likes = fans.split(liked, "item_id").withColumn("tile", hash_bucket(n_tiles, *fans.join_keys))
     likes = likes.select("tile", "user_id", "item_id", fans.is_hot.alias("is_partial"))

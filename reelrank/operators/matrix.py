@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.ratings import cached
 from reelrank.operators.skew import SLICE_ROWS, HotKeys
 from reelrank.schemas import PAIR
-from reelrank.session import task_count
+from reelrank.session import MAX_TASKS, part_count
 from reelrank.sources.scratch import materialize
 
 _CELLS_PER_TASK = 4_000_000
@@ -62,7 +62,7 @@ def rating_matrix(ratings: DataFrame, slice_rows: int = SLICE_ROWS) -> Iterator[
     movies = materialize(cells.groupBy("item_id").agg(F.count("*").alias("degree")))
     n_movies, n_cells = movies.agg(F.count("*"), F.sum("degree")).first()
     active_users = HotKeys(cells, "user_id", slice_rows)
-    tasks = task_count(cells.sparkSession, n_cells or 0, _CELLS_PER_TASK)
+    tasks = min(part_count(cells.sparkSession, n_cells or 0, _CELLS_PER_TASK), MAX_TASKS)
     laid_out = (
         active_users.split(cells, "item_id")
         .repartition(tasks, *active_users.join_keys)

@@ -56,6 +56,7 @@ def nearest_by_cosine(
     ``recall`` is below 1. Then queries cross only as many borders as still finds that share of the
     true hits of a sample; lists stay full and scores true.
     """
+    passes.check_request(k, recall)
     queries = queries.where(~is_zero(F.col("vector"))).withColumn("excluded", F.array("query_id"))
     candidates = materialize(
         _without_surplus_copies(candidates.where(~is_zero(F.col("vector"))), k)

@@ -38,6 +38,7 @@ def top_inner_products(
     that share of the true hits of a sample; lists stay full and scores true. Queries and candidates
     are scanned more than once, so both should be cheap to read.
     """
+    passes.check_request(k, recall)
     n_candidates, size = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not n_candidates:
         return passes.no_hits(queries)

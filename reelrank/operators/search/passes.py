@@ -1,5 +1,6 @@
 """The Spark side of a search: bringing queries and candidates together in bounded tasks."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from reelrank.functions.matrices import to_numpy
 from reelrank.operators.ranking import best_first, top_k_per_group
 from reelrank.operators.search.block import HITS_SCHEMA, NO_FLOOR, Block, vectors_of
 from reelrank.operators.skew import by_tile
-from reelrank.session import local_table, task_count
+from reelrank.session import local_table, part_count
 
 _SCORES_PER_TASK = 4_000_000_000
 _TILES_PER_TASK = 4
@@ -45,6 +46,12 @@ class ProbeHits(NamedTuple):
     floors: np.ndarray
 
 
+def check_request(k: int, recall: float) -> None:
+    """Refuse a list length or a recall that cannot be meant."""
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError(f"k must be positive and recall above 0 up to 1, not {k} and {recall}")
+
+
 def sample_rows(rows: DataFrame, id_column: str, size: int, total: int) -> pa.Table:
     """At most ``size`` of the ``total`` rows, the same ones whatever the partitioning."""
     draw = hash_fraction(F.lit("sample"), id_column)
@@ -57,7 +64,7 @@ def search_broadcast(queries: DataFrame, block: Block, k: int, reach: float = 1.
     The block travels with the function, which Spark broadcasts once to each executor.
     """
 
-    def answer(batches):
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from block.search(batch, k, reach)
 
@@ -104,9 +111,8 @@ def with_excluded(queries: DataFrame, pairs: DataFrame, keys: list[str]) -> Data
     """Add ``excluded`` lists. Each key's ``pairs`` must lie in one block, which bounds its list."""
     lists = pairs.groupBy(keys).agg(F.collect_set("candidate_id").alias("excluded"))
     # Empty and not null: Spark takes quadratic time to hand a run of null arrays to Arrow.
-    return queries.join(lists, keys, "left").withColumn(
-        "excluded", F.coalesce("excluded", F.array())
-    )
+    filled = F.coalesce("excluded", F.array())
+    return queries.join(lists, keys, "left").withColumn("excluded", filled)
 
 
 def with_floors(queries: DataFrame, hits: DataFrame, k: int) -> DataFrame:
@@ -130,7 +136,7 @@ def probe(
     """Answer ``limits.probes`` sample queries exactly, in one scan of the candidates."""
     probes = sample_rows(queries, "query_id", limits.probes, queries.count()).sort_by("query_id")
 
-    def answer(batches):
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from Block(batch, cosine).search(probes, k)
 
@@ -167,7 +173,7 @@ def _plan_tiles(visits: DataFrame, members: DataFrame, tile_rows: int) -> tuple[
     # One row per cell, and both searches cap the number of cells.
     load = sizes.join(demand, "cell").toArrow().sort_by("n_members")
     n_members, n_visits = to_numpy(load["n_members"]), to_numpy(load["n_visits"])
-    tasks = task_count(spark, n_members.astype(float) @ n_visits, _SCORES_PER_TASK)
+    tasks = part_count(spark, n_members.astype(float) @ n_visits, _SCORES_PER_TASK)
     lane_rows = min(tile_rows, max(_SHORTEST_LANE, n_visits.sum() // (_TILES_PER_TASK * tasks)))
     n_blocks, n_lanes = -(-n_members // tile_rows), -(-n_visits // lane_rows)
     first_tile = np.cumsum(n_blocks * n_lanes) - n_blocks * n_lanes

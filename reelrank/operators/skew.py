@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import hash_bucket
+from reelrank.session import MAX_TASKS, busy_tasks
 from reelrank.sources.scratch import materialize
 
 SLICE_ROWS = 100_000
@@ -49,7 +50,7 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Spark sizes tasks by their input, and would otherwise merge such rows into a few long ones.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(busy_tasks(rows.sparkSession), *keys)
 
 
 def by_tile(rows: DataFrame, tasks: int) -> GroupedData:
@@ -58,7 +59,7 @@ def by_tile(rows: DataFrame, tasks: int) -> GroupedData:
     Tiles are few and heavy, so hashing them would leave some tasks idle and others with several.
     """
     # Fresh column identities let two frames with a common ancestor be cogrouped.
-    return rows.toDF(*rows.columns).repartitionById(tasks, "tile").groupBy("tile")
+    return rows.toDF(*rows.columns).repartitionById(min(tasks, MAX_TASKS), "tile").groupBy("tile")
 
 
 class HotKeys:

@@ -127,6 +127,8 @@ def _profile_ratings(data: Dataset, profile: Profile | None, user_id: int) -> Da
     if profile is None:
         profile = data.table("new_ratings")
     elif not isinstance(profile, DataFrame):
+        if any(rater != user_id for rater, _, _ in profile):
+            raise ValueError(f"every rating of the profile must be by user {user_id}")
         profile = ratings_from_rows(data.spark, profile)
     return counted_ratings(ratings_of(profile, user_id)).select(TRIPLE)
 

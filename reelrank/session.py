@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Beyond this the bookkeeping of a shuffle costs more than smaller tasks save.
+MAX_TASKS = 2**17
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -43,9 +46,25 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.table(values), columns)
 
 
-def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
-    """Enough tasks to bound the work of each, and never fewer than the cluster has cores."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
+def busy_tasks(spark: SparkSession) -> int:
+    """How many tasks it takes to use every core.
+
+    A cluster may not have all its executors yet, so there the configured shuffle width counts too.
+    """
+    context = spark.sparkContext
+    if is_single_machine(spark):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def part_count(spark: SparkSession, work: float, work_per_part: int) -> int:
+    """Enough parts to bound the work of each, and to use every core."""
+    return max(busy_tasks(spark), math.ceil(work / work_per_part))
 
 
 def map_concurrently(

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.session import is_single_machine
 from reelrank.sources.files import resolve
 
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
@@ -26,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="reelrank-")
     if in_use is None:

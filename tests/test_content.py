@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from reelrank import schemas
 from reelrank.operators.content import predict_genres, predict_mean_ratings
 from reelrank.operators.ridge import fit_ridge
-from reelrank.sources.dataset import ratings_from_rows
+from reelrank.sources.dataset import Dataset, ratings_from_rows
 from tests.support import assert_same_rows
 
 
@@ -39,6 +39,12 @@ def test_a_genre_that_only_the_movie_itself_has_is_never_its_guess(spark):
     )
 
 
+def test_fitting_the_genres_in_portions_changes_no_guess(spark, datasets):
+    data = Dataset(spark, datasets["sf0.001"])
+    inputs = data.movies, data.table("genome_scores")
+    assert_same_rows(predict_genres(*inputs, genres_per_fit=2), predict_genres(*inputs))
+
+
 def test_the_only_example_teaches_the_others_but_not_itself(spark):
     scores = spark.createDataFrame([(1, 1, 0.2), (2, 1, 0.9), (3, 1, 7.0)], schemas.GENOME_SCORES)
     ratings = ratings_from_rows(spark, [(1, 1, 4.0)] * 25 + [(1, 2, 1.0)])

@@ -75,6 +75,11 @@ def test_unusable_inputs_are_all_named_before_any_fit(spark, tmp_path, fits):
     assert not fits
 
 
+def test_a_profile_of_another_user_is_refused(spark, datasets):
+    with pytest.raises(ValueError, match="by user 0"):
+        jobs.recommender_end_to_end(spark, datasets["odd"], profile=[(5, 1, 4.0)])
+
+
 def test_narrower_stored_types_are_accepted_and_widened(spark, tmp_path):
     types = [pa.int32(), pa.int32(), pa.float32(), pa.int32(), pa.timestamp("us")]
     names = ["user_id", "item_id", "rating", "rated_sec", "arrived_at"]

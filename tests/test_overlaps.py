@@ -1,11 +1,13 @@
-"""The ways around skew in the overlap joins change nothing in their results."""
+"""The ways around skew in the joins through shared movies change nothing in their results."""
 
 import pytest
 
 from reelrank.operators.co_rated import OverlapLimits, co_rated_movies
+from reelrank.operators.genome import user_taste_tags
 from reelrank.operators.like_minded import like_minded_users
 from reelrank.plans import expected_sql
 from reelrank.plans.neighbours import jobs
+from reelrank.plans.reports import jobs as reports
 from reelrank.sources.dataset import Dataset
 from tests.support import assert_same_rows, run_sql, write_dataset
 
@@ -38,6 +40,14 @@ def test_like_minded_users_with_sliced_movies(spark, datasets):
     assert_same_rows(found, run_sql(data.folder, expected_sql(jobs.like_minded_users)))
 
 
+def test_taste_tags_with_sliced_users(spark, datasets):
+    data = Dataset(spark, datasets["odd"])
+    found = user_taste_tags(
+        data.history, data.table("genome_scores"), data.table("genome_tags"), tile_values=70
+    )
+    assert_same_rows(found, run_sql(data.folder, expected_sql(reports.user_taste_tags)))
+
+
 def test_one_shared_movie_can_be_enough(spark):
     schema = "user_id BIGINT, item_id BIGINT, rating DOUBLE"
     history = spark.createDataFrame(

@@ -18,6 +18,7 @@ from reelrank.sources.csv_files import read_movies, read_ratings
 from reelrank.sources.dataset import ratings_from_rows
 from tests.support import assert_same_rows
 
+# The titles and ratings are made up.
 MOVIES_CSV = '''movieId,title,genres
 1,"Lantern, The (1990)",Drama|War
 2,"""Quiet"" Hour, A (2001)",Comedy
