@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.defaults import MIN_RATINGS
 from reelrank.functions.catalog import genre_array
 from reelrank.operators.ratings import ratings_of
+from reelrank.operators.skew import lookup
 
 # Stand-ins for the service's own site and the two outside film databases.
 SITE_HOST = "site.example"
@@ -33,7 +34,7 @@ def attach_counts(rows: DataFrame, stats: DataFrame) -> DataFrame:
 def attach_genres(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Repeat each row once for every ``genre`` of its movie."""
     genre_lists = movies.select("item_id", genre_array(F.col("genres")).alias("genre"))
-    return rows.join(genre_lists, "item_id").withColumn("genre", F.explode("genre"))
+    return lookup(rows, (genre_lists, "item_id")).withColumn("genre", F.explode("genre"))
 
 
 def filter_min_ratings(rows: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:

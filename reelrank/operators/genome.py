@@ -14,7 +14,7 @@ from reelrank.functions.ratings import SCORE_SCALE
 from reelrank.functions.text import tag_match_key
 from reelrank.operators.ranking import best_first, top_k_per_group
 from reelrank.operators.ratings import liked_pairs
-from reelrank.operators.skew import HotKeys, by_tile
+from reelrank.operators.skew import HotKeys, by_tile, lookup
 from reelrank.operators.tags import TOP_TAGS
 from reelrank.session import part_count
 from reelrank.sources.scratch import materialize
@@ -100,7 +100,7 @@ def remap_tags(named_scores: DataFrame, current_tags: DataFrame) -> DataFrame:
     exported = named_scores.select(
         "item_id", F.col("tag_id").alias("export_tag_id"), "relevance", name
     )
-    return exported.join(current, "name", "left").select(
+    return lookup(exported, (current, "name"), how="left").select(
         "item_id", "export_tag_id", "tag_id", "relevance"
     )
 

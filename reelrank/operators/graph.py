@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelrank.defaults import MIN_RATINGS, PROFILE_MOVIES
 from reelrank.functions.matrices import to_numpy
 from reelrank.operators.matrix import rating_matrix
+from reelrank.operators.skew import lookup
 from reelrank.operators.stats import stack_sides
 from reelrank.sources.scratch import LoopState, materialize
 
@@ -52,7 +53,7 @@ def rating_islands(ratings: DataFrame) -> DataFrame:
             F.min("item_id").alias("node"), F.count("*").alias("n_ratings")
         )
     )
-    links = ratings.join(users, "user_id").selectExpr("item_id AS source", "node AS target")
+    links = lookup(ratings, (users, "user_id")).selectExpr("item_id AS source", "node AS target")
     folded = users.groupBy("node").agg(
         F.count("*").alias("n_users"), F.sum("n_ratings").alias("n_ratings")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.vectors import dot
 from reelrank.model import FactorModel
 from reelrank.operators.ratings import rating_pairs
+from reelrank.operators.skew import lookup
 from reelrank.schemas import PAIR
 from reelrank.sources.scratch import materialize
 
@@ -13,9 +14,7 @@ from reelrank.sources.scratch import materialize
 def with_predictions(model: FactorModel, rows: DataFrame) -> DataFrame:
     """Add ``cold_user``, ``cold_movie`` and ``prediction``, which is null if either is cold.
 
-    Every row is kept, and further columns of the factor tables come along. Both joins are lookups
-    in a table with unique keys, which Spark broadcasts if it is small and otherwise splits at a hot
-    key.
+    Every row is kept, and further columns of the factor tables come along.
     """
     user_vector, movie_vector = F.col("user_vector"), F.col("movie_vector")
     scores = {
@@ -25,7 +24,7 @@ def with_predictions(model: FactorModel, rows: DataFrame) -> DataFrame:
     }
     users = model.user_factors.withColumnRenamed("features", "user_vector")
     movies = model.item_factors.withColumnRenamed("features", "movie_vector")
-    scored = rows.join(users, "user_id", "left").join(movies, "item_id", "left").withColumns(scores)
+    scored = lookup(rows, (users, "user_id"), (movies, "item_id"), how="left").withColumns(scores)
     added = scored.drop(*rows.columns, "user_vector", "movie_vector").columns
     return scored.select(*rows.columns, *added)
 
@@ -63,8 +62,7 @@ def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     Predictions are reduced to one per pair first, since they repeat whenever the requests did.
     """
     once = predictions.groupBy(PAIR).agg(F.max("prediction").alias("prediction"))
-    # Spark cannot split a hot pair in a join that reads straight from an aggregation.
-    return ratings.join(materialize(once), PAIR)
+    return lookup(ratings, (materialize(once), PAIR))
 
 
 def _request_status() -> Column:

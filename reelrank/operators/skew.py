@@ -1,34 +1,98 @@
 """Even tasks for the steps whose skew adaptive execution cannot repair.
 
-Adaptive execution splits the hot partitions of a plain lookup join by itself. It cannot when one
-side keeps a fixed partitioning, or when a join is heavy through its output and not its input.
+It goes by compressed bytes, so it overlooks a mass of identical rows, and rows that are few but
+much work. Nor can it split a join of which one side keeps a fixed partitioning.
 """
 
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import hash_bucket
 from reelrank.session import MAX_TASKS, busy_tasks
 from reelrank.sources.scratch import materialize
 
+Key = str | list[str]
+
 SLICE_ROWS = 100_000
+# A lookup copies one row per slice, so it can afford many.
+LOOKUP_SLICE_ROWS = 10_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+class HotKeys:
+    """The values of ``key`` that have over ``slice_rows`` rows, each cut into slices of that size.
+
+    Join ``split(large side)`` to ``replicate(other side)`` on ``join_keys``. Only the rows of hot
+    keys are copied, and data without a hot key gets the plain join. ``is_hot`` tells, on rows from
+    ``split``, whether their key has other slices.
+    """
+
+    def __init__(self, rows: DataFrame, key: Key, slice_rows: int = SLICE_ROWS) -> None:
+        self._keys = [key] if isinstance(key, str) else key
+        slices = F.ceil(F.count("*") / slice_rows).cast("int").alias("n_slices")
+        # As a struct, a null key can be found hot and be split like any other.
+        hot = rows.groupBy(self._keys).agg(slices).where("n_slices > 1")
+        hot = materialize(hot.select(F.struct(*self._keys).alias("hot_key"), "n_slices"))
+        self._found = not hot.isEmpty()
+        self._hot = F.broadcast(hot) if self._found and fits_broadcast(hot) else hot
+        self.join_keys = [*self._keys, "slice"] if self._found else self._keys
+        self.is_hot = F.col("n_slices") > 1 if self._found else F.lit(False)
+
+    def split(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
+        """Deal each hot key's rows over its slices, by a column that varies within the key."""
+        if not self._found:
+            return rows
+        slice_of_row = hash_bucket(F.col("n_slices"), F.lit("slice"), spread_by)
+        return self._with_counts(rows).withColumn("slice", slice_of_row)
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Copy each hot key's rows to all of its slices."""
+        if not self._found:
+            return rows
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
+        return self._with_counts(rows).withColumn("slice", every_slice).drop("n_slices")
+
+    def _with_counts(self, rows: DataFrame) -> DataFrame:
+        counted = rows.join(self._hot, F.struct(*self._keys) == F.col("hot_key"), "left")
+        return counted.drop("hot_key").fillna({"n_slices": 1})
+
+
+def lookup(rows: DataFrame, *tables: tuple[DataFrame, Key], how: str = "inner") -> DataFrame:
+    """Join rows, however often they repeat, to tables that have one row for each value of a key.
 
-_MAX_BROADCAST_KEYS = 4_000_000
+    A table that is measured to be small is broadcast; otherwise the hot keys are salted. The salt
+    is the partition that a row comes from, which differs among copies but not between task
+    attempts.
+    """
+    is_small = [fits_broadcast(table) for table, _ in tables]
+    joined = rows if all(is_small) else rows.withColumn("salt", F.spark_partition_id())
+    for (table, key), small in zip(tables, is_small):
+        if small:
+            joined = joined.join(F.broadcast(table), key, how)
+        else:
+            hot = HotKeys(rows, key, LOOKUP_SLICE_ROWS)
+            joined = hot.split(joined, "salt").join(hot.replicate(table), hot.join_keys, how)
+            joined = joined.drop("slice", "n_slices")
+    return joined.drop("salt")
 
 
 def thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose ``key`` is not in the stored table ``wanted``, if that is cheap.
+    """Drop the rows whose ``key`` is not in the stored table ``wanted``, if that needs no shuffle.
 
-    Too many keys to broadcast would mean shuffling raw rows by a key that may be hot. Then all rows
-    are returned, so the caller must only save work by this and not depend on it.
+    With too many keys to broadcast all rows are returned, so the caller must only save work by this
+    and not depend on it.
     """
     keys = wanted.select(key)
-    if keys.count() > _MAX_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(keys), key, "left_semi")
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Scan a table and say whether its values take at most ``MAX_BROADCAST_BYTES``."""
+    sizes = [f"8L + coalesce({_extra_bytes(name, kind)}, 0)" for name, kind in table.dtypes]
+    return (table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def without_local_copies(rows: DataFrame) -> DataFrame:
@@ -46,10 +110,7 @@ def without_local_copies(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by ``keys`` over all cores, for rows that are few bytes but much work.
-
-    Spark sizes tasks by their input, and would otherwise merge such rows into a few long ones.
-    """
+    """Partition by ``keys`` over all cores, for rows that are few bytes but much work."""
     return rows.repartition(busy_tasks(rows.sparkSession), *keys)
 
 
@@ -62,35 +123,8 @@ def by_tile(rows: DataFrame, tasks: int) -> GroupedData:
     return rows.toDF(*rows.columns).repartitionById(min(tasks, MAX_TASKS), "tile").groupBy("tile")
 
 
-class HotKeys:
-    """The values of ``key`` that have over ``slice_rows`` rows, each cut into slices of that size.
-
-    Join ``split(large side)`` to ``replicate(other side)`` on ``join_keys``. Only the rows of hot
-    keys are copied, and data without a hot key gets the plain join. ``is_hot`` tells, on
-    rows from ``split``, whether their key has other slices.
-    """
-
-    def __init__(self, rows: DataFrame, key: str, slice_rows: int = SLICE_ROWS) -> None:
-        slices = F.ceil(F.count("*") / slice_rows).cast("int").alias("n_slices")
-        self._key = key
-        self._hot = materialize(rows.groupBy(key).agg(slices).where("n_slices > 1"))
-        self._found = not self._hot.isEmpty()
-        self.join_keys = [key, "slice"] if self._found else [key]
-        self.is_hot = F.col("n_slices") > 1 if self._found else F.lit(False)
-
-    def split(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        """Deal each hot key's rows over its slices, by a column that varies within the key."""
-        if not self._found:
-            return rows
-        slice_of_row = hash_bucket(F.col("n_slices"), F.lit("slice"), spread_by)
-        return self._with_counts(rows).withColumn("slice", slice_of_row)
-
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """Copy each hot key's rows to all of its slices."""
-        if not self._found:
-            return rows
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
-        return self._with_counts(rows).withColumn("slice", every_slice).drop("n_slices")
-
-    def _with_counts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._hot, self._key, "left").fillna({"n_slices": 1})
+def _extra_bytes(name: str, kind: str) -> str:
+    """An expression for the size of a value beyond its slot in the row."""
+    if "string" in kind:
+        return f"octet_length(string(`{name}`))"
+    return f"8L * array_size(`{name}`)" if kind.startswith("array") else "0"

@@ -11,6 +11,7 @@ from reelrank.functions.hashing import hash_bucket
 from reelrank.model import AlsParams, FactorModel
 from reelrank.operators.least_squares import fit_by_sums
 from reelrank.operators.ratings import add_ratings, rating_pairs
+from reelrank.operators.skew import lookup
 from reelrank.operators.stats import ratings_per_id, stack_sides
 from reelrank.schemas import TRIPLE
 from reelrank.sources.scratch import materialize
@@ -53,7 +54,7 @@ class Trainer:
         self._users = ids.where("side = 'user'").selectExpr("id AS user_id", "code AS user_code")
         self._movies = ids.where("side = 'movie'").selectExpr("id AS item_id", "code AS item_code")
         if self._suits_mllib:
-            ratings = ratings.join(self._users, "user_id").join(self._movies, "item_id")
+            ratings = lookup(ratings, (self._users, "user_id"), (self._movies, "item_id"))
         self.ratings = materialize(ratings) if reuse else ratings
 
     def fit(self, params: AlsParams = AlsParams(), where: Column | None = None) -> FactorModel:

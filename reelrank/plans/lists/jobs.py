@@ -14,6 +14,7 @@ from reelrank.operators import list_quality, recommend
 from reelrank.operators.catalog import filter_genres, filter_recent
 from reelrank.operators.least_squares import fold_in_users
 from reelrank.operators.ratings import raters
+from reelrank.operators.skew import lookup
 from reelrank.operators.stats import item_stats
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.recommendations import read_recommendations, write_recommendations
@@ -146,7 +147,7 @@ def recommend_without_retraining(
     data = Dataset(spark, data_dir)
     model, (rated, movies, stats) = data.stored_model(), _context(data)
     cold = raters(data.arrivals).join(model.user_factors, "user_id", "left_anti")
-    their_ratings = materialize(rated.join(materialize(cold), "user_id", "left_semi"))
+    their_ratings = materialize(lookup(rated, (materialize(cold), "user_id")))
     vectors = fold_in_users(model, their_ratings, reg_param)
     vectors = publish_table(vectors, f"{output_folder(spark, out_dir)}/new_user_factors")
     extended = replace(model, user_factors=vectors)

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.model import FactorModel
-from reelrank.operators.evaluation import rmse
+from reelrank.operators import skew
 from reelrank.operators.ranking import top_k_per_group
+from reelrank.operators.scoring import with_predictions
 from reelrank.operators.skew import HotKeys
-from reelrank.plans import all_jobs
-from tests.support import assert_same_rows, settings
+from reelrank.plans import all_jobs, expected_sql
+from tests.support import assert_same_rows, run_sql, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_REPAIRS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
 
 
 @pytest.fixture
@@ -65,18 +67,27 @@ def test_a_very_long_list_is_still_exact(skewed):
     assert_same_rows(first.select("position", "item_id"), [(n + 1, 3 * n) for n in range(1500)])
 
 
-def test_scoring_splits_a_hot_user_and_a_hot_movie(spark, skewed, plan_of):
-    vectors = spark.range(60_000).withColumn("features", F.array(F.rand(2)))
+@pytest.mark.parametrize("hot_user", ["7", "null"])
+def test_scoring_spreads_a_mass_of_copies_over_the_tasks(spark, monkeypatch, hot_user):
+    vectors = spark.range(60_000).withColumn("features", F.array(F.col("id") % 5 / 2))
     model = FactorModel(vectors.toDF("user_id", "features"), vectors.toDF("item_id", "features"), 1)
-    small_partitions = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    }
-    with settings(spark, NO_BROADCAST | small_partitions):
-        error = rmse(model, skewed)
-        assert error.collect()[0].n_scored == 60_000
-        assert plan_of(error, "simple").count("skew=true") == 2
+    user, movie = (
+        f"if(id % 3 = 0, {hot_user}, id) AS user_id", "if(id % 3 = 0, 9, 2 * id) AS item_id"
+    )
+    requests = spark.range(0, 60_000, 1, 20).selectExpr(user, movie)
+    expected = with_predictions(model, requests).toArrow()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(skew, "LOOKUP_SLICE_ROWS", 200)
+
+    with settings(spark, NO_BROADCAST | NO_REPAIRS):
+        scored = (
+            with_predictions(model, requests)
+            .withColumn("task", F.spark_partition_id())
+            .toArrow()
+        )
+
+    assert_same_rows(scored.drop_columns("task"), expected)
+    assert scored["task"].to_pandas().value_counts().max() < 60_000 / 6
 
 
 def test_a_salted_join_has_even_groups_and_the_plain_result(spark, skewed):
@@ -88,3 +99,25 @@ def test_a_salted_join_has_even_groups_and_the_plain_result(spark, skewed):
         split.join(hot.replicate(names), hot.join_keys).drop("slice", "n_slices"),
         skewed.join(names, "user_id"),
     )
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "rmse_by_support",
+        "requested_pair_errors",
+        "genre_trends",
+        "remap_genome_tags",
+        "explain_recommendations",
+        "recommend_with_fallback",
+        "ranking_metrics",
+        "like_minded_users",
+    ],
+)
+def test_results_are_the_same_when_nothing_is_small_and_much_is_hot(
+    spark, datasets, monkeypatch, name
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "LOOKUP_SLICE_ROWS", 1)
+    job = all_jobs()[name]
+    assert_same_rows(job(spark, datasets["odd"]), run_sql(datasets["odd"], expected_sql(job)))
