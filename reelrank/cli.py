@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -22,9 +22,9 @@ _ALS_OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job and show a few rows. With ``--out``, publish the result as ``<out>/result``."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     spark = build_session(f"reelrank {options.job.__name__}")
     with scratch_scope(spark):
         result = options.job(spark, options.data, **_job_arguments(spark, options))
@@ -34,13 +34,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show(options.show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """The parser, derived from the signatures and docstrings of the jobs."""
     parser = argparse.ArgumentParser(
         prog="reelrank", description="Ratings and recommendation jobs."
     )
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job).replace("``", "").replace("%", "%%")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)

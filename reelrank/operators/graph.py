@@ -107,7 +107,7 @@ def _local_stars(edges: DataFrame, salt: int, batches_per_chunk: int) -> DataFra
             ends, nodes = pd.factorize(np.concatenate([to_numpy(end) for end in chunk.columns]))
             priority = hash_array(hash_array(nodes) + np.uint64(salt)).view(np.int64)
             order = np.argsort(priority)
-            roots = order[_least_connected(np.argsort(order)[ends].reshape(2, -1), len(nodes))]
+            roots = order[least_connected(np.argsort(order)[ends].reshape(2, -1), len(nodes))]
             yield pa.record_batch(
                 {"node": nodes[order], "root": nodes[roots], "priority": priority[roots]}
             )
@@ -116,7 +116,7 @@ def _local_stars(edges: DataFrame, salt: int, batches_per_chunk: int) -> DataFra
     return ends.mapInArrow(connect, "node BIGINT, root BIGINT, priority BIGINT")
 
 
-def _least_connected(edges: np.ndarray, n_nodes: int) -> np.ndarray:
+def least_connected(edges: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that each is connected to."""
     parent = np.arange(n_nodes)
     while edges.size:

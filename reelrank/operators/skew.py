@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from reelrank.functions.hashing import hash_bucket
 from reelrank.session import MAX_TASKS, busy_tasks
@@ -91,8 +92,8 @@ def thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Scan a table and say whether its values take at most ``MAX_BROADCAST_BYTES``."""
-    sizes = [f"8L + coalesce({_extra_bytes(name, kind)}, 0)" for name, kind in table.dtypes]
-    return (table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+    size = table.selectExpr(f"sum({_row_bytes(table.schema)})").first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def without_local_copies(rows: DataFrame) -> DataFrame:
@@ -123,8 +124,17 @@ def by_tile(rows: DataFrame, tasks: int) -> GroupedData:
     return rows.toDF(*rows.columns).repartitionById(min(tasks, MAX_TASKS), "tile").groupBy("tile")
 
 
-def _extra_bytes(name: str, kind: str) -> str:
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """An expression for the size of a row, or of the struct that ``prefix`` names."""
+    extras = [_extra_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema]
+    return " + ".join(f"8L + coalesce({extra}, 0)" for extra in extras)
+
+
+def _extra_bytes(value: str, data_type: DataType) -> str:
     """An expression for the size of a value beyond its slot in the row."""
-    if "string" in kind:
-        return f"octet_length(string(`{name}`))"
-    return f"8L * array_size(`{name}`)" if kind.startswith("array") else "0"
+    if isinstance(data_type, StructType):
+        return _row_bytes(data_type, f"{value}.")
+    kind = data_type.simpleString()
+    if "string" in kind or "binary" in kind:
+        return f"octet_length(string({value}))"
+    return f"8L * array_size({value})" if kind.startswith("array") else "0"

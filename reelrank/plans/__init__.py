@@ -9,6 +9,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +18,12 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name: the public functions of each area's ``jobs`` module."""
-    modules = [
-        import_module(f"{__name__}.{area.name}.jobs") for area in pkgutil.iter_modules(__path__)
-    ]
+    areas = pkgutil.iter_modules(__path__)
+    return jobs_of(*[import_module(f"{__name__}.{area.name}.jobs") for area in areas])
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
     return {
         name: job
         for module in modules

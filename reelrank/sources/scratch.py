@@ -4,11 +4,14 @@ Writing an intermediate result cuts its lineage, lets it outlive any executor, a
 optimizer its true size, which is then what decides whether a join may broadcast it.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +19,14 @@ from reelrank.session import is_single_machine
 from reelrank.sources.files import resolve
 
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which MLlib's checkpoints will use as well.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a temporary folder, which is
+    removed when the process ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -30,6 +35,7 @@ def shared_root(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="reelrank-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(root)
     return root
@@ -48,9 +54,19 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: object) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of a scratch table."""
-    return _write_and_scan(rows, new_folder(rows.sparkSession))
+    folder = new_folder(rows.sparkSession)
+    rows.write.options(**parquet_options).parquet(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the disk of tables that ``materialize`` returned. Frames built on them stop working."""
+    for table in tables:
+        _remove(table.sparkSession, _table_folders.pop(table))
 
 
 @contextmanager
@@ -73,20 +89,14 @@ class LoopState:
     """The table that a loop carries forward. Only the newest copy stays on disk."""
 
     def __init__(self) -> None:
-        self._folder: str | None = None
+        self._table: DataFrame | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Materialize the next state. Frames built on the previous one become unreadable."""
-        previous, self._folder = self._folder, new_folder(rows.sparkSession, "loop")
-        table = _write_and_scan(rows, self._folder)
+        previous, self._table = self._table, materialize(rows)
         if previous is not None:
-            _remove(rows.sparkSession, previous)
-        return table
-
-
-def _write_and_scan(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+            discard(previous)
+        return self._table
 
 
 def _remove(spark: SparkSession, own_folder: str) -> None:
