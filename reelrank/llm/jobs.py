@@ -1,11 +1,27 @@
 """Each corpus operator applied to its whole table in a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import byte_bpe, packing, simhash
+from reelrank.defaults import RECALL
+from reelrank.llm import byte_bpe, katz, multi_index, packing, quotes, secret_scan, simhash
 from reelrank.llm.exact_dedup import exact_duplicates
+from reelrank.llm.language_id import MAX_PASSAGES, train_tagger
+from reelrank.llm.secret_examples import starter_findings
+from reelrank.llm.tables import held_out
+from reelrank.llm.url_filter import Rule, filter_pages
 from reelrank.llm.word_cache import tokenizer_file
+from reelrank.llm.word_corpus import code_corpus
+
+URL_RULES = (
+    "allow com/",
+    "block example.com/en/",
+    "allow www.example.com/en/",
+    "block net/es/",
+    "block net/fr/",
+)
 
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +77,78 @@ def pack_documents(
     return packing.pack(windows, capacity).spans(F.crc32("ids").alias("ids_crc32"))
 
 
+def scan_secrets(spark: SparkSession, data_dir: str, *, reviewed: str | None = None) -> DataFrame:
+    """Locate the credentials in each document.
+
+    ``reviewed`` is a Parquet table of labelled candidates, learned from besides the built-in ones.
+    """
+    findings = starter_findings(spark)
+    if reviewed:
+        findings = findings.union(spark.read.parquet(reviewed).select(findings.columns))
+    forest = secret_scan.train_forest(findings)
+    return secret_scan.scan(_table(spark, data_dir, "documents"), forest)
+
+
+def identify_languages(
+    spark: SparkSession, data_dir: str, *, folds: int = 5, max_passages: int = MAX_PASSAGES
+) -> DataFrame:
+    """Predict the language of each document and of its passages, with one fold held out."""
+    documents = _table(spark, data_dir, "documents")
+    tags = train_tagger(documents.where(~held_out(folds)), max_passages).tag(F.col("text"))
+    tagged = documents.select("doc_id", held_out(folds).alias("held_out"), tags.alias("tags"))
+    return tagged.select("doc_id", "held_out", "tags.*")
+
+
+def score_documents(
+    spark: SparkSession, data_dir: str, *, folds: int = 10, order: int = katz.ORDER
+) -> DataFrame:
+    """Score each document under a Katz backoff model of the corpus, with one fold held out."""
+    corpus = code_corpus(_table(spark, data_dir, "documents"), training=~held_out(folds))
+    model = katz.fit(corpus, order)
+    return katz.score(model, corpus).selectExpr(
+        "doc_id",
+        "NOT training AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.n_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+    )
+
+
+def find_nearest_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    query_step: int = 20,
+    k: int = multi_index.NEIGHBOURS,
+    recall: float = RECALL,
+) -> DataFrame:
+    """Search all embeddings for the nearest to each whose id is a multiple of ``query_step``."""
+    vectors = multi_index.usable_vectors(_table(spark, data_dir, "embeddings"))
+    queries = vectors.where(F.col("vec_id") % query_step == 0)
+    return multi_index.search(multi_index.build_index(vectors), queries, k, recall)
+
+
+def filter_urls(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: Sequence[str] = URL_RULES,
+    redirects: str | None = None,
+) -> DataFrame:
+    """Allow or block each page by the rules, and block the aliases of blocked pages.
+
+    ``redirects`` is a Parquet table of ``url`` and ``target``, used besides the links in the pages.
+    """
+    logged = spark.read.parquet(redirects) if redirects else None
+    return filter_pages(_table(spark, data_dir, "pages"), list(map(Rule.parse, rules)), logged)
+
+
+def thread_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each conversation in reply order by its quotations, and take the quotations out."""
+    return quotes.conversations(quotes.link_messages(_table(spark, data_dir, "conversations")))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
