@@ -19,6 +19,7 @@ _ALS_OPTIONS = {
     "seed": int,
     "alpha": float,
     "num_blocks": int,
+    "solver": str,
 }
 
 

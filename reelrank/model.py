@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from reelrank.defaults import MAX_ITER, MODEL_SEED, RANK, REG_PARAM
 
+SOLVERS = ("mllib", "sums")
+
 
 @dataclass(frozen=True)
 class AlsParams:
@@ -15,6 +17,10 @@ class AlsParams:
     ``reg_param`` applies per rating: it is multiplied by each user's or movie's row count.
     ``alpha`` weighs observed pairs when ``implicit`` is set. ``num_blocks`` affects the random
     start, so by default it follows from the size of the data and not from that of the cluster.
+
+    ``solver`` is never chosen by the data, since the two start differently and so give different
+    models. ``"mllib"`` is the faster one, but keeps all ratings of an id in one task. ``"sums"``
+    splits hot ids and takes any number of ids, for two to four times the work.
     """
 
     rank: int = RANK
@@ -24,10 +30,13 @@ class AlsParams:
     implicit: bool = False
     alpha: float = 1.0
     num_blocks: int | None = None
+    solver: str = "mllib"
 
     def __post_init__(self) -> None:
         if self.rank < 1 or self.max_iter < 1 or self.reg_param <= 0:
             raise ValueError(f"rank, max_iter and reg_param must be positive: {self}")
+        if self.solver not in SOLVERS:
+            raise ValueError(f"solver must be one of {SOLVERS}, not {self.solver!r}")
 
     @property
     def label(self) -> str:

@@ -1,6 +1,7 @@
 """Fitting factor models with MLlib's alternating least squares, for ids of any size."""
 
 import math
+import warnings
 from dataclasses import asdict, replace
 
 from pyspark.ml.recommendation import ALS
@@ -19,9 +20,8 @@ from reelrank.sources.scratch import materialize
 # MLlib keeps a block of ratings in one task's memory, at 8 bytes each.
 MAX_BLOCK_RATINGS = 20_000_000
 
-# An id with this share of the ratings holds up every iteration, unless that is still few ratings.
-_HOT_SHARE = 0.25
-_HARMLESS_RATINGS = 1_000_000
+# An id with this many ratings, and more than an average block, holds up every iteration.
+_HOT_RATINGS = 1_000_000
 
 _MAX_CODE = 2**31 - 1
 _CODE_BUCKETS = 4099
@@ -33,28 +33,19 @@ _CHECKPOINT_INTERVAL = 5
 class Trainer:
     """Ratings prepared once for any number of fits, on all of their rows or on parts.
 
-    MLlib takes 32-bit ids, so users and movies are given codes, and models are translated back. It
-    also puts all ratings of an id in one block. If one id would overfill a block or dominate the
-    work, or the codes run out, the fit is done by ``least_squares.fit_by_sums``, which has neither
-    limit.
-
+    MLlib takes 32-bit ids, so users and movies are given codes, and models are translated back.
     ``ratings`` has the given columns plus the codes. With ``reuse`` it is a scratch table, which
     pays off from the second fit on.
     """
 
-    def __init__(
-        self, ratings: DataFrame, reuse: bool = True, max_block_ratings: int = MAX_BLOCK_RATINGS
-    ) -> None:
+    def __init__(self, ratings: DataFrame, reuse: bool = True) -> None:
         ids = materialize(_with_codes(ratings_per_id(ratings)))
         totals = ids.agg(F.sum("n_ratings"), F.max("n_ratings"), F.max("code")).first()
-        both_sides, busiest, last_code = (total or 0 for total in totals)
+        both_sides, self._busiest, self._last_code = (total or 0 for total in totals)
         self._n_ratings = both_sides // 2
-        tolerable = min(max_block_ratings, max(_HARMLESS_RATINGS, _HOT_SHARE * self._n_ratings))
-        self._suits_mllib = busiest <= tolerable and last_code <= _MAX_CODE
         self._users = ids.where("side = 'user'").selectExpr("id AS user_id", "code AS user_code")
         self._movies = ids.where("side = 'movie'").selectExpr("id AS item_id", "code AS item_code")
-        if self._suits_mllib:
-            ratings = lookup(ratings, (self._users, "user_id"), (self._movies, "item_id"))
+        ratings = lookup(ratings, (self._users, "user_id"), (self._movies, "item_id"))
         self.ratings = materialize(ratings) if reuse else ratings
 
     def fit(self, params: AlsParams = AlsParams(), where: Column | None = None) -> FactorModel:
@@ -63,9 +54,10 @@ class Trainer:
         n_ratings = self._n_ratings if where is None else rows.count()
         if not n_ratings:
             users = movies = rows.limit(0).withColumn("features", F.array().cast("array<float>"))
-        elif not self._suits_mllib:
+        elif params.solver == "sums":
             users, movies = fit_by_sums(rows, params)
         else:
+            self._check_for_mllib()
             params = replace(params, num_blocks=params.num_blocks or block_count(n_ratings))
             fitted = _estimator(params).fit(rows)
             users = fitted.userFactors.join(self._users, F.col("id") == F.col("user_code"))
@@ -77,6 +69,16 @@ class Trainer:
             {**asdict(params), "n_trained": n_ratings},
         )
 
+    def _check_for_mllib(self) -> None:
+        if self._last_code > _MAX_CODE:
+            raise ValueError('there are too many ids for MLlib; fit with solver="sums"')
+        if self._busiest > max(_HOT_RATINGS, self._n_ratings / block_count(self._n_ratings)):
+            warnings.warn(
+                f"one id has {self._busiest} of {self._n_ratings} ratings, which MLlib keeps in one"
+                ' task; solver="sums" would split them',
+                stacklevel=3,
+            )
+
 
 def train_als(ratings: DataFrame, params: AlsParams = AlsParams()) -> FactorModel:
     """Fit a model on all rows. Ratings must not be null."""

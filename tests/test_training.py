@@ -1,24 +1,27 @@
 """Fitted models solve their equations, and published lists belong to the published model."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
-from reelrank.model import AlsParams, FactorModel
+from reelrank.model import SOLVERS, AlsParams, FactorModel
 from reelrank.operators import training, tuning
 from reelrank.operators.matrix import rating_matrix
 from reelrank.operators.scoring import predict
-from reelrank.operators.splits import split_train_test
+from reelrank.operators.splits import sample_ratings, split_train_test
 from reelrank.operators.training import Trainer, interactions, train_als
 from reelrank.plans.training import jobs
+from reelrank.plans.tuning.jobs import evaluate_holdout
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.models import load_model, read_release
 from tests import brute_force
 from tests.support import assert_same_rows, counted, read, runs, vectors
 
 QUICK = AlsParams(rank=3, max_iter=2)
-BOTH_SOLVERS = pytest.mark.parametrize("max_block_ratings", [10**6, 100], ids=["mllib", "sums"])
+BOTH_SOLVERS = pytest.mark.parametrize("solver", SOLVERS)
 
 
 def sides(result):
@@ -26,6 +29,11 @@ def sides(result):
     return [vectors(rows[rows.side == side].drop(columns="side")) for side in ("user", "movie")]
 
 
+def assert_fits(model, ratings):
+    error = brute_force.rmse(ratings, vectors(model.user_factors), vectors(model.item_factors))
+    assert error <= 0.65 * ratings.rating.std()
+
+
 def expected_lists(model, folder, user_ids, min_ratings=25):
     users = {
         user: vector for user, vector in vectors(model.user_factors).items() if user in user_ids
@@ -38,9 +46,9 @@ def expected_lists(model, folder, user_ids, min_ratings=25):
 
 
 @BOTH_SOLVERS
-def test_the_side_solved_last_satisfies_its_equations(spark, datasets, max_block_ratings):
+def test_the_side_solved_last_satisfies_its_equations(spark, datasets, solver):
     ratings = counted(datasets["odd"], "ratings")
-    model = Trainer(Dataset(spark, datasets["odd"]).history, False, max_block_ratings).fit(QUICK)
+    model = train_als(Dataset(spark, datasets["odd"]).history, replace(QUICK, solver=solver))
     found = {"user_id": vectors(model.user_factors), "item_id": vectors(model.item_factors)}
     last, fixed = ("user_id", "item_id") if model.params["num_blocks"] else ("item_id", "user_id")
     expected = brute_force.least_squares(ratings, last, fixed, found[fixed], QUICK.rank)
@@ -49,10 +57,10 @@ def test_the_side_solved_last_satisfies_its_equations(spark, datasets, max_block
 
 
 @BOTH_SOLVERS
-def test_implicit_feedback_weighs_every_pair(spark, datasets, max_block_ratings):
-    params = AlsParams(rank=3, max_iter=2, implicit=True, alpha=4.0)
+def test_implicit_feedback_weighs_every_pair(spark, datasets, solver):
+    params = AlsParams(rank=3, max_iter=2, implicit=True, alpha=4.0, solver=solver)
     observed = interactions(Dataset(spark, datasets["odd"]).history)
-    model = Trainer(observed, False, max_block_ratings).fit(params)
+    model = train_als(observed, params)
     pairs = observed.toPandas()
     found = {"user_id": vectors(model.user_factors), "item_id": vectors(model.item_factors)}
     last, fixed = ("user_id", "item_id") if model.params["num_blocks"] else ("item_id", "user_id")
@@ -66,11 +74,27 @@ def test_implicit_feedback_weighs_every_pair(spark, datasets, max_block_ratings)
         assert found[last][key] == pytest.approx(expected, abs=1e-5)
 
 
-def test_the_solver_for_hot_ids_predicts_held_out_ratings(spark, datasets):
-    train, test = split_train_test(Dataset(spark, datasets["sf0.001"]).history)
-    model = Trainer(train, False, max_block_ratings=10).fit(AlsParams(rank=4, max_iter=6))
-    measured = tuning.holdout_metrics(model, train, test).first()
+@BOTH_SOLVERS
+def test_each_solver_meets_the_error_bounds_through_the_jobs(spark, datasets, tmp_path, solver):
+    folder, params = datasets["sf0.001"], AlsParams(rank=4, max_iter=6, solver=solver)
+    measured = evaluate_holdout(spark, folder, params=params).first()
     assert measured.rmse <= 0.85 * measured.baseline_rmse
+    jobs.train_and_save_model(spark, folder, str(tmp_path), params=params)
+    model = load_model(spark, f"{tmp_path}/model")
+    assert model.params["solver"] == solver
+    assert_fits(model, counted(folder, "ratings"))
+
+
+def test_a_dominant_id_draws_a_warning_and_changes_no_model(spark, monkeypatch):
+    ratings = spark.range(900).selectExpr(
+        "id % 50 AS user_id", "if(id % 3 = 0, id % 7, 99) AS item_id", "1D + id % 4 AS rating"
+    )
+    usual = train_als(ratings, QUICK)
+    monkeypatch.setattr(training, "_HOT_RATINGS", 10)
+    with pytest.warns(UserWarning, match='600 of 900 ratings.*solver="sums"'):
+        warned = train_als(ratings, QUICK)
+    assert warned.params == usual.params and warned.params["solver"] == "mllib"
+    assert_same_rows(warned.item_factors, usual.item_factors)
 
 
 def test_slicing_active_users_changes_no_sum(spark, datasets):
@@ -136,6 +160,7 @@ def test_a_saved_model_is_kept_unless_told_otherwise(spark, datasets, tmp_path):
 def test_both_lists_of_the_new_user_come_from_the_released_model(spark, datasets, tmp_path):
     lists = jobs.recommend_new_user(spark, datasets["sf0.001"], str(tmp_path))
     model = load_model(spark, f"{tmp_path}/release")
+    assert_fits(model, counted(datasets["sf0.001"], "ratings"))
     for threshold in (25, 100):
         expected = expected_lists(model, datasets["sf0.001"], {0}, threshold)
         found = lists.where(F.col("min_ratings") == threshold)
@@ -151,6 +176,12 @@ def test_everyone_gets_the_exact_list_of_the_released_model(spark, datasets, tmp
     assert_same_rows(read_release(spark, f"{tmp_path}/release"), lists)
 
 
+def test_the_model_for_everyone_fits_the_history_and_the_feed(spark, datasets, tmp_path):
+    jobs.retrain_and_recommend_all(spark, datasets["sf0.001"], str(tmp_path))
+    ratings = counted(datasets["sf0.001"], "ratings", "new_ratings")
+    assert_fits(load_model(spark, f"{tmp_path}/release"), ratings)
+
+
 def test_the_profile_is_added_after_sampling(spark, datasets, tmp_path):
     lists = jobs.retrain_on_sample(spark, datasets["sf0.001"], str(tmp_path))
     model = load_model(spark, f"{tmp_path}/release")
@@ -159,6 +190,7 @@ def test_the_profile_is_added_after_sampling(spark, datasets, tmp_path):
         0.7 * len(counted(datasets["sf0.001"], "ratings")), rel=0.05
     )
     assert model.params["n_trained"] == model.params["sample_size"] + len(profile)
+    assert_fits(model, sample_ratings(Dataset(spark, datasets["sf0.001"]).history).toPandas())
     expected = [row[1:] for row in expected_lists(model, datasets["sf0.001"], {0})]
     assert_same_rows(lists.select("position", "item_id", "prediction"), expected)
 
@@ -184,3 +216,5 @@ def test_a_stopped_search_redoes_no_finished_trial(spark, datasets, tmp_path, mo
     assert fitted == grid[3:]
     assert_same_rows(resumed.trials.where("trial < 3"), first.trials)
     assert_same_rows(resumed.best_model.item_factors, first.best_model.item_factors)
+    monkeypatch.setattr(tuning, "Trainer", None)
+    assert_same_rows(tuning.tune(*sets, grid, str(tmp_path)).trials, resumed.trials)
