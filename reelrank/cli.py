@@ -45,7 +45,7 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
         about = inspect.getdoc(job).replace("``", "").replace("%", "%%")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("--data", required=True, help="folder of the input tables")
+        command.add_argument("--data", required=True, help="folder of the input tables or files")
         command.add_argument("--out", help="folder for all output; without it nothing is kept")
         command.add_argument("--show", type=int, default=30, help="rows of the result to print")
         for parameter in _keyword_parameters(job):
@@ -61,7 +61,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, default, shown = _flag(parameter.name), parameter.default, "default: %(default)s"
     if parameter.name == "profile":
         either = command.add_mutually_exclusive_group()
-        either.add_argument(flag, nargs="+", type=_triple, metavar="USER,MOVIE,RATING")
+        either.add_argument(
+            flag, nargs="+", type=_triple, default=default, metavar="USER,MOVIE,RATING"
+        )
         either.add_argument("--profile-table", help="Parquet table of user_id, item_id and rating")
     elif isinstance(default, AlsParams):
         for name, kind in _ALS_OPTIONS.items():
@@ -69,7 +71,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif isinstance(default, bool):
         command.add_argument(flag, action="store_true")
     elif isinstance(default, tuple):
-        command.add_argument(flag, nargs="+", type=type(default[0]), default=default, help=shown)
+        kind = type(default[0]) if default else str
+        command.add_argument(flag, nargs="*", type=kind, default=default, help=shown)
+    elif parameter.annotation == int | None:
+        command.add_argument(flag, nargs="?", type=int, default=default, help=shown)
     elif default is None:
         command.add_argument(flag)
     else:

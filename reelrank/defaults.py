@@ -15,6 +15,10 @@ LIST_LENGTH = 15
 MIN_RATINGS = 25
 THRESHOLDS = (25, 100)
 
+# What filtered lists are limited to: these genres, or movies rated since 2024-12-01 00:00 UTC.
+GENRES = ("Comedy", "Sci-Fi")
+RECENT_SINCE = 1_733_011_200
+
 # The share of the true best matches that an approximate search is tuned to find.
 RECALL = 0.95
 

@@ -1,10 +1,12 @@
-"""Normal forms of free-text tags."""
+"""Normal forms of free-text tags and of titles."""
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+_DATED_TITLE = r"(?s)\A(.*)\(([0-9]{4})\)\z"
+
 
 @F.pandas_udf(StringType())
 def _composed_lower(text: pd.Series) -> pd.Series:
@@ -24,3 +26,9 @@ def normalized_tag(tag: Column) -> Column:
 def tag_match_key(tag: Column) -> Column:
     """What identifies a relevance tag across exports: its name without case and outer spaces."""
     return F.lower(F.trim(tag))
+
+
+def name_and_year(normalized_title: Column) -> tuple[Column, Column]:
+    """A title's name, with a final article moved forward, and its year, which is empty if none."""
+    name, year = (F.regexp_extract(normalized_title, _DATED_TITLE, part) for part in (1, 2))
+    return F.regexp_replace(F.trim(name), r"(?s)\A(.*), (the|an?)\z", "$2 $1"), year

@@ -53,6 +53,14 @@ def filter_recent(movies: DataFrame, ratings: DataFrame, since: int) -> DataFram
     return movies.join(recent, "item_id", "left_semi")
 
 
+def filter_movies(
+    movies: DataFrame, ratings: DataFrame, genres: Sequence[str] = (), since: int | None = None
+) -> DataFrame:
+    """``filter_genres`` if genres are given, and ``filter_recent`` if a time is."""
+    chosen = filter_genres(movies, genres) if genres else movies
+    return chosen if since is None else filter_recent(chosen, ratings, since)
+
+
 def unrated_pairs(user_id: int, movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The rows of ``movies`` that one user has not rated, led by that ``user_id``."""
     rated = ratings_of(ratings, user_id).select("item_id").distinct()

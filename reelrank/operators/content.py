@@ -1,18 +1,16 @@
 """Models that learn from what a movie is about, for the cases that ratings alone cannot cover."""
 
-import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import MAX_STARS, MIN_RATINGS, MIN_STARS
-from reelrank.functions.catalog import genre_array
-from reelrank.functions.hashing import hash_bucket
+from reelrank.functions.catalog import genre_array, is_relevance
 from reelrank.functions.ratings import clip_to_scale
 from reelrank.model import AlsParams, FactorModel
-from reelrank.operators.genome import relevance_vectors, tag_vocabulary
-from reelrank.operators.ridge import fit_ridge
+from reelrank.operators.ranking import numbered
+from reelrank.operators.ridge import fit_ridge, sparse_rows, with_folds
 from reelrank.operators.scoring import with_predictions
 from reelrank.operators.skew import lookup
 from reelrank.operators.stats import item_stats, with_item_stats
@@ -20,33 +18,37 @@ from reelrank.operators.training import train_als
 from reelrank.schemas import PAIR
 from reelrank.sources.scratch import materialize
 
-# One regression takes about this many genres, as targets or, the most common ones, as features.
-GENRES_PER_FIT = 256
+# Genres are regressed in portions, so that features times genres stays below this in each.
+WEIGHTS_PER_FIT = 2**18
 # A mean is pulled towards what was expected of it as if that had been seen this many times.
 PRIOR_RATINGS = 3
 
 
 def predict_genres(
-    movies: DataFrame, scores: DataFrame, genres_per_fit: int = GENRES_PER_FIT
+    movies: DataFrame, scores: DataFrame, weights_per_fit: int = WEIGHTS_PER_FIT
 ) -> DataFrame:
     """``(item_id, has_genres, predicted_genre)`` for the listed movies with tag relevance.
 
-    Each genre's membership is regressed on the relevances, about ``genres_per_fit`` at a time, and
-    the highest estimate wins. A movie's own genres are left out of the model that judges it.
+    Each genre's membership is regressed on the relevances, and the highest estimate wins. A movie's
+    own genres are left out of the model that judges it.
     """
-    described = _with_genre_lists(movies).join(relevance_vectors(scores), "item_id")
-    described = described.withColumn("has_genres", F.size("genre_list") > 0)
-    genres = materialize(described.select(F.explode("genre_list").alias("genre")).distinct())
-    n_fits = max(1, math.ceil(genres.count() / genres_per_fit))
-
-    def best_of_fit(fit: int) -> DataFrame:
-        chosen = genres.where(hash_bucket(n_fits, "genre") == fit).collect()
-        return _likeliest_genre(described, sorted(row.genre for row in chosen))
-
-    guesses = reduce(DataFrame.union, map(best_of_fit, range(n_fits)))
-    return guesses.groupBy("item_id", "has_genres").agg(
-        F.max("guess")["genre"].alias("predicted_genre")
-    )
+    vectors, n_features = sparse_rows(_tag_entries(scores))
+    memberships = _memberships(movies).join(vectors, "item_id", "left_semi")
+    genres = numbered(memberships.select("genre").distinct(), "genre")
+    own = lookup(memberships, (genres, "genre")).groupBy("item_id")
+    own = own.agg(F.collect_list("number").alias("own_genres"))
+    described = vectors.join(movies, "item_id", "left_semi").join(own, "item_id", "left")
+    described = described.withColumn("has_genres", F.col("own_genres").isNotNull())
+    described = with_folds(described, F.col("has_genres"))
+
+    n_genres, portion = max(1, genres.count()), max(1, weights_per_fit // (n_features + 1))
+    guesses = reduce(DataFrame.union, [
+        _likeliest_genre(described, n_features, range(n_genres)[first : first + portion])
+        for first in range(0, n_genres, portion)
+    ])
+    best = guesses.groupBy("item_id", "has_genres").agg(F.max("guess")["number"].alias("number"))
+    named = lookup(best, (genres, "number"), how="left")
+    return named.select("item_id", "has_genres", F.col("genre").alias("predicted_genre"))
 
 
 def predict_mean_ratings(
@@ -57,11 +59,10 @@ def predict_mean_ratings(
     The mean is regressed on the relevances of the movies with enough ratings. A movie's own ratings
     are left out of the model that judges it.
     """
-    target = F.when(F.col("n_ratings") >= min_ratings, F.array("avg_rating"))
-    examples = materialize(
-        with_item_stats(relevance_vectors(scores), ratings).withColumn("targets", target)
-    )
-    estimate = fit_ridge(examples).predict_unseen(F.col("features"), F.col("targets"))[0]
+    vectors, n_features = sparse_rows(_tag_entries(scores))
+    examples = with_folds(with_item_stats(vectors, ratings), F.col("n_ratings") >= min_ratings)
+    model = fit_ridge(examples.withColumn("targets", F.array("avg_rating")), n_features)
+    estimate = model.predict_unseen()[0]
     return examples.select(
         "item_id", "n_ratings", "avg_rating", clip_to_scale(estimate).alias("predicted_rating")
     )
@@ -103,52 +104,43 @@ def predict_with_side_data(
     )
 
 
-def _likeliest_genre(described: DataFrame, names: list[str]) -> DataFrame:
-    """Each movie's best ``guess`` among the names, as a struct of its estimate and the genre."""
-    examples = described.withColumn("targets", F.when(F.col("has_genres"), _genre_flags(names)))
-    estimates = fit_ridge(examples).predict_unseen(F.col("features"), F.col("targets"))
-    rated = examples.withColumns(
-        {"estimate": estimates, "genre": F.lit(names).cast("array<string>")}
-    )
-    guess = F.array_max(F.arrays_zip("estimate", "genre"))
-    return rated.select("item_id", "has_genres", guess.alias("guess"))
+def _likeliest_genre(described: DataFrame, n_features: int, genres: range) -> DataFrame:
+    """Each movie's best ``guess`` among some genres, as a struct of its estimate and number."""
+    numbers = F.sequence(F.lit(genres[0]), F.lit(genres[-1])).cast("array<bigint>")
+    flags = F.transform(numbers, lambda n: F.array_contains("own_genres", n).cast("double"))
+    model = fit_ridge(described.withColumn("targets", flags), n_features, len(genres))
+    rated = described.withColumns({"estimate": model.predict_unseen(), "number": numbers})
+    guess = F.array_max(F.arrays_zip("estimate", "number"))
+    return materialize(rated.select("item_id", "has_genres", guess.alias("guess")))
 
 
 def _movie_qualities(
     stats: DataFrame, movies: DataFrame, scores: DataFrame, mean: float
 ) -> DataFrame:
     """Each movie's mean rating, pulled towards what its genres and tag relevance suggest."""
-    tag_ids, listed = tag_vocabulary(scores), _with_genre_lists(movies)
-    features = F.concat(
-        _genre_flags(_common_genres(listed)),
-        F.array(F.col("features").isNotNull().cast("double")),
-        F.coalesce("features", F.array_repeat(F.lit(0.0), len(tag_ids))),
-    )
-    examples = materialize(
-        listed.join(relevance_vectors(scores, tag_ids), "item_id", "full")
+    flags = _memberships(movies).select("item_id", F.concat(F.lit("genre "), "genre"))
+    flags = flags.union(scores.select("item_id", F.lit("has relevance")).distinct())
+    vectors, n_features = sparse_rows(_tag_entries(scores).union(flags.select("*", F.lit(1.0))))
+    examples = with_folds(
+        vectors.join(movies.select("item_id"), "item_id", "full")
         .join(stats, "item_id", "full")
         .fillna({"n_ratings": 0, "avg_rating": mean})
-        .withColumn("features", features)
-        .withColumn("targets", F.when(F.col("n_ratings") > PRIOR_RATINGS, F.array("avg_rating")))
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("indices", "values")}),
+        F.col("n_ratings") > PRIOR_RATINGS,
     )
-    estimate = fit_ridge(examples).predict_unseen(F.col("features"), F.col("targets"))[0]
+    model = fit_ridge(examples.withColumn("targets", F.array("avg_rating")), n_features)
+    estimate = model.predict_unseen()[0]
     n_ratings, expected = F.col("n_ratings"), F.coalesce(estimate, F.lit(mean))
     total = n_ratings * F.col("avg_rating") + PRIOR_RATINGS * expected
     quality = total / (n_ratings + PRIOR_RATINGS)
     return examples.select("item_id", "n_ratings", quality.alias("quality"))
 
 
-def _with_genre_lists(movies: DataFrame) -> DataFrame:
-    return movies.select("item_id", genre_array(F.col("genres")).alias("genre_list"))
+def _memberships(movies: DataFrame) -> DataFrame:
+    return movies.select("item_id", F.explode(genre_array(F.col("genres"))).alias("genre"))
 
 
-def _common_genres(movies: DataFrame) -> list[str]:
-    counts = movies.select(F.explode("genre_list").alias("genre")).groupBy("genre").count()
-    return [row.genre for row in counts.orderBy(F.desc("count"), "genre").take(GENRES_PER_FIT)]
-
-
-def _genre_flags(names: list[str]) -> Column:
-    return F.transform(
-        F.lit(names).cast("array<string>"),
-        lambda name: F.when(F.array_contains("genre_list", name), 1.0).otherwise(0.0),
-    )
+def _tag_entries(scores: DataFrame) -> DataFrame:
+    relevance = F.col("relevance")
+    feature = F.concat(F.lit("tag "), "tag_id").alias("feature")
+    return scores.select("item_id", feature, F.when(is_relevance(relevance), relevance).alias("value"))

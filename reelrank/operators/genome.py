@@ -1,6 +1,6 @@
 """Tag relevance as one vector per movie, and what can be read from those vectors."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,50 +10,52 @@ from pyspark.sql import functions as F
 from reelrank.functions.catalog import is_relevance
 from reelrank.functions.hashing import hash_bucket
 from reelrank.functions.matrices import flatten, from_matrix, to_matrix, to_numpy
-from reelrank.functions.ratings import SCORE_SCALE
 from reelrank.functions.text import tag_match_key
-from reelrank.operators.ranking import best_first, top_k_per_group
+from reelrank.functions.ties import best_per_row
+from reelrank.operators.ranking import best_of_shortlists
 from reelrank.operators.ratings import liked_pairs
 from reelrank.operators.skew import HotKeys, by_tile, lookup
 from reelrank.operators.tags import TOP_TAGS
 from reelrank.session import part_count
 from reelrank.sources.scratch import materialize
 
-# The tags are a fixed vocabulary and the length of every vector. More than this is a data error.
-MAX_TAGS = 16_384
-
 _TILE_VALUES = 2**24
+# The numbers in the vectors that are built, or stored in one row group, at a time.
+_BATCH_VALUES = 2**21
 
 
-def tag_vocabulary(rows: DataFrame) -> list[int]:
-    """The distinct ``tag_id`` values in ascending order, which is that of vector coordinates."""
-    found = rows.select("tag_id").distinct().orderBy("tag_id").take(MAX_TAGS + 1)
-    if len(found) > MAX_TAGS:
-        raise ValueError(f"over {MAX_TAGS} distinct tag ids cannot be a relevance vocabulary")
-    return [row.tag_id for row in found]
+def tag_vocabulary(rows: DataFrame) -> np.ndarray:
+    """The distinct ``tag_id`` values in the order of vector coordinates; as large as one vector."""
+    return np.sort(to_numpy(rows.select("tag_id").distinct().toArrow()["tag_id"]))
 
 
-def relevance_vectors(scores: DataFrame, tag_ids: Sequence[int] | None = None) -> DataFrame:
+def relevance_vectors(scores: DataFrame, tag_ids: np.ndarray | None = None) -> DataFrame:
     """``(item_id, features)`` for every movie in ``scores``, over ``tag_ids`` or over all tags.
 
     A relevance that is missing, null or outside 0 to 1 counts as 0.
     """
-    vocabulary = np.array(tag_vocabulary(scores) if tag_ids is None else tag_ids, np.int64)
+    vocabulary = tag_vocabulary(scores) if tag_ids is None else tag_ids
+    batch_rows = max(1, _BATCH_VALUES // max(1, len(vocabulary)))
 
-    @F.arrow_udf("array<double>")
-    def spread_out(tags: pa.Array, relevances: pa.Array) -> pa.Array:
-        ids, lengths = flatten(tags)
+    def spread_out(rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids, lengths = flatten(rows["tag_id"])
         known = np.isin(ids, vocabulary)
         movies = np.repeat(np.arange(len(lengths)), lengths)[known]
         vectors = np.zeros((len(lengths), len(vocabulary)))
-        vectors[movies, np.searchsorted(vocabulary, ids[known])] = flatten(relevances)[0][known]
-        return from_matrix(vectors)
+        relevances = flatten(rows["relevance"])[0]
+        vectors[movies, np.searchsorted(vocabulary, ids[known])] = relevances[known]
+        return pa.record_batch({"item_id": rows["item_id"], "features": from_matrix(vectors)})
+
+    def spread_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(spread_out, pa.table(batch).to_batches(batch_rows))
 
     usable = F.when(is_relevance(F.col("relevance")), F.struct("tag_id", "relevance"))
     # A movie has one row per tag, so each list is at most as long as the vocabulary.
     entries = scores.groupBy("item_id").agg(F.collect_list(usable).alias("entries"))
-    features = spread_out("entries.tag_id", "entries.relevance")
-    return materialize(entries.select("item_id", features.alias("features")))
+    sparse = entries.select("item_id", "entries.tag_id", "entries.relevance")
+    vectors = sparse.mapInArrow(spread_all, "item_id BIGINT, features ARRAY<DOUBLE>")
+    return materialize(vectors, **{"parquet.block.row.count.limit": batch_rows})
 
 
 def user_taste_tags(
@@ -70,7 +72,7 @@ def user_taste_tags(
     """
     tag_ids = tag_vocabulary(tags)
     vectors = relevance_vectors(scores, tag_ids)
-    liked = materialize(liked_pairs(ratings).join(vectors, "item_id", "left_semi"))
+    liked = materialize(lookup(liked_pairs(ratings), (vectors.select("item_id"), "item_id")))
     tile_rows = max(1, tile_values // max(1, len(tag_ids)))
     fans = HotKeys(liked, "user_id", tile_rows)
     n_tiles = part_count(ratings.sparkSession, liked.count(), tile_rows)
@@ -79,7 +81,7 @@ def user_taste_tags(
     likes = likes.select("tile", "user_id", "item_id", fans.is_hot.alias("is_partial"))
     needed = likes.select("tile", "item_id").distinct().join(vectors, "item_id")
     sums = by_tile(likes, n_tiles).cogroup(by_tile(needed, n_tiles)).applyInArrow(
-        lambda pairs, movies: _relevance_sums(pairs, movies, np.array(tag_ids, np.int64), k),
+        lambda pairs, movies: _relevance_sums(pairs, movies, tag_ids, k),
         "user_id BIGINT, tag_id BIGINT, total DOUBLE, n_movies BIGINT",
     )
     # After the cut in the tiles, a user has k rows, or one for each tag and slice.
@@ -87,7 +89,7 @@ def user_taste_tags(
         (F.sum("total") / F.sum("n_movies")).alias("avg_relevance"),
         F.sum("n_movies").alias("n_movies"),
     )
-    best = top_k_per_group(means, ["user_id"], best_first("avg_relevance", "tag_id"), k)
+    best = best_of_shortlists(means, ["user_id"], F.col("avg_relevance"), "tag_id", k)
     return best.join(tags, "tag_id").select(
         "user_id", "position", "tag_id", "tag", "avg_relevance", "n_movies"
     )
@@ -114,9 +116,7 @@ def _relevance_sums(likes: pa.Table, movies: pa.Table, tag_ids: np.ndarray, k: i
     )
     totals = np.add.reduceat(to_matrix(movies["features"])[liked], starts)
 
-    kept = np.repeat(to_numpy(likes["is_partial"])[starts, None], len(tag_ids), axis=1)
-    ranking = np.argsort(-np.rint(totals / counts[:, None] * SCORE_SCALE), axis=1, kind="stable")
-    np.put_along_axis(kept, ranking[:, :k], True, axis=1)
+    kept = best_per_row(totals / counts[:, None], k) | to_numpy(likes["is_partial"])[starts, None]
     user, tag = kept.nonzero()
     return pa.table(
         {

@@ -7,7 +7,7 @@ from reelrank.defaults import LIST_LENGTH, MIN_RATINGS
 from reelrank.functions.catalog import genre_array
 from reelrank.functions.times import utc_year
 from reelrank.operators.catalog import attach_counts, attach_genres, filter_min_ratings
-from reelrank.operators.ranking import best_first, top_k_per_group
+from reelrank.operators.ranking import best_per_group
 from reelrank.operators.stats import item_stats
 
 # 2 ** 14 registers give a sketch a standard error of 0.8% in at most 16 KiB.
@@ -20,7 +20,7 @@ def top_rated_by_genre(
     """Each genre's ``k`` highest mean ratings, among the movies with enough ratings."""
     contenders = attach_counts(movies, filter_min_ratings(item_stats(ratings), min_ratings))
     entries = contenders.withColumn("genre", F.explode(genre_array(F.col("genres"))))
-    charts = top_k_per_group(entries, ["genre"], best_first("avg_rating", "item_id"), k)
+    charts = best_per_group(entries, ["genre"], F.col("avg_rating"), "item_id", k)
     return charts.select("genre", "position", "item_id", "title", "avg_rating", "n_ratings")
 
 

@@ -22,6 +22,7 @@ from reelrank.functions.matrices import from_matrix, to_matrix, to_numpy
 from reelrank.functions.vectors import dot
 from reelrank.model import AlsParams, FactorModel
 from reelrank.operators.matrix import RatingMatrix, rating_cells, rating_matrix
+from reelrank.operators.skew import lookup
 from reelrank.sources.scratch import LoopState
 
 
@@ -40,7 +41,7 @@ def fold_in_users(
     Ratings of cold movies are not used, and a user who has no other gets no vector.
     """
     movies = _as_columns(model.item_factors, model.rank, "item_id")
-    rated = rating_cells(ratings).join(movies, "item_id").groupBy("user_id")
+    rated = lookup(rating_cells(ratings), (movies, "item_id")).groupBy("user_id")
     return _solve(rated, AlsParams(model.rank, reg_param=reg_param)).select("user_id", "features")
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -46,14 +47,20 @@ class RatingMatrix:
     def by_user(self, movie_values: DataFrame) -> GroupedData:
         """The cells beside a row of numbers for some of ``movies``, grouped by user."""
         if self.n_movies * len(movie_values.columns) <= _MAX_BROADCAST_VALUES:
-            movie_values = F.broadcast(movie_values)
-        return self.cells.join(movie_values, "item_id").groupBy("user_id")
+            return self.cells.join(F.broadcast(movie_values), "item_id").groupBy("user_id")
+        hot = self._popular_movies
+        cells = hot.split(self.cells.drop("slice", "n_slices"), "user_id")
+        return cells.join(hot.replicate(movie_values), hot.join_keys).groupBy("user_id")
 
     def by_movie(self, user_values: DataFrame) -> GroupedData:
         """The cells beside a row of numbers for some of the users, grouped by movie."""
         values = self.active_users.replicate(user_values)
         return self.cells.join(values, self.active_users.join_keys).groupBy("item_id")
 
+    @cached_property
+    def _popular_movies(self) -> HotKeys:
+        return HotKeys(self.cells, "item_id")
+
 
 @contextmanager
 def rating_matrix(ratings: DataFrame, slice_rows: int = SLICE_ROWS) -> Iterator[RatingMatrix]:

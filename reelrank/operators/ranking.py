@@ -1,6 +1,7 @@
-"""First rows and best rows, overall or within groups, without a full sort."""
+"""First, best and numbered rows, overall or within groups, with no group in a single task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,10 +9,16 @@ from pyspark.sql import functions as F
 from reelrank.defaults import LIST_LENGTH
 from reelrank.functions.hashing import hash_bucket
 from reelrank.functions.ratings import score_key
+from reelrank.functions.ties import TIE
+from reelrank.operators.skew import lookup
+from reelrank.session import local_table
+from reelrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 _LONG_LIST_SLICES = 256
+# ``monotonically_increasing_id`` counts rows in this many low bits, below the partition's number.
+_ROW_BITS = 33
 
 
 def best_first(score: str, tie_break: str) -> list[Column]:
@@ -53,6 +60,55 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int)
     return _first_rows(rows, keys, order, k)
 
 
+def best_of_shortlists(
+    rows: DataFrame, keys: Sequence[str], score: Column, tie_break: str, k: int
+) -> DataFrame:
+    """The ``k`` highest scores of each group, which must be short, with their ``position``.
+
+    A score within ``TIE`` of the next is tied with it, and a tie goes to the smaller ``tie_break``.
+    """
+    falling = Window.partitionBy(*keys).orderBy(score.desc())
+    drops = rows.withColumn("drops", F.lag(score).over(falling) - score > TIE)
+    tiers = drops.withColumn("tier", F.count_if("drops").over(falling))
+    return _first_rows(tiers, keys, ["tier", tie_break], k).drop("drops", "tier")
+
+
+def best_per_group(
+    rows: DataFrame, keys: Sequence[str], score: Column, tie_break: str, k: int
+) -> DataFrame:
+    """``best_of_shortlists`` for groups of any size, which are cut before they are shuffled.
+
+    The cut needs a sort key, and rounding can part two tied scores. But it cannot do so on both of
+    two grids that are offset by half a step, so the shortlist is the best ``k`` on each.
+    """
+    on_grids = rows.withColumn("offset", F.explode(F.lit([0.0, 0.5])))
+    rounded = F.floor(score / (2 * TIE) + F.col("offset"))
+    shortlists = top_k_per_group(on_grids, [*keys, "offset"], [rounded.desc(), tie_break], k)
+    once = shortlists.select(rows.columns).repartition(*keys).distinct()
+    return best_of_shortlists(once, keys, score, tie_break, k)
+
+
+def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """The rows with their ``number`` in the given order, from 0, by a distributed sort."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marked = materialize(in_order.withColumn("number", F.monotonically_increasing_id()))
+    marked = marked.withColumn("sorted_part", F.shiftright("number", _ROW_BITS))
+    parts = sorted(marked.groupBy("sorted_part").count().collect())
+    firsts = accumulate((size for _, size in parts), initial=0)
+    shifts = [(part, first - (part << _ROW_BITS)) for (part, _), first in zip(parts, firsts)]
+    per_task = local_table(rows.sparkSession, shifts, "sorted_part BIGINT, shift BIGINT")
+    shifted = marked.join(F.broadcast(per_task), "sorted_part")
+    return shifted.select(*rows.columns, (F.col("number") + F.col("shift")).alias("number"))
+
+
+def with_positions(rows: DataFrame, key: str, order: Order) -> DataFrame:
+    """Every row with its ``position``, from 1, among those with its ``key``, however many."""
+    rows = numbered(rows, key, *order)
+    firsts = materialize(rows.groupBy(key).agg(F.min("number").alias("first_number")))
+    placed = lookup(rows, (firsts, key)).withColumn("position", F.expr("number - first_number + 1"))
+    return placed.drop("number", "first_number")
+
+
 def _first_rows(rows: DataFrame, keys: Order, order: Order, k: int) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= k)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import LIST_LENGTH, MIN_RATINGS, THRESHOLDS
-from reelrank.functions.ratings import score_key
 from reelrank.functions.vectors import dot, is_zero, unit
 from reelrank.model import FactorModel
 from reelrank.operators.catalog import (
@@ -22,11 +21,18 @@ from reelrank.operators.catalog import (
     filter_min_ratings,
     unrated_pairs,
 )
-from reelrank.operators.ranking import best_first, top_k, top_k_per_group, top_k_per_user
+from reelrank.operators.ranking import (
+    best_first,
+    best_per_group,
+    top_k,
+    top_k_per_group,
+    top_k_per_user,
+)
 from reelrank.operators.ratings import liked_pairs, raters, rating_pairs
 from reelrank.operators.scoring import predict, predict_for_user
 from reelrank.operators.search import top_inner_products
-from reelrank.operators.skew import HotKeys, spread, thinned
+from reelrank.operators.skew import HotKeys, lookup, spread, thinned
+from reelrank.schemas import PAIR
 from reelrank.sources.scratch import materialize
 
 LIST_COLUMNS = ["position", "item_id", "title", "prediction", "n_ratings"]
@@ -99,7 +105,7 @@ def recommend_for_users(
     """
     pool = materialize(eligible_movies(model, movies, stats, min_ratings))
     vectors, rated = _audience(model, users, ratings)
-    return recommendation_rows(best_unrated(vectors, pool, rated, k, recall).join(pool, "item_id"))
+    return recommendation_rows(_described(best_unrated(vectors, pool, rated, k, recall), pool))
 
 
 def recommend_scenarios(
@@ -120,7 +126,7 @@ def recommend_scenarios(
         return lists.withColumn("min_ratings", F.lit(threshold))
 
     lists = reduce(DataFrame.union, map(lists_at, sorted(set(thresholds))))
-    return recommendation_rows(lists.join(pool, "item_id"), ["user_id", "min_ratings"])
+    return recommendation_rows(_described(lists, pool), ["user_id", "min_ratings"])
 
 
 def recommend_with_fallback(
@@ -194,18 +200,17 @@ def explain_lists(model: FactorModel, lists: DataFrame, ratings: DataFrame) -> D
     )
 
     fans = HotKeys(liked, "user_id", _LIKED_PER_SLICE)
-    likes = fans.split(liked, "item_id").join(directions, "item_id")
+    likes = fans.split(lookup(liked, (directions, "item_id")), "item_id")
     likes = likes.withColumnsRenamed({"item_id": "because_item_id", "direction": "liked_direction"})
-    closest = F.min(F.struct(-score_key(F.col("similarity")), "because_item_id", "similarity"))
-    reasons = (
-        spread(fans.replicate(entries).join(directions, "item_id"), fans.join_keys)
+    compared = (
+        spread(fans.replicate(lookup(entries, (directions, "item_id"))), fans.join_keys)
         .join(spread(likes, fans.join_keys), fans.join_keys)
         .withColumn("similarity", dot(F.col("direction"), F.col("liked_direction"), model.rank))
-        .groupBy(entry)
-        .agg(closest.alias("closest"))
+        .select(*PAIR, "because_item_id", "similarity")
     )
-    explained = entries.join(reasons, entry, "left")
-    return explained.select(*entry, "closest.because_item_id", "closest.similarity")
+    reasons = best_per_group(compared, PAIR, F.col("similarity"), "because_item_id", 1)
+    explained = entries.join(reasons.drop("position"), PAIR, "left")
+    return explained.select(*entry, "because_item_id", "similarity")
 
 
 def best_unrated(
@@ -237,6 +242,11 @@ def _best_partners(
     return hits.toDF(asker_id, "position", partner_id, "prediction")
 
 
+def _described(lists: DataFrame, pool: DataFrame) -> DataFrame:
+    """Add titles and counts. One movie may well be on every list."""
+    return lookup(lists, (pool.select("item_id", "title", "n_ratings"), "item_id"), costly=True)
+
+
 def _audience(
     model: FactorModel, users: DataFrame | None, ratings: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,11 +1,14 @@
-"""Ridge regression with many targets and exact leave-one-out predictions, from one pass.
+"""Ridge regression on sparse features, for many targets at once, with out-of-fold predictions.
 
-MLlib's regression has one target and no leverages, so out-of-sample predictions for every movie
-would take a fit per target and fold. Here Spark sums the normal equations, whose size depends only
-on the number of features, and taking one row back out of them is a closed form.
+MLlib's regression has one target, so out-of-sample predictions for every movie would take a fit per
+target and fold. Here all those fits advance together by conjugate gradients, at one pass over the
+examples for each step. Nothing grows with the square of the number of features.
+
+A row has the parallel arrays ``indices`` and ``values``. An example also has ``targets``, and a
+``fold`` below ``FOLDS``; any other row has the fold ``FOLDS``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,69 +16,143 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.matrices import from_matrix, to_matrix, to_numpy
+from reelrank.functions.matrices import flatten, from_matrix, to_matrix, to_numpy
+from reelrank.operators.ranking import numbered
+from reelrank.operators.skew import lookup
+from reelrank.sources.scratch import materialize
 
 RIDGE_PENALTY = 1.0
+FOLDS = 10
+# A fit ends when its residual has shrunk to this share.
+TOLERANCE = 1e-3
+
+_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class RidgeModel:
-    """The weights, intercept first, and the inverse of the system that gave them."""
+    """Weights by feature (the intercept last), left-out fold and target; and examples per fit."""
 
-    n_examples: int
     weights: np.ndarray
-    inverse: np.ndarray
-
-    def predict_unseen(self, features: Column, targets: Column) -> Column:
-        """Each row's predicted targets, from the model fitted without that row.
+    n_examples: np.ndarray
 
-        ``targets`` must be what the row was fitted on, or null if it was no example. The result is
-        null where that leaves no example to learn from.
-        """
-        weights, inverse = self.weights, self.inverse
+    def predict_unseen(self) -> Column:
+        """Each row's predicted targets, from the fit without its fold; null if that had no example."""
+        weights = self.weights
 
         @F.arrow_udf("array<double>")
-        def predicted(vectors: pa.Array, own_targets: pa.Array) -> pa.Array:
-            design = _with_intercept(vectors)
-            predictions = design @ weights
-            seen = to_numpy(own_targets.is_valid())
-            if seen.any():
-                leverage = ((design[seen] @ inverse) * design[seen]).sum(axis=1, keepdims=True)
-                own_part = leverage * to_matrix(own_targets.drop_null())
-                predictions[seen] = (predictions[seen] - own_part) / np.maximum(1 - leverage, 1e-12)
-            return from_matrix(predictions)
-
-        if not self.n_examples:
-            return F.lit(None).cast("array<double>")
-        return F.when(targets.isNull() | F.lit(self.n_examples > 1), predicted(features, targets))
-
-
-def fit_ridge(rows: DataFrame, penalty: float = RIDGE_PENALTY) -> RidgeModel:
-    """Fit ``targets`` from ``features``, both arrays, on the rows whose targets are not null."""
+        def predicted(indices: pa.Array, values: pa.Array, fold: pa.Array) -> pa.Array:
+            batch = pa.record_batch({"indices": indices, "values": values, "fold": fold})
+            parts = [
+                np.tensordot(design, weights[used], 1)[np.arange(len(rows)), to_numpy(rows["fold"])]
+                for rows, used, design in _designs(batch, len(weights) - 1)
+            ]
+            return from_matrix(np.vstack(parts))
+
+        has_learned = F.lit((self.n_examples > 0).tolist())[F.col("fold")]
+        return F.when(has_learned, predicted("indices", "values", "fold"))
+
+
+def sparse_rows(entries: DataFrame) -> tuple[DataFrame, int]:
+    """``(item_id, feature, value)`` as ``(item_id, indices, values)``, and the number of features.
+
+    A null value counts as 0.
+    """
+    features = numbered(entries.select("feature").distinct(), "feature")
+    entry = F.when(F.col("value") != 0, F.struct("number", "value"))
+    rows = lookup(entries, (features, "feature")).groupBy("item_id")
+    rows = rows.agg(F.collect_list(entry).alias("entries"))
+    sparse = rows.selectExpr("item_id", "entries.number AS indices", "entries.value AS values")
+    return materialize(sparse), features.count()
+
+
+def with_folds(rows: DataFrame, is_example: Column) -> DataFrame:
+    """Deal the examples to the folds in turn, so that even two of them can learn from each other."""
+    dealt = numbered(materialize(rows), is_example.desc(), F.xxhash64("item_id"))
+    fold = F.when(is_example, F.col("number") % FOLDS).otherwise(FOLDS).cast("int")
+    return dealt.withColumn("fold", fold).drop("number")
+
+
+def fit_ridge(
+    rows: DataFrame,
+    n_features: int,
+    n_targets: int = 1,
+    penalty: float = RIDGE_PENALTY,
+    tolerance: float = TOLERANCE,
+) -> RidgeModel:
+    """Fit each target once without each fold, and once on all examples."""
+    examples = rows.where(F.col("fold") < FOLDS).select("indices", "values", "fold", "targets")
+    penalties = np.append(np.full(n_features, penalty), 0)[:, None, None]
+
+    def targets_and_one(part: pa.RecordBatch, *_: np.ndarray) -> np.ndarray:
+        return np.hstack([to_matrix(part["targets"]), np.ones((len(part), 1))])[:, None, :]
+
+    sums = _feature_sums(examples, targets_and_one, (n_features + 1, FOLDS + 1, n_targets + 1))
+    n_examples = sums[-1, :, -1]
+    means = sums[:, :, -1:] / np.maximum(n_examples, 1)[:, None]
+
+    def with_intercept(slopes: np.ndarray) -> np.ndarray:
+        """The intercept that centres the features, which makes the system well conditioned."""
+        return np.concatenate([slopes[:-1], -(means * slopes)[:-1].sum(axis=0, keepdims=True)])
+
+    def system_times(slopes: np.ndarray) -> np.ndarray:
+        full = with_intercept(slopes)
+        products = _feature_sums(examples, lambda _, used, x: np.tensordot(x, full[used], 1), full.shape)
+        return products + penalties * slopes
+
+    centred = sums[:, :, :-1] - means * sums[-1:, :, :-1]
+    scales = np.where(penalties > 0, 1 / (np.abs(sums[:, :, -1:]) + penalty), 0)
+    weights = with_intercept(_conjugate_gradients(system_times, centred, scales, tolerance))
+    weights[-1] += sums[-1, :, :-1] / np.maximum(n_examples, 1)[:, None]
+    return RidgeModel(weights, n_examples)
+
+
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, scales: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Solve many systems along the first axis. Each stops on its own, so none affects another."""
+    solution, residual, heading = np.zeros_like(goal), goal, scales * goal
+    size = (residual * heading).sum(axis=0)
+    enough = np.maximum(tolerance**2 * size, 1e-24)
+    while (is_open := size > enough).any():
+        image = times(heading)
+        step = np.divide(size, (heading * image).sum(axis=0), np.zeros_like(size), where=is_open)
+        solution, residual = solution + step * heading, residual - step * image
+        size, before = (scales * residual**2).sum(axis=0), size
+        carry = np.divide(size, before, np.zeros_like(size), where=is_open)
+        heading = scales * residual + carry * heading
+    return solution
+
+
+def _feature_sums(
+    examples: DataFrame, figures: Callable[..., np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """For each feature and fit, the sum over that fit's examples of the feature times ``figures``."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = 0
+        sums = np.zeros(shape)
         for batch in batches:
-            design = _with_intercept(batch["features"])
-            sums = sums + design.T @ np.hstack([design, to_matrix(batch["targets"])])
-        if np.ndim(sums):
-            row, column = np.indices(sums.shape).reshape(2, -1)
-            yield pa.record_batch({"row": row, "column": column, "value": sums.ravel()})
-
-    examples = rows.where(F.col("targets").isNotNull()).select("features", "targets")
-    entries = examples.mapInArrow(partial_sums, "row BIGINT, column BIGINT, value DOUBLE")
-    totals = entries.groupBy("row", "column").agg(F.sum("value").alias("value")).toArrow()
-    if not totals.num_rows:
-        return RidgeModel(0, np.empty(0), np.empty(0))
-
-    size = to_numpy(totals["row"]).max() + 1
-    in_order = totals.sort_by([("row", "ascending"), ("column", "ascending")])
-    sums = to_numpy(in_order["value"]).reshape(size, -1)
-    system = sums[:, :size] + np.diag([0.0] + [penalty] * (size - 1))
-    # Not ``inv``: OpenBLAS's threaded LU can deadlock after the fork that starts Spark.
-    inverse = np.linalg.pinv(system, hermitian=True)
-    return RidgeModel(round(sums[0, 0]), inverse @ sums[:, size:], inverse)
-
-
-def _with_intercept(vectors: pa.Array) -> np.ndarray:
-    return np.hstack([np.ones((len(vectors), 1)), to_matrix(vectors)])
+            for rows, used, design in _designs(batch, shape[0] - 1):
+                takes_part = to_numpy(rows["fold"])[:, None, None] != np.arange(FOLDS + 1)[:, None]
+                sums[used] += np.tensordot(design.T, takes_part * figures(rows, used, design), 1)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    parts = examples.mapInArrow(partial_sums, "place BIGINT, value DOUBLE")
+    totals = parts.groupBy("place").sum("value").toArrow()
+    result = np.zeros(shape)
+    result.put(*map(to_numpy, totals.columns))
+    return result
+
+
+def _designs(
+    batch: pa.RecordBatch, intercept: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """A few rows at a time: the features that they use, and their dense matrix over just those."""
+    for start in range(0, len(batch), _ROWS_AT_ONCE):
+        rows = batch.slice(start, _ROWS_AT_ONCE)
+        indices, lengths = flatten(rows["indices"])
+        used, columns = np.unique(indices, return_inverse=True)
+        design = np.zeros((len(rows), len(used) + 1))
+        design[np.arange(len(rows)).repeat(lengths), columns] = flatten(rows["values"])[0]
+        design[:, -1] = 1
+        yield rows, np.append(used, intercept), design

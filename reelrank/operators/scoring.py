@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.vectors import dot
 from reelrank.model import FactorModel
 from reelrank.operators.ratings import rating_pairs
-from reelrank.operators.skew import lookup
+from reelrank.operators.skew import LookupTable, lookup
 from reelrank.schemas import PAIR
 from reelrank.sources.scratch import materialize
 
@@ -16,17 +16,25 @@ def with_predictions(model: FactorModel, rows: DataFrame) -> DataFrame:
 
     Every row is kept, and further columns of the factor tables come along.
     """
-    user_vector, movie_vector = F.col("user_vector"), F.col("movie_vector")
-    scores = {
-        "cold_user": user_vector.isNull(),
-        "cold_movie": movie_vector.isNull(),
-        "prediction": dot(user_vector, movie_vector, model.rank),
-    }
-    users = model.user_factors.withColumnRenamed("features", "user_vector")
-    movies = model.item_factors.withColumnRenamed("features", "movie_vector")
-    scored = lookup(rows, (users, "user_id"), (movies, "item_id"), how="left").withColumns(scores)
-    added = scored.drop(*rows.columns, "user_vector", "movie_vector").columns
-    return scored.select(*rows.columns, *added)
+    users, movies = _vector_tables(model)
+    return _scored(rows, lookup(rows, (users, "user_id"), (movies, "item_id"), how="left"), model.rank)
+
+
+class BatchScorer:
+    """``with_predictions`` for the batches of a stream, none of which shuffles a large model."""
+
+    def __init__(self, model: FactorModel) -> None:
+        self._users, self._movies = map(LookupTable, _vector_tables(model), PAIR)
+        self._rank = model.rank
+
+    def with_predictions(self, batch: DataFrame) -> DataFrame:
+        """Add ``cold_user``, ``cold_movie`` and ``prediction``."""
+        return _scored(batch, self._movies.join(batch, self._users.join(batch)), self._rank)
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Give every request a ``status`` and if possible a ``prediction``."""
+        scored = self.with_predictions(rating_pairs(requests))
+        return scored.select(*PAIR, _request_status().alias("status"), "prediction")
 
 
 def predict(model: FactorModel, pairs: DataFrame) -> DataFrame:
@@ -50,12 +58,6 @@ def predict_one(model: FactorModel, user_id: int, item_id: int) -> DataFrame:
     return predict_for_user(model, user_id, movie).select(user, "item_id", "prediction")
 
 
-def answer_requests(model: FactorModel, requests: DataFrame) -> DataFrame:
-    """Give every request a ``status`` and if possible a ``prediction``."""
-    scored = with_predictions(model, rating_pairs(requests))
-    return scored.select(*PAIR, _request_status().alias("status"), "prediction")
-
-
 def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     """Set ratings beside predictions made elsewhere. A pair rated n times gives n rows.
 
@@ -65,6 +67,24 @@ def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     return lookup(ratings, (materialize(once), PAIR))
 
 
+def _vector_tables(model: FactorModel) -> tuple[DataFrame, DataFrame]:
+    return (
+        model.user_factors.withColumnRenamed("features", "user_vector"),
+        model.item_factors.withColumnRenamed("features", "movie_vector"),
+    )
+
+
+def _scored(rows: DataFrame, with_vectors: DataFrame, rank: int) -> DataFrame:
+    user_vector, movie_vector = F.col("user_vector"), F.col("movie_vector")
+    scored = with_vectors.withColumns({
+        "cold_user": user_vector.isNull(),
+        "cold_movie": movie_vector.isNull(),
+        "prediction": dot(user_vector, movie_vector, rank),
+    })
+    added = scored.drop(*rows.columns, "user_vector", "movie_vector").columns
+    return scored.select(*rows.columns, *added)
+
+
 def _request_status() -> Column:
     return (
         F.when(F.col("user_id").isNull() | F.col("item_id").isNull(), "invalid")

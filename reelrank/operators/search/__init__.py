@@ -1,8 +1,8 @@
 """The best ``k`` candidates for every query vector, without scoring all pairs.
 
 Both searches take ``queries(query_id, vector)`` and ``candidates(candidate_id, vector)``, with
-unique 64-bit ids, and return ``(query_id, position, candidate_id, score)``. Scores equal to twelve
-decimals are tied, and a tie goes to the smaller ``candidate_id``.
+unique 64-bit ids, and return ``(query_id, position, candidate_id, score)``. Scores within 1e-12 of
+each other are tied, and a tie goes to the smaller ``candidate_id``.
 
 Candidates that fit a checked size are broadcast. Beyond it they are grouped into cells, each with a
 bound on the score it can offer. A first pass over its most promising candidates gives each query a

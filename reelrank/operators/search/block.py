@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelrank.functions.matrices import flatten, to_matrix, to_numpy
-from reelrank.functions.ratings import SCORE_SCALE
+from reelrank.functions.ties import ranked_order
 
 Rows = pa.Table | pa.RecordBatch
 
@@ -42,8 +42,13 @@ class Frame:
 
     def __init__(self, vectors: np.ndarray) -> None:
         self.center = vectors.mean(axis=0)
-        covariance = (vectors - self.center).T @ (vectors - self.center) / len(vectors)
-        variances, self.axes = np.linalg.eigh(covariance)
+        offsets = vectors - self.center
+        # Vectors that are longer than they are many span only a part of their space.
+        span = np.linalg.qr(offsets.T)[0] if len(vectors) < vectors.shape[1] else None
+        within = offsets if span is None else offsets @ span
+        covariance = within.T @ within / len(vectors)
+        variances, axes = np.linalg.eigh(covariance)
+        self.axes = axes if span is None else span @ axes
         self.spread = np.sqrt(np.abs(variances) + (1e-6 * np.trace(covariance) or 1.0))
 
     def locate(self, candidates: np.ndarray) -> np.ndarray:
@@ -193,7 +198,7 @@ def _first_hits(
     query_ids: np.ndarray, rows: np.ndarray, candidate_ids: np.ndarray, scores: np.ndarray, k: int
 ) -> pa.RecordBatch:
     """The best ``k`` scored pairs of each query, in order; ``rows`` must be ascending."""
-    order = np.lexsort((candidate_ids, -np.rint(scores * SCORE_SCALE), rows.astype(np.int16)))
+    order = ranked_order(rows.astype(np.int16), scores, candidate_ids)
     positions = np.arange(1, len(order) + 1) - np.searchsorted(rows, rows)
     order, positions = order[positions <= k], positions[positions <= k]
     return pa.record_batch({

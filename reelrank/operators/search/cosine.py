@@ -22,13 +22,20 @@ from reelrank.operators.skew import spread
 from reelrank.sources.scratch import materialize
 
 _ROWS_PER_STEP = 256
+_SAMPLE_ROWS_PER_PIVOT = 32
+_FITTING_STEPS = 6
 
 
 class Pivots:
-    """Unit vectors that divide the sphere into cells."""
+    """Unit vectors that divide the sphere into cells, fitted by k-means to a shuffled sample."""
 
-    def __init__(self, vectors: np.ndarray) -> None:
-        self.vectors = np.unique(vectors, axis=0)
+    def __init__(self, sample: np.ndarray, count: int) -> None:
+        self.vectors = np.unique(sample[:count], axis=0)
+        for _ in range(_FITTING_STEPS):
+            sums = np.zeros_like(self.vectors)
+            np.add.at(sums, self.cells(sample), sample)
+            lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+            np.divide(sums, lengths, self.vectors, where=lengths > 0)
 
     def cells(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
@@ -53,8 +60,8 @@ def nearest_by_cosine(
     """Each query's ``k`` highest cosines, among the candidates with another id than its own.
 
     All-zero vectors have no direction and are left out on both sides. The result is exact unless
-    ``recall`` is below 1. Then queries cross only as many borders as still finds that share of the
-    true hits of a sample; lists stay full and scores true.
+    ``recall`` is below 1. Then cells are used at every size, and queries cross only as many borders
+    as still finds that share of the true hits of a sample; lists stay full and scores true.
     """
     passes.check_request(k, recall)
     queries = queries.where(~is_zero(F.col("vector"))).withColumn("excluded", F.array("query_id"))
@@ -65,15 +72,16 @@ def nearest_by_cosine(
     if not n_candidates:
         return passes.no_hits(queries)
     broadcast_rows = limits.broadcast_values // size
-    if n_candidates <= min(limits.unindexed_rows, broadcast_rows):
+    if recall == 1 and n_candidates <= min(limits.unindexed_rows, broadcast_rows):
         block = Block(candidates.toArrow(), cosine=True)
         return passes.search_broadcast(spread(queries, ["query_id"]), block, k)
 
-    n_cells = max(
-        1, min(math.ceil(n_candidates / limits.cell_rows), limits.max_cells, broadcast_rows)
-    )
-    sample = passes.sample_rows(candidates, "candidate_id", n_cells, n_candidates)
-    pivots = Pivots(vectors_of(sample["vector"], cosine=True))
+    n_cells = math.ceil(limits.cells_per_root * math.sqrt(n_candidates))
+    # Pivots travel with the tasks. For vectors of 8 numbers that allows for 10 ** 12 candidates.
+    n_cells = max(1, min(n_cells, broadcast_rows))
+    n_sampled = _SAMPLE_ROWS_PER_PIVOT * n_cells
+    sample = passes.sample_rows(candidates, "candidate_id", n_sampled, n_candidates)
+    pivots = Pivots(vectors_of(sample["vector"], cosine=True), n_cells)
     reach = _reach(pivots, queries, candidates, k, recall, limits)
     members = materialize(_with_cells(candidates, pivots))
     at_home = materialize(_with_cells(queries, pivots))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import hash_bucket, hash_fraction
 from reelrank.functions.matrices import to_numpy
-from reelrank.operators.ranking import best_first, top_k_per_group
+from reelrank.operators.ranking import best_of_shortlists
 from reelrank.operators.search.block import HITS_SCHEMA, NO_FLOOR, Block, vectors_of
-from reelrank.operators.skew import by_tile
+from reelrank.operators.skew import by_tile, lookup
 from reelrank.session import local_table, part_count
 
 _SCORES_PER_TASK = 4_000_000_000
@@ -27,11 +27,10 @@ class SearchLimits:
 
     # Numbers in a broadcast block of candidates; 16 MiB of doubles.
     broadcast_values: int = 2**21
-    # Candidates up to which a cosine search is cheaper without cells.
+    # Candidates up to which an exact cosine search is cheaper without cells.
     unindexed_rows: int = 2**16
-    # Candidates that a cosine cell should hold, and the most cells to make.
-    cell_rows: int = 4096
-    max_cells: int = 2**14
+    # Cosine cells for each unit of the square root of the number of candidates.
+    cells_per_root: float = 0.25
     # Numbers in the queries, and in the candidates, that meet in one tile.
     tile_values: int = 2**20
     # Queries that are answered exactly to tune an approximate search.
@@ -95,7 +94,8 @@ def search_cells(
     lanes = visits.join(grid, "cell").withColumn("lane", hash_bucket(n_lanes, "query_id"))
     lanes = lanes.withColumn("block", _each_of(n_blocks))
     if excluded is not None:
-        by_block = excluded.join(placed.select("candidate_id", "cell", "block"), "candidate_id")
+        homes = placed.select("candidate_id", "cell", "block")
+        by_block = lookup(excluded, (homes, "candidate_id"))
         lanes = with_excluded(lanes, by_block, ["query_id", "cell", "block"])
     lanes = lanes.withColumn("tile", tile).drop("block", "lane", *grid.columns)
 
@@ -127,7 +127,7 @@ def with_floors(queries: DataFrame, hits: DataFrame, k: int) -> DataFrame:
 
 def merge_hits(hits: DataFrame, k: int) -> DataFrame:
     """Each query's best ``k`` among the hits of all the blocks that it met."""
-    return top_k_per_group(hits, ["query_id"], best_first("score", "candidate_id"), k)
+    return best_of_shortlists(hits, ["query_id"], F.col("score"), "candidate_id", k)
 
 
 def probe(
@@ -170,7 +170,7 @@ def _plan_tiles(visits: DataFrame, members: DataFrame, tile_rows: int) -> tuple[
     spark = visits.sparkSession
     sizes = members.groupBy("cell").agg(F.count("*").alias("n_members"))
     demand = visits.groupBy("cell").agg(F.count("*").alias("n_visits"))
-    # One row per cell, and both searches cap the number of cells.
+    # One row per cell, and there are no more cells than pivots or shells that were broadcast.
     load = sizes.join(demand, "cell").toArrow().sort_by("n_members")
     n_members, n_visits = to_numpy(load["n_members"]), to_numpy(load["n_visits"])
     tasks = part_count(spark, n_members.astype(float) @ n_visits, _SCORES_PER_TASK)

@@ -61,14 +61,17 @@ class HotKeys:
         return counted.drop("hot_key").fillna({"n_slices": 1})
 
 
-def lookup(rows: DataFrame, *tables: tuple[DataFrame, Key], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, *tables: tuple[DataFrame, Key], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Join rows, however often they repeat, to tables that have one row for each value of a key.
 
     A table that is measured to be small is broadcast; otherwise the hot keys are salted. The salt
     is the partition that a row comes from, which differs among copies but not between task
-    attempts.
+    attempts. Finding hot keys takes a scan, so ``costly`` rows are then stored first.
     """
     is_small = [fits_broadcast(table) for table, _ in tables]
+    rows = materialize(rows) if costly and not all(is_small) else rows
     joined = rows if all(is_small) else rows.withColumn("salt", F.spark_partition_id())
     for (table, key), small in zip(tables, is_small):
         if small:
@@ -80,6 +83,30 @@ def lookup(rows: DataFrame, *tables: tuple[DataFrame, Key], how: str = "inner")
     return joined.drop("salt")
 
 
+class LookupTable:
+    """A table with one row for each value of ``key``, which batch after batch is joined to.
+
+    It is measured once. If it is too large to broadcast, a batch fetches just its own rows from it
+    in a scan, and those are broadcast, so that the table is not shuffled for the sake of few rows.
+    """
+
+    def __init__(self, table: DataFrame, key: str) -> None:
+        self._table, self._key = table, key
+        size = _row_bytes(table.schema)
+        total, largest = table.selectExpr(f"sum({size})", f"max({size})").first()
+        self._bytes, self._largest_row = total or 0, largest or 0
+
+    def join(self, batch: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+        """Left-join a batch, or ``rows`` that have the keys of that batch, to the table."""
+        rows, table = batch if rows is None else rows, self._table
+        if self._bytes > MAX_BROADCAST_BYTES:
+            keys = materialize(batch.select(self._key).distinct())
+            if keys.count() * self._largest_row > MAX_BROADCAST_BYTES:
+                return lookup(rows, (table, self._key), how="left")
+            table = table.join(F.broadcast(keys), self._key, "left_semi")
+        return rows.join(F.broadcast(table), self._key, "left")
+
+
 def thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop the rows whose ``key`` is not in the stored table ``wanted``, if that needs no shuffle.
 

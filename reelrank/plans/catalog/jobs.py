@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.catalog import genre_array, release_year
-from reelrank.operators import catalog, tags
+from reelrank.operators import catalog, duplicates, tags
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.scratch import output_folder
 from reelrank.sources.tables import publish_table
@@ -50,3 +50,9 @@ def movie_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         data.table("genome_tags"),
     )
     return publish_table(profiles, f"{output_folder(spark, out_dir)}/movie_profiles")
+
+
+def find_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find movies that are listed more than once, and add up the ratings that their ids split."""
+    data = Dataset(spark, data_dir)
+    return duplicates.pooled_counts(duplicates.duplicate_movies(data.movies), data.history)

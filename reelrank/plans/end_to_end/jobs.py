@@ -2,11 +2,11 @@
 
 Each stage is stored under a label made from its inputs and settings. A second run on the same
 ``out_dir`` redoes only the stages that are missing or whose label has changed, so another profile,
-for example, is served without tuning again.
+for example, is served without tuning again. Readers get the stages of the last finished run.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,22 +14,23 @@ from pyspark.sql import functions as F
 from reelrank.defaults import LIST_LENGTH, NEW_USER_ID, RANKS, SPLIT_SEED, THRESHOLDS
 from reelrank.model import AlsParams, FactorModel
 from reelrank.operators import tuning
-from reelrank.operators.ratings import add_ratings, counted_ratings, ratings_of
-from reelrank.operators.recommend import LIST_COLUMNS, scenarios_for_user
+from reelrank.operators.ratings import add_ratings
+from reelrank.operators.recommend import LIST_COLUMNS, recommend_scenarios, scenarios_for_user
 from reelrank.operators.splits import split_train_test
 from reelrank.operators.stats import item_stats, row_counts
-from reelrank.operators.training import retrain_with_ratings
+from reelrank.operators.training import retrain_with_ratings, train_als
 from reelrank.schemas import TRIPLE
 from reelrank.session import run_together
-from reelrank.sources.dataset import Dataset, ratings_from_rows
-from reelrank.sources.models import save_model_once
+from reelrank.sources.csv_files import MOVIES_CSV, RATINGS_CSV
+from reelrank.sources.dataset import Dataset, Profile, ratings_from_rows
+from reelrank.sources.files import fingerprint
+from reelrank.sources.ingested import store_dataset
+from reelrank.sources.models import publish_release, save_model_once
 from reelrank.sources.scratch import output_folder
 from reelrank.sources.tables import publish_once
-from reelrank.sources.versions import label_for
+from reelrank.sources.versions import find_version, label_for, make_current
 
-Profile = DataFrame | Sequence[tuple[int, int, float]]
-
-_BASE_TABLES = ("export_lines", "ratings", "movies")
+EXAMPLE_PROFILE = ((0, 117, 4.0), (0, 203, 4.5), (0, 342, 1.0), (0, 418, 5.0))
 
 
 def recommender_end_to_end(
@@ -37,6 +38,7 @@ def recommender_end_to_end(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    export_dir: str | None = None,
     profile: Profile | None = None,
     user_id: int = NEW_USER_ID,
     ranks: Sequence[int] = RANKS,
@@ -48,14 +50,12 @@ def recommender_end_to_end(
     """Tune the rank, test it, retrain with a new user, save the model and publish their lists.
 
     ``profile`` holds the user's ratings, as a table or as ``(user_id, item_id, rating)`` triples.
-    By default they are taken from ``new_ratings``.
+    By default they are taken from ``new_ratings``. ``data_dir`` may also be a folder of CSV files,
+    and ``export_dir`` a smaller such folder to tune on.
     """
-    data = Dataset(spark, data_dir)
-    data.check(*_BASE_TABLES, *(["new_ratings"] if profile is None else []))
-    new = _profile_ratings(data, profile, user_id)
-    stages = _Stages(
-        data, output_folder(spark, out_dir), data.fingerprint(*_BASE_TABLES), split_seed
-    )
+    source = Dataset(spark, data_dir)
+    stages = _Stages(source, export_dir, output_folder(spark, out_dir), split_seed)
+    data, new = stages.data, source.profile(user_id, profile)
 
     _, stats, chosen = run_together(
         spark, stages.count_rows, stages.count_ratings, lambda: stages.choose_rank(ranks, params)
@@ -75,26 +75,62 @@ def recommender_end_to_end(
         )
 
     settings = chosen, split_seed, _content_hash(new), user_id, k, sorted(thresholds)
-    return stages.table("recommendations", lists, *settings)
+    published = stages.table("recommendations", lists, *settings)
+    make_current(spark, stages.out, stages.labels)
+    return published
 
 
-@dataclass(frozen=True)
-class _Stages:
-    """The stages of a run, stored under ``out``. ``inputs`` is the fingerprint of ``data``."""
+def csv_export_to_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    profile: Profile = EXAMPLE_PROFILE,
+    user_id: int = NEW_USER_ID,
+    params: AlsParams = AlsParams(),
+    k: int = LIST_LENGTH,
+    thresholds: Sequence[int] = THRESHOLDS,
+) -> DataFrame:
+    """Turn a folder of CSV files and a profile into tables, a model and every user's lists.
 
-    data: Dataset
-    out: str
-    inputs: str
-    split_seed: int
+    Other jobs take ``<out>/tables`` as their data, and ``<out>/release`` as their model.
+    """
+    export, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    data = store_dataset(export, f"{out}/tables", export.profile(user_id, profile))
 
-    def table(self, name: str, build: Callable[[], DataFrame], *settings: object) -> DataFrame:
-        return publish_once(
-            self.data.spark, f"{self.out}/{name}", label_for(self.inputs, *settings), build
+    def lists(saved: FactorModel) -> DataFrame:
+        found = recommend_scenarios(
+            saved, None, data.all_ratings, data.movies, item_stats(data.history), k, thresholds
         )
+        return found.withColumn("n_trained", F.lit(saved.params["n_trained"]).cast("bigint"))
+
+    return publish_release(train_als(data.all_ratings, params), lists, f"{out}/release")
+
+
+class _Stages:
+    """The stages of a run, stored under ``out``, and the ``labels`` of those used so far."""
+
+    def __init__(self, source: Dataset, export_dir: str | None, out: str, split_seed: int) -> None:
+        self.out, self.split_seed, self.labels = out, split_seed, {}
+        self._source, self._export_dir = source, export_dir
+        self._tables = ["ratings", "movies"]
+        if source.holds_csv:
+            paths = [source.file_path(layout) for layout in (RATINGS_CSV, MOVIES_CSV)]
+        else:
+            self._tables += [] if export_dir else ["export_lines"]
+            source.check(*self._tables)
+            paths = list(map(source.path, self._tables))
+        paths += [f"{export_dir}/{RATINGS_CSV.file_name}"] if export_dir else []
+        self._inputs = fingerprint(source.spark, paths)
+        self.data = self._load_files() if source.holds_csv else source
+
+    def table(self, name: str, build: Callable[[], DataFrame], *settings: object) -> DataFrame:
+        label = self._label(name, *settings)
+        return publish_once(self.data.spark, f"{self.out}/{name}", label, build)
 
     def count_rows(self) -> DataFrame:
         return self.table(
-            "row_counts", lambda: row_counts({n: self.data.table(n) for n in _BASE_TABLES})
+            "row_counts", lambda: row_counts({n: self.data.table(n) for n in self._tables})
         )
 
     def count_ratings(self) -> DataFrame:
@@ -102,7 +138,8 @@ class _Stages:
 
     def choose_rank(self, ranks: Sequence[int], params: AlsParams) -> AlsParams:
         def trials() -> DataFrame:
-            return tuning.select_rank(self.data.export_ratings(), ranks, params, self.split_seed)
+            small = self._source.export_ratings(self._export_dir)
+            return tuning.select_rank(small, ranks, params, self.split_seed)
 
         recorded = self.table("trials", trials, sorted(ranks), params, self.split_seed)
         return replace(params, rank=tuning.chosen_rank(recorded))
@@ -118,19 +155,19 @@ class _Stages:
         return save_model_once(
             self.data.spark,
             f"{self.out}/model",
-            label_for(self.inputs, params, _content_hash(new)),
+            self._label("model", params, _content_hash(new)),
             lambda: retrain_with_ratings(self.data.history, new, params),
         )
 
+    def _load_files(self) -> Dataset:
+        spark, path, label = self._source.spark, f"{self.out}/tables", self._label("tables")
+        if finished := find_version(spark, path, label):
+            return Dataset(spark, finished.path)
+        return store_dataset(self._source, path, ratings_from_rows(spark, []), label)
 
-def _profile_ratings(data: Dataset, profile: Profile | None, user_id: int) -> DataFrame:
-    if profile is None:
-        profile = data.table("new_ratings")
-    elif not isinstance(profile, DataFrame):
-        if any(rater != user_id for rater, _, _ in profile):
-            raise ValueError(f"every rating of the profile must be by user {user_id}")
-        profile = ratings_from_rows(data.spark, profile)
-    return counted_ratings(ratings_of(profile, user_id)).select(TRIPLE)
+    def _label(self, stage: str, *settings: object) -> str:
+        self.labels[stage] = label_for(self._inputs, *settings)
+        return self.labels[stage]
 
 
 def _content_hash(ratings: DataFrame) -> str:

@@ -12,7 +12,7 @@ from reelrank.operators.genome import remap_tags
 from reelrank.operators.ratings import counted_ratings
 from reelrank.operators.stats import with_item_stats
 from reelrank.operators.tags import side_data_coverage
-from reelrank.sources import csv_files, raw_export
+from reelrank.sources import csv_files, public_release, raw_export
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.ingested import store_parsed
 from reelrank.sources.scratch import materialize, new_folder, output_folder
@@ -108,6 +108,18 @@ def load_side_tables_csv(
     )
 
 
+def publish_dataset_release(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, salt: str = "release"
+) -> DataFrame:
+    """Publish all tables as six ordered CSV files with anonymous users, and read them back.
+
+    Whoever knows ``salt`` and the old ids can undo the renumbering, so choose one and keep it secret.
+    """
+    tables = public_release.release_tables(Dataset(spark, data_dir), salt)
+    folder = public_release.write_release(tables, f"{output_folder(spark, out_dir)}/dataset")
+    return public_release.read_records(spark, folder, list(tables))
+
+
 def _export(table: DataFrame, layout: csv_files.CsvLayout) -> str:
     path = new_folder(table.sparkSession, "export")
     csv_files.write_csv(table, path, layout)

@@ -1,7 +1,8 @@
 """Jobs that draw recommendation lists from the stored model, without retraining.
 
 A movie is eligible if it is listed, has a vector and has ``min_ratings`` rows in the history. It is
-never recommended to a user who rated it in the history or in the feed.
+never recommended to a user who rated it in the history or in the feed. With ``model_dir``, the
+model is the one that a training job saved there.
 """
 
 from collections.abc import Sequence
@@ -9,9 +10,18 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.defaults import LIST_LENGTH, MIN_RATINGS, NEW_USER_ID, RECALL, REG_PARAM, THRESHOLDS
+from reelrank.defaults import (
+    GENRES,
+    LIST_LENGTH,
+    MIN_RATINGS,
+    NEW_USER_ID,
+    RECALL,
+    RECENT_SINCE,
+    REG_PARAM,
+    THRESHOLDS,
+)
 from reelrank.operators import list_quality, recommend
-from reelrank.operators.catalog import filter_genres, filter_recent
+from reelrank.operators.catalog import filter_genres, filter_movies, filter_recent
 from reelrank.operators.least_squares import fold_in_users
 from reelrank.operators.ratings import raters
 from reelrank.operators.skew import lookup
@@ -21,10 +31,6 @@ from reelrank.sources.recommendations import read_recommendations, write_recomme
 from reelrank.sources.scratch import materialize, output_folder
 from reelrank.sources.tables import publish_table
 
-GENRES = ("Comedy", "Sci-Fi")
-# 2024-12-01 00:00 UTC, in epoch seconds.
-RECENT_SINCE = 1_733_011_200
-
 _BARE_LIST = ["user_id", "position", "item_id", "prediction"]
 
 
@@ -32,14 +38,19 @@ def recommend_one_user(
     spark: SparkSession,
     data_dir: str,
     *,
+    model_dir: str | None = None,
     user_id: int = NEW_USER_ID,
+    genres: Sequence[str] = (),
+    since: int | None = None,
     k: int = LIST_LENGTH,
     min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
-    """List one user's best unrated movies."""
+    """List one user's best unrated movies, if asked only those of some genres or rated lately."""
     data = Dataset(spark, data_dir)
+    rated, movies, stats = _context(data)
+    chosen = filter_movies(movies, data.history, genres, since)
     return recommend.recommend_for_user(
-        data.stored_model(), user_id, *_context(data), k, min_ratings
+        data.stored_model(model_dir), user_id, rated, chosen, stats, k, min_ratings
     )
 
 
@@ -48,6 +59,7 @@ def publish_recommendations(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    model_dir: str | None = None,
     k: int = LIST_LENGTH,
     min_ratings: int = MIN_RATINGS,
     format: str = "parquet",
@@ -56,7 +68,7 @@ def publish_recommendations(
     data = Dataset(spark, data_dir)
     path = f"{output_folder(spark, out_dir)}/recommendations"
     lists = recommend.recommend_for_users(
-        data.stored_model(), None, *_context(data), k, min_ratings
+        data.stored_model(model_dir), None, *_context(data), k, min_ratings
     )
     write_recommendations(lists, path, format)
     return read_recommendations(spark, path, format)
@@ -66,13 +78,14 @@ def approx_recommendations(
     spark: SparkSession,
     data_dir: str,
     *,
+    model_dir: str | None = None,
     k: int = LIST_LENGTH,
     min_ratings: int = MIN_RATINGS,
     recall: float = RECALL,
 ) -> DataFrame:
     """Give every user a nearly exact list, searching only as deep as ``recall`` requires."""
     data = Dataset(spark, data_dir)
-    model = data.stored_model()
+    model = data.stored_model(model_dir)
     lists = recommend.recommend_for_users(model, None, *_context(data), k, min_ratings, recall)
     return lists.select(_BARE_LIST)
 
@@ -81,13 +94,14 @@ def recommend_scenarios(
     spark: SparkSession,
     data_dir: str,
     *,
+    model_dir: str | None = None,
     k: int = LIST_LENGTH,
     thresholds: Sequence[int] = THRESHOLDS,
 ) -> DataFrame:
     """Give each user who sent new ratings one list for each minimum rating count."""
     data = Dataset(spark, data_dir)
     return recommend.recommend_scenarios(
-        data.stored_model(), data.arrivals, *_context(data), k, thresholds
+        data.stored_model(model_dir), data.arrivals, *_context(data), k, thresholds
     )
 
 
@@ -95,6 +109,7 @@ def recommend_by_genre(
     spark: SparkSession,
     data_dir: str,
     *,
+    model_dir: str | None = None,
     genres: Sequence[str] = GENRES,
     k: int = LIST_LENGTH,
     min_ratings: int = MIN_RATINGS,
@@ -104,7 +119,7 @@ def recommend_by_genre(
     rated, movies, stats = _context(data)
     chosen = filter_genres(movies, genres)
     return recommend.recommend_for_users(
-        data.stored_model(), None, rated, chosen, stats, k, min_ratings
+        data.stored_model(model_dir), None, rated, chosen, stats, k, min_ratings
     )
 
 
@@ -112,6 +127,7 @@ def recommend_recent(
     spark: SparkSession,
     data_dir: str,
     *,
+    model_dir: str | None = None,
     since: int = RECENT_SINCE,
     k: int = LIST_LENGTH,
     min_ratings: int = MIN_RATINGS,
@@ -121,16 +137,21 @@ def recommend_recent(
     rated, movies, stats = _context(data)
     recent = filter_recent(movies, data.history, since)
     return recommend.recommend_for_users(
-        data.stored_model(), None, rated, recent, stats, k, min_ratings
+        data.stored_model(model_dir), None, rated, recent, stats, k, min_ratings
     )
 
 
 def recommend_with_fallback(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, min_ratings: int = MIN_RATINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    k: int = LIST_LENGTH,
+    min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
     """Give everyone who sent new ratings a list, by mean rating if the model does not know them."""
     data = Dataset(spark, data_dir)
-    model = data.stored_model()
+    model = data.stored_model(model_dir)
     return recommend.recommend_with_fallback(model, data.arrivals, *_context(data), k, min_ratings)
 
 
@@ -139,13 +160,14 @@ def recommend_without_retraining(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    model_dir: str | None = None,
     k: int = LIST_LENGTH,
     min_ratings: int = MIN_RATINGS,
     reg_param: float = REG_PARAM,
 ) -> DataFrame:
     """Fit and store vectors for the feed's cold users against the stored movies, and recommend."""
     data = Dataset(spark, data_dir)
-    model, (rated, movies, stats) = data.stored_model(), _context(data)
+    model, (rated, movies, stats) = data.stored_model(model_dir), _context(data)
     cold = raters(data.arrivals).join(model.user_factors, "user_id", "left_anti")
     their_ratings = materialize(lookup(rated, (materialize(cold), "user_id")))
     vectors = fold_in_users(model, their_ratings, reg_param)
@@ -157,28 +179,40 @@ def recommend_without_retraining(
     return lists.select(_BARE_LIST)
 
 
-def rank_requested_movies(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def rank_requested_movies(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Rank the movies that each user asked about by predicted rating, and keep the best."""
     data = Dataset(spark, data_dir)
     return recommend.rank_shortlists(
-        data.stored_model(), data.table("score_requests"), data.movies, k
+        data.stored_model(model_dir), data.table("score_requests"), data.movies, k
     )
 
 
 def movie_audiences(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, min_ratings: int = MIN_RATINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    k: int = LIST_LENGTH,
+    min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
     """For each eligible movie, find the users most likely to enjoy it who have not rated it."""
     data = Dataset(spark, data_dir)
-    return recommend.movie_audiences(data.stored_model(), *_context(data), k, min_ratings)
+    return recommend.movie_audiences(data.stored_model(model_dir), *_context(data), k, min_ratings)
 
 
 def explain_recommendations(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, min_ratings: int = MIN_RATINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    k: int = LIST_LENGTH,
+    min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
     """Give each movie on the lists of the feed's users a reason: the nearest one they liked."""
     data = Dataset(spark, data_dir)
-    model = data.stored_model()
+    model = data.stored_model(model_dir)
     lists = recommend.recommend_for_users(model, data.arrivals, *_context(data), k, min_ratings)
     return recommend.explain_lists(model, lists, data.all_ratings)
 
@@ -187,12 +221,13 @@ def ranking_metrics(
     spark: SparkSession,
     data_dir: str,
     *,
+    model_dir: str | None = None,
     k: int = LIST_LENGTH,
     thresholds: Sequence[int] = THRESHOLDS,
 ) -> DataFrame:
     """Check lists drawn from the history alone against what their users went on to like."""
     data = Dataset(spark, data_dir)
-    model, history = data.stored_model(), data.history
+    model, history = data.stored_model(model_dir), data.history
     likes = list_quality.later_likes(history, data.arrivals)
     likes = materialize(likes.join(model.user_factors, "user_id", "left_semi"))
     lists = recommend.recommend_scenarios(
@@ -202,11 +237,16 @@ def ranking_metrics(
 
 
 def recommendation_exposure(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, min_ratings: int = MIN_RATINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    k: int = LIST_LENGTH,
+    min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
     """Count the lists that hold each eligible movie, to show which are pushed and which ignored."""
     data = Dataset(spark, data_dir)
-    model, (rated, movies, stats) = data.stored_model(), _context(data)
+    model, (rated, movies, stats) = data.stored_model(model_dir), _context(data)
     pool = materialize(recommend.eligible_movies(model, movies, stats, min_ratings))
     return list_quality.exposure(recommend.best_unrated(model.user_factors, pool, rated, k), pool)
 
@@ -215,6 +255,7 @@ def threshold_impact(
     spark: SparkSession,
     data_dir: str,
     *,
+    model_dir: str | None = None,
     k: int = LIST_LENGTH,
     low: int = THRESHOLDS[0],
     high: int = THRESHOLDS[1],
@@ -223,7 +264,7 @@ def threshold_impact(
     if low >= high:
         raise ValueError(f"low must be below high, not {low} and {high}")
     data = Dataset(spark, data_dir)
-    model = data.stored_model()
+    model = data.stored_model(model_dir)
     lists = recommend.recommend_scenarios(model, None, *_context(data), k, (low, high))
     return list_quality.threshold_impact(lists, model.user_factors, low, high)
 

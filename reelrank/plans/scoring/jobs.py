@@ -19,11 +19,16 @@ def unrated_movies(spark: SparkSession, data_dir: str, *, user_id: int = NEW_USE
 
 
 def predict_one_rating(
-    spark: SparkSession, data_dir: str, *, user_id: int = NEW_USER_ID, item_id: int = 500
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    user_id: int = NEW_USER_ID,
+    item_id: int = 500,
 ) -> DataFrame:
     """Predict one user's rating of one movie; no row if the model lacks either."""
     data = Dataset(spark, data_dir)
-    predicted = scoring.predict_one(data.stored_model(), user_id, item_id)
+    predicted = scoring.predict_one(data.stored_model(model_dir), user_id, item_id)
     return attach_titles(predicted, data.movies, "left").select(
         "user_id", "item_id", "title", "prediction"
     )
@@ -38,28 +43,38 @@ def score_with_reloaded_model(
     return scoring.predict(load_model(spark, path), data.table("score_requests").distinct())
 
 
-def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_errors(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Set each rating beside the stored model's prediction and the squared error."""
     data = Dataset(spark, data_dir)
-    return evaluation.prediction_errors(data.stored_model(), data.history)
+    return evaluation.prediction_errors(data.stored_model(model_dir), data.history)
 
 
-def requested_pair_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_pair_errors(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Set the predictions for requested pairs beside the ratings that those pairs were given."""
     data = Dataset(spark, data_dir)
-    served = scoring.predict(data.stored_model(), data.table("score_requests"))
+    served = scoring.predict(data.stored_model(model_dir), data.table("score_requests"))
     return evaluation.served_errors(served, data.all_ratings)
 
 
-def stored_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_rmse(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Measure the stored model's error on the history, and how much of it the model can score."""
     data = Dataset(spark, data_dir)
-    return evaluation.rmse(data.stored_model(), data.history)
+    return evaluation.rmse(data.stored_model(model_dir), data.history)
 
 
 def rmse_by_support(
-    spark: SparkSession, data_dir: str, *, thresholds: Sequence[int] = THRESHOLDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    thresholds: Sequence[int] = THRESHOLDS,
 ) -> DataFrame:
     """Break the stored model's error down by how many ratings the movie and the user have."""
     data = Dataset(spark, data_dir)
-    return evaluation.rmse_by_support(data.stored_model(), data.history, thresholds)
+    return evaluation.rmse_by_support(data.stored_model(model_dir), data.history, thresholds)

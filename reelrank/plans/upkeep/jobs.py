@@ -25,17 +25,24 @@ def append_new_ratings(
 ) -> DataFrame:
     """Append ``new_ratings`` to the stored training ratings exactly once, filtering nothing.
 
-    ``delivery`` names the batch; by default the name follows from its files. The job offers it a
-    second time, as a sender's retry would, and fails unless the table turns that away.
+    ``delivery`` names the batch. Without a name each of its files is known by its content, so one
+    sent again adds nothing and a new one only its own rows. The job offers the batch a second time,
+    as a sender's retry would, and fails unless the table turns that away.
     """
     data = Dataset(spark, data_dir)
     path = f"{output_folder(spark, out_dir)}/training_ratings"
     tables.append_delivery(data.table("ratings").withColumn("is_new", F.lit(False)), path, _BASE)
-    new = data.table("new_ratings").drop("arrived_at").withColumn("is_new", F.lit(True))
-    delivery = delivery or data.fingerprint("new_ratings")
-    tables.append_delivery(new, path, delivery)
-    if tables.append_delivery(new, path, delivery):
-        raise RuntimeError(f"{path} did not list delivery {delivery} after storing it")
+
+    def as_stored(new: DataFrame) -> DataFrame:
+        return new.drop("arrived_at").withColumn("is_new", F.lit(True))
+
+    def offer() -> bool:
+        if delivery:
+            return tables.append_delivery(as_stored(data.table("new_ratings")), path, delivery)
+        return tables.append_new_files(data.table("new_ratings"), path, as_stored)
+
+    if offer() and offer():
+        raise RuntimeError(f"{path} did not list the delivery after storing it")
     return tables.read_deliveries(spark, path, f"{schemas.RATINGS}, is_new BOOLEAN")
 
 

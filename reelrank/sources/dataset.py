@@ -1,10 +1,12 @@
 """The service's input tables: a folder that holds ``<table>.parquet`` for each of them."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank import schemas
 from reelrank.defaults import RANK
@@ -13,6 +15,11 @@ from reelrank.model import FactorModel
 from reelrank.session import local_table
 from reelrank.sources import files, raw_export
 from reelrank.sources.csv_files import RATINGS_CSV, CsvLayout
+from reelrank.sources.models import load_model
+from reelrank.sources.versions import list_versions, version_path
+
+# One user's ratings, as a table or as ``(user_id, item_id, rating)`` triples.
+Profile = DataFrame | Sequence[tuple[int, int, float]]
 
 # Stored types that the Parquet reader converts to a declared one without loss.
 _ALSO_READABLE = {"bigint": ["int"], "double": ["float"], "timestamp": ["timestamp_ntz"]}
@@ -20,19 +27,33 @@ _ALSO_READABLE = {"bigint": ["int"], "double": ["float"], "timestamp": ["timesta
 
 @dataclass(frozen=True)
 class Dataset:
-    """Scans of the tables in ``folder``, with the schemas declared in ``reelrank.schemas``."""
+    """Scans of the tables in ``folder``, with the schemas declared in ``reelrank.schemas``.
+
+    If a job has published the tables there, those of the current version are read.
+    """
 
     spark: SparkSession
     folder: str
+    _checked: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         """Where a table lies, as a single file or as a folder of files."""
-        return f"{self.folder}/{name}.parquet"
+        return f"{self._root}/{name}.parquet"
+
+    def file_path(self, layout: CsvLayout) -> str:
+        """Where a file lies if the folder is an export."""
+        return f"{self._root}/{layout.file_name}"
 
     def table(self, name: str) -> DataFrame:
-        """A table as it is stored, dirty rows included."""
+        """A table as it is stored, dirty rows included. A missing or mistyped column raises."""
+        self.check(name)
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
+    @cached_property
+    def holds_csv(self) -> bool:
+        """Whether the folder is an export of CSV files."""
+        return files.exists(self.spark, self.file_path(RATINGS_CSV))
+
     @property
     def movies(self) -> DataFrame:
         """The catalog."""
@@ -56,9 +77,10 @@ class Dataset:
     def export_file(
         self, layout: CsvLayout, export_dir: str | None = None, keep_order: bool = False
     ) -> DataFrame:
-        """The lines of one file of ``export_dir``, or of the export kept in ``export_lines``."""
-        if export_dir:
-            return raw_export.read_lines(self.spark, f"{export_dir}/{layout.file_name}")
+        """The lines of one file of ``export_dir``, this folder, or its ``export_lines``."""
+        if export_dir or self.holds_csv:
+            export = Dataset(self.spark, export_dir) if export_dir else self
+            return raw_export.read_lines(self.spark, export.file_path(layout))
         restored = raw_export.unpack_file(self.table("export_lines"), layout, keep_order)
         return raw_export.read_lines(self.spark, restored)
 
@@ -67,8 +89,21 @@ class Dataset:
         parsed = raw_export.parse_ratings(self.export_file(RATINGS_CSV, export_dir))
         return raw_export.stored_rows(parsed).select(schemas.TRIPLE)
 
-    def stored_model(self) -> FactorModel:
-        """The model that is in service."""
+    def profile(self, user_id: int, given: Profile | None = None) -> DataFrame:
+        """The ratings on the scale among those ``given``, or else among the user's arrivals."""
+        if given is None:
+            given = self.table("new_ratings")
+        elif not isinstance(given, DataFrame):
+            if any(rater != user_id for rater, _, _ in given):
+                raise ValueError(f"every rating of the profile must be by user {user_id}")
+            given = ratings_from_rows(self.spark, given)
+        own = given.where((F.col("user_id") == user_id) & on_scale(F.col("rating")))
+        return own.select(schemas.TRIPLE).to(StructType.fromDDL(schemas.RATINGS)[:3])
+
+    def stored_model(self, model_dir: str | None = None) -> FactorModel:
+        """The model that a job saved in ``model_dir``, or else that of the two factor tables."""
+        if model_dir:
+            return load_model(self.spark, model_dir)
         movies = self.table("item_factors")
         return FactorModel(self.table("user_factors"), movies, vector_size(movies))
 
@@ -78,17 +113,25 @@ class Dataset:
 
     def check(self, *names: str) -> None:
         """Raise one error that lists every missing table, missing column and wrong type."""
-        problems = [problem for name in names for problem in self._problems(name)]
+        unchecked = [name for name in names if name not in self._checked]
+        problems = [problem for name in unchecked for problem in self._problems(name)]
         if problems:
             raise ValueError("unusable input: " + "; ".join(problems))
+        self._checked.update(names)
+
+    @cached_property
+    def _root(self) -> str:
+        is_published = list_versions(self.spark, self.folder)
+        return version_path(self.spark, self.folder) if is_published else self.folder
 
     def _problems(self, name: str) -> list[str]:
         if not files.exists(self.spark, self.path(name)):
             return [f"{self.path(name)} does not exist"]
         found = dict(self.spark.read.parquet(self.path(name)).dtypes)
+        declared = StructType.fromDDL(schemas.TABLES[name])
         return [
             f"{name}.{column} should be {wanted} but is {found.get(column, 'missing')}"
-            for column, wanted in self.table(name).dtypes
+            for column, wanted in ((one.name, one.dataType.simpleString()) for one in declared)
             if found.get(column) not in (wanted, *_ALSO_READABLE.get(wanted, ()))
         ]
 

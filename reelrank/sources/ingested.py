@@ -3,9 +3,19 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelrank.schemas import TRIPLE
 from reelrank.session import map_concurrently
-from reelrank.sources.raw_export import quarantined_lines, stored_rows
+from reelrank.sources.csv_files import MOVIES_CSV, RATINGS_CSV
+from reelrank.sources.dataset import Dataset
+from reelrank.sources.raw_export import (
+    last_stored_per,
+    parse_movies,
+    parse_ratings,
+    quarantined_lines,
+    stored_rows,
+)
 from reelrank.sources.versions import new_version, version_path
 
 
@@ -24,6 +34,28 @@ def store_parsed(parsed: DataFrame, path: str, *companions: DataFrame) -> DataFr
     return spark.read.schema(parts["rows"].schema).parquet(f"{folder}/rows")
 
 
+def store_dataset(export: Dataset, path: str, new: DataFrame, label: str = "") -> Dataset:
+    """Publish an export's ratings and movies as a data folder that any job can read from ``path``.
+
+    The triples ``new`` become its ``new_ratings``, and the bad lines its quarantine.
+    """
+    spark = export.spark
+    ratings = parse_ratings(export.export_file(RATINGS_CSV))
+    movies = parse_movies(export.export_file(MOVIES_CSV, keep_order=True))
+    seconds = F.unix_seconds("rated_at").alias("rated_sec")
+    parts = {
+        "ratings.parquet": stored_rows(ratings).select(*TRIPLE, seconds),
+        "movies.parquet": last_stored_per(movies, "item_id"),
+        "new_ratings.parquet": new.select(TRIPLE).withColumns(
+            {"rated_sec": F.unix_seconds(F.now()), "arrived_at": F.now()}
+        ),
+        "quarantine": quarantined_lines(ratings).union(quarantined_lines(movies)),
+    }
+    with new_version(spark, path, label) as folder:
+        map_concurrently(spark, lambda name: parts[name].write.parquet(f"{folder}/{name}"), parts)
+    return Dataset(spark, folder)
+
+
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     """The typed rows of the last finished load."""
     return spark.read.parquet(f"{version_path(spark, path)}/rows")

@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank import schemas
 from reelrank.model import FactorModel
 from reelrank.session import map_concurrently
-from reelrank.sources.files import read_text, write_text
+from reelrank.sources.files import exists, read_text, write_text
 from reelrank.sources.versions import find_version, list_versions, new_version, version_path
 
 
-def save_model(model: FactorModel, path: str, mode: str = "error", label: str = "") -> None:
+def save_model(
+    model: FactorModel,
+    path: str,
+    mode: str = "error",
+    label: str = "",
+    stats: DataFrame | None = None,
+) -> None:
     """Save a model. An existing one is superseded only with ``mode="overwrite"``.
 
-    Until all three parts are written, ``load_model`` finds the previous model or none.
+    Until all parts are written, ``load_model`` finds the previous model or none. ``stats``, the
+    rating counts that lists are to be filtered by, may be one of the parts.
     """
     if mode not in ("error", "overwrite"):
         raise ValueError(f"mode must be 'error' or 'overwrite', not {mode!r}")
@@ -24,6 +31,8 @@ def save_model(model: FactorModel, path: str, mode: str = "error", label: str =
         require_no_model(spark, path)
     with new_version(spark, path, label) as folder:
         _write_parts(model, folder)
+        if stats is not None:
+            stats.write.parquet(f"{folder}/item_stats")
 
 
 def require_no_model(spark: SparkSession, path: str) -> None:
@@ -33,10 +42,17 @@ def require_no_model(spark: SparkSession, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str, label: str = "") -> FactorModel:
-    """The newest complete model at ``path``, or the one saved under ``label``."""
+    """The current model at ``path``, or the one saved under ``label``."""
     return _read_parts(spark, version_path(spark, path, label))
 
 
+def load_with_stats(spark: SparkSession, path: str) -> tuple[FactorModel, DataFrame | None]:
+    """The current model at ``path``, and the rating counts that were saved with it, if any."""
+    folder = version_path(spark, path)
+    stats = f"{folder}/item_stats"
+    return _read_parts(spark, folder), spark.read.parquet(stats) if exists(spark, stats) else None
+
+
 def save_model_once(
     spark: SparkSession, path: str, label: str, fit: Callable[[], FactorModel]
 ) -> FactorModel:

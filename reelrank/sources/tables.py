@@ -3,8 +3,19 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelrank.sources.versions import find_version, list_versions, new_version, version_path
+from reelrank.sources.files import exists, read_text, write_text
+from reelrank.sources.versions import (
+    find_version,
+    label_for,
+    list_versions,
+    new_version,
+    version_path,
+)
+
+# Lists, in a version of an appended table, the digests of the files that it came from.
+_CONTENTS = "_CONTENTS"
 
 
 def publish_table(
@@ -38,6 +49,28 @@ def append_delivery(rows: DataFrame, path: str, delivery: str) -> bool:
     return True
 
 
+def append_new_files(
+    source: DataFrame, path: str, convert: Callable[[DataFrame], DataFrame]
+) -> bool:
+    """Add, as one delivery, the files of a scan whose content the table has not received before.
+
+    A file is known by its rows, whatever its name, its age and their order. Returns False if none
+    was new. A table must have one such writer at a time.
+    """
+    spark, file = source.sparkSession, F.col("_metadata.file_path")
+    row_hash = F.xxhash64(F.to_json(F.struct(*source.columns), {"timeZone": "UTC"}))
+    digest = F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(38, 0)")))
+    lists = [f"{version.path}/{_CONTENTS}" for version in list_versions(spark, path)]
+    known = {old for one in lists if exists(spark, one) for old in read_text(spark, one).split()}
+    offered = source.groupBy(file).agg(digest).collect()
+    new = {name: content for name, content in offered if content not in known}
+    if new:
+        with new_version(spark, path, label_for(sorted(new.values()))) as folder:
+            convert(source.where(file.isin(*new))).write.parquet(folder)
+            write_text(spark, f"{folder}/{_CONTENTS}", "\n".join(new.values()))
+    return bool(new)
+
+
 def read_deliveries(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows appended to the table so far."""
     return spark.read.schema(schema).parquet(*[v.path for v in list_versions(spark, path)])

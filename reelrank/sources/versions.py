@@ -6,20 +6,25 @@ this also holds on object stores and while an earlier version is being read.
 
 A label names a piece of work that must count once, such as a delivery or a micro-batch. If it was
 written twice, by a replay or by two racing writers, only the first copy is visible.
+
+A job that keeps labelled stages in sibling folders ends with ``make_current``, one small record of
+the labels that belong together. Readers follow it, so they see the stages of one finished run.
 """
 
 import hashlib
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
-from reelrank.sources.files import subfolders_with, write_text
+from reelrank.sources.files import read_text, subfolders_with, write_text
 
 MARKER = "_COMPLETE"
+RUNS = "_runs"
 
 
 class Version(NamedTuple):
@@ -50,13 +55,32 @@ def find_version(spark: SparkSession, folder: str, label: str) -> Version | None
 
 
 def version_path(spark: SparkSession, folder: str, label: str = "") -> str:
-    """The path of the version with this label, or without one of the newest version."""
-    matching = [v for v in list_versions(spark, folder) if label in ("", v.label)]
+    """The path of the version with this label, or without one of the current version.
+
+    That is the newest, unless the newest is a labelled stage and the last run named another.
+    """
+    versions = list_versions(spark, folder)
+    if not label and versions and versions[-1].label:
+        out, _, stage = folder.rstrip("/").rpartition("/")
+        label = current_labels(spark, out or ".").get(stage, "")
+    matching = [version for version in versions if label in ("", version.label)]
     if not matching:
         raise FileNotFoundError(f"{folder} holds no complete version {label}".rstrip())
     return matching[-1].path
 
 
+def make_current(spark: SparkSession, out: str, labels: Mapping[str, str]) -> None:
+    """Turn the readers of these subfolders of ``out``, all at once, to the labelled versions."""
+    with new_version(spark, f"{out}/{RUNS}") as folder:
+        write_text(spark, f"{folder}/stages.json", json.dumps(dict(labels)))
+
+
+def current_labels(spark: SparkSession, out: str) -> dict[str, str]:
+    """What the last finished run in ``out`` made current; nothing if there was none."""
+    runs = list_versions(spark, f"{out}/{RUNS}")
+    return json.loads(read_text(spark, f"{runs[-1].path}/stages.json")) if runs else {}
+
+
 @contextmanager
 def new_version(spark: SparkSession, folder: str, label: str = "") -> Iterator[str]:
     """Yield a path to write to, which becomes visible only if the block finishes."""

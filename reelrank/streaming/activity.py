@@ -8,13 +8,12 @@ from reelrank.defaults import PROFILE_MOVIES
 from reelrank.functions.times import SECONDS_PER_DAY, event_time, utc_date
 from reelrank.operators.ranking import top_k_per_group
 from reelrank.operators.ratings import counted_ratings, raters, recency
-from reelrank.operators.skew import without_local_copies
+from reelrank.operators.skew import LookupTable, without_local_copies
 from reelrank.schemas import PAIR
+from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import publish_once
 from reelrank.streaming.consumer import Consumer
-from reelrank.streaming.running_table import RunningTable, latest_per, min_per, sum_per
-
-_first_ratings = min_per(PAIR)
+from reelrank.streaming.running_table import RunningTable, sum_per
 
 
 class CurrentRatings(Consumer):
@@ -84,7 +83,8 @@ class DailyActivity(Consumer):
 class ProfileProgress(Consumer):
     """Follows the users who are not in the history until they have rated ``needed`` movies.
 
-    Only new users' ratings are kept, and only the profiles that a batch touches are recomputed.
+    Spark's state store tells which of a batch's pairs are new. The batch adds their number and its
+    earliest ``needed`` movies for each user, and reads nothing that earlier batches wrote.
     """
 
     def __init__(
@@ -92,28 +92,36 @@ class ProfileProgress(Consumer):
     ) -> None:
         super().__init__(spark, folder)
         self._needed = needed
-        self._known = publish_once(spark, f"{folder}/known_users", "start", lambda: raters(history))
+        known = publish_once(spark, f"{folder}/known_users", "start", lambda: raters(history))
+        self._known = LookupTable(known.withColumn("known", F.lit(True)), "user_id")
         schema = "user_id BIGINT, item_id BIGINT, arrived_at TIMESTAMP"
-        self._rated = RunningTable(spark, f"{folder}/first_ratings", schema, _first_ratings)
-        schema = "user_id BIGINT, n_movies BIGINT, first_seen_at TIMESTAMP, ready_at TIMESTAMP"
-        self._profiles = RunningTable(spark, f"{folder}/profiles", schema, latest_per(["user_id"]))
+        self._firsts = RunningTable(spark, f"{folder}/first_movies", schema, self._earliest)
+        schema = "user_id BIGINT, n_movies BIGINT"
+        self._counts = RunningTable(spark, f"{folder}/movie_counts", schema, sum_per(["user_id"]))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        rated = counted_ratings(stream).select(*PAIR, "arrived_at")
+        new_pairs = without_local_copies(rated.select(PAIR)).dropDuplicates()
+        return rated.unionByName(new_pairs, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = _first_ratings(batch.select(*PAIR, "arrived_at"))
-        self._rated.add(firsts.join(self._known, "user_id", "left_anti"), batch_id)
+        is_new = F.count_if(F.col("arrived_at").isNull()).alias("n_movies")
+        pairs = materialize(batch.groupBy(PAIR).agg(F.min("arrived_at").alias("arrived_at"), is_new))
+        pairs = self._known.join(pairs).where("known IS NULL")
+        self._firsts.add(self._earliest(pairs), batch_id)
+        self._counts.add(pairs.groupBy("user_id").agg(F.sum("n_movies").alias("n_movies")), batch_id)
 
-        touched = self._rated.read().join(raters(batch), "user_id", "left_semi")
-        earliest = top_k_per_group(touched, ["user_id"], ["arrived_at"], self._needed)
-        times = earliest.groupBy("user_id").agg(
+    def result(self) -> DataFrame:
+        """Per new user: distinct movies, the first arrival, and the one that made them ready."""
+        times = self._firsts.read().groupBy("user_id").agg(
             F.min("arrived_at").alias("first_seen_at"),
             F.when(F.count("*") == self._needed, F.max("arrived_at")).alias("ready_at"),
         )
-        counts = touched.groupBy("user_id").agg(F.count("arrived_at").alias("n_movies"))
-        self._profiles.add(counts.join(times, "user_id"), batch_id)
+        return self._counts.read().join(times, "user_id")
 
-    def result(self) -> DataFrame:
-        """Per new user: distinct movies, the first arrival, and the one that made them ready."""
-        return self._profiles.read()
+    def _earliest(self, rated: DataFrame) -> DataFrame:
+        firsts = rated.groupBy(PAIR).agg(F.min("arrived_at").alias("arrived_at"))
+        return top_k_per_group(firsts, ["user_id"], ["arrived_at", "item_id"], self._needed)
 
 
 def _winners(rows: DataFrame) -> DataFrame:

@@ -37,16 +37,22 @@ def spark():
     session.stop()
 
 
+class Folders(dict):
+    """Data folders by name. Asking for a supplied one fails clearly if they cannot be found."""
+
+    def __missing__(self, name):
+        if "TEST_DATA_DIR" not in os.environ:
+            raise LookupError(f"set TEST_DATA_DIR to the folder that holds {name}")
+        return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
-    """Data folders by name: the supplied ones, one full of odd rows, and one without any rows."""
-    supplied = os.environ["TEST_DATA_DIR"]
-    return {
-        "sf0.001": f"{supplied}/sf0.001",
-        "sf0.01": f"{supplied}/sf0.01",
-        "odd": write_dataset(tmp_path_factory.mktemp("odd"), **odd_data.tables()),
-        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
-    }
+    """The supplied data folders, one full of odd rows, and one without any rows."""
+    return Folders(
+        odd=write_dataset(tmp_path_factory.mktemp("odd"), **odd_data.tables()),
+        empty=write_dataset(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="module")

@@ -5,28 +5,82 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.operators.content import predict_genres, predict_mean_ratings
-from reelrank.operators.ridge import fit_ridge
+from reelrank.model import AlsParams
+from reelrank.operators.content import predict_genres, predict_mean_ratings, predict_with_side_data
+from reelrank.operators.ridge import FOLDS, fit_ridge, sparse_rows, with_folds
+from reelrank.plans import all_jobs
+from reelrank.session import local_table
 from reelrank.sources.dataset import Dataset, ratings_from_rows
-from tests.support import assert_same_rows
+from tests.brute_force import best_lists
+from tests.support import assert_same_rows, write_dataset
 
+QUICK = AlsParams(rank=2, max_iter=1)
 
-def test_leaving_one_out_equals_refitting_without_it(spark):
+
+def test_each_prediction_is_that_of_a_fit_without_the_rows_fold(spark):
     rng = np.random.default_rng(0)
-    features, targets = rng.random((12, 5)), rng.random((12, 2))
-    rows = [(i, features[i].tolist(), targets[i].tolist() if i < 10 else None) for i in range(12)]
-    examples = spark.createDataFrame(rows, "id INT, features ARRAY<DOUBLE>, targets ARRAY<DOUBLE>")
-    estimate = fit_ridge(examples, penalty=0.5).predict_unseen(F.col("features"), F.col("targets"))
-
-    design = np.hstack([np.ones((12, 1)), features])
-    for row, predicted in examples.select("id", estimate).collect():
-        others = [i for i in range(10) if i != row]
+    features, targets = rng.random((30, 5)) * (rng.random((30, 5)) < 0.6), rng.random((30, 2))
+    entries = [(*place, value) for place, value in np.ndenumerate(features)]
+    vectors, size = sparse_rows(local_table(spark, entries, "item_id INT, feature INT, value DOUBLE"))
+    labels = local_table(spark, enumerate(targets.tolist()), "item_id INT, targets ARRAY<DOUBLE>")
+    examples = with_folds(vectors.join(labels, "item_id"), F.col("item_id") < 25)
+    estimate = fit_ridge(examples, size, 2, penalty=0.5, tolerance=1e-9).predict_unseen()
+    _, folds, predicted = zip(*sorted(examples.select("item_id", "fold", estimate).collect()))
+
+    assert set(folds[:25]) == set(range(FOLDS)) and set(folds[25:]) == {FOLDS}
+    design = np.hstack([np.ones((30, 1)), features])
+    for row in range(30):
+        others = [i for i in range(25) if folds[i] != folds[row]]
         system = design[others].T @ design[others] + np.diag([0] + [0.5] * 5)
-        assert predicted == pytest.approx(
+        assert predicted[row] == pytest.approx(
             design[row] @ np.linalg.solve(system, design[others].T @ targets[others])
         )
 
 
+def test_the_rarest_of_300_genres_affects_a_prediction(spark):
+    common = "|".join(f"genre {n}" for n in range(299))
+    catalog = [(n, "A", common + "|rare" * (n in (1, 2, 3, 20))) for n in range(1, 22)]
+    history = [(user, n, 5 if n < 4 else 2) for user in range(6) for n in range(1, 20)]
+    found = predict_with_side_data(
+        ratings_from_rows(spark, history),
+        local_table(spark, catalog, schemas.MOVIES),
+        local_table(spark, [], schemas.GENOME_SCORES),
+        ratings_from_rows(spark, [(9, 20, 0), (9, 21, 0)]),
+        QUICK,
+    )
+    predicted = {row.item_id: row.prediction for row in found.collect()}
+    assert predicted[20] > predicted[21] + 1
+
+
+def test_the_jobs_on_tag_relevance_take_20_000_tags(spark, tmp_path):
+    """Odd movies are liked dramas, which only the last tags show."""
+    movies, n_tags = range(12), 20_000
+    relevance = np.zeros((len(movies), n_tags))
+    relevance[np.arange(n_tags) % 12, np.arange(n_tags)] = np.linspace(0.001, 0.01, n_tags)
+    relevance[1::2, -10:] = np.linspace(0.9, 1, 10)
+    folder = write_dataset(
+        tmp_path,
+        movies=[(n, "A", "Drama" if n % 2 else "War") for n in movies],
+        ratings=[(user, n, 2.0 + 3 * (n % 2), 0) for user in range(25) for n in movies[:10]],
+        new_ratings=[(99, n, 3.0, 0, 0) for n in (10, 11)],
+        genome_scores=[(*place, relevance[place]) for place in zip(*relevance.nonzero())],
+        genome_tags=[(tag, "a") for tag in range(n_tags)],
+    )
+
+    def run(job, *columns, **options):
+        return all_jobs()[job](spark, folder, **options).selectExpr(*columns)
+
+    profiles = dict(enumerate(relevance))
+    assert_same_rows(run("genome_similar_movies", "*"), best_lists(profiles, profiles, 15, cosine=True))
+    tastes = run("user_taste_tags", "position", "tag_id").distinct()
+    assert_same_rows(tastes, [(n, n_tags - n) for n in range(1, 6)])
+    is_odd = [(n, n % 2 == 1) for n in movies]
+    assert_same_rows(run("predict_missing_genres", "item_id", "predicted_genre = 'Drama'"), is_odd)
+    assert_same_rows(run("predict_cold_movie_ratings", "item_id", "predicted_rating > 3.5"), is_odd)
+    cold = run("predict_with_side_data", "item_id", "prediction > 3.5", params=QUICK)
+    assert_same_rows(cold, is_odd[10:])
+
+
 def test_a_genre_that_only_the_movie_itself_has_is_never_its_guess(spark):
     movies = spark.createDataFrame(
         [(1, "A", "War"), (2, "B", "Drama"), (3, "C", None)], schemas.MOVIES
@@ -42,7 +96,7 @@ def test_a_genre_that_only_the_movie_itself_has_is_never_its_guess(spark):
 def test_fitting_the_genres_in_portions_changes_no_guess(spark, datasets):
     data = Dataset(spark, datasets["sf0.001"])
     inputs = data.movies, data.table("genome_scores")
-    assert_same_rows(predict_genres(*inputs, genres_per_fit=2), predict_genres(*inputs))
+    assert_same_rows(predict_genres(*inputs, weights_per_fit=900), predict_genres(*inputs))
 
 
 def test_the_only_example_teaches_the_others_but_not_itself(spark):

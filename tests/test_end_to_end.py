@@ -7,12 +7,15 @@ import pytest
 from reelrank import cli
 from reelrank.model import AlsParams
 from reelrank.operators.training import Trainer
-from reelrank.plans import all_jobs
+from reelrank.plans import all_jobs, expected_sql
 from reelrank.plans.end_to_end import jobs
+from reelrank.plans.ingest.jobs import ingest_movies_csv, ingest_ratings_csv
 from reelrank.sources.dataset import Dataset, ratings_from_rows
+from reelrank.sources.ingested import read_quarantine
 from reelrank.sources.models import load_model
 from reelrank.sources.tables import read_table
-from tests.support import assert_same_rows, counted, runs, write_dataset
+from tests import brute_force
+from tests.support import assert_same_rows, counted, read, run_sql, runs, vectors, write_dataset
 
 QUICK = {"ranks": (2, 3), "params": AlsParams(max_iter=2)}
 PROFILE = [(0, 1, 5), (0, 2, 0.5), (0, 500, 4.5)]
@@ -61,8 +64,72 @@ def test_finished_stages_are_not_redone(spark, datasets, tmp_path, monkeypatch,
     assert_same_rows(run(ratings_from_rows(spark, PROFILE[::-1])), resumed)
     assert len(fits) == 4
 
+    first_model = load_model(spark, f"{tmp_path}/model")
     run(PROFILE[:2])
     assert len(fits) == 5
+    assert load_model(spark, f"{tmp_path}/model").params != first_model.params
+
+    run(PROFILE)
+    assert len(fits) == 5
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(jobs, "scenarios_for_user", lambda *_: 1 / 0)
+        run(PROFILE[:1])
+    model = load_model(spark, f"{tmp_path}/model")
+    assert_same_rows(model.user_factors, first_model.user_factors)
+    assert_same_rows(read_table(spark, f"{tmp_path}/recommendations"), resumed)
+
+    history, movies = counted(datasets["odd"], "ratings"), read(datasets["odd"], "movies")
+    pool = brute_force.eligible_vectors(vectors(model.item_factors), history, movies)
+    user, rated = {0: vectors(model.user_factors)[0]}, {row[:2] for row in PROFILE}
+    assert_same_rows(
+        resumed.where("min_ratings = 25").select("position", "item_id", "prediction"),
+        [row[1:] for row in brute_force.best_lists(user, pool, 15, rated)],
+    )
+
+
+def test_from_csv_files_to_a_list_served_from_the_saved_model(spark, datasets, tmp_path, command):
+    lines = read(datasets["sf0.01"], "export_lines").sort_values("line_id")
+    for name in ("ratings.csv", "movies.csv"):
+        (tmp_path / name).write_text("\n".join(lines[lines.file_name == name].line), "utf-8")
+    options = "--ranks 2 3 --max-iter 2 --thresholds 25 --profile 0,117,5 0,203,1".split()
+    command("recommender_end_to_end", "--data", tmp_path, "--out", tmp_path / "run", *options)
+    inputs = ["--data", tmp_path / "run/tables", "--model-dir", tmp_path / "run/model"]
+    command("recommend_one_user", *inputs, "--out", tmp_path / "served", "--k", 17)
+
+    def movies(table):
+        rows = read_table(spark, f"{tmp_path}/{table}").orderBy("position").collect()
+        return [(row.item_id, row.title, row.prediction) for row in rows if row.item_id not in (117, 203)]
+
+    assert movies("served/result")[:15] == movies("run/result") and len(movies("run/result")) == 15
+
+
+def test_an_export_becomes_tables_a_model_and_everyones_lists(spark, datasets, tmp_path):
+    folder, out = datasets["sf0.01"], str(tmp_path)
+    jobs.csv_export_to_recommendations(spark, folder, out, profile=PROFILE, params=QUICK["params"])
+    lists = jobs.csv_export_to_recommendations(spark, folder, out)
+    history = run_sql(folder, expected_sql(ingest_ratings_csv)).to_pandas()
+    movies = run_sql(folder, expected_sql(ingest_movies_csv)).to_pandas()
+    model = load_model(spark, f"{out}/release")
+    users, items = vectors(model.user_factors), vectors(model.item_factors)
+    assert Dataset(spark, f"{out}/tables").history.count() == len(history)
+    assert model.params["n_trained"] == len(history) + 4 == lists.first().n_trained
+    assert brute_force.rmse(history, users, items) < 0.55
+    assert not read_quarantine(spark, f"{out}/tables").isEmpty()
+    rated = brute_force.pairs_of(history) | {row[:2] for row in jobs.EXAMPLE_PROFILE}
+    for threshold in (25, 100):
+        pool = brute_force.eligible_vectors(items, history, movies, threshold)
+        found = lists.where(lists.min_ratings == threshold)
+        assert_same_rows(
+            found.select("user_id", "position", "item_id", "prediction"),
+            brute_force.best_lists(users, pool, 15, rated),
+        )
+
+
+def test_any_job_refuses_a_table_with_a_misnamed_column(spark, tmp_path):
+    columns = {"user_id": [1], "item_id": [1], "stars": [3.0], "rated_sec": [0]}
+    pq.write_table(pa.table(columns), tmp_path / "ratings.parquet")
+    with pytest.raises(ValueError, match="ratings.rating should be double but is missing"):
+        all_jobs()["item_stats"](spark, str(tmp_path))
 
 
 def test_unusable_inputs_are_all_named_before_any_fit(spark, tmp_path, fits):

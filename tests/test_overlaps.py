@@ -4,6 +4,7 @@ import pytest
 
 from reelrank.operators.co_rated import OverlapLimits, co_rated_movies
 from reelrank.operators.genome import user_taste_tags
+from reelrank.operators.item_based import predict_from_neighbours
 from reelrank.operators.like_minded import like_minded_users
 from reelrank.plans import expected_sql
 from reelrank.plans.neighbours import jobs
@@ -40,6 +41,12 @@ def test_like_minded_users_with_sliced_movies(spark, datasets):
     assert_same_rows(found, run_sql(data.folder, expected_sql(jobs.like_minded_users)))
 
 
+def test_neighbour_predictions_with_sliced_movies_and_users(spark, datasets):
+    data = Dataset(spark, datasets["sf0.001"])
+    found = predict_from_neighbours(data.history, data.table("score_requests"), slice_rows=12)
+    assert_same_rows(found, run_sql(data.folder, expected_sql(jobs.predict_from_neighbours)))
+
+
 def test_taste_tags_with_sliced_users(spark, datasets):
     data = Dataset(spark, datasets["odd"])
     found = user_taste_tags(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.model import FactorModel
 from reelrank.operators import skew
 from reelrank.operators.ranking import top_k_per_group
-from reelrank.operators.scoring import with_predictions
+from reelrank.operators.scoring import BatchScorer, with_predictions
 from reelrank.operators.skew import HotKeys
 from reelrank.plans import all_jobs, expected_sql
 from tests.support import assert_same_rows, run_sql, settings
@@ -90,6 +90,22 @@ def test_scoring_spreads_a_mass_of_copies_over_the_tasks(spark, monkeypatch, hot
     assert scored["task"].to_pandas().value_counts().max() < 60_000 / 6
 
 
+def test_a_small_batch_neither_measures_nor_shuffles_a_large_model(spark, monkeypatch, plan_of):
+    vectors = spark.range(60_000).withColumn("features", F.array(F.col("id") % 5 / 2))
+    model = FactorModel(vectors.toDF("user_id", "features"), vectors.toDF("item_id", "features"), 1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 2000)
+    scorer = BatchScorer(model)
+    small, large = (
+        spark.range(n).selectExpr("nullif(id, 3) AS user_id", "9000 * id AS item_id") for n in (20, 999)
+    )
+    with settings(spark, NO_BROADCAST):
+        with monkeypatch.context() as patch:
+            patch.setattr(skew, "_row_bytes", None)
+            assert "hashpartitioning" not in plan_of(scorer.with_predictions(small))
+        for batch in (small, large):
+            assert_same_rows(scorer.with_predictions(batch), with_predictions(model, batch))
+
+
 def test_a_salted_join_has_even_groups_and_the_plain_result(spark, skewed):
     names = spark.range(100).selectExpr("id AS user_id", "-id AS name")
     hot = HotKeys(skewed, "user_id", 1000)
@@ -112,6 +128,10 @@ def test_a_salted_join_has_even_groups_and_the_plain_result(spark, skewed):
         "recommend_with_fallback",
         "ranking_metrics",
         "like_minded_users",
+        "co_rated_movies",
+        "predict_from_neighbours",
+        "find_duplicate_movies",
+        "publish_dataset_release",
     ],
 )
 def test_results_are_the_same_when_nothing_is_small_and_much_is_hot(

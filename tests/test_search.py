@@ -6,13 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelrank.defaults import RECALL
 from reelrank.operators.search import SearchLimits, nearest_by_cosine, top_inner_products
 from reelrank.operators.search.block import Block
 from tests.brute_force import best_lists
 from tests.support import assert_same_rows, rows_of
 
 TIGHT = SearchLimits(
-    broadcast_values=400, unindexed_rows=50, cell_rows=40, tile_values=256, probes=200
+    broadcast_values=400, unindexed_rows=50, cells_per_root=1, tile_values=256, probes=200
 )
 BOTH_WAYS = pytest.mark.parametrize("limits", [SearchLimits(), TIGHT], ids=["broadcast", "cells"])
 
@@ -110,17 +111,23 @@ def test_a_search_needs_no_broadcast_head(spark):
 def test_approximate_inner_products_reach_their_recall(spark, limits):
     rng = np.random.default_rng(4)
     queries, candidates = smooth_vectors(rng, 1000), smooth_vectors(rng, 3000)
+    rated = {(query, candidate) for query, _, candidate, _ in best_lists(queries, candidates, 8)}
     hits = top_inner_products(
-        *frames(spark, queries, candidates), 10, pair_frame(spark, []), 0.9, limits
+        *frames(spark, queries, candidates), 10, pair_frame(spark, rated), RECALL, limits
     )
-    found, exact = rows_of(hits), best_lists(queries, candidates, 10)
+    found, exact = rows_of(hits), best_lists(queries, candidates, 10, rated)
     assert len(found) == len(exact)
-    assert recall(found, exact) >= 0.88
+    assert recall(found, exact) >= 0.9
+    # Tiles take whole shells, so only the scan of a broadcast block stops early enough to miss.
+    assert recall(found, exact) < 1 or limits is TIGHT
+    assert not rated & {(query, candidate) for query, _, candidate, _ in found}
+    true = [queries[query] @ candidates[candidate] for query, _, candidate, _ in found]
+    assert [score for *_, score in found] == pytest.approx(true, abs=1e-12)
 
 
 def test_approximate_cosines_skip_cells_and_reach_their_recall(spark):
     vectors = smooth_vectors(np.random.default_rng(5), 2000)
-    found = rows_of(nearest_by_cosine(*frames(spark, vectors, vectors), 10, 0.9, TIGHT))
+    found = rows_of(nearest_by_cosine(*frames(spark, vectors, vectors), 10, RECALL, TIGHT))
     exact = best_lists(vectors, vectors, 10, cosine=True)
     assert len({(query, other) for query, _, other, _ in found if query != other}) == len(exact)
-    assert 0.88 <= recall(found, exact) < 1
+    assert 0.9 <= recall(found, exact) < 1

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reelrank import schemas
 from reelrank.model import FactorModel
 from reelrank.plans.audits.jobs import audit_ratings
 from reelrank.plans.upkeep import jobs as upkeep
@@ -14,7 +15,7 @@ from reelrank.sources.models import load_model, publish_release, read_release, s
 from reelrank.sources.recommendations import read_recommendations, write_recommendations
 from reelrank.sources.scratch import LoopState, materialize, scratch_scope, shared_root
 from reelrank.sources.versions import new_version, version_path
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_table
 
 
 def failing(rows):
@@ -97,6 +98,20 @@ def test_appending_again_adds_nothing(spark, datasets, path):
     assert_same_rows(*(upkeep.append_new_ratings(spark, datasets["odd"], path) for _ in range(2)))
 
 
+def test_a_file_is_appended_once_whatever_its_name_and_age(spark, tmp_path):
+    write_table(tmp_path / "ratings.parquet", schemas.RATINGS, [(1, n, 3.0, 0) for n in range(3)])
+    (feed := tmp_path / "new_ratings.parquet").mkdir()
+
+    def deliver(name, rows):
+        write_table(feed / name, schemas.NEW_RATINGS, rows)
+        return upkeep.append_new_ratings(spark, str(tmp_path), f"{tmp_path}/out").count()
+
+    rows = [(2, 1, 4.0, None, 5), (2, 1, 4.0, None, 5)]
+    assert deliver("a.parquet", rows) == 5
+    assert deliver("a.parquet", rows) == deliver("a copy.parquet", rows) == 5
+    assert deliver("b 100%.parquet", rows[:1]) == 6
+
+
 def test_each_set_of_a_split_can_be_read_alone(spark, datasets, path):
     rows = upkeep.split_train_validation_test(spark, datasets["odd"], path)
     alone = spark.read.parquet(f"{version_path(spark, f'{path}/splits')}/split_name=validation")
