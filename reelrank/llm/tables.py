@@ -1,12 +1,13 @@
 """DataFrame steps that several corpus operators share."""
 
-from itertools import accumulate
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.operators import ranking
 from reelrank.operators.skew import lookup
-from reelrank.session import local_table
 from reelrank.sources.scratch import materialize
 
 # Parquet options for rows of up to megabytes: small row groups, whose size is checked at every row.
@@ -17,19 +18,18 @@ LARGE_ROWS = {
 }
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# ``monotonically_increasing_id`` counts rows in this many low bits, below the partition's number.
-_ROW_BITS = 33
 
 
 def stored(rows: DataFrame, **parquet_options: object) -> DataFrame:
     """``materialize``, and at once free the shuffle files that the table has made needless."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows, **parquet_options)
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+
+
+def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``ranking.numbered``, likewise freeing its shuffle files."""
+    with _releasing_shuffles(rows.sparkSession):
+        return ranking.numbered(rows, *order)
 
 
 def whole_text() -> Column:
@@ -67,14 +67,11 @@ def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     return single.union(rows.where("kept").groupBy("row_key").agg(one).select("row.*"))
 
 
-def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """The rows with their ``number`` in the given order, from 0, by a distributed sort."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    marked = stored(in_order.withColumn("number", F.monotonically_increasing_id()))
-    marked = marked.withColumn("sorted_part", F.shiftright("number", _ROW_BITS))
-    parts = sorted(marked.groupBy("sorted_part").count().collect())
-    firsts = accumulate((size for _, size in parts), initial=0)
-    shifts = [(part, first - (part << _ROW_BITS)) for (part, _), first in zip(parts, firsts)]
-    per_task = local_table(rows.sparkSession, shifts, "sorted_part BIGINT, shift BIGINT")
-    shifted = marked.join(F.broadcast(per_task), "sorted_part")
-    return shifted.select(*rows.columns, (F.col("number") + F.col("shift")).alias("number"))
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
