@@ -118,7 +118,7 @@ def score(model: KatzModel, corpus: WordCorpus, shard_tokens: int = SHARD_TOKENS
         for table in tables
     ]
     copies = max(1, round(corpus.n_tokens / shard_tokens / model.counts[0].n_shards))
-    return with_lookups(corpus.blocks, lookups, evaluate, _SCORES, copies)
+    return with_lookups(corpus.blocks, corpus.n_blocks, lookups, evaluate, _SCORES, copies)
 
 
 def good_turing_losses(count_counts: list[int]) -> np.ndarray:
@@ -213,5 +213,6 @@ def _backoffs(
         masses = [rows[:, -1], losses.take(rows[:, -1], mode="clip"), seen_in_shorter]
         return partial_sums(rows[:, : length - 1], np.array(masses).T, n_shards)
 
-    parts = with_lookups(counts.shards, [(shorter, without_first_word)], sum_by_context, PARTIAL_SUMS)
+    lookups = [(shorter, without_first_word)]
+    parts = with_lookups(counts.shards, n_shards, lookups, sum_by_context, PARTIAL_SUMS)
     return PackedTable.of_sums(parts, n_shards, length - 1, 3)

@@ -12,7 +12,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.functions.matrices import to_numpy
@@ -20,6 +20,7 @@ from reelrank.llm.tables import LARGE_ROWS, stored
 from reelrank.llm.texts import from_bytes, hash_rows, offsets_of, to_bytes
 from reelrank.operators.skew import by_tile
 
+PACKED = LARGE_ROWS | {"compression": "zstd"}
 PARTIAL_SUMS = "tile INT, n BIGINT, rows BINARY"
 
 # Gives the keys that one block, a table of one row, wants to look up.
@@ -47,7 +48,7 @@ class PackedTable:
             return pa.table({"block": shard["tile"][:1].cast(pa.int64()), "rows": pack(totals)})
 
         shards = by_tile(parts, n_shards).applyInArrow(merge, "block BIGINT, rows BINARY")
-        return cls(stored(shards, compression="zstd", **LARGE_ROWS), n_shards, key_width, value_width)
+        return cls(stored(shards, **PACKED), n_shards, key_width, value_width)
 
     def answers(self, blocks: DataFrame, keys_of: KeyMaker, copies: int) -> DataFrame:
         """``(block, shard, rows)``: the values of each block's distinct keys, zero if absent."""
@@ -94,6 +95,7 @@ def partial_sums(keys: np.ndarray, values: np.ndarray, n_shards: int) -> pa.Tabl
 
 def with_lookups(
     blocks: DataFrame,
+    n_blocks: int,
     lookups: Sequence[tuple[PackedTable, KeyMaker]],
     finish: Callable[[pa.Table, Callable[[int], np.ndarray]], pa.Table],
     schema: str,
@@ -101,7 +103,8 @@ def with_lookups(
 ) -> DataFrame:
     """Apply ``finish(block, found)``, where ``found(i)`` has a row of values per key of lookup i.
 
-    With ``copies``, that many tasks share the requests to each shard.
+    Blocks are numbered from 0. With ``copies``, that many tasks share the requests to each shard.
+    The lookups run one after another, so that the shuffle of only one is on disk at a time.
     """
     layouts = [(keys_of, table.n_shards, table.value_width) for table, keys_of in lookups]
 
@@ -117,11 +120,16 @@ def with_lookups(
         return finish(block, found)
 
     answered = [
-        table.answers(blocks, keys_of, copies).withColumn("lookup", F.lit(number))
+        stored(table.answers(blocks, keys_of, copies), **PACKED).withColumn("lookup", F.lit(number))
         for number, (table, keys_of) in enumerate(lookups)
     ]
-    by_block = reduce(DataFrame.union, answered).groupBy("block")
-    return blocks.toDF(*blocks.columns).groupBy("block").cogroup(by_block).applyInArrow(combine, schema)
+    answers = by_block(reduce(DataFrame.union, answered), n_blocks)
+    return by_block(blocks, n_blocks).cogroup(answers).applyInArrow(combine, schema)
+
+
+def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
+    """Group rows by their ``block``, one to a task."""
+    return by_tile(rows.withColumn("tile", F.col("block").cast("int")), max(1, n_blocks))
 
 
 def pack(rows: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
@@ -164,7 +172,7 @@ def _numbered(keys: np.ndarray) -> tuple[np.ndarray, int]:
             codes, (column, distinct) = pd.factorize(codes)[0], pd.factorize(column)
             base = len(distinct)
         codes = codes * base + column
-    codes, distinct = pd.factorize(codes, size_hint=2**16)
+    codes, distinct = pd.factorize(codes)
     return codes, len(distinct)
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.matrices import ranges, to_lists, to_numpy
-from reelrank.llm.packed import pack, unpack
+from reelrank.llm.packed import PACKED, by_block, pack, unpack
 from reelrank.llm.tables import LARGE_ROWS, numbered, stored, whole_text
 from reelrank.llm.texts import offsets_of, slices, split_words
+from reelrank.operators.skew import lookup
 from reelrank.sources.scratch import discard
 
 UNKNOWN, BEGIN, END, FIRST_WORD = range(4)
@@ -30,6 +31,7 @@ class WordCorpus:
 
     blocks: DataFrame
     vocabulary: DataFrame
+    n_blocks: int
     n_tokens: int
 
 
@@ -54,7 +56,9 @@ def code_corpus(
         whole_text(),
     )
     local = rows.mapInArrow(cut, f"{_BLOCK}, words ARRAY<STRUCT<word STRING, n BIGINT>>")
-    local = stored(local.withColumn("block", F.monotonically_increasing_id()), **LARGE_ROWS)
+    written = stored(local.withColumn("serial", F.monotonically_increasing_id()), **LARGE_ROWS)
+    numbers = numbered(written.select("serial"), "serial").toDF("serial", "block")
+    local, n_blocks = lookup(written, (numbers, "serial")), numbers.count()
     if vocabulary is None:
         seen = local.selectExpr("inline(words)").where("n > 0")
         counts = seen.groupBy("word").agg(F.sum("n").alias("n"))
@@ -62,13 +66,11 @@ def code_corpus(
         vocabulary = ranked.select("word", (F.col("number") + FIRST_WORD).alias("word_id"))
     # A word is joined once for each block that has it, so the most common one is not hot.
     ids = local.selectExpr("block", "posexplode(words.word) AS (place, word)").join(vocabulary, "word")
-    ids = ids.selectExpr("block AS block", "place", "word_id").groupBy("block")
-    blocks = local.drop("words").groupBy("block").cogroup(ids)
-    blocks = blocks.applyInArrow(_with_shared_ids, f"{_BLOCK}, block BIGINT")
-    blocks = stored(blocks, compression="zstd", **LARGE_ROWS)
-    discard(local)
+    pairs = by_block(local.drop("words"), n_blocks).cogroup(by_block(ids.drop("word"), n_blocks))
+    blocks = stored(pairs.applyInArrow(_with_shared_ids, f"{_BLOCK}, block BIGINT"), **PACKED)
+    discard(written)
     n_tokens = blocks.selectExpr("inline(docs)").agg(F.sum("n_tokens")).first()[0]
-    return WordCorpus(blocks, vocabulary, n_tokens or 0)
+    return WordCorpus(blocks, vocabulary, n_blocks, n_tokens or 0)
 
 
 def block_documents(block: pa.Table) -> pa.Table:
