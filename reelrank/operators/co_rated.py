@@ -10,6 +10,9 @@ their own exact treatment:
   ``mask`` instead, and their share of an overlap is the number of bits that two masks have in
   common. Among movies with the same mask, one linked by these users alone can reach a list only if
   it is one of the ``k + 1`` with the fewest raters, so only those stay in their baskets.
+
+Each movie is first compared with a few likely partners, which gives it a ``floor``. An overlap is at
+most the smaller audience, so partners with far more or far fewer raters are then never visited.
 """
 
 from collections.abc import Iterator
@@ -25,10 +28,10 @@ from pyspark.sql import functions as F
 from reelrank.defaults import LIST_LENGTH, MIN_RATINGS
 from reelrank.functions.hashing import hash_bucket
 from reelrank.functions.matrices import flatten, ranges
-from reelrank.functions.ratings import SCORE_SCALE
-from reelrank.operators.ranking import best_first, top_k_per_group
+from reelrank.functions.ties import best_of
+from reelrank.operators.ranking import best_per_group, top_k_per_group
 from reelrank.operators.ratings import rating_pairs
-from reelrank.operators.skew import by_tile
+from reelrank.operators.skew import by_tile, lookup
 from reelrank.session import part_count
 from reelrank.sources.scratch import materialize
 
@@ -66,14 +69,15 @@ def co_rated_movies(
     Only movies with ``min_raters`` distinct raters take part, and all of their raters count.
     """
     pairs = materialize(rating_pairs(ratings).distinct())
-    rated = pairs.join(_describe_users(pairs, k, limits), "user_id")
+    rated = lookup(pairs, (_describe_users(pairs, k, limits), "user_id"))
     movies = materialize(_describe_movies(rated, k, min_raters, limits))
+    movies = materialize(_with_floors(movies, pairs, k))
     total_work = movies.agg(F.sum("work")).first()[0] or 0
     n_tiles = part_count(ratings.sparkSession, total_work, limits.tile_work)
 
     piece = hash_bucket(F.col("n_pieces"), F.lit("piece"), "item_id")
     entries = (
-        rated.join(movies, "item_id")
+        lookup(rated, (movies, "item_id"))
         .withColumn("piece", piece)
         .repartition("user_id", "piece")
     )
@@ -92,7 +96,7 @@ def co_rated_movies(
         .agg((F.sum("n_met") + F.col("n_masked")).alias("n_common"))
         .withColumn("similarity", F.col("n_common") / F.col("size"))
     )
-    best = top_k_per_group(overlaps, ["item_id"], best_first("similarity", "other_item_id"), k)
+    best = best_per_group(overlaps, ["item_id"], F.col("similarity"), "other_item_id", k)
     return best.select("item_id", "position", "other_item_id", "n_common", "similarity")
 
 
@@ -129,6 +133,23 @@ def _describe_movies(rated: DataFrame, k: int, min_raters: int, limits: OverlapL
     )
 
 
+def _with_floors(movies: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+    """Add a similarity that ``k`` partners reach, among the most rated movies and those whose
+    raters are most active; 0 if they share raters with too few of these."""
+    likely = [
+        movies.orderBy(F.desc(measure), "item_id").limit(k + 1)
+        for measure in (F.col("n_raters"), F.col("work") / F.col("n_raters"))
+    ]
+    anchors = DataFrame.union(*likely).selectExpr("item_id", "struct(item_id, n_raters) AS anchor")
+    seen = pairs.join(F.broadcast(anchors.distinct()), "item_id").groupBy("user_id")
+    seen = materialize(seen.agg(F.collect_list("anchor").alias("anchors")))
+    met = lookup(pairs, (seen, "user_id")).selectExpr("item_id", "inline(anchors) AS (other, size)")
+    counted = met.where("item_id != other").groupBy(met.columns).count().join(movies, "item_id")
+    scored = counted.selectExpr("item_id", "count / sqrt(1D * size * n_raters) AS floor")
+    floors = top_k_per_group(scored, ["item_id"], [F.desc("floor")], k).where(F.col("position") == k)
+    return movies.join(floors.drop("position"), "item_id", "left").fillna({"floor": 0.0})
+
+
 def _tiles(entries: DataFrame, n_tiles: int) -> DataFrame:
     """Rows that set some movies of one user beside one of that user's baskets.
 
@@ -143,22 +164,23 @@ def _tiles(entries: DataFrame, n_tiles: int) -> DataFrame:
     own_tile = F.when(~F.col("shared"), hash_bucket(n_tiles, "item_id")).alias("own_tile")
     subjects = (
         entries.groupBy("user_id", F.col("piece").alias("own_piece"), own_tile)
-        .agg(*_packed("movie"))
+        .agg(*_packed("movie", "floor"))
     )
     tile = F.coalesce("own_tile", n_tiles + hash_bucket(n_tiles, "user_id", "own_piece", "piece"))
     rows = subjects.join(baskets, "user_id").withColumn("tile", tile)
     return rows.drop("user_id", "own_piece", "own_tile", "piece")
 
 
-def _packed(role: str) -> list[Column]:
+def _packed(role: str, *more: str) -> list[Column]:
     """A bounded group of movies as parallel arrays. Masks are left out if all of them are 0."""
-    movies = F.collect_list(F.struct("item_id", "n_raters", "mask"))
+    movies = F.collect_list(F.struct("item_id", "n_raters", "mask", *more))
     # Empty and not null: Spark takes quadratic time to hand a run of null arrays to Arrow.
     masks = F.when(F.bit_or("mask") != 0, movies["mask"]).otherwise(F.array())
     return [
         movies["item_id"].alias(f"{role}_ids"),
         movies["n_raters"].alias(f"{role}_raters"),
         masks.alias(f"{role}_masks"),
+        *[movies[name].alias(name) for name in more],
     ]
 
 
@@ -178,26 +200,27 @@ class _Packed:
 def _count_partners(tile: pa.Table, k: int | None) -> Iterator[tuple[np.ndarray, ...]]:
     """For each movie of a tile, the ``_COUNTS`` columns of its best ``k`` partners, or of all."""
     movies, partners = _Packed(tile, "movie"), _Packed(tile, "partner")
-    basket_starts = np.cumsum(partners.lengths) - partners.lengths
+    # Each basket is sorted by audience, so that the partners within a movie's reach are one run.
+    audiences, by_audience = np.unique(partners.raters, return_inverse=True)
+    keys = np.repeat(np.arange(tile.num_rows), partners.lengths) * len(audiences)
+    keys += by_audience[partners.codes]
+    order = np.argsort(keys)
+    keys, baskets = keys[order], partners.codes[order]
+    ratios = np.zeros(len(movies.ids))
+    ratios[movies.codes] = np.maximum(flatten(tile["floor"])[0] - 1e-9, 1e-100) ** 2
+    lowest = np.searchsorted(audiences, movies.raters * ratios)
+    highest = np.searchsorted(audiences, movies.raters / ratios, side="right")
     rows_by_movie = np.repeat(np.arange(tile.num_rows), movies.lengths)[np.argsort(movies.codes)]
     movie_starts = np.cumsum(np.bincount(movies.codes))[:-1]
     for movie, rows in enumerate(np.split(rows_by_movie, movie_starts)):
-        met = partners.codes[ranges(basket_starts[rows], partners.lengths[rows])]
+        starts, ends = keys.searchsorted(rows * len(audiences) + [[lowest[movie]], [highest[movie]]])
+        met = baskets[ranges(starts, ends - starts)]
         others, n_met = np.unique(met, return_counts=True)
         other_ids = partners.ids[others]
         n_masked = np.bitwise_count(partners.masks[others] & movies.masks[movie])
         size = np.sqrt(partners.raters[others] * movies.raters[movie])
         # One more than k, because a movie also meets itself.
-        keep = _best((n_met + n_masked) / size, other_ids, len(others) if k is None else k + 1)
+        keep = best_of((n_met + n_masked) / size, other_ids, len(others) if k is None else k + 1)
         keep = keep[other_ids[keep] != movies.ids[movie]]
         own_id = np.full(len(keep), movies.ids[movie])
         yield own_id, other_ids[keep], size[keep], n_masked[keep].astype(np.int64), n_met[keep]
-
-
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The indexes of the ``k`` highest scores; ties go to the smaller id."""
-    if len(scores) <= k:
-        return np.arange(len(scores))
-    keys = np.rint(scores * SCORE_SCALE)
-    contenders = np.flatnonzero(keys >= np.partition(keys, -k)[-k])
-    return contenders[np.lexsort((ids[contenders], -keys[contenders]))[:k]]

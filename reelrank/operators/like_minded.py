@@ -1,27 +1,27 @@
 """Known users whose ratings agree with a newcomer's: a join on a minimum number of shared movies.
 
-Joining on every movie would pair each newcomer with all raters of the blockbusters. Two exact
-filters avoid that:
-
-* A pair with ``min_common`` shared movies must share one outside the newcomer's ``min_common - 1``
-  most popular (Chaudhuri, Ganti and Kaushik, 2006). So pairs are found through the rarer movies,
-  and the popular ones are only looked up for the pairs found.
-* Each user's movies are hashed into a bitmap. Two bitmaps bound the overlap from above, which
-  discards most chance meetings inside the join, before any shuffle.
+Joining on every movie would pair each newcomer with all raters of the blockbusters. Three exact
+filters avoid that, and only the users that pass them are compared:
+
+* Users with ``min_common`` shared movies share one outside the ``min_common - 1`` most popular of
+  either (Chaudhuri, Ganti and Kaushik, 2006), and two outside the ``min_common - 2`` most popular.
+* So users with short profiles meet only through a pair of such movies, which few others have.
+* Where a profile is too long to list its pairs, users meet through one such movie, and bitmaps of
+  their movies bound the overlap, which discards most chance meetings inside the join.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import LIST_LENGTH
-from reelrank.functions.ratings import score_key
-from reelrank.operators.ranking import top_k_per_group
+from reelrank.operators.ranking import best_per_group, top_k_per_group
 from reelrank.operators.ratings import raters
-from reelrank.operators.skew import HotKeys, spread, thinned
+from reelrank.operators.skew import HotKeys, lookup, spread, thinned
 from reelrank.schemas import PAIR
 from reelrank.sources.scratch import materialize
 
 MIN_COMMON = 5
+SHORT_PROFILE = 32
 
 _BITMAP_WORDS = 8
 _RATERS_PER_SLICE = 10_000
@@ -41,84 +41,96 @@ def like_minded_users(
     difference of opinions over the ``n_common`` shared movies, of which there must be
     ``min_common``.
     """
-    new = materialize(_opinions(arrivals).join(raters(history), "user_id", "left_anti"))
-    known = _opinions(history).toDF("other_user_id", "item_id", "other_opinion")
-    known = materialize(thinned(known, new, "item_id"))
-    new = materialize(_with_popular_marked(new, known, min_common - 1))
-
-    found = _pairs_through_rare_movies(new, known, min_common, slice_rows)
-    n_common = F.col("n_rare") + F.count("other_opinion")
-    total_gap = F.col("rare_gap") + F.coalesce(F.sum(_gap()), F.lit(0.0))
-    compared = (
-        found.join(new.where("is_popular"), "user_id", "left")
-        .join(known, ["other_user_id", "item_id"], "left")
-        .groupBy(*_USERS, "n_rare", "rare_gap")
-        .agg(n_common.alias("n_common"), (total_gap / n_common).alias("mean_gap"))
-        .where(F.col("n_common") >= min_common)
-    )
-    best = top_k_per_group(
-        compared, ["user_id"], [score_key(F.col("mean_gap")), "other_user_id"], k
+    new = materialize(_opinions(arrivals, True).join(raters(history), "user_id", "left_anti"))
+    opinions = materialize(_opinions(thinned(history, new, "item_id"), False).union(new))
+    entries = materialize(_described(opinions, min_common))
+    is_short = (F.col("n_movies") <= SHORT_PROFILE) & F.lit(min_common > 1)
+    candidates = _through_pairs(entries.where(is_short), min_common, slice_rows).union(
+        _through_movies(entries.withColumn("is_short", is_short), min_common, slice_rows)
     )
+    compared = _compared(materialize(candidates.distinct()), opinions, slice_rows)
+    comparable = compared.where(F.col("n_common") >= min_common)
+    best = best_per_group(comparable, ["user_id"], -F.col("mean_gap"), "other_user_id", k)
     return best.select("user_id", "position", "other_user_id", "n_common", "mean_gap")
 
 
-def _opinions(ratings: DataFrame) -> DataFrame:
-    return ratings.groupBy(PAIR).agg(F.avg("rating").alias("opinion"))
-
-
-def _with_popular_marked(new: DataFrame, known: DataFrame, n_popular: int) -> DataFrame:
-    """The newcomers' opinions of known movies, with ``is_popular`` on each one's most rated few."""
-    rater_counts = materialize(known.groupBy("item_id").agg(F.count("*").alias("n_raters")))
-    counted = new.join(rater_counts, "item_id")
-    popular = top_k_per_group(counted, ["user_id"], [F.desc("n_raters"), "item_id"], n_popular)
-    marked = counted.join(popular.select(*PAIR, "position"), PAIR, "left")
-    return marked.select(*new.columns, F.col("position").isNotNull().alias("is_popular"))
+def _opinions(ratings: DataFrame, is_new: bool) -> DataFrame:
+    return ratings.groupBy(PAIR).agg(F.avg("rating").alias("opinion"), F.lit(is_new).alias("is_new"))
 
 
-def _gap() -> Column:
-    return F.abs(F.col("opinion") - F.col("other_opinion"))
+def _described(opinions: DataFrame, min_common: int) -> DataFrame:
+    """Each opinion's ``position`` by popularity within its user, up to ``min_common``, and bitmap."""
+    movies = opinions.groupBy("item_id").agg(
+        F.count("*").alias("n_raters"), F.count_if("is_new").alias("n_new")
+    )
+    rated = lookup(opinions, (materialize(movies.where("n_new BETWEEN 1 AND n_raters - 1")), "item_id"))
+    popularity = F.struct(-F.col("n_raters"), "item_id")
+    popular = top_k_per_group(rated, ["user_id"], [F.desc("n_raters"), "item_id"], min_common)
+    popular = popular.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(popularity))["item_id"].alias("popular")
+    )
+    users = rated.groupBy("user_id").agg(F.count("*").alias("n_movies"), _bitmap())
+    users = materialize(users.where(F.col("n_movies") >= min_common).join(popular, "user_id"))
+    position = f"coalesce(nullif(array_position(popular, item_id), 0), {min_common}) AS position"
+    return lookup(rated, (users, "user_id")).selectExpr(*PAIR, "is_new", "n_movies", "bitmap", position)
+
+
+def _through_pairs(entries: DataFrame, min_common: int, slice_rows: int) -> DataFrame:
+    rarer = entries.where(F.col("position") > min_common - 2)
+    profiles = spread(rarer, ["user_id"]).groupBy("user_id", "is_new", "n_movies")
+    profiles = profiles.agg(F.sort_array(F.collect_list("item_id")).alias("movies"))
+    firsts = profiles.selectExpr("*", "posexplode(movies) AS (place, first)")
+    keyed = firsts.selectExpr("*", "explode(slice(movies, 1, place)) AS second")
+    keyed = keyed.selectExpr("user_id", "is_new", "n_movies", "xxhash64(first, second) AS key")
+    new = materialize(keyed.where("is_new"))
+    known = materialize(thinned(keyed.where("NOT is_new"), new, "key"))
+    return _meetings(new, known, F.lit(True), slice_rows)
+
+
+def _through_movies(entries: DataFrame, min_common: int, slice_rows: int) -> DataFrame:
+    """A long new profile meets known users of either kind, and a short one only the long ones."""
+    rarer = entries.where(F.col("position") == min_common)
+    sought = F.explode(F.when(F.col("is_short"), F.lit([False])).otherwise(F.lit([False, True])))
+    new = rarer.where("is_new").withColumn("is_short", sought)
+    # Each bit that the known user lacks stands for at least one movie that is not shared.
+    unshared = " + ".join(f"bit_count(bitmap[{n}] & ~other.bitmap[{n}])" for n in range(_BITMAP_WORDS))
+    key = F.xxhash64("item_id", "is_short")
+    return _meetings(
+        new.withColumn("key", key),
+        rarer.where("NOT is_new").withColumn("key", key),
+        F.col("n_movies") - F.expr(unshared) >= min_common,
+        slice_rows,
+    )
 
 
-def _pairs_through_rare_movies(
-    new: DataFrame, known: DataFrame, min_common: int, slice_rows: int
-) -> DataFrame:
-    """The pairs that may have enough in common, with their count and gap over the rarer movies."""
-    new_bitmaps = new.groupBy("user_id").agg(*_bitmap("new"), *_bitmap("popular", "is_popular"))
-    known_bitmaps = known.groupBy("other_user_id").agg(*_bitmap("known"))
-    seekers = new.where("NOT is_popular").join(materialize(new_bitmaps), "user_id")
-    sought = known.join(
-        materialize(known_bitmaps.where(F.col("known_movies") >= min_common)), "other_user_id"
+def _meetings(new: DataFrame, known: DataFrame, may_match: Column, slice_rows: int) -> DataFrame:
+    """The users that share a ``key``, with the id of the one that has the ``shorter`` profile."""
+    crowded = HotKeys(known, "key", slice_rows)
+    others = spread(crowded.split(known, "user_id"), crowded.join_keys)
+    others = others.select(*crowded.join_keys, F.struct(known.columns).alias("other"))
+    return others.join(crowded.replicate(new), crowded.join_keys).where(may_match).selectExpr(
+        "user_id",
+        "other.user_id AS other_user_id",
+        "if(n_movies < other.n_movies, user_id, other.user_id) AS shorter",
     )
 
-    crowded = HotKeys(known, "item_id", slice_rows)
-    return (
-        spread(crowded.split(sought, "other_user_id"), crowded.join_keys)
-        .join(crowded.replicate(seekers), crowded.join_keys)
-        .where(_most_shared("new") >= min_common)
-        .groupBy(_USERS)
-        .agg(
-            F.count("*").alias("n_rare"),
-            F.sum(_gap()).alias("rare_gap"),
-            F.max(_most_shared("popular")).alias("most_popular"),
-        )
-        .where(F.col("n_rare") + F.col("most_popular") >= min_common)
+
+def _compared(candidates: DataFrame, opinions: DataFrame, slice_rows: int) -> DataFrame:
+    """Look each movie of the shorter profile up in the longer one."""
+    sociable = HotKeys(candidates, "shorter", slice_rows)
+    own = sociable.replicate(opinions.selectExpr("user_id AS shorter", "item_id", "opinion AS own"))
+    asked = sociable.split(candidates, F.xxhash64(*_USERS)).join(own, sociable.join_keys)
+    asked = asked.withColumn("longer", F.expr("if(shorter = user_id, other_user_id, user_id)"))
+    theirs = opinions.selectExpr("user_id AS longer", "item_id", "opinion")
+    return lookup(asked, (theirs, ["longer", "item_id"])).groupBy(_USERS).agg(
+        F.count("*").alias("n_common"), F.expr("avg(abs(own - opinion)) AS mean_gap")
     )
 
 
-def _bitmap(name: str, condition: str = "true") -> list[Column]:
-    """Aggregates for the number of movies that meet the condition, and for their bitmap's words."""
+def _bitmap() -> Column:
     slot = f"pmod(hash(item_id), {64 * _BITMAP_WORDS})"
-    bit = f"shiftleft(1L, {slot} % 64)"
     words = [
-        f"bit_or(if({condition} AND {slot} div 64 = {word}, {bit}, 0L)) AS {name}_{word}"
+        f"bit_or(if({slot} div 64 = {word}, shiftleft(1L, {slot} % 64), 0L))"
         for word in range(_BITMAP_WORDS)
     ]
-    return [F.expr(aggregate) for aggregate in (f"count_if({condition}) AS {name}_movies", *words)]
-
-
-def _most_shared(name: str) -> Column:
-    """Each bit that the known user lacks stands for at least one movie that is not shared."""
-    unshared = " + ".join(
-        f"bit_count({name}_{word} & ~known_{word})" for word in range(_BITMAP_WORDS)
-    )
-    return F.col(f"{name}_movies") - F.expr(unshared)
+    return F.expr(f"array({', '.join(words)}) AS bitmap")

@@ -76,7 +76,7 @@ def nearest_by_cosine(
         block = Block(candidates.toArrow(), cosine=True)
         return passes.search_broadcast(spread(queries, ["query_id"]), block, k)
 
-    n_cells = math.ceil(limits.cells_per_root * math.sqrt(n_candidates))
+    n_cells = math.ceil(limits.cells_per_root * math.sqrt(n_candidates) / size)
     # Pivots travel with the tasks. For vectors of 8 numbers that allows for 10 ** 12 candidates.
     n_cells = max(1, min(n_cells, broadcast_rows))
     n_sampled = _SAMPLE_ROWS_PER_PIVOT * n_cells

@@ -29,8 +29,9 @@ class SearchLimits:
     broadcast_values: int = 2**21
     # Candidates up to which an exact cosine search is cheaper without cells.
     unindexed_rows: int = 2**16
-    # Cosine cells for each unit of the square root of the number of candidates.
-    cells_per_root: float = 0.25
+    # Cosine cells are this times the square root of the candidates, over the length of a vector:
+    # long vectors cost more to send to a cell, and more of them lie near a border.
+    cells_per_root: float = 2.0
     # Numbers in the queries, and in the candidates, that meet in one tile.
     tile_values: int = 2**20
     # Queries that are answered exactly to tune an approximate search.

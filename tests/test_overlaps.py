@@ -1,5 +1,6 @@
 """The ways around skew in the joins through shared movies change nothing in their results."""
 
+import numpy as np
 import pytest
 
 from reelrank.operators.co_rated import OverlapLimits, co_rated_movies
@@ -35,6 +36,18 @@ def test_movies_linked_only_by_users_who_rate_everything(spark, tmp_path):
     assert_same_rows(found, run_sql(folder, expected_sql(jobs.co_rated_movies)))
 
 
+def test_a_hundred_users_who_rate_most_movies(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    chances = np.append(np.full(100, 0.8), np.full(900, 0.04))[:, None] + 2 / np.arange(2, 122)
+    rows = [(*pair, rng.integers(1, 11) / 2, 0) for pair in np.argwhere(rng.random((1000, 120)) < chances)]
+    new = [(-1 - user, *rest, 0) for user, *rest in rows if user % 40 == 0]
+    data = Dataset(spark, write_dataset(tmp_path, ratings=rows, new_ratings=new))
+    found = co_rated_movies(data.history, limits=OverlapLimits(50, 60_000))
+    assert_same_rows(found, run_sql(data.folder, expected_sql(jobs.co_rated_movies)))
+    found = like_minded_users(data.history, data.arrivals, slice_rows=100)
+    assert_same_rows(found, run_sql(data.folder, expected_sql(jobs.like_minded_users)))
+
+
 def test_like_minded_users_with_sliced_movies(spark, datasets):
     data = Dataset(spark, datasets["sf0.01"])
     found = like_minded_users(data.history, data.arrivals, slice_rows=100)

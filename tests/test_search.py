@@ -13,7 +13,7 @@ from tests.brute_force import best_lists
 from tests.support import assert_same_rows, rows_of
 
 TIGHT = SearchLimits(
-    broadcast_values=400, unindexed_rows=50, cells_per_root=1, tile_values=256, probes=200
+    broadcast_values=400, unindexed_rows=50, cells_per_root=6, tile_values=256, probes=200
 )
 BOTH_WAYS = pytest.mark.parametrize("limits", [SearchLimits(), TIGHT], ids=["broadcast", "cells"])
 
