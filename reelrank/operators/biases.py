@@ -49,18 +49,20 @@ def _solve_movie_biases(
     hundred passes over the ratings; conjugate gradients need 10 to 20. This is the variant of
     Chronopoulos and Gear (1989), which takes all its sums at one point of the iteration.
     """
-    average = _best_bias(F.col("n") * F.col("bias"), damping)
+    _, average = _best_bias(F.col("n") * F.col("bias"), damping)
     weight, residual, image = F.col("n_ratings"), F.col("residual"), F.col("image")
     loop = LoopState()
     state = targets.withColumnRenamed("bias", "residual")
     zeros = dict.fromkeys(["bias", "heading", "heading_image"], F.lit(0.0))
     state = loop.replace(state.withColumns(zeros))
+    carried = [F.max(name).alias(name) for name in state.columns[1:]]
     step, previous_norm = 1.0, None
     while True:
-        by_user = matrix.by_user(state.select("item_id", residual.alias("bias"))).agg(*average)
-        echo = matrix.by_movie(by_user.drop("n_ratings")).agg(average[1].alias("echo"))
-        state = state.join(echo, "item_id").withColumn("image", residual - F.col("echo"))
-        state = loop.replace(state.drop("echo"))
+        by_user = matrix.by_user(state.select("item_id", residual.alias("bias"))).agg(average)
+        # The state rides along in the aggregation, which spares a join.
+        grouped = matrix.by_movie(by_user.toDF("user_id", "mean"), state.drop("image"))
+        echo = F.sum(F.col("n") * F.col("mean")) / F.sum("n") / damping
+        state = loop.replace(grouped.agg(*carried, (F.max(residual) - echo).alias("image")))
         norm, curvature, largest = state.agg(
             F.sum(weight * residual * residual),
             F.sum(weight * residual * image),

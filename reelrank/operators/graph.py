@@ -15,6 +15,7 @@ from reelrank.functions.matrices import to_numpy
 from reelrank.operators.matrix import rating_matrix
 from reelrank.operators.skew import lookup
 from reelrank.operators.stats import stack_sides
+from reelrank.schemas import PAIR
 from reelrank.sources.scratch import LoopState, materialize
 
 # Arrow batches, of 10,000 edges by default, that a task connects in memory at one time.
@@ -27,7 +28,8 @@ def dense_core(
     """``(side, id, degree)`` of the largest set in which everyone has enough distinct partners.
 
     Users and movies with too few are dropped in turn until none is left, however long that takes.
-    Only the list of surviving movies is rewritten, never the ratings.
+    A round rewrites only the list of surviving movies, until half of the cells are gone; then the
+    peeling goes on with the remaining cells alone.
     """
     degree = F.count("*").alias("degree")
     with rating_matrix(ratings) as matrix:
@@ -37,10 +39,16 @@ def dense_core(
             movies = loop.replace(counted.where(F.col("degree") >= min_raters))
             users = matrix.by_user(movies.select("item_id")).agg(degree)
             users = users.where(F.col("degree") >= min_movies)
-            if (n_movies := movies.count()) == n_before:
+            n_movies, n_cells = movies.agg(F.count("*"), F.sum("degree")).first()
+            if n_movies in (n_before, 0):
                 return stack_sides(materialize(users), movies)
+            if 2 * n_cells < matrix.n_cells:
+                sides = (materialize(users[["user_id"]]), "user_id"), (movies[["item_id"]], "item_id")
+                left = materialize(lookup(matrix.cells.selectExpr(*PAIR, "total AS rating"), *sides))
+                break
             counted = matrix.by_movie(users.select("user_id")).agg(degree)
             n_before = n_movies
+    return dense_core(left, min_raters, min_movies)
 
 
 def rating_islands(ratings: DataFrame) -> DataFrame:

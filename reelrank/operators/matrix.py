@@ -43,6 +43,7 @@ class RatingMatrix:
     active_users: HotKeys
     movies: DataFrame
     n_movies: int
+    n_cells: int
 
     def by_user(self, movie_values: DataFrame) -> GroupedData:
         """The cells beside a row of numbers for some of ``movies``, grouped by user."""
@@ -52,10 +53,12 @@ class RatingMatrix:
         cells = hot.split(self.cells.drop("slice", "n_slices"), "user_id")
         return cells.join(hot.replicate(movie_values), hot.join_keys).groupBy("user_id")
 
-    def by_movie(self, user_values: DataFrame) -> GroupedData:
-        """The cells beside a row of numbers for some of the users, grouped by movie."""
-        values = self.active_users.replicate(user_values)
-        return self.cells.join(values, self.active_users.join_keys).groupBy("item_id")
+    def by_movie(self, user_values: DataFrame, more: DataFrame | None = None) -> GroupedData:
+        """The cells beside numbers for some of the users, and any ``more`` rows, by movie."""
+        # A task's users are no more than its cells. Unhinted, Spark may broadcast the cells instead.
+        values = self.active_users.replicate(user_values).hint("shuffle_hash")
+        rows = self.cells.join(values, self.active_users.join_keys)
+        return (rows if more is None else rows.unionByName(more, True)).groupBy("item_id")
 
     @cached_property
     def _popular_movies(self) -> HotKeys:
@@ -78,4 +81,4 @@ def rating_matrix(ratings: DataFrame, slice_rows: int = SLICE_ROWS) -> Iterator[
     with cached(laid_out):
         # Once the cache is filled, the planner knows its partitioning and adds no shuffle.
         laid_out.count()
-        yield RatingMatrix(laid_out, active_users, movies, n_movies)
+        yield RatingMatrix(laid_out, active_users, movies, n_movies, n_cells or 0)

@@ -4,14 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.ratings import latest_ratings, recency
+from reelrank.operators.skew import fits_broadcast
 from reelrank.schemas import PAIR
+from reelrank.sources.scratch import materialize
 
 
 def upsert_ratings(current: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge ratings into a table with one row per pair. An older rating replaces nothing."""
+    """Merge ratings into a table with one row per pair. An older rating replaces nothing.
+
+    A delivery that is small enough to broadcast is merged without shuffling the table.
+    """
     stored = current.select(*PAIR, recency().alias("before"))
-    offered = latest_ratings(new).select(*PAIR, recency().alias("offered"))
-    merged = stored.join(offered, PAIR, "full").withColumn("after", F.greatest("before", "offered"))
+    offered = materialize(latest_ratings(new).select(*PAIR, recency().alias("offered")))
+    if fits_broadcast(offered):
+        met = stored.join(F.broadcast(offered), PAIR, "left_semi").select(PAIR)
+        unmet = offered.join(F.broadcast(met), PAIR, "left_anti")
+        merged = stored.join(F.broadcast(offered), PAIR, "left").unionByName(unmet, True)
+    else:
+        merged = stored.join(offered, PAIR, "full")
+    merged = merged.withColumn("after", F.greatest("before", "offered"))
     return merged.select(*PAIR, "after.rating", "after.rated_sec", _outcome())
 
 

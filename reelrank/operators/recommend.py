@@ -30,7 +30,7 @@ from reelrank.operators.ranking import (
 )
 from reelrank.operators.ratings import liked_pairs, raters, rating_pairs
 from reelrank.operators.scoring import predict, predict_for_user
-from reelrank.operators.search import top_inner_products
+from reelrank.operators.search import top_inner_products, top_inner_products_among
 from reelrank.operators.skew import HotKeys, lookup, spread, thinned
 from reelrank.schemas import PAIR
 from reelrank.sources.scratch import materialize
@@ -120,12 +120,12 @@ def recommend_scenarios(
     """``scenarios_for_user`` for every ``user_id`` in ``users``, or for all if that is None."""
     pool = materialize(eligible_movies(model, movies, stats, min(thresholds)))
     vectors, rated = _audience(model, users, ratings)
-
-    def lists_at(threshold: int) -> DataFrame:
-        lists = best_unrated(vectors, filter_min_ratings(pool, threshold), rated, k)
-        return lists.withColumn("min_ratings", F.lit(threshold))
-
-    lists = reduce(DataFrame.union, map(lists_at, sorted(set(thresholds))))
+    queries, candidates, excluded = _as_search(vectors, "user_id", pool, "item_id", rated)
+    thresholds = sorted(set(thresholds))
+    subsets = [_as_vectors(filter_min_ratings(pool, n), "item_id", "candidate_id") for n in thresholds]
+    found = top_inner_products_among(queries, candidates, subsets, k, excluded)
+    lists = reduce(DataFrame.union, [hits.select("*", F.lit(n)) for n, hits in zip(thresholds, found)])
+    lists = lists.toDF("user_id", "position", "item_id", "prediction", "min_ratings")
     return recommendation_rows(_described(lists, pool), ["user_id", "min_ratings"])
 
 
@@ -229,19 +229,26 @@ def _best_partners(
     k: int,
     recall: float = 1.0,
 ) -> DataFrame:
-    query_id = F.col(asker_id).cast("bigint").alias("query_id")
-    candidate_id = F.col(partner_id).cast("bigint").alias("candidate_id")
-    vector = F.col("features").alias("vector")
-    hits = top_inner_products(
-        askers.select(query_id, vector),
-        partners.select(candidate_id, vector),
-        k,
-        excluded=ratings.select(query_id, candidate_id),
-        recall=recall,
-    )
+    queries, candidates, excluded = _as_search(askers, asker_id, partners, partner_id, ratings)
+    hits = top_inner_products(queries, candidates, k, excluded, recall)
     return hits.toDF(asker_id, "position", partner_id, "prediction")
 
 
+def _as_search(
+    askers: DataFrame, asker_id: str, partners: DataFrame, partner_id: str, ratings: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The queries, the candidates and the excluded pairs."""
+    return (
+        _as_vectors(askers, asker_id, "query_id"),
+        _as_vectors(partners, partner_id, "candidate_id"),
+        ratings.selectExpr(f"bigint({asker_id}) AS query_id", f"bigint({partner_id}) AS candidate_id"),
+    )
+
+
+def _as_vectors(factors: DataFrame, id_column: str, role: str) -> DataFrame:
+    return factors.selectExpr(f"bigint({id_column}) AS {role}", "features AS vector")
+
+
 def _described(lists: DataFrame, pool: DataFrame) -> DataFrame:
     """Add titles and counts. One movie may well be on every list."""
     return lookup(lists, (pool.select("item_id", "title", "n_ratings"), "item_id"), costly=True)

@@ -10,7 +10,7 @@ floor, and a second pass visits only the cells whose bound reaches that floor.
 """
 
 from reelrank.operators.search.cosine import nearest_by_cosine
-from reelrank.operators.search.inner_product import top_inner_products
+from reelrank.operators.search.inner_product import top_inner_products, top_inner_products_among
 from reelrank.operators.search.passes import SearchLimits
 
-__all__ = ["SearchLimits", "nearest_by_cosine", "top_inner_products"]
+__all__ = ["SearchLimits", "nearest_by_cosine", "top_inner_products", "top_inner_products_among"]

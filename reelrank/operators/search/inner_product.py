@@ -5,6 +5,8 @@ The pruning follows Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast Retrieval of La
 Matrix Product" (2015), with lengths measured from the center and in units of the spread.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from reelrank.functions.vectors import is_zero
 from reelrank.operators.search import passes
 from reelrank.operators.search.block import LOWEST_IDS, Block, Frame
 from reelrank.operators.search.passes import SearchLimits
-from reelrank.operators.skew import spread
+from reelrank.operators.skew import lookup, spread
 from reelrank.sources.scratch import materialize
 
 # Shell s holds radii from 2 ** (s / 16) up to the next shell; the two end shells are open.
@@ -70,13 +72,39 @@ def top_inner_products(
     return passes.merge_hits(first.unionByName(second), k)
 
 
+def top_inner_products_among(
+    queries: DataFrame,
+    candidates: DataFrame,
+    subsets: Sequence[DataFrame],
+    k: int,
+    excluded: DataFrame,
+    limits: SearchLimits = SearchLimits(),
+) -> list[DataFrame]:
+    """The exact ``top_inner_products`` within each of several subsets of the candidates.
+
+    The exclusions are gathered once: by query if all candidates fit a block, otherwise as a table.
+    """
+    n_candidates, size = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if n_candidates * (size or 0) > limits.broadcast_values:
+        relevant = materialize(lookup(excluded, (candidates.select("candidate_id"), "candidate_id")))
+        return [top_inner_products(queries, part, k, relevant, limits=limits) for part in subsets]
+    askers = _with_exclusions(queries, candidates.select("candidate_id"), excluded)
+    return [
+        passes.search_broadcast(askers, Block(part), k) if part.num_rows else passes.no_hits(queries)
+        for part in (subset.toArrow() for subset in subsets)
+    ]
+
+
 def _search_head(
     queries: DataFrame, head: Block, excluded: DataFrame, k: int, reach: float
 ) -> DataFrame:
     head_ids = queries.sparkSession.createDataFrame(pa.table({"candidate_id": head.ids}))
+    return passes.search_broadcast(_with_exclusions(queries, head_ids, excluded), head, k, reach)
+
+
+def _with_exclusions(queries: DataFrame, head_ids: DataFrame, excluded: DataFrame) -> DataFrame:
     in_head = excluded.join(F.broadcast(head_ids), "candidate_id", "left_semi")
-    askers = passes.with_excluded(spread(queries, ["query_id"]), in_head, ["query_id"])
-    return passes.search_broadcast(askers, head, k, reach)
+    return passes.with_excluded(spread(queries, ["query_id"]), in_head, ["query_id"])
 
 
 def _shell(radius: np.ndarray) -> pa.Array:

@@ -20,10 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def subfolders_with(spark: SparkSession, folder: str, file_name: str) -> list[str]:
-    """The names of the folder's direct subfolders that contain ``file_name``."""
+    """The names of the folder's direct subfolders that contain ``file_name``, in one listing."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     system, pattern = resolve(spark, f"{literal_folder}/*/{file_name}")
-    return [match.getPath().getParent().getName() for match in system.globStatus(pattern) or []]
+    # As one string, since a call into the JVM for each match would grow with a stream's age.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(pattern))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return re.findall(rf"([^/]+)/{re.escape(file_name)}[,}}]", listing)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -131,6 +131,7 @@ def test_a_salted_join_has_even_groups_and_the_plain_result(spark, skewed):
         "co_rated_movies",
         "predict_from_neighbours",
         "find_duplicate_movies",
+        "upsert_latest_ratings",
         "publish_dataset_release",
     ],
 )
