@@ -12,11 +12,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.hashing import hash_bucket
 from reelrank.functions.matrices import ranges, to_lists, to_numpy
 from reelrank.llm import crf
 from reelrank.llm.tables import stored
 from reelrank.llm.texts import mixed, offsets_of, slices, split_words, to_bytes
-from reelrank.operators.ranking import top_k_per_group
 
 UNDETERMINED = "und"
 MAX_PASSAGES = 8_000
@@ -157,17 +157,22 @@ def _word_forms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _sample(labelled: DataFrame, max_passages: int, seed: int) -> pa.Table:
-    """Documents are chosen by a hash of their text first, so that no text is sorted or shuffled."""
+    """Each language has as many hash buckets as its share, and the least draw in each is taken.
 
-    def evenly(rows: DataFrame, n: int) -> DataFrame:
-        ranked = top_k_per_group(rows.distinct(), ["lang"], ["draw"], n)
-        return ranked.orderBy("position", "draw", "lang").limit(n).drop("position")
+    Documents are chosen that way first, so that only their texts are cut into passages.
+    """
+
+    def one_per_bucket(rows: DataFrame, share: int) -> DataFrame:
+        buckets = rows.groupBy("lang", hash_bucket(share, "draw").alias("bucket"))
+        return buckets.agg(F.min_by(F.struct(rows.columns), "draw").alias("row")).select("row.*")
 
+    share = max(1, max_passages // max(1, labelled.agg(F.count_distinct("lang")).first()[0]))
     draw = F.xxhash64(F.lit(seed), "text").alias("draw")
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", "text", draw)
-    chosen = stored(evenly(usable.drop("text"), -(-max_passages // _PASSAGES_PER_DOCUMENT)))
+    chosen = one_per_bucket(usable.drop("text"), -(-share // _PASSAGES_PER_DOCUMENT))
+    chosen = stored(chosen.orderBy("draw", "lang").limit(max_passages))
     passage = F.explode(F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_PASSAGE), 0))
     texts = usable.join(F.broadcast(chosen), ["lang", "draw"]).distinct()
-    passages = texts.select("lang", passage.alias("text")).select("*", draw)
-    return evenly(passages, max_passages).toArrow().sort_by("draw")
+    passages = one_per_bucket(texts.select("lang", passage.alias("text")).select("*", draw), share)
+    return passages.orderBy(F.xxhash64("lang", "draw")).limit(max_passages).toArrow()
