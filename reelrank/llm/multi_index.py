@@ -115,7 +115,8 @@ def search(
         discard(requests)
         floors = best.where(F.col("position") == k).select("query_id", F.col("score").alias("floor"))
         pending = queries.join(floors, "query_id", "left")
-        pending = pending.where(F.col("floor").isNull() | F.lit(depth < wanted)).fillna(-math.inf, "floor")
+        pending = pending if depth < wanted else pending.where("floor IS NULL")
+        pending = stored(pending.fillna(-math.inf, "floor"))
         if depth >= index.n_cells or pending.isEmpty():
             return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
         visited, depth = depth, wanted if depth < wanted else 4 * depth
