@@ -11,8 +11,8 @@ their own exact treatment:
   common. Among movies with the same mask, one linked by these users alone can reach a list only if
   it is one of the ``k + 1`` with the fewest raters, so only those stay in their baskets.
 
-Each movie is first compared with a few likely partners, which gives it a ``floor``. An overlap is at
-most the smaller audience, so partners with far more or far fewer raters are then never visited.
+Each movie is first compared with a few likely partners, which gives it a ``floor``. An overlap is
+at most the smaller audience, so partners with far more or far fewer raters are then never visited.
 """
 
 from collections.abc import Iterator
@@ -146,7 +146,7 @@ def _with_floors(movies: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
     met = lookup(pairs, (seen, "user_id")).selectExpr("item_id", "inline(anchors) AS (other, size)")
     counted = met.where("item_id != other").groupBy(met.columns).count().join(movies, "item_id")
     scored = counted.selectExpr("item_id", "count / sqrt(1D * size * n_raters) AS floor")
-    floors = top_k_per_group(scored, ["item_id"], [F.desc("floor")], k).where(F.col("position") == k)
+    floors = top_k_per_group(scored, ["item_id"], [F.desc("floor")], k).where(f"position = {k}")
     return movies.join(floors.drop("position"), "item_id", "left").fillna({"floor": 0.0})
 
 
@@ -213,7 +213,8 @@ def _count_partners(tile: pa.Table, k: int | None) -> Iterator[tuple[np.ndarray,
     rows_by_movie = np.repeat(np.arange(tile.num_rows), movies.lengths)[np.argsort(movies.codes)]
     movie_starts = np.cumsum(np.bincount(movies.codes))[:-1]
     for movie, rows in enumerate(np.split(rows_by_movie, movie_starts)):
-        starts, ends = keys.searchsorted(rows * len(audiences) + [[lowest[movie]], [highest[movie]]])
+        reach = rows * len(audiences) + [[lowest[movie]], [highest[movie]]]
+        starts, ends = keys.searchsorted(reach)
         met = baskets[ranges(starts, ends - starts)]
         others, n_met = np.unique(met, return_counts=True)
         other_ids = partners.ids[others]

@@ -143,4 +143,5 @@ def _memberships(movies: DataFrame) -> DataFrame:
 def _tag_entries(scores: DataFrame) -> DataFrame:
     relevance = F.col("relevance")
     feature = F.concat(F.lit("tag "), "tag_id").alias("feature")
-    return scores.select("item_id", feature, F.when(is_relevance(relevance), relevance).alias("value"))
+    value = F.when(is_relevance(relevance), relevance).alias("value")
+    return scores.select("item_id", feature, value)

@@ -11,7 +11,7 @@ from reelrank.sources.scratch import materialize
 
 
 def duplicate_movies(movies: DataFrame) -> DataFrame:
-    """``(item_id, title, group_id)`` for the movies that match another; the id is the group's least.
+    """``(item_id, title, group_id)`` for movies that match another; the id is the group's least.
 
     Two match if they have the same year, and names that differ by at most one inserted, deleted or
     replaced character. Chains of matches form groups.

@@ -43,8 +43,9 @@ def dense_core(
             if n_movies in (n_before, 0):
                 return stack_sides(materialize(users), movies)
             if 2 * n_cells < matrix.n_cells:
-                sides = (materialize(users[["user_id"]]), "user_id"), (movies[["item_id"]], "item_id")
-                left = materialize(lookup(matrix.cells.selectExpr(*PAIR, "total AS rating"), *sides))
+                cells = matrix.cells.selectExpr(*PAIR, "total AS rating")
+                sides = materialize(users.select("user_id")), movies.select("item_id")
+                left = materialize(lookup(cells, *zip(sides, PAIR)))
                 break
             counted = matrix.by_movie(users.select("user_id")).agg(degree)
             n_before = n_movies

@@ -55,15 +55,17 @@ def like_minded_users(
 
 
 def _opinions(ratings: DataFrame, is_new: bool) -> DataFrame:
-    return ratings.groupBy(PAIR).agg(F.avg("rating").alias("opinion"), F.lit(is_new).alias("is_new"))
+    opinions = ratings.groupBy(PAIR).agg(F.avg("rating").alias("opinion"))
+    return opinions.withColumn("is_new", F.lit(is_new))
 
 
 def _described(opinions: DataFrame, min_common: int) -> DataFrame:
-    """Each opinion's ``position`` by popularity within its user, up to ``min_common``, and bitmap."""
+    """Add the user's bitmap, and the movie's ``position`` by popularity, up to ``min_common``."""
     movies = opinions.groupBy("item_id").agg(
         F.count("*").alias("n_raters"), F.count_if("is_new").alias("n_new")
     )
-    rated = lookup(opinions, (materialize(movies.where("n_new BETWEEN 1 AND n_raters - 1")), "item_id"))
+    on_both_sides = materialize(movies.where("n_new BETWEEN 1 AND n_raters - 1"))
+    rated = lookup(opinions, (on_both_sides, "item_id"))
     popularity = F.struct(-F.col("n_raters"), "item_id")
     popular = top_k_per_group(rated, ["user_id"], [F.desc("n_raters"), "item_id"], min_common)
     popular = popular.groupBy("user_id").agg(
@@ -72,7 +74,8 @@ def _described(opinions: DataFrame, min_common: int) -> DataFrame:
     users = rated.groupBy("user_id").agg(F.count("*").alias("n_movies"), _bitmap())
     users = materialize(users.where(F.col("n_movies") >= min_common).join(popular, "user_id"))
     position = f"coalesce(nullif(array_position(popular, item_id), 0), {min_common}) AS position"
-    return lookup(rated, (users, "user_id")).selectExpr(*PAIR, "is_new", "n_movies", "bitmap", position)
+    entries = lookup(rated, (users, "user_id"))
+    return entries.selectExpr(*PAIR, "is_new", "n_movies", "bitmap", position)
 
 
 def _through_pairs(entries: DataFrame, min_common: int, slice_rows: int) -> DataFrame:
@@ -93,7 +96,8 @@ def _through_movies(entries: DataFrame, min_common: int, slice_rows: int) -> Dat
     sought = F.explode(F.when(F.col("is_short"), F.lit([False])).otherwise(F.lit([False, True])))
     new = rarer.where("is_new").withColumn("is_short", sought)
     # Each bit that the known user lacks stands for at least one movie that is not shared.
-    unshared = " + ".join(f"bit_count(bitmap[{n}] & ~other.bitmap[{n}])" for n in range(_BITMAP_WORDS))
+    lacking = (f"bit_count(bitmap[{n}] & ~other.bitmap[{n}])" for n in range(_BITMAP_WORDS))
+    unshared = " + ".join(lacking)
     key = F.xxhash64("item_id", "is_short")
     return _meetings(
         new.withColumn("key", key),

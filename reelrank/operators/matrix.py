@@ -55,7 +55,7 @@ class RatingMatrix:
 
     def by_movie(self, user_values: DataFrame, more: DataFrame | None = None) -> GroupedData:
         """The cells beside numbers for some of the users, and any ``more`` rows, by movie."""
-        # A task's users are no more than its cells. Unhinted, Spark may broadcast the cells instead.
+        # A task has no more users than cells. Unhinted, Spark may broadcast the cells instead.
         values = self.active_users.replicate(user_values).hint("shuffle_hash")
         rows = self.cells.join(values, self.active_users.join_keys)
         return (rows if more is None else rows.unionByName(more, True)).groupBy("item_id")

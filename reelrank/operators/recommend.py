@@ -122,9 +122,10 @@ def recommend_scenarios(
     vectors, rated = _audience(model, users, ratings)
     queries, candidates, excluded = _as_search(vectors, "user_id", pool, "item_id", rated)
     thresholds = sorted(set(thresholds))
-    subsets = [_as_vectors(filter_min_ratings(pool, n), "item_id", "candidate_id") for n in thresholds]
-    found = top_inner_products_among(queries, candidates, subsets, k, excluded)
-    lists = reduce(DataFrame.union, [hits.select("*", F.lit(n)) for n, hits in zip(thresholds, found)])
+    pools = [filter_min_ratings(pool, threshold) for threshold in thresholds]
+    subsets = [_as_vectors(part, "item_id", "candidate_id") for part in pools]
+    found = zip(thresholds, top_inner_products_among(queries, candidates, subsets, k, excluded))
+    lists = reduce(DataFrame.union, [hits.select("*", F.lit(least)) for least, hits in found])
     lists = lists.toDF("user_id", "position", "item_id", "prediction", "min_ratings")
     return recommendation_rows(_described(lists, pool), ["user_id", "min_ratings"])
 
@@ -241,7 +242,7 @@ def _as_search(
     return (
         _as_vectors(askers, asker_id, "query_id"),
         _as_vectors(partners, partner_id, "candidate_id"),
-        ratings.selectExpr(f"bigint({asker_id}) AS query_id", f"bigint({partner_id}) AS candidate_id"),
+        ratings.selectExpr(f"bigint({asker_id}) query_id", f"bigint({partner_id}) candidate_id"),
     )
 
 

@@ -37,7 +37,7 @@ class RidgeModel:
     n_examples: np.ndarray
 
     def predict_unseen(self) -> Column:
-        """Each row's predicted targets, from the fit without its fold; null if that had no example."""
+        """Each row's targets as the fit without its fold sees them; null if it had no example."""
         weights = self.weights
 
         @F.arrow_udf("array<double>")
@@ -67,7 +67,7 @@ def sparse_rows(entries: DataFrame) -> tuple[DataFrame, int]:
 
 
 def with_folds(rows: DataFrame, is_example: Column) -> DataFrame:
-    """Deal the examples to the folds in turn, so that even two of them can learn from each other."""
+    """Deal the examples to the folds in turn, so that even two can learn from each other."""
     dealt = numbered(materialize(rows), is_example.desc(), F.xxhash64("item_id"))
     fold = F.when(is_example, F.col("number") % FOLDS).otherwise(FOLDS).cast("int")
     return dealt.withColumn("fold", fold).drop("number")
@@ -97,7 +97,9 @@ def fit_ridge(
 
     def system_times(slopes: np.ndarray) -> np.ndarray:
         full = with_intercept(slopes)
-        products = _feature_sums(examples, lambda _, used, x: np.tensordot(x, full[used], 1), full.shape)
+        products = _feature_sums(
+            examples, lambda _, used, design: np.tensordot(design, full[used], 1), full.shape
+        )
         return products + penalties * slopes
 
     centred = sums[:, :, :-1] - means * sums[-1:, :, :-1]
@@ -108,7 +110,10 @@ def fit_ridge(
 
 
 def _conjugate_gradients(
-    times: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, scales: np.ndarray, tolerance: float
+    times: Callable[[np.ndarray], np.ndarray],
+    goal: np.ndarray,
+    scales: np.ndarray,
+    tolerance: float,
 ) -> np.ndarray:
     """Solve many systems along the first axis. Each stops on its own, so none affects another."""
     solution, residual, heading = np.zeros_like(goal), goal, scales * goal
@@ -127,7 +132,7 @@ def _conjugate_gradients(
 def _feature_sums(
     examples: DataFrame, figures: Callable[..., np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """For each feature and fit, the sum over that fit's examples of the feature times ``figures``."""
+    """For each feature and fit, the sum of the feature times ``figures`` over its examples."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)

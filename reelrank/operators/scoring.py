@@ -17,7 +17,8 @@ def with_predictions(model: FactorModel, rows: DataFrame) -> DataFrame:
     Every row is kept, and further columns of the factor tables come along.
     """
     users, movies = _vector_tables(model)
-    return _scored(rows, lookup(rows, (users, "user_id"), (movies, "item_id"), how="left"), model.rank)
+    with_vectors = lookup(rows, (users, "user_id"), (movies, "item_id"), how="left")
+    return _scored(rows, with_vectors, model.rank)
 
 
 class BatchScorer:

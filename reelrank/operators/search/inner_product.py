@@ -86,11 +86,11 @@ def top_inner_products_among(
     """
     n_candidates, size = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
     if n_candidates * (size or 0) > limits.broadcast_values:
-        relevant = materialize(lookup(excluded, (candidates.select("candidate_id"), "candidate_id")))
+        relevant = materialize(lookup(excluded, (candidates[["candidate_id"]], "candidate_id")))
         return [top_inner_products(queries, part, k, relevant, limits=limits) for part in subsets]
     askers = _with_exclusions(queries, candidates.select("candidate_id"), excluded)
     return [
-        passes.search_broadcast(askers, Block(part), k) if part.num_rows else passes.no_hits(queries)
+        passes.search_broadcast(askers, Block(part), k) if len(part) else passes.no_hits(queries)
         for part in (subset.toArrow() for subset in subsets)
     ]
 

@@ -113,7 +113,7 @@ def publish_dataset_release(
 ) -> DataFrame:
     """Publish all tables as six ordered CSV files with anonymous users, and read them back.
 
-    Whoever knows ``salt`` and the old ids can undo the renumbering, so choose one and keep it secret.
+    Whoever knows ``salt`` and the old ids can undo the renumbering, so choose a secret one.
     """
     tables = public_release.release_tables(Dataset(spark, data_dir), salt)
     folder = public_release.write_release(tables, f"{output_folder(spark, out_dir)}/dataset")

@@ -84,7 +84,8 @@ def read_records(spark: SparkSession, folder: str, layouts: Sequence[CsvLayout])
             _record([fields[name] for name in fields.columns]).alias("line"),
         )
 
-    lines = with_positions(reduce(DataFrame.union, map(read, layouts)), "file_name", ["part", "row"])
+    lines = reduce(DataFrame.union, map(read, layouts))
+    lines = with_positions(lines, "file_name", ["part", "row"])
     return lines.where("position > 1").selectExpr("file_name", "position - 1 AS line_no", "line")
 
 

@@ -100,16 +100,17 @@ class ProfileProgress(Consumer):
         self._counts = RunningTable(spark, f"{folder}/movie_counts", schema, sum_per(["user_id"]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        rated = counted_ratings(stream).select(*PAIR, "arrived_at")
+        """Every rating, and one more row without a time for each pair that is new."""
+        rated = counted_ratings(stream).select(*PAIR, "arrived_at").dropna()
         new_pairs = without_local_copies(rated.select(PAIR)).dropDuplicates()
         return rated.unionByName(new_pairs, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_new = F.count_if(F.col("arrived_at").isNull()).alias("n_movies")
-        pairs = materialize(batch.groupBy(PAIR).agg(F.min("arrived_at").alias("arrived_at"), is_new))
-        pairs = self._known.join(pairs).where("known IS NULL")
+        pairs = batch.groupBy(PAIR).agg(F.min("arrived_at").alias("arrived_at"), is_new)
+        pairs = self._known.join(materialize(pairs)).where("known IS NULL")
         self._firsts.add(self._earliest(pairs), batch_id)
-        self._counts.add(pairs.groupBy("user_id").agg(F.sum("n_movies").alias("n_movies")), batch_id)
+        self._counts.add(sum_per(["user_id"])(pairs.select("user_id", "n_movies")), batch_id)
 
     def result(self) -> DataFrame:
         """Per new user: distinct movies, the first arrival, and the one that made them ready."""

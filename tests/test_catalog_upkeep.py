@@ -33,11 +33,13 @@ def test_the_parts_of_a_file_join_up_to_its_header_and_its_records(spark, datase
     # A made-up salt.
     salt = "only-for-this-test"
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        records = publish_dataset_release(spark, datasets["odd"], str(tmp_path), salt=salt).collect()
+        records = publish_dataset_release(spark, datasets["odd"], str(tmp_path), salt=salt)
     folder = Path(version_path(spark, f"{tmp_path}/dataset"))
     for layout in (csv_files.RATINGS_CSV, csv_files.MOVIES_CSV, csv_files.TAGS_CSV):
         parts = sorted((folder / layout.file_name).glob("part-*"))
-        lines = [row.line for row in sorted(records) if row.file_name == layout.file_name]
+        lines = [row.line for row in sorted(records.collect()) if row.file_name == layout.file_name]
         assert len(parts) > 1
-        assert b"".join(map(Path.read_bytes, parts)).decode() == "\n".join([layout.header, *lines, ""])
-    assert not any(salt.encode() in path.read_bytes() for path in folder.rglob("*") if path.is_file())
+        joined = b"".join(map(Path.read_bytes, parts)).decode()
+        assert joined == "\n".join([layout.header, *lines, ""])
+    written = filter(Path.is_file, folder.rglob("*"))
+    assert not any(salt.encode() in path.read_bytes() for path in written)

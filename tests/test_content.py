@@ -21,7 +21,8 @@ def test_each_prediction_is_that_of_a_fit_without_the_rows_fold(spark):
     rng = np.random.default_rng(0)
     features, targets = rng.random((30, 5)) * (rng.random((30, 5)) < 0.6), rng.random((30, 2))
     entries = [(*place, value) for place, value in np.ndenumerate(features)]
-    vectors, size = sparse_rows(local_table(spark, entries, "item_id INT, feature INT, value DOUBLE"))
+    entries = local_table(spark, entries, "item_id INT, feature INT, value DOUBLE")
+    vectors, size = sparse_rows(entries)
     labels = local_table(spark, enumerate(targets.tolist()), "item_id INT, targets ARRAY<DOUBLE>")
     examples = with_folds(vectors.join(labels, "item_id"), F.col("item_id") < 25)
     estimate = fit_ridge(examples, size, 2, penalty=0.5, tolerance=1e-9).predict_unseen()
@@ -71,7 +72,8 @@ def test_the_jobs_on_tag_relevance_take_20_000_tags(spark, tmp_path):
         return all_jobs()[job](spark, folder, **options).selectExpr(*columns)
 
     profiles = dict(enumerate(relevance))
-    assert_same_rows(run("genome_similar_movies", "*"), best_lists(profiles, profiles, 15, cosine=True))
+    nearest = best_lists(profiles, profiles, 15, cosine=True)
+    assert_same_rows(run("genome_similar_movies", "*"), nearest)
     tastes = run("user_taste_tags", "position", "tag_id").distinct()
     assert_same_rows(tastes, [(n, n_tags - n) for n in range(1, 6)])
     is_odd = [(n, n % 2 == 1) for n in movies]

@@ -98,7 +98,7 @@ def test_from_csv_files_to_a_list_served_from_the_saved_model(spark, datasets, t
 
     def movies(table):
         rows = read_table(spark, f"{tmp_path}/{table}").orderBy("position").collect()
-        return [(row.item_id, row.title, row.prediction) for row in rows if row.item_id not in (117, 203)]
+        return [(r.item_id, r.title, r.prediction) for r in rows if r.item_id not in (117, 203)]
 
     assert movies("served/result")[:15] == movies("run/result") and len(movies("run/result")) == 15
 

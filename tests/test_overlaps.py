@@ -39,7 +39,8 @@ def test_movies_linked_only_by_users_who_rate_everything(spark, tmp_path):
 def test_a_hundred_users_who_rate_most_movies(spark, tmp_path):
     rng = np.random.default_rng(0)
     chances = np.append(np.full(100, 0.8), np.full(900, 0.04))[:, None] + 2 / np.arange(2, 122)
-    rows = [(*pair, rng.integers(1, 11) / 2, 0) for pair in np.argwhere(rng.random((1000, 120)) < chances)]
+    pairs = np.argwhere(rng.random((1000, 120)) < chances)
+    rows = [(*pair, rng.integers(1, 11) / 2, 0) for pair in pairs]
     new = [(-1 - user, *rest, 0) for user, *rest in rows if user % 40 == 0]
     data = Dataset(spark, write_dataset(tmp_path, ratings=rows, new_ratings=new))
     found = co_rated_movies(data.history, limits=OverlapLimits(50, 60_000))

@@ -96,7 +96,8 @@ def test_a_small_batch_neither_measures_nor_shuffles_a_large_model(spark, monkey
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 2000)
     scorer = BatchScorer(model)
     small, large = (
-        spark.range(n).selectExpr("nullif(id, 3) AS user_id", "9000 * id AS item_id") for n in (20, 999)
+        spark.range(n).selectExpr("nullif(id, 3) AS user_id", "9000 * id AS item_id")
+        for n in (20, 999)
     )
     with settings(spark, NO_BROADCAST):
         with monkeypatch.context() as patch:

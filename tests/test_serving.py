@@ -53,7 +53,7 @@ def test_the_filters_of_one_users_list_work_alone_and_together(spark, datasets,
     assert_same_rows(found, brute_force.best_lists(user, pool, 15, rated))
 
 
-def test_the_better_model_becomes_current_only_when_the_run_ends(spark, datasets, tmp_path, monkeypatch):
+def test_the_better_model_is_current_only_once_the_run_ends(spark, datasets, tmp_path, monkeypatch):
     folder, out = datasets["sf0.01"], str(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(jobs, "compare_models", lambda *_: 1 / 0)
