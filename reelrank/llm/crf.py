@@ -1,10 +1,10 @@
 """Forward-backward and training for a linear-chain conditional random field.
 
 See Sutton and McCallum, "An Introduction to Conditional Random Fields" (2012). Chains are given
-end to end with their lengths, and all of them advance together, one position at a time.
+end to end with their lengths. That stream is cut into lanes of equal length that advance together,
+so one chain of a million words costs no more than many short ones.
 """
 
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +12,7 @@ import numpy as np
 from reelrank.functions.matrices import ranges
 from reelrank.llm.texts import offsets_of
 
+_LANE = 256
 _ITERATIONS = 40
 _LEARNING_RATE = 0.3
 _L2_PENALTY = 1.0
@@ -32,8 +33,8 @@ class Features(NamedTuple):
 
 def marginals(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The probability of each label at each position, given the whole of its chain."""
-    forward, backward, _ = _forward_backward(scores, transitions, lengths)
-    return _normalised(forward * backward)
+    from_left, potentials, from_right = _forward_backward(scores, transitions, lengths)
+    return _normalised(from_left * potentials * from_right)
 
 
 def train(
@@ -47,14 +48,15 @@ def train(
     squares = [np.ones_like(weights), np.ones_like(transitions)]
     for _ in range(_ITERATIONS):
         scores = features.scores(weights)[words]
-        forward, backward, potentials = _forward_backward(scores, transitions, lengths)
-        errors = truth - _normalised(forward * backward)
-        by_word = [np.bincount(words, error, features.n_words) for error in errors.T]
-        by_feature = [np.bincount(features.features, e[features.words], n_features) for e in by_word]
-
-        before, after = forward[followers - 1], (potentials * backward)[followers]
-        moves = np.exp(transitions)
-        expected = (before / ((before @ moves) * after).sum(axis=1, keepdims=True)).T @ after * moves
+        from_left, potentials, from_right = _forward_backward(scores, transitions, lengths)
+        errors = truth - _normalised(from_left * potentials * from_right)
+        by_word = [np.bincount(words, error)[features.words] for error in errors.T]
+        by_feature = [np.bincount(features.features, error, n_features) for error in by_word]
+
+        before, moves = (from_left * potentials)[followers - 1], np.exp(transitions)
+        after = (potentials * from_right)[followers]
+        totals = ((before @ moves) * after).sum(axis=1, keepdims=True)
+        expected = (before / totals).T @ after * moves
         by_move = truth[followers - 1].T @ truth[followers] - expected
         for values, slope, square in zip([weights, transitions], [by_feature, by_move], squares):
             gradient = slope - _L2_PENALTY * values
@@ -66,25 +68,36 @@ def train(
 def _forward_backward(
     scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The scaled forward and backward messages and the potentials of each position."""
+    """For each position: the forward message, its own potentials, and the backward message."""
     potentials, moves = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(transitions)
-    # With the longest chains first, those that reach a step are a prefix of those at the last.
-    widths = len(lengths) - np.bincount(lengths, minlength=1).cumsum()[:-1]
-    starts = offsets_of(lengths)[np.argsort(-lengths)]
-    by_step = starts[ranges(np.zeros_like(widths), widths)] + np.arange(len(widths)).repeat(widths)
-    steps = list(pairwise(pairwise(offsets_of(widths).tolist())))
-
-    emitted = potentials.take(by_step, axis=0)
-    forward, backward = emitted.copy(), np.ones_like(emitted)
-    for (last, _), (start, end) in steps:
-        reached = forward[last : last + end - start] @ moves
-        forward[start:end] = _normalised(reached * emitted[start:end])
-    for (last, _), (start, end) in reversed(steps):
-        ahead = emitted[start:end] * backward[start:end]
-        backward[last : last + end - start] = _normalised(ahead @ moves.T)
-    by_chain = np.empty_like(by_step)
-    by_chain[by_step] = np.arange(len(by_step))
-    return forward.take(by_chain, axis=0), backward.take(by_chain, axis=0), potentials
+    is_border = np.zeros(len(scores) + 1, bool)
+    is_border[offsets_of(lengths)] = True
+    forward = _messages(potentials, moves, is_border[:-1])
+    backward = _messages(potentials[::-1], moves.T, is_border[:0:-1])[::-1]
+    return forward, potentials, backward
+
+
+def _messages(potentials: np.ndarray, moves: np.ndarray, begins_chain: np.ndarray) -> np.ndarray:
+    """What each position is told by all those before it in its chain, up to a factor.
+
+    A lane starts from what the lane before it ended with in the last sweep. Sweeps are repeated
+    until that no longer changes, which is the sequential result. Since a chain forgets its start
+    within a lane, two are nearly always enough.
+    """
+    n_lanes, n_labels = -(-len(potentials) // _LANE), len(moves)
+    places = np.arange(_LANE)[:, None] + _LANE * np.arange(n_lanes)
+    lanes = potentials.take(places, axis=0, mode="clip")
+    restarts = begins_chain.take(places, mode="clip")
+    told, entering = np.empty_like(lanes), np.ones((n_lanes, n_labels))
+    while True:
+        message = entering
+        for step in range(_LANE):
+            told[step] = message
+            told[step, restarts[step]] = 1
+            message = _normalised((told[step] * lanes[step]) @ moves)
+        before, entering = entering, np.roll(message, 1, axis=0)
+        if np.allclose(entering, before, rtol=1e-12, atol=0):
+            return told.swapaxes(0, 1).reshape(-1, n_labels)[: len(potentials)]
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:

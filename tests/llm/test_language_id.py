@@ -32,7 +32,9 @@ def tags(spark, tagger, texts):
     return [found for _, found in sorted(rows.collect())]
 
 
-def test_forward_backward_equals_the_sum_over_all_labellings():
+@pytest.mark.parametrize("lane", [1, 2, 256])
+def test_forward_backward_equals_the_sum_over_all_labellings(monkeypatch, lane):
+    monkeypatch.setattr(crf, "_LANE", lane)
     chance, lengths = np.random.default_rng(0), np.array([3, 0, 1, 5, 3])
     scores, transitions = chance.normal(size=(12, 3)) * 3, chance.normal(size=(3, 3))
     expected = []
