@@ -21,6 +21,8 @@ SLICE_ROWS = 100_000
 # A lookup copies one row per slice, so it can afford many.
 LOOKUP_SLICE_ROWS = 10_000
 MAX_BROADCAST_BYTES = 64 * 2**20
+# What a broadcast hash table spends on a row beyond its values: headers, a copy of the key, a slot.
+_ROW_OVERHEAD = 64
 
 
 class HotKeys:
@@ -92,7 +94,7 @@ class LookupTable:
 
     def __init__(self, table: DataFrame, key: str) -> None:
         self._table, self._key = table, key
-        size = _row_bytes(table.schema)
+        size = f"{_ROW_OVERHEAD} + {_row_bytes(table.schema)}"
         total, largest = table.selectExpr(f"sum({size})", f"max({size})").first()
         self._bytes, self._largest_row = total or 0, largest or 0
 
@@ -118,8 +120,8 @@ def thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Scan a table and say whether its values take at most ``MAX_BROADCAST_BYTES``."""
-    size = table.selectExpr(f"sum({_row_bytes(table.schema)})").first()[0]
+    """Scan a table and say whether its rows take at most ``MAX_BROADCAST_BYTES``."""
+    size = table.selectExpr(f"sum({_ROW_OVERHEAD} + {_row_bytes(table.schema)})").first()[0]
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
