@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.hashing import hash_bucket
 from reelrank.functions.matrices import ranges, to_lists, to_numpy
 from reelrank.llm import crf
-from reelrank.llm.tables import stored
+from reelrank.llm.tables import row_key, stored
 from reelrank.llm.texts import mixed, offsets_of, slices, split_words, to_bytes
+from reelrank.operators.skew import lookup
 
 UNDETERMINED = "und"
 MAX_PASSAGES = 8_000
@@ -144,7 +145,10 @@ def keep_identified(
     """
     if not tagger.languages or min_score <= 0:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    return documents.where(tagger.tag(F.col("text"))["score"] >= min_score)
+    rejected = documents.where(tagger.tag(F.col("text"))["score"] < min_score)
+    rejected = stored(rejected.select(row_key(), F.lit(True).alias("rejected")).distinct())
+    rows = documents.select(row_key(), F.struct("*").alias("row"))
+    return lookup(rows, (rejected, "row_key"), how="left").where("rejected IS NULL").select("row.*")
 
 
 def _word_forms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

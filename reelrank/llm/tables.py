@@ -17,18 +17,23 @@ LARGE_ROWS = {
     "parquet.enable.dictionary": False,
 }
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a table is stored. Shuffle files go as soon as the table has made them needless,
+# and long texts reach Python in batches that stay small, in its memory and off the JVM's heap.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+}
 
 
 def stored(rows: DataFrame, **parquet_options: object) -> DataFrame:
-    """``materialize``, and at once free the shuffle files that the table has made needless."""
-    with _releasing_shuffles(rows.sparkSession):
+    """``materialize``, sparing disk and memory."""
+    with _frugal(rows.sparkSession):
         return materialize(rows, **parquet_options)
 
 
 def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """``ranking.numbered``, likewise freeing its shuffle files."""
-    with _releasing_shuffles(rows.sparkSession):
+    """``ranking.numbered``, sparing disk and memory."""
+    with _frugal(rows.sparkSession):
         return ranking.numbered(rows, *order)
 
 
@@ -68,10 +73,12 @@ def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _frugal(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
     try:
+        for key, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -31,6 +31,8 @@ def slices(
     for batch in batches:
         for start, end in even_runs(to_numpy(pc.binary_length(batch[column])), limit):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and would otherwise keep what the batch needed at its peak.
+        pa.default_memory_pool().release_unused()
 
 
 def to_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
