@@ -6,17 +6,22 @@ first stage; of rows repeated exactly one stays; a null in another column remove
 empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.cli import main
 from reelrank.llm import packing, secret_scan
 from reelrank.llm.exact_dedup import exact_duplicates
 from reelrank.llm.language_id import keep_identified, train_tagger
 from reelrank.llm.secret_examples import starter_findings
 from reelrank.llm.simhash import near_duplicates
-from reelrank.llm.tables import keep_rows, stored
+from reelrank.llm.tables import keep_rows
 from reelrank.llm.word_cache import tokenizer_file
-from reelrank.sources.scratch import discard
+from reelrank.sources.files import fingerprint
+from reelrank.sources.scratch import output_folder, scratch_scope
+from reelrank.sources.tables import publish_once
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +60,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing the result of each as Parquet for the next."""
-    source = docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        previous, docs = docs, stored(stage(spark, docs, sf_dir))
-        if previous is not source:
-            discard(previous)
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, publishing each result as ``<out_dir>/<stage>``.
+
+    Run again with the same ``out_dir`` and documents, it takes up the stages that are missing.
+    """
+    out, source = output_folder(spark, out_dir), f"{sf_dir}/documents.parquet"
+    docs, label = spark.read.parquet(source), fingerprint(spark, [source])
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = publish_once(spark, f"{out}/{name}", label, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

@@ -2,7 +2,8 @@
 
 Sentencepiece merges characters by highest score, and byte-level BPE merges bytes by lowest rank. So
 each byte is given a character of its own, each piece minus its rank as the score, and all
-normalisation is turned off. The ids are those that the tiktoken library gives.
+normalisation is turned off. The ids are those that the tiktoken library gives, unless a text has
+letters so new that only one of the two knows them as letters.
 """
 
 import base64
@@ -139,4 +140,5 @@ def _field(number: int, value: int | float | bytes) -> bytes:
 
 
 def _varint(number: int) -> bytes:
-    return bytes([number]) if number < 0x80 else bytes([number & 0x7F | 0x80]) + _varint(number >> 7)
+    rest, low = divmod(number, 0x80)
+    return bytes([low | 0x80]) + _varint(rest) if rest else bytes([low])

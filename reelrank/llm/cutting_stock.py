@@ -37,7 +37,7 @@ def size_classes(histogram: np.ndarray, max_classes: int) -> tuple[np.ndarray, n
 
 
 def integer_patterns(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> list[Pattern]:
-    """Patterns that meet the demands exactly: round the relaxation, and solve again for the rest."""
+    """Patterns that meet the demands exactly: round the relaxation, then solve for the rest."""
     patterns: list[Pattern] = []
     left = demands.astype(np.int64)
     while (wanted := np.flatnonzero(left)).size:

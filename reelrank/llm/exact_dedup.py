@@ -90,7 +90,8 @@ def _verdicts(rows: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
     claims = _members(groups, index).join(groups, "digest")
     claims = stored(claims.where("group_size > 1 OR NOT first_id <=> winner")["digest", "winner"])
     confirmed = claims.join(_refuted(claims, rows, texts), "digest", "left_anti")
-    repeated = groups.join(confirmed, "digest", "left").where("group_size > 1 OR winner IS NOT NULL")
+    repeated = groups.join(confirmed, "digest", "left")
+    repeated = repeated.where("group_size > 1 OR winner IS NOT NULL")
 
     keep_id = F.coalesce("winner", "first_id", "doc_id")
     is_first = F.col("serial") == F.coalesce("first_serial", "serial")
@@ -107,7 +108,8 @@ def _verdicts(rows: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
 def _members(groups: DataFrame, index: DataFrame) -> DataFrame:
     """``(digest, winner)`` for the digests that the index holds."""
     n_shards = index.agg(F.max("n_shards")).first()[0] or 1
-    asked = by_tile(groups.select("digest", hash_bucket(n_shards, "digest").alias("tile")), n_shards)
+    tile = hash_bucket(n_shards, "digest").alias("tile")
+    asked = by_tile(groups.select("digest", tile), n_shards)
     return asked.cogroup(by_tile(index, n_shards)).applyInArrow(
         _probe_shard, "digest BINARY, winner BIGINT"
     )

@@ -112,7 +112,9 @@ class LanguageTagger:
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "spans"])
 
 
-def train_tagger(labelled: DataFrame, max_passages: int = MAX_PASSAGES, seed: int = 0) -> LanguageTagger:
+def train_tagger(
+    labelled: DataFrame, max_passages: int = MAX_PASSAGES, seed: int = 0
+) -> LanguageTagger:
     """Learn from ``text`` and ``lang``; rows without a language or a letter are not used.
 
     The model is fitted on a sample of at most ``max_passages`` passages of up to ten words, drawn
@@ -125,10 +127,8 @@ def train_tagger(labelled: DataFrame, max_passages: int = MAX_PASSAGES, seed: in
         return tagger
     forms, words, n_words = _word_forms(passages["text"].combine_chunks())
     labels = to_numpy(pc.index_in(passages["lang"], pa.array(languages))).repeat(n_words)
-    lexicons = [
-        forms.filter(np.bincount(words[labels == label], minlength=len(forms)) >= _LEXICON_MIN_COUNT)
-        for label in range(len(languages))
-    ]
+    uses = [np.bincount(words[labels == n], minlength=len(forms)) for n in range(len(languages))]
+    lexicons = [forms.filter(counts >= _LEXICON_MIN_COUNT) for counts in uses]
     tagger = replace(tagger, lexicons=lexicons)
     chains = np.add.reduceat(n_words, np.arange(0, len(n_words), _PASSAGES_PER_CHAIN))
     n_features = _HASHED_FEATURES + len(languages)
@@ -152,7 +152,7 @@ def keep_identified(
 
 
 def _word_forms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words as lower-case letters, each word's place among them, and words per text."""
+    """The distinct words as lower-case letters, each word's place among them, words per text."""
     words, n_words = split_words(texts)
     typed = words.dictionary_encode()
     letters = pc.replace_substring_regex(typed.dictionary, r"[^\p{L}\p{M}]+", "")

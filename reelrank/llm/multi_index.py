@@ -36,7 +36,7 @@ _SAMPLE_ROWS_PER_CENTROID = 64
 _KMEANS_ITERATIONS = 12
 _ROWS_AT_ONCE = 512
 _TILE_QUERIES = 8192
-# A first pass over this share of a query's cells finds a score below which nothing need be reported.
+# A first pass over this share of a query's cells finds a score that later hits must reach.
 _FIRST_PASS_SHARE = 1 / 32
 _FOUND = "query_id BIGINT, vec_id BIGINT, cell BIGINT, score DOUBLE"
 
@@ -45,7 +45,7 @@ Codebooks = list[np.ndarray]
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Two codebooks, and all ``entries`` with their cell. A task takes one tile of adjacent cells."""
+    """Two codebooks, and all ``entries`` with their cell. A task takes a tile of adjacent cells."""
 
     codebooks: Codebooks
     entries: DataFrame
@@ -89,7 +89,8 @@ def build_index(
         return pa.array(first * len(codebooks[1]) + second)
 
     tile_cells = math.ceil(math.prod(map(len, codebooks)) * tile_rows / n_rows)
-    entries = vectors.withColumns({"cell": cell_of("vector"), "serial": F.monotonically_increasing_id()})
+    serial = F.monotonically_increasing_id()
+    entries = vectors.withColumns({"cell": cell_of("vector"), "serial": serial})
     entries = stored(entries).withColumn("tile", F.expr(f"cell DIV {tile_cells}"))
     return MultiIndex(codebooks, entries, tile_cells, HotKeys(entries, "tile", 2 * tile_rows))
 
@@ -103,8 +104,8 @@ def search(
     query's own id is no candidate. A query goes on to further cells until it has ``k`` entries or
     has seen all. Of queries with one id, the least vector counts; repeated entries each count.
     """
-    queries = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
-    queries = stored(queries)
+    by_id = queries.groupBy(F.col("vec_id").alias("query_id"))
+    queries = stored(by_id.agg(F.min("vector").alias("vector")))
     wanted = cells_for_recall(index, queries, k, recall)
     pending, best = queries.withColumn("floor", F.lit(-math.inf)), None
     visited, depth = 0, math.ceil(wanted * _FIRST_PASS_SHARE)
@@ -113,7 +114,7 @@ def search(
         found = _rerank(index, requests, k)
         best = stored(_best(found if best is None else found.union(best.drop("position")), k))
         discard(requests)
-        floors = best.where(F.col("position") == k).select("query_id", F.col("score").alias("floor"))
+        floors = best.where(F.col("position") == k).selectExpr("query_id", "score AS floor")
         pending = queries.join(floors, "query_id", "left")
         pending = pending if depth < wanted else pending.where("floor IS NULL")
         pending = stored(pending.fillna(-math.inf, "floor"))
@@ -184,10 +185,9 @@ def _traverse(index: MultiIndex, queries: DataFrame, start: int, end: int) -> Da
 
 def _rerank(index: MultiIndex, requests: DataFrame, k: int) -> DataFrame:
     """Tiles with many entries are split, and so are those with many requests."""
-    entries, requests = index.crowded.split(index.entries, "serial"), index.crowded.replicate(requests)
     part = F.struct(*index.crowded.join_keys).alias("part")
-    entries = entries.select(part, "vec_id", "cell", "vector")
-    requests = requests.select(part, "query_id", "vector", "floor", "cells")
+    entries = index.crowded.split(index.entries, "serial").select(part, "vec_id", "cell", "vector")
+    requests = index.crowded.replicate(requests)[part, "query_id", "vector", "floor", "cells"]
     busy = HotKeys(requests, "part", _TILE_QUERIES)
     asked, held = (
         spread(rows.toDF(*rows.columns), busy.join_keys).groupBy(busy.join_keys)

@@ -2,7 +2,7 @@
 
 A corpus has about one n-gram for each word, and as a Spark row each would take ten times the five
 bytes that it needs. So a task combines its rows by key, and sends those that go to one shard as a
-single binary value. Since a key leaves a block only once, a hot key is no heavier than a common one.
+single binary value. A key leaves a block only once, so the hottest is no heavier than a common one.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -60,7 +60,8 @@ class PackedTable:
 
         def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
             held = unpack(shard["rows"], key_width + value_width)
-            codes, _ = _numbered(np.vstack([held[:, :key_width], unpack(requests["rows"], key_width)]))
+            asked = unpack(requests["rows"], key_width)
+            codes, _ = _numbered(np.vstack([held[:, :key_width], asked]))
             values = np.vstack([held[:, key_width:], np.zeros(value_width, np.int64)])
             found = values.take(codes[len(held) :], axis=0, mode="clip")
             packed = pack(found, offsets_of(to_numpy(requests["n"])))
@@ -70,9 +71,8 @@ class PackedTable:
             f"int(tile * {copies} + pmod(hash(block), {copies})) AS tile",
             *["tile AS shard", "block", "n", "rows"],
         )
-        shards = self.shards.selectExpr(
-            f"explode(sequence(int(block * {copies}), int((block + 1) * {copies} - 1))) AS tile", "rows"
-        )
+        tiles = f"sequence(int(block * {copies}), int((block + 1) * {copies} - 1))"
+        shards = self.shards.selectExpr(f"explode({tiles}) AS tile", "rows")
         pairs = by_tile(requests, n_shards * copies).cogroup(by_tile(shards, n_shards * copies))
         return pairs.applyInArrow(answer, "block BIGINT, shard INT, rows BINARY")
 
@@ -133,7 +133,7 @@ def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
 
 
 def pack(rows: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
-    """A matrix of natural numbers in seven bits a byte, as a binary value between each two bounds."""
+    """A matrix of natural numbers in seven bits a byte, cut into binary values at the bounds."""
     values = rows.ravel()
     sizes = np.ones(len(values), np.uint8)
     for shift in range(7, int(values.max(initial=0)).bit_length(), 7):

@@ -57,7 +57,8 @@ class Packing:
         ``ids`` is padded to the capacity, unless the number of tokens is a power of two.
         """
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-        rows = self.spans("ids").groupBy("sequence_id").agg(parts, F.sum("length").alias("n_tokens"))
+        rows = self.spans("ids").groupBy("sequence_id")
+        rows = rows.agg(parts, F.sum("length").alias("n_tokens"))
         n_tokens = F.col("n_tokens")
         size = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(self.capacity).cast("int")
         ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))

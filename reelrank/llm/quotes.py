@@ -32,8 +32,8 @@ def link_messages(messages: DataFrame) -> DataFrame:
     A passage belongs to the first message of the conversation that has it unquoted, and a quote
     level to the earlier message that owns most of its words, the latest on a tie. A message replies
     to its outermost level that has an owner. Failing that, a nested quote in a later message may
-    show what it answered; otherwise it replies to the turn before it. ``position`` puts each message
-    before its replies, and those in the order of their turns.
+    show what it answered; otherwise it replies to the turn before it. ``position`` puts each
+    message before its replies, and those in the order of their turns.
 
     Rows repeated exactly are one message. Messages with a null ``conv_id`` form one conversation, a
     null turn comes last, and equal turns go by role and then by a hash of the text. Quotes are
@@ -48,12 +48,15 @@ def link_messages(messages: DataFrame) -> DataFrame:
         return pa.array(parsed, pa.struct({"text": pa.string(), "passages": pa.list_(_PASSAGE)}))
 
     rows = rows.withColumn("parsed", parse(F.make_valid_utf8("text")))
-    rows = stored(rows.select("number", F.struct("conv_id").alias("conv"), "turn", "role", "parsed.*"))
+    # As a struct, a null id joins like any other.
+    conv = F.struct("conv_id").alias("conv")
+    rows = stored(rows.select("number", conv, "turn", "role", "parsed.*"))
     threads = rows.groupBy("conv").agg(F.min("number").alias("root"), F.count("*").alias("size"))
     tree = lookup(rows.select("number", "conv"), (stored(threads), "conv"))
     tree = tree.join(_quoted_parents(rows), "number", "left")
     previous = F.when(F.col("number") > F.col("root"), F.col("number") - 1)
-    tree = stored(tree.select("number", "size", "quoted", F.coalesce("quoted", previous).alias("parent")))
+    parent = F.coalesce("quoted", previous).alias("parent")
+    tree = stored(tree.select("number", "size", "quoted", parent))
 
     turns = rows.selectExpr("number AS parent", "turn AS reply_to")
     places = lookup(tree, (turns, "parent"), how="left").join(_depth_first(tree), "number")
@@ -77,7 +80,7 @@ def conversations(linked: DataFrame, part_messages: int = PART_MESSAGES) -> Data
 
 
 def parse_quotes(text: str) -> tuple[str, list[tuple[int, int, int]]]:
-    """A message's own text, and the ``(level, hash, n_words)`` of its passages; its own are level 0.
+    """A message's own text, and each passage's ``(level, hash, n_words)``; its own are level 0.
 
     A line that introduces a quote ("Ana wrote:") goes with it, and fenced code holds no quotes.
     """
@@ -117,7 +120,8 @@ def _quoted_parents(rows: DataFrame) -> DataFrame:
     votes = matches.where("owner < number").groupBy("number", "level", "owner").sum("n_words")
     winner = F.max(F.struct("sum(n_words)", "owner"))["owner"].alias("owner")
     levels = votes.groupBy("number", "level").agg(winner)
-    answer = F.coalesce(F.lag("owner").over(Window.partitionBy("number").orderBy("level")), "number")
+    inwards = Window.partitionBy("number").orderBy("level")
+    answer = F.coalesce(F.lag("owner").over(inwards), "number")
     links = levels.withColumn("answer", answer).where("owner < answer")
     # A message's own quote comes before any later message's account of it.
     first_account = F.min_by("owner", F.struct("number", "level")).alias("quoted")
@@ -130,7 +134,8 @@ def _depth_first(tree: DataFrame) -> DataFrame:
     The walk enters message n at step 2n and leaves it at step 2n + 1. Every join is one to one, so
     no task holds a whole conversation, and one of n messages is done after log n passes.
     """
-    replies = numbered(tree.where("parent IS NOT NULL").selectExpr("parent", "number AS id"), "parent", "id")
+    replies = tree.where("parent IS NOT NULL").selectExpr("parent", "number AS id")
+    replies = numbered(replies, "parent", "id")
     elder = replies.selectExpr("parent", "number + 1 AS number", "id AS elder")
     elder = replies.join(elder, ["parent", "number"]).selectExpr("id AS number", "elder")
     youngest = replies.groupBy(F.col("parent").alias("number")).agg(F.max("id").alias("youngest"))

@@ -60,7 +60,8 @@ def starter_findings(spark: SparkSession, n_findings: int = 6_000) -> DataFrame:
         draw.text(f"{_ALPHANUMERIC}!#%@", 8, 20), draw.text(ascii_lowercase + digits, 8, 24)
     )
     access_key = draw.either(
-        draw.text(ascii_uppercase + digits, 16, 16, "AKIA"), draw.text(ascii_uppercase, 16, 16, "AKIA")
+        draw.text(ascii_uppercase + digits, 16, 16, "AKIA"),
+        draw.text(ascii_uppercase, 16, 16, "AKIA"),
     )
     branded = draw.either(
         access_key,
@@ -75,9 +76,10 @@ def starter_findings(spark: SparkSession, n_findings: int = 6_000) -> DataFrame:
     name = draw.either(
         F.replace(phrase, F.lit(" "), draw.word(["", "_", "-", "/", "."])),
         F.replace(F.initcap(phrase), F.lit(" ")),
-        F.concat(F.replace(phrase, F.lit(" "), draw.word(["/", "-"])), draw.text(digits, 1, 6, "/")),
+        F.replace(F.concat(phrase, draw.text(digits, 1, 6, "/")), F.lit(" "), draw.word([*"/-"])),
     )
-    foreign = draw.either(draw.text(ascii_lowercase, 16, 30), draw.text("aaeeeioudhlnrrsstt", 16, 30))
+    sayable = draw.text("aaeeeioudhlnrrsstt", 16, 30)
+    foreign = draw.either(draw.text(ascii_lowercase, 16, 30), sayable)
     long_word = draw.either(name, F.upper(name), foreign, F.initcap(foreign), F.upper(foreign))
     stand_in = F.concat_ws("_", draw.word(PLACEHOLDERS), draw.several(DICTIONARY, 0, 2))
     placeholder = draw.either(
@@ -110,7 +112,8 @@ def starter_findings(spark: SparkSession, n_findings: int = 6_000) -> DataFrame:
     settings = draw.word([".env", "config/production.yml", "deploy/settings.py", "id.pem"])
     samples = draw.word(["README.md", "docs/setup.md", "package-lock.json", "tests/fixtures.py"])
     other = draw.word(["", "", "src/main.py", "web", "notes.txt"])
-    path = draw.either(other, other, settings, samples, F.when(F.col("is_secret"), settings).otherwise(samples))
+    typical = F.when(F.col("is_secret"), settings).otherwise(samples)
+    path = draw.either(other, other, settings, samples, typical)
     after = F.concat(F.lit(" "), F.array_join(draw.several(DICTIONARY, 0, 5), " "))
     rows = spark.range(n_findings, numPartitions=1).select("id", F.inline(F.array(finding)))
     return rows.select("before", "candidate", after.alias("after"), path.alias("path"), "is_secret")

@@ -178,12 +178,13 @@ def _running_sums(values: Column) -> Column:
         stride = F.pow(F.lit(2), power).cast("int")
         return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - stride), F.lit(0)))
 
-    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, add_stride)
+    powers = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
+    return F.aggregate(powers, values, add_stride)
 
 
 def _known_format(candidate: Column) -> Column:
-    kinds = [F.when(candidate.rlike(f"^(?:{start})"), kind) for kind, start in words.FORMATS.items()]
-    return F.coalesce(*kinds)
+    formats = words.FORMATS.items()
+    return F.coalesce(*[F.when(candidate.rlike(f"^(?:{start})"), kind) for kind, start in formats])
 
 
 def _features(found: Column, dictionary: Sequence[str]) -> Column:

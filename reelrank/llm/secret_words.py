@@ -34,15 +34,15 @@ FORMATS = {
 # Common words of English prose and of identifiers in code.
 DICTIONARY = tuple("""
     able abstract access account action address admin all and api application array auth base body
-    buffer build cache call change check class client code command common config connection content
-    context control count create current data date default delete description document domain element
-    end entry environment error event exception factory field file filter find first for form from
-    function get group handler header home host http image index info ing input instance inter item
-    key length level library line link list load local log main manager map max ment message method
-    mode model module name nation ness network new node not number object open option order out over
-    package page param parse pass path point port post pre private process product project property
-    provider public query read record remote request resource response result return root run secret
-    security server service session set size source start state status store stream string system
-    table task template text the thread time tion token type update user util value version view with
-    word work write
+    buffer build cache call change check class client code command common config connection
+    content context control count create current data date default delete description document
+    domain element end entry environment error event exception factory field file filter find
+    first for form from function get group handler header home host http image index info ing
+    input instance inter item key length level library line link list load local log main manager
+    map max ment message method mode model module name nation ness network new node not number
+    object open option order out over package page param parse pass path point port post pre
+    private process product project property provider public query read record remote request
+    resource response result return root run secret security server service session set size
+    source start state status store stream string system table task template text the thread time
+    tion token type update user util value version view with word work write
 """.split())

@@ -115,7 +115,8 @@ def hamming_links(
     entries = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
     crowded = HotKeys(entries, "bucket", block_size)
     blocks = spread(crowded.split(entries, "fingerprint"), crowded.join_keys)
-    blocks = stored(blocks.groupBy(crowded.join_keys).agg(F.collect_list("fingerprint").alias("held")))
+    held = F.collect_list("fingerprint").alias("held")
+    blocks = stored(blocks.groupBy(crowded.join_keys).agg(held))
 
     balls = F.array(*[F.lit(np.array(segment.ball())) for segment in segments])
     probes = blocks.select("*", F.explode(balls[F.shiftright("bucket", 32)]).alias("mask"))

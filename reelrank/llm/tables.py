@@ -61,7 +61,7 @@ def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Only the exceptions are joined, so while they can be broadcast no text is shuffled.
     """
-    fates = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    fates = verdicts.groupBy("row_key").agg(F.expr("bool_or(kept) AS kept"), F.expr("count(*) n"))
     exceptions = stored(fates.where("NOT kept OR n > 1").drop("n"))
     rows = documents.select(row_key(), F.struct("*").alias("row"))
     rows = lookup(rows, (exceptions, "row_key"), how="left")

@@ -23,6 +23,7 @@ from reelrank.session import local_table
 
 ALLOW, BLOCK = "allow", "block"
 
+_ENTRY = "STRUCT<size INT, allows BOOLEAN, host STRING, path STRING, verdict STRING>"
 _PARTS = "://([^/?#]*)([^?#]*)([^#]*)"
 # Comments and scripts are matched only to be passed over.
 _TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+)>)"
@@ -71,7 +72,7 @@ def filter_pages(
 
 
 def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add the ``host`` and ``path`` of ``url``, and the longest fitting ``rule`` with its ``verdict``.
+    """Add the ``host`` and ``path`` of ``url``, the longest fitting ``rule`` and its ``verdict``.
 
     Of equally long rules one that allows wins. Each host is looked up by its endings, so the cost
     of a row does not grow with the number of rules.
@@ -83,7 +84,7 @@ def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     result = rows.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
     entry = "struct(length(host || path) AS size, verdict = 'allow' AS allows, host, path, verdict)"
     schema = "verdict STRING, host STRING, path STRING"
-    best = F.lit(None).cast("STRUCT<size INT, allows BOOLEAN, host STRING, path STRING, verdict STRING>")
+    best = F.lit(None).cast(_ENTRY)
     for depth, group in by_depth.items():
         table = local_table(rows.sparkSession, group, schema).groupBy(F.col("host").alias("ending"))
         table = table.agg(F.expr(f"collect_list({entry}) AS rules_{depth}"))
@@ -92,7 +93,8 @@ def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         fitting = F.filter(f"rules_{depth}", lambda rule: F.col("path").startswith(rule["path"]))
         best = F.greatest(best, F.array_max(fitting))
     result = result.withColumn("best", best)
-    return result.selectExpr("row.*", "host", "path", "best.host || best.path AS rule", "best.verdict")
+    name = "best.host || best.path AS rule"
+    return result.selectExpr("row.*", "host", "path", name, "best.verdict")
 
 
 def declared_aliases(pages: DataFrame) -> DataFrame:
@@ -127,7 +129,8 @@ def _blocked_aliases(links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
     members = stored(nodes.join(connected_components(edges), "node"))
     culprits = members.groupBy("component").agg(F.min("blocked").alias("blocked_alias")).dropna()
-    return stored(lookup(members, (stored(culprits), "component")).select("address", "blocked_alias"))
+    tainted = lookup(members, (stored(culprits), "component"))
+    return stored(tainted.select("address", "blocked_alias"))
 
 
 def _url_parts(url: str) -> tuple[Column, Column, Column]:

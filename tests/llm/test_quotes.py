@@ -56,7 +56,8 @@ def test_a_small_thread(spark):
 
 def test_a_long_thread_with_a_much_quoted_message_is_recovered(spark, no_broadcasts):
     chance, own = random.Random(0), [prose(n, 12, 10**6) for n in range(400)]
-    parents = [None] + [chance.choice([0, n - 1, n - 1, chance.randrange(n)]) for n in range(1, 400)]
+    choices = [[0, n - 1, n - 1, chance.randrange(n)] for n in range(1, 400)]
+    parents = [None, *map(chance.choice, choices)]
     texts, replies = [own[0]], defaultdict(list)
     for turn, parent in list(enumerate(parents))[1:]:
         texts.append(f"{quoted(texts[parent])}\n\n{own[turn]}")

@@ -12,7 +12,15 @@ from reelrank.llm import jobs
 from reelrank.llm.simhash import hamming_links, near_duplicates
 from reelrank.llm.tables import keep_rows
 from reelrank.session import local_table
-from tests.llm.corpus import ODD_DOCUMENTS, components, documents, least_id, prose, supplied, words_of
+from tests.llm.corpus import (
+    ODD_DOCUMENTS,
+    components,
+    documents,
+    least_id,
+    prose,
+    supplied,
+    words_of,
+)
 from tests.support import assert_same_rows
 
 

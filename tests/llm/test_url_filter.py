@@ -3,8 +3,6 @@
 import random
 import re
 
-import pytest
-
 from reelrank.llm import jobs
 from reelrank.llm.url_filter import Rule, filter_pages
 from reelrank.session import local_table
@@ -37,7 +35,8 @@ def test_odd_urls(spark):
         *[None, "", "example.com/en/", "://", "http://com", "http://com/", "x://a.net?/es/"],
         *["HTTP://WWW.Example.COM/en/1", "http://m.www.example.com/en/#x", "http://É.net/es/É"],
         *["http://notexample.com/en/", "http://example.com/EN/", "http://example.com:80/en/"],
-        *["http://a.org/?to=http://b.net/es/", "http://a\n.net/fr/\n", f"http://{'a.' * 50_000}net/fr/"],
+        *["http://a.org/?to=http://b.net/es/", "http://a\n.net/fr/\n"],
+        f"http://{'a.' * 50_000}net/fr/",
     ]
     rows = [(n or None, url, None) for n, url in enumerate(urls)] * 2
     found = filter_pages(pages(spark, rows), RULES).drop("blocked_alias")
