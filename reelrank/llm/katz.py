@@ -10,6 +10,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.matrices import to_numpy
 from reelrank.llm.packed import (
+    PACKED,
     PARTIAL_SUMS,
     PackedTable,
     map_blocks,
@@ -25,11 +27,11 @@ from reelrank.llm.packed import (
     unpack,
     with_lookups,
 )
-from reelrank.llm.tables import LARGE_ROWS
 from reelrank.llm.texts import offsets_of
-from reelrank.llm.word_corpus import WordCorpus, block_documents, block_ngrams
+from reelrank.llm.word_corpus import BEGIN, WordCorpus, block_documents, block_ngrams
 from reelrank.session import part_count
 from reelrank.sources.files import read_text, write_text
+from reelrank.sources.scratch import discard
 from reelrank.sources.versions import new_version, version_path
 
 ORDER = 2
@@ -46,16 +48,16 @@ _SCORES = """doc_id BIGINT, training BOOLEAN, n_tokens BIGINT, n_known BIGINT,
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The tables of a model. Lists go by length, from single words up.
+    """A table of n-grams for each length, from single words up.
 
-    ``counts`` has each n-gram's count, and ``count_counts`` how many n-grams have each small count,
-    with all larger ones last. ``backoffs`` has each context's weight as three whole numbers: its
-    count, its spare mass, and the mass that the words seen after it keep in the shorter context.
+    An n-gram has its count. Unless it is of the greatest length it also has its backoff weight as a
+    context, in three whole numbers: how often something follows it, its spare mass, and the mass
+    that the words seen after it keep in the shorter context. ``count_counts`` says for each length
+    how many n-grams have each small count, with all larger ones last.
     """
 
     vocabulary: DataFrame
-    counts: list[PackedTable]
-    backoffs: list[PackedTable]
+    tables: list[PackedTable]
     count_counts: list[list[int]]
     n_tokens: int
 
@@ -67,9 +69,10 @@ def fit(corpus: WordCorpus, order: int = ORDER, shard_tokens: int = SHARD_TOKENS
     n_shards = part_count(corpus.blocks.sparkSession, corpus.n_tokens, shard_tokens)
     counts = [_count(corpus, length, n_shards) for length in range(1, order + 1)]
     count_counts, totals = zip(*map(_count_counts, counts))
-    losses = list(map(good_turing_losses, count_counts))
-    backoffs = [_backoffs(counts[n], counts[n - 1], losses[n], losses[n - 1]) for n in range(1, order)]
-    return KatzModel(corpus.vocabulary, counts, backoffs, list(count_counts), totals[0])
+    levels = pairwise(zip(counts, map(good_turing_losses, count_counts)))
+    contexts = [_with_backoffs(*shorter, *longer) for shorter, longer in levels]
+    discard(*[table.shards for table in counts[:-1]])
+    return KatzModel(corpus.vocabulary, [*contexts, counts[-1]], list(count_counts), totals[0])
 
 
 def score(model: KatzModel, corpus: WordCorpus, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
@@ -80,44 +83,28 @@ def score(model: KatzModel, corpus: WordCorpus, shard_tokens: int = SHARD_TOKENS
     are one word, which has the spare mass of the unigrams. A text without words is just its end,
     and a model that has seen nothing scores everything 0.
     """
-    order, n_tokens = len(model.counts), model.n_tokens
+    order, n_tokens = len(model.tables), model.n_tokens
     losses = list(map(good_turing_losses, model.count_counts))
     unigram_spare, n_types = losses[0] @ model.count_counts[0], sum(model.count_counts[0])
 
     def evaluate(block: pa.Table, found: Callable[[int], np.ndarray]) -> pa.Table:
-        word_counts = found(0)[:, 0]
-
-        def estimate(length: int) -> tuple[np.ndarray, np.ndarray]:
-            """Each token's probability after ``length - 1`` others, and the mass of that context."""
-            if length == 1:
-                mass, spare = _masses(n_tokens, unigram_spare)
-                return np.where(word_counts > 0, _kept(word_counts, losses[0]), spare) / mass, mass
-            shorter, shorter_mass = estimate(length - 1)
-            total, spare, seen_in_shorter = found(order + length - 2).T
-            mass, spare = _masses(total, spare)
-            weight = spare / mass * (shorter_mass / (shorter_mass - seen_in_shorter))
-            count = found(length - 1)[:, 0]
-            return np.where(count > 0, _kept(count, losses[length - 1]) / mass, weight * shorter), mass
-
-        documents = block_documents(block)
+        documents, entries = block_documents(block), list(map(found, range(order)))
+        starts, word_counts = offsets_of(to_numpy(documents["n_tokens"]))[:-1], entries[0][:-1, 0]
+        previous = np.arange(len(word_counts)) - 1
+        previous[starts] = -1
+        probabilities, _ = _estimate(entries, losses, previous, _masses(n_tokens, unigram_spare))
+        base = (word_counts + BASE_PSEUDOCOUNT) / (n_tokens + BASE_PSEUDOCOUNT * (n_types + 1))
         per_token = {
             "n_known": (word_counts > 0).astype(np.int64),
-            "score": np.log10(estimate(order)[0]),
-            "base_score": np.log10(
-                (word_counts + BASE_PSEUDOCOUNT) / (n_tokens + BASE_PSEUDOCOUNT * (n_types + 1))
-            ),
+            "score": np.log10(probabilities),
+            "base_score": np.log10(base),
         }
-        starts = offsets_of(to_numpy(documents["n_tokens"]))[:-1]
         for name, values in per_token.items():
             documents = documents.append_column(name, pa.array(np.add.reduceat(values, starts)))
         return documents
 
-    lookups = [
-        (table, partial(block_ngrams, length=table.key_width, lag=lag))
-        for lag, tables in enumerate([model.counts, model.backoffs])
-        for table in tables
-    ]
-    copies = max(1, round(corpus.n_tokens / shard_tokens / model.counts[0].n_shards))
+    lookups = [(table, partial(_keys, length=table.key_width)) for table in model.tables]
+    copies = max(1, round(corpus.n_tokens / shard_tokens / model.tables[0].n_shards))
     return with_lookups(corpus.blocks, corpus.n_blocks, lookups, evaluate, _SCORES, copies)
 
 
@@ -142,27 +129,46 @@ def save(model: KatzModel, path: str) -> None:
     spark = model.vocabulary.sparkSession
     with new_version(spark, path) as folder:
         model.vocabulary.write.parquet(f"{folder}/vocabulary")
-        for name, tables in [("counts", model.counts), ("backoffs", model.backoffs)]:
-            for table in tables:
-                table.shards.write.options(**LARGE_ROWS).parquet(f"{folder}/{name}_{table.key_width}")
-        figures = [model.counts[0].n_shards, model.count_counts, model.n_tokens]
+        for table in model.tables:
+            table.shards.write.options(**PACKED).parquet(f"{folder}/{table.key_width}-grams")
+        layouts = [(table.n_shards, table.key_width, table.value_width) for table in model.tables]
+        figures = [layouts, model.count_counts, model.n_tokens]
         write_text(spark, f"{folder}/figures.json", json.dumps(figures))
 
 
 def load(spark: SparkSession, path: str) -> KatzModel:
     """The model that was last saved in a folder."""
     folder = version_path(spark, path)
-    n_shards, count_counts, n_tokens = json.loads(read_text(spark, f"{folder}/figures.json"))
+    layouts, count_counts, n_tokens = json.loads(read_text(spark, f"{folder}/figures.json"))
+    tables = [
+        PackedTable(spark.read.parquet(f"{folder}/{length}-grams"), n_shards, length, value_width)
+        for n_shards, length, value_width in layouts
+    ]
+    return KatzModel(spark.read.parquet(f"{folder}/vocabulary"), tables, count_counts, n_tokens)
+
 
-    def tables(name: str, longest: int, value_width: int) -> list[PackedTable]:
-        return [
-            PackedTable(spark.read.parquet(f"{folder}/{name}_{length}"), n_shards, length, value_width)
-            for length in range(1, longest + 1)
-        ]
+def _keys(block: pa.Table, length: int) -> np.ndarray:
+    """The n-gram that each token ends, which is the next one's context; last, that of a first."""
+    return np.vstack([block_ngrams(block, length), np.full(length, BEGIN)])
 
-    vocabulary, order = spark.read.parquet(f"{folder}/vocabulary"), len(count_counts)
-    counts, backoffs = tables("counts", order, 1), tables("backoffs", order - 1, 3)
-    return KatzModel(vocabulary, counts, backoffs, count_counts, n_tokens)
+
+def _estimate(
+    entries: list[np.ndarray], losses: list[np.ndarray], previous: np.ndarray, root: tuple[int, int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's probability in its longest context, and the mass of that context.
+
+    ``entries`` has, by length, the values found for ``_keys``, and ``root`` the ``_masses`` of the
+    empty context.
+    """
+    kept = _kept(entries[-1][:-1, 0], losses[-1])
+    if len(entries) == 1:
+        mass, spare = root
+        return np.where(kept > 0, kept, spare) / mass, mass
+    shorter, shorter_mass = _estimate(entries[:-1], losses[:-1], previous, root)
+    _, total, spare, seen_in_shorter = entries[-2].take(previous, axis=0).T
+    mass, spare = _masses(total, spare)
+    weight = spare / mass * (shorter_mass / (shorter_mass - seen_in_shorter))
+    return np.where(kept > 0, kept / mass, weight * shorter), mass
 
 
 def _kept(counts: np.ndarray, losses: np.ndarray) -> np.ndarray:
@@ -182,7 +188,8 @@ def _count(corpus: WordCorpus, length: int, n_shards: int) -> PackedTable:
         ngrams = block_ngrams(block, length).compress(learned, axis=0)
         return partial_sums(ngrams, np.ones((len(ngrams), 1), np.int64), n_shards)
 
-    return PackedTable.of_sums(map_blocks(corpus.blocks, count_block, PARTIAL_SUMS), n_shards, length, 1)
+    parts = map_blocks(corpus.blocks, count_block, PARTIAL_SUMS)
+    return PackedTable.of_sums(parts, n_shards, length, 1)
 
 
 def _count_counts(table: PackedTable) -> tuple[list[int], int]:
@@ -199,20 +206,27 @@ def _count_counts(table: PackedTable) -> tuple[list[int], int]:
     return classes, total
 
 
-def _backoffs(
-    counts: PackedTable, shorter: PackedTable, losses: np.ndarray, shorter_losses: np.ndarray
+def _with_backoffs(
+    counts: PackedTable, losses: np.ndarray, longer: PackedTable, longer_losses: np.ndarray
 ) -> PackedTable:
+    """Add to each n-gram the sums over the ``longer`` ones that begin with it."""
     length, n_shards = counts.key_width, counts.n_shards
 
     def without_first_word(shard: pa.Table) -> np.ndarray:
-        return unpack(shard["rows"], length + 1)[:, 1:-1]
+        return unpack(shard["rows"], length + 2)[:, 1:-1]
+
+    def as_context(shard: pa.Table, found: Callable[[int], np.ndarray]) -> pa.Table:
+        seen_in_shorter = _kept(found(0)[:, 0], losses)
+        rows = unpack(shard["rows"], length + 2)
+        total = rows[:, -1]
+        sums = [0 * total, total, longer_losses.take(total, mode="clip"), seen_in_shorter]
+        return partial_sums(rows[:, :length], np.array(sums).T, n_shards)
 
-    def sum_by_context(shard: pa.Table, found: Callable[[int], np.ndarray]) -> pa.Table:
-        seen_in_shorter = _kept(found(0)[:, 0], shorter_losses)
+    def as_ngram(shard: pa.Table) -> pa.Table:
         rows = unpack(shard["rows"], length + 1)
-        masses = [rows[:, -1], losses.take(rows[:, -1], mode="clip"), seen_in_shorter]
-        return partial_sums(rows[:, : length - 1], np.array(masses).T, n_shards)
+        return partial_sums(rows[:, :length], np.pad(rows[:, length:], [(0, 0), (0, 3)]), n_shards)
 
-    lookups = [(shorter, without_first_word)]
-    parts = with_lookups(counts.shards, n_shards, lookups, sum_by_context, PARTIAL_SUMS)
-    return PackedTable.of_sums(parts, n_shards, length - 1, 3)
+    lookups = [(counts, without_first_word)]
+    parts = with_lookups(longer.shards, n_shards, lookups, as_context, PARTIAL_SUMS)
+    parts = parts.union(map_blocks(counts.shards, as_ngram, PARTIAL_SUMS))
+    return PackedTable.of_sums(parts, n_shards, length, 4)

@@ -27,7 +27,7 @@ _BLOCK = "docs ARRAY<STRUCT<doc_id BIGINT, training BOOLEAN, n_tokens BIGINT>>,
 
 @dataclass(frozen=True)
 class WordCorpus:
-    """``blocks`` of ``(block, docs, tokens)``, and the ``(word, word_id)`` that they are coded by."""
+    """``blocks`` of ``(block, docs, tokens)``, and the ``(word, word_id)`` they are coded by."""
 
     blocks: DataFrame
     vocabulary: DataFrame
@@ -65,7 +65,8 @@ def code_corpus(
         ranked = numbered(counts, F.desc("n"), "word")
         vocabulary = ranked.select("word", (F.col("number") + FIRST_WORD).alias("word_id"))
     # A word is joined once for each block that has it, so the most common one is not hot.
-    ids = local.selectExpr("block", "posexplode(words.word) AS (place, word)").join(vocabulary, "word")
+    entries = local.selectExpr("block", "posexplode(words.word) AS (place, word)")
+    ids = entries.join(vocabulary, "word")
     pairs = by_block(local.drop("words"), n_blocks).cogroup(by_block(ids.drop("word"), n_blocks))
     blocks = stored(pairs.applyInArrow(_with_shared_ids, f"{_BLOCK}, block BIGINT"), **PACKED)
     discard(written)
@@ -78,11 +79,12 @@ def block_documents(block: pa.Table) -> pa.Table:
     return pa.Table.from_struct_array(block["docs"][0].values)
 
 
-def block_ngrams(block: pa.Table, length: int, lag: int = 0) -> np.ndarray:
-    """For each token, the ids of the n-gram that ends ``lag`` before it, padded with ``BEGIN``."""
-    tokens, n_tokens = unpack(block["tokens"], 1)[:, 0], to_numpy(block_documents(block)["n_tokens"])
+def block_ngrams(block: pa.Table, length: int) -> np.ndarray:
+    """For each token, the ids of the n-gram that it ends, padded with ``BEGIN``."""
+    tokens = unpack(block["tokens"], 1)[:, 0]
+    n_tokens = to_numpy(block_documents(block)["n_tokens"])
     ngrams = np.empty((len(tokens), length), np.int64)
-    for column, back in zip(ngrams.T, reversed(range(lag, lag + length))):
+    for column, back in zip(ngrams.T, reversed(range(length))):
         column[back:] = tokens[: max(0, len(tokens) - back)]
         column[ranges(offsets_of(n_tokens)[:-1], np.minimum(n_tokens, back))] = BEGIN
     return ngrams
