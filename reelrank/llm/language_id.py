@@ -31,7 +31,7 @@ _LONGEST_NGRAM = 3
 _LONGEST_AFFIX = 4
 _HASHED_FEATURES = 2**16
 # A task labels so many bytes of text at a time, divided by the number of languages.
-_WORK_BYTES = 2**23
+_WORK_BYTES = 2**22
 _RESULT = """STRUCT<lang_pred STRING, score DOUBLE,
     spans ARRAY<STRUCT<first_word BIGINT, n_words BIGINT, lang STRING>>>"""
 

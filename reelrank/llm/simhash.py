@@ -63,7 +63,8 @@ def near_duplicates(
     rows = stored(fingerprints(documents, shingle_words))
     first = F.min("row_key").alias("first")
     distinct = stored(rows.groupBy("fingerprint").agg(first, F.count("*").alias("n")))
-    components = connected_components(hamming_links(distinct, max_distance))
+    # Stored, since two Python steps in one task would double the workers that an executor keeps.
+    components = connected_components(stored(hamming_links(distinct, max_distance)))
     grouped = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     grouped = grouped.where("n > 1 OR component IS NOT NULL")
     grouped = stored(grouped.withColumn("component", F.coalesce("component", "fingerprint")))

@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 
 from reelrank.functions.matrices import to_numpy
 
-# A task works on about this much text at a time, which keeps its arrays to some 100 MB.
-SLICE_BYTES = 4 * 2**20
+# A task works on about this much text at a time, which keeps its arrays to some 50 MB.
+SLICE_BYTES = 2 * 2**20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
