@@ -11,8 +11,9 @@ their own exact treatment:
   common. Among movies with the same mask, one linked by these users alone can reach a list only if
   it is one of the ``k + 1`` with the fewest raters, so only those stay in their baskets.
 
-Each movie is first compared with a few likely partners, which gives it a ``floor``. An overlap is
-at most the smaller audience, so partners with far more or far fewer raters are then never visited.
+A movie that is shared, or has a very active rater, is first compared with a few likely partners,
+which gives it a ``floor``. An overlap is at most the smaller audience, so partners with far more or
+far fewer raters are then never visited.
 """
 
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ from reelrank.functions.matrices import flatten, ranges
 from reelrank.functions.ties import best_of
 from reelrank.operators.ranking import best_per_group, top_k_per_group
 from reelrank.operators.ratings import rating_pairs
-from reelrank.operators.skew import by_tile, lookup
+from reelrank.operators.skew import by_tile, lookup, thinned
 from reelrank.session import part_count
 from reelrank.sources.scratch import materialize
 
@@ -71,7 +72,7 @@ def co_rated_movies(
     pairs = materialize(rating_pairs(ratings).distinct())
     rated = lookup(pairs, (_describe_users(pairs, k, limits), "user_id"))
     movies = materialize(_describe_movies(rated, k, min_raters, limits))
-    movies = materialize(_with_floors(movies, pairs, k))
+    movies = _with_floors(movies, pairs, k)
     total_work = movies.agg(F.sum("work")).first()[0] or 0
     n_tiles = part_count(ratings.sparkSession, total_work, limits.tile_work)
 
@@ -123,6 +124,7 @@ def _describe_movies(rated: DataFrame, k: int, min_raters: int, limits: OverlapL
         F.count("*").alias("n_raters"),
         F.bit_or("bit").alias("mask"),
         F.sum("basket_size").alias("work"),
+        F.bool_or(F.col("n_pieces") > 1).alias("has_busy_rater"),
     )
     movies = movies.where(F.col("n_raters") >= min_raters)
     smallest = top_k_per_group(movies.where("mask != 0"), ["mask"], ["n_raters", "item_id"], k + 1)
@@ -134,8 +136,13 @@ def _describe_movies(rated: DataFrame, k: int, min_raters: int, limits: OverlapL
 
 
 def _with_floors(movies: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
-    """Add a similarity that ``k`` partners reach, among the most rated movies and those whose
-    raters are most active; 0 if they share raters with too few of these."""
+    """Add a similarity that ``k`` partners reach, or 0 where none is known or worth finding.
+
+    They are sought among the most rated movies and those whose raters are most active.
+    """
+    costly = movies.where("shared OR has_busy_rater")
+    if costly.isEmpty():
+        return movies.withColumn("floor", F.lit(0.0))
     likely = [
         movies.orderBy(F.desc(measure), "item_id").limit(k + 1)
         for measure in (F.col("n_raters"), F.col("work") / F.col("n_raters"))
@@ -143,11 +150,13 @@ def _with_floors(movies: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
     anchors = DataFrame.union(*likely).selectExpr("item_id", "struct(item_id, n_raters) AS anchor")
     seen = pairs.join(F.broadcast(anchors.distinct()), "item_id").groupBy("user_id")
     seen = materialize(seen.agg(F.collect_list("anchor").alias("anchors")))
-    met = lookup(pairs, (seen, "user_id")).selectExpr("item_id", "inline(anchors) AS (other, size)")
-    counted = met.where("item_id != other").groupBy(met.columns).count().join(movies, "item_id")
+    met = lookup(thinned(pairs, costly, "item_id"), (seen, "user_id"))
+    met = met.selectExpr("item_id", "inline(anchors) AS (other, size)")
+    counted = met.where("item_id != other").groupBy(met.columns).count().join(costly, "item_id")
     scored = counted.selectExpr("item_id", "count / sqrt(1D * size * n_raters) AS floor")
     floors = top_k_per_group(scored, ["item_id"], [F.desc("floor")], k).where(f"position = {k}")
-    return movies.join(floors.drop("position"), "item_id", "left").fillna({"floor": 0.0})
+    floored = movies.join(floors.drop("position"), "item_id", "left")
+    return materialize(floored.fillna({"floor": 0.0}))
 
 
 def _tiles(entries: DataFrame, n_tiles: int) -> DataFrame:

@@ -20,7 +20,7 @@ def duplicate_movies(movies: DataFrame) -> DataFrame:
     plain = movies.select("item_id", normalized_tag(F.col("title")).alias("plain"))
     titles = materialize(plain.select("item_id", name.alias("name"), year.alias("year")))
     titles = titles.where("year != ''")
-    names = titles.groupBy("year", "name").agg(F.min("item_id").alias("item_id"))
+    names = _contested(titles.groupBy("year", "name").agg(F.min("item_id").alias("item_id")))
     edges = _links_to_first(titles, ["year", "name"]).union(_links_to_first(_gaps(names), ["gap"]))
     members = materialize(connected_components(edges))
     groups = materialize(members.groupBy("component").agg(F.min("node").alias("group_id")))
@@ -35,6 +35,14 @@ def pooled_counts(duplicates: DataFrame, ratings: DataFrame) -> DataFrame:
     return lookup(counted, (totals, "group_id")).select(*counted.columns, "n_group_ratings")
 
 
+def _contested(names: DataFrame) -> DataFrame:
+    """The names with another of their year and almost their length. Very long ones rarely have."""
+    sized = materialize(names.withColumn("size", F.length("name")))
+    nearby = sized.selectExpr("year", "explode(sequence(size - 1, size + 1)) AS size")
+    shared = materialize(nearby.groupBy("year", "size").count().where("count > 1"))
+    return lookup(sized, (shared, ["year", "size"]))
+
+
 def _gaps(names: DataFrame) -> DataFrame:
     """A digest for every way to open a gap in a name, in place of a character or between two.
 

@@ -28,7 +28,7 @@ def dense_core(
     """``(side, id, degree)`` of the largest set in which everyone has enough distinct partners.
 
     Users and movies with too few are dropped in turn until none is left, however long that takes.
-    A round rewrites only the list of surviving movies, until half of the cells are gone; then the
+    A pass rewrites only the list of surviving movies, until half of the cells are gone; then the
     peeling goes on with the remaining cells alone.
     """
     degree = F.count("*").alias("degree")
@@ -92,19 +92,14 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
             stars.groupBy("node").agg(F.min_by("root", "priority").alias("component"))
         )
         merges.append(merged)
-        edges = (
-            stars.join(merged.toDF("node", "source"), "node")
-            .join(merged.toDF("root", "target"), "root")
-            .where("source != target")
-            .select("source", "target")
-            .distinct()
-        )
+        # A giant component makes its root a hot key, here and below.
+        ends = (merged.toDF("node", "source"), "node"), (merged.toDF("root", "target"), "root")
+        edges = lookup(stars, *ends).where("source != target").select("source", "target").distinct()
 
     components = merges.pop()
     for merged in reversed(merges):
-        components = merged.join(components.toDF("component", "later"), "component", "left").select(
-            "node", F.coalesce("later", "component").alias("component")
-        )
+        later = lookup(merged, (components.toDF("component", "later"), "component"), how="left")
+        components = materialize(later.selectExpr("node", "coalesce(later, component) component"))
     return components
 
 

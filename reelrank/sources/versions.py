@@ -42,7 +42,8 @@ def label_for(*causes: object) -> str:
 
 def list_versions(spark: SparkSession, folder: str) -> list[Version]:
     """The complete versions, oldest first, one for each label."""
-    found = [_parse(folder, name) for name in subfolders_with(spark, folder, MARKER)]
+    names = subfolders_with(spark, folder, MARKER)
+    found = [_parse(folder, name) for name in names if name.partition(".")[0].isdigit()]
     by_label: dict[str, Version] = {}
     for version in sorted(found):
         by_label.setdefault(version.label or version.path, version)
