@@ -25,28 +25,38 @@ from reelrank.sources.tables import publish_once
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which no language of the labelled ones has half of the words."""
+    """Drop the documents in which no language of the labelled ones has half of the words.
+
+    Null, empty and letterless texts go. A null ``lang`` only keeps a row out of the training.
+    """
     return keep_identified(docs, train_tagger(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, keep the one with the smallest id."""
+    """Of documents with the same text, null being empty, keep one row with the smallest id."""
     return keep_rows(docs, exact_duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints, keep the document with the smallest id."""
+    """Of each group of linked SimHash fingerprints, keep one row with the smallest id.
+
+    All texts without words, null ones too, are in one group.
+    """
     return keep_rows(docs, near_duplicates(docs))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential with a mask, and count the characters again."""
-    forest = secret_scan.train_forest(starter_findings(spark))
-    return secret_scan.redact(docs, forest).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace every credential with a mask and correct ``n_chars``. Other rows pass unchanged."""
+    masked = secret_scan.redact(docs, secret_scan.train_forest(starter_findings(spark)))
+    recounted = F.when(F.col("text").contains(secret_scan.MASK), F.length("text"))
+    return masked.withColumn("n_chars", F.coalesce(recounted, "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the pieces of all documents with a checksum of their ids and their places."""
+    """List the pieces of all rows with a checksum of their ids and their places in sequences.
+
+    A null or empty text is one piece, of the end id alone.
+    """
     windows = packing.token_windows(docs, tokenizer_file(packing.TOKENIZER))
     return packing.pack(windows).spans(F.crc32("ids").alias("ids_crc32"))
 
