@@ -39,28 +39,32 @@ def link_messages(messages: DataFrame) -> DataFrame:
     null turn comes last, and equal turns go by role and then by a hash of the text. Quotes are
     removed even if their source is not found, and a message of nothing else stays, empty.
     """
-    rows = messages.select("conv_id", "turn", "role", whole_text()).distinct()
-    rows = numbered(rows, "conv_id", F.asc_nulls_last("turn"), "role", F.xxhash64("text"))
 
     @F.arrow_udf(_PARSED)
     def parse(texts: pa.Array) -> pa.Array:
         parsed = map(parse_quotes, texts.to_pylist())
         return pa.array(parsed, pa.struct({"text": pa.string(), "passages": pa.list_(_PASSAGE)}))
 
-    rows = rows.withColumn("parsed", parse(F.make_valid_utf8("text")))
-    # As a struct, a null id joins like any other.
-    conv = F.struct("conv_id").alias("conv")
-    rows = stored(rows.select("number", conv, "turn", "role", "parsed.*"))
+    bodies = messages.select(
+        F.monotonically_increasing_id().alias("serial"),
+        # As a struct, a null id joins like any other.
+        F.struct("conv_id").alias("conv"),
+        *["turn", "role", F.xxhash64(whole_text()).alias("digest")],
+        parse(F.make_valid_utf8(whole_text())).alias("parsed"),
+    )
+    bodies = stored(bodies.select("*", "parsed.*").drop("parsed"))
+    rows = bodies.groupBy("conv", "turn", "role", "digest").agg(F.min("serial").alias("serial"))
+    rows = numbered(rows, "conv", F.asc_nulls_last("turn"), "role", "digest")
+
     threads = rows.groupBy("conv").agg(F.min("number").alias("root"), F.count("*").alias("size"))
-    tree = lookup(rows.select("number", "conv"), (stored(threads), "conv"))
-    tree = tree.join(_quoted_parents(rows), "number", "left")
+    tree = lookup(rows, (stored(threads), "conv"))
+    tree = tree.join(_quoted_parents(bodies, rows), "number", "left")
     previous = F.when(F.col("number") > F.col("root"), F.col("number") - 1)
-    parent = F.coalesce("quoted", previous).alias("parent")
-    tree = stored(tree.select("number", "size", "quoted", parent))
+    tree = stored(tree.withColumn("parent", F.coalesce("quoted", previous)))
 
     turns = rows.selectExpr("number AS parent", "turn AS reply_to")
     places = lookup(tree, (turns, "parent"), how="left").join(_depth_first(tree), "number")
-    return rows.join(places, "number").selectExpr(
+    return places.join(bodies.select("serial", "text"), "serial").selectExpr(
         *["conv.conv_id", "position", "turn", "role", "reply_to"],
         *["quoted IS NOT NULL AS by_quote", "depth", "text"],
     )
@@ -112,11 +116,12 @@ def _passages(lines: list[str]) -> Iterator[list[str]]:
             yield words
 
 
-def _quoted_parents(rows: DataFrame) -> DataFrame:
+def _quoted_parents(bodies: DataFrame, rows: DataFrame) -> DataFrame:
     """``(number, quoted)``: the message that each answers, as far as quotes tell."""
-    passages = rows.select("conv", "number", F.inline("passages"))
+    numbers = rows.select("serial", "number")
+    passages = bodies.join(numbers, "serial").select("conv", "number", F.inline("passages"))
     owners = passages.where("level = 0").groupBy("conv", "hash").agg(F.min("number").alias("owner"))
-    matches = lookup(passages.where("level > 0"), (stored(owners), ["conv", "hash"]))
+    matches = lookup(passages.where("level > 0"), (stored(owners), ["conv", "hash"]), costly=True)
     votes = matches.where("owner < number").groupBy("number", "level", "owner").sum("n_words")
     winner = F.max(F.struct("sum(n_words)", "owner"))["owner"].alias("owner")
     levels = votes.groupBy("number", "level").agg(winner)
