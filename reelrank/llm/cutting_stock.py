@@ -3,6 +3,7 @@
 Its size depends on the capacity of a sequence alone, not on the number of documents.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,8 @@ _RELATIVE_GAP = 2e-4
 _ABSOLUTE_GAP = 0.05
 # A guard against stalling. Every basis on the way meets the demands, so stopping loses no piece.
 _MAX_PRICINGS = 1000
+_PIVOTS_PER_OFFER = 4
+_PULL = 0.9
 _EPSILON = 1e-7
 
 
@@ -37,25 +40,16 @@ def size_classes(histogram: np.ndarray, max_classes: int) -> tuple[np.ndarray, n
 
 
 def integer_patterns(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> list[Pattern]:
-    """Patterns that meet the demands exactly: round the relaxation, then solve for the rest."""
-    patterns: list[Pattern] = []
-    left = demands.astype(np.int64)
-    while (wanted := np.flatnonzero(left)).size:
-        columns, amounts = relaxation(sizes[wanted], left[wanted], capacity)
-        counts = np.zeros((len(amounts), len(sizes)), np.int64)
-        counts[:, wanted] = columns.T
-        whole = np.floor(amounts + _EPSILON).astype(np.int64)
-        rounded_up = [(j, 1) for j in np.argsort(whole - amounts) if amounts[j] - whole[j] >= 0.5]
-        n_before = len(patterns)
-        for column, repeats in [*enumerate(whole), *rounded_up]:
-            used = counts[column] > 0
-            if (repeats := min(repeats, (left[used] // counts[column, used]).min())) > 0:
-                patterns.append(Pattern(counts[column], int(repeats)))
-                left -= repeats * counts[column]
-        if len(patterns) == n_before:
-            patterns.append(Pattern(counts[np.argmax(amounts)], 1))
-            left -= patterns[-1].counts
-    return patterns
+    """Patterns that meet the demands exactly: the relaxation rounded down, then the rest."""
+    if not len(sizes):
+        return []
+    patterns, left = [], demands.astype(np.int64)
+    columns, amounts = relaxation(sizes, demands, capacity)
+    for counts, amount in zip(columns.T, amounts):
+        if repeats := min(int(amount + _EPSILON), _times_within(counts, left)):
+            patterns.append(Pattern(counts, repeats))
+            left -= repeats * counts
+    return [*patterns, *_longest_first(sizes, left, capacity)]
 
 
 def relaxation(
@@ -64,29 +58,28 @@ def relaxation(
     """The fewest fractional sequences that meet the demands: patterns as columns, and amounts.
 
     This is the revised simplex method, whose dual prices tell a knapsack which patterns to offer.
+    They swing widely, so they are pulled towards each size's share of the capacity for as long as
+    that still finds better patterns (Wentges, 1997).
     """
     alone = np.minimum(capacity // sizes, demands)
     basis, inverse, amounts = np.diag(alone), np.diag(1 / alone), demands / alone
-    bound = sizes @ demands / capacity
+    fair, pull = sizes / capacity, _PULL
+    bound = fair @ demands
+    offers = np.array([counts for counts, _ in _longest_first(sizes, demands, capacity)], float)
     for _ in range(_MAX_PRICINGS):
-        prices, total = inverse.sum(axis=0), amounts.sum()
-        offers = priced_patterns(sizes, demands, prices, capacity).astype(float)
-        bound = max(bound, total / (offers @ prices).max())
-        if total - bound <= max(_ABSOLUTE_GAP, _RELATIVE_GAP * total):
-            break
-        for _ in range(len(offers)):
+        for _ in range(_PIVOTS_PER_OFFER * len(offers)):
             worth = offers @ inverse.sum(axis=0)
             if worth.max() <= 1 + _EPSILON:
                 break
-            entering = offers[np.argmax(worth)]
-            direction = inverse @ entering
-            # The small offset prefers a large pivot among tied rows, which keeps the inverse exact.
-            room = (amounts + _EPSILON**2) / np.maximum(direction, _EPSILON)
-            leaving = np.argmin(np.where(direction > _EPSILON, room, np.inf))
-            step, row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            inverse -= np.outer(direction, row)
-            amounts = np.maximum(amounts - step * direction, 0)
-            basis[:, leaving], inverse[leaving], amounts[leaving] = entering, row, step
+            _pivot(basis, inverse, amounts, offers[np.argmax(worth)])
+        duals, total = inverse.sum(axis=0), amounts.sum()
+        prices = pull * fair + (1 - pull) * duals
+        offers = priced_patterns(sizes, demands, prices, capacity).astype(float)
+        bound = max(bound, prices @ demands / (offers[0] @ prices))
+        if total - bound <= max(_ABSOLUTE_GAP, _RELATIVE_GAP * total):
+            break
+        if (offers @ duals).max() <= 1 + _EPSILON:
+            pull = max(0, 3 * pull - 2)
     return basis, amounts
 
 
@@ -107,10 +100,37 @@ def priced_patterns(
             choices.append((kind, bundle, taken))
             left, bundle = left - bundle, 2 * bundle
 
-    patterns = np.eye(len(sizes) + 1, len(sizes), -1, np.int64)
+    patterns = np.eye(len(sizes) + 1, len(sizes), -1, np.int64) * (sizes <= capacity)
     room = capacity - patterns @ sizes
     for kind, bundle, taken in reversed(choices):
         added = bundle * taken[room]
         patterns[:, kind] += added
         room -= added * sizes[kind]
     return np.minimum(patterns, demands)
+
+
+def _longest_first(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> Iterator[Pattern]:
+    """Fill up around the longest piece left, saving short pieces, which fit anywhere, for last."""
+    left = demands.astype(np.int64)
+    while left.any():
+        longest = np.arange(len(sizes)) == np.flatnonzero(left)[-1]
+        room = capacity - sizes @ longest
+        counts = longest + priced_patterns(sizes, left - longest, sizes**1.02, room)[0]
+        yield (pattern := Pattern(counts, _times_within(counts, left)))
+        left -= pattern.repeats * counts
+
+
+def _times_within(counts: np.ndarray, demands: np.ndarray) -> int:
+    return int((demands[counts > 0] // counts[counts > 0]).min())
+
+
+def _pivot(basis: np.ndarray, inverse: np.ndarray, amounts: np.ndarray, column: np.ndarray) -> None:
+    """Bring a column into the basis, in place."""
+    direction = inverse @ column
+    # The small offset prefers a large pivot among tied rows, which keeps the inverse accurate.
+    room = (amounts + _EPSILON**2) / np.maximum(direction, _EPSILON)
+    leaving = np.argmin(np.where(direction > _EPSILON, room, np.inf))
+    step, row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+    inverse -= np.outer(direction, row)
+    np.maximum(amounts - step * direction, 0, out=amounts)
+    basis[:, leaving], inverse[leaving], amounts[leaving] = column, row, step
