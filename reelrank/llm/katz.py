@@ -186,7 +186,7 @@ def _count(corpus: WordCorpus, length: int, n_shards: int) -> PackedTable:
         documents = block_documents(block)
         learned = np.repeat(to_numpy(documents["training"]), to_numpy(documents["n_tokens"]))
         ngrams = block_ngrams(block, length).compress(learned, axis=0)
-        return partial_sums(ngrams, np.ones((len(ngrams), 1), np.int64), n_shards)
+        return partial_sums(ngrams, None, n_shards)
 
     parts = map_blocks(corpus.blocks, count_block, PARTIAL_SUMS)
     return PackedTable.of_sums(parts, n_shards, length, 1)

@@ -8,14 +8,14 @@ single binary value. A key leaves a block only once, so the hottest is no heavie
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelrank.functions.matrices import to_numpy
+from reelrank.functions.matrices import ranges, to_numpy
 from reelrank.llm.tables import LARGE_ROWS, stored
 from reelrank.llm.texts import from_bytes, hash_rows, offsets_of, to_bytes
 from reelrank.operators.skew import by_tile
@@ -23,6 +23,9 @@ from reelrank.operators.skew import by_tile
 PACKED = LARGE_ROWS | {"compression": "zstd"}
 PARTIAL_SUMS = "tile INT, n BIGINT, rows BINARY"
 
+# Long chains of array operations take this many values at a time, which stay in the CPU's cache.
+_PIECE = 2**14
+
 # Gives the keys that one block, a table of one row, wants to look up.
 KeyMaker = Callable[[pa.Table], np.ndarray]
 
@@ -44,7 +47,7 @@ class PackedTable:
 
         def merge(shard: pa.Table) -> pa.Table:
             rows = unpack(shard["rows"], key_width + value_width)
-            totals = _summed(rows[:, :key_width], rows[:, key_width:])
+            totals = _grouped(rows[:, :key_width]).with_sums(rows[:, key_width:])
             return pa.table({"block": shard["tile"][:1].cast(pa.int64()), "rows": pack(totals)})
 
         shards = by_tile(parts, n_shards).applyInArrow(merge, "block BIGINT, rows BINARY")
@@ -55,15 +58,17 @@ class PackedTable:
         n_shards, key_width, value_width = self.n_shards, self.key_width, self.value_width
 
         def ask(block: pa.Table) -> pa.Table:
-            requests = _routed(_distinct(keys_of(block))[0], key_width, n_shards)
+            groups = _grouped(keys_of(block))
+            requests = _routed(groups.keys, groups.hashes, n_shards)
             return requests.append_column("block", pa.repeat(block["block"][0], len(requests)))
 
         def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
             held = unpack(shard["rows"], key_width + value_width)
             asked = unpack(requests["rows"], key_width)
-            codes, _ = _numbered(np.vstack([held[:, :key_width], asked]))
+            groups = _grouped(np.vstack([held[:, :key_width], asked]))
+            first_rows = groups.spread(groups.order[groups.starts])[len(held) :]
             values = np.vstack([held[:, key_width:], np.zeros(value_width, np.int64)])
-            found = values.take(codes[len(held) :], axis=0, mode="clip")
+            found = values.take(first_rows, axis=0, mode="clip")
             packed = pack(found, offsets_of(to_numpy(requests["n"])))
             return requests.select(["block", "shard"]).append_column("rows", packed)
 
@@ -88,9 +93,10 @@ def map_blocks(blocks: DataFrame, step: Callable[[pa.Table], pa.Table], schema:
     return blocks.mapInArrow(task, schema)
 
 
-def partial_sums(keys: np.ndarray, values: np.ndarray, n_shards: int) -> pa.Table:
-    """Sum the rows of ``values`` by those of ``keys``, and address the sums to their shards."""
-    return _routed(_summed(keys, values), keys.shape[1], n_shards)
+def partial_sums(keys: np.ndarray, values: np.ndarray | None, n_shards: int) -> pa.Table:
+    """Sum the rows of ``values``, or count rows, by key, and address the sums to their shards."""
+    groups = _grouped(keys)
+    return _routed(groups.with_sums(values), groups.hashes, n_shards)
 
 
 def with_lookups(
@@ -106,16 +112,13 @@ def with_lookups(
     Blocks are numbered from 0. With ``copies``, that many tasks share the requests to each shard.
     The lookups run one after another, so that the shuffle of only one is on disk at a time.
     """
-    layouts = [(keys_of, table.n_shards, table.value_width) for table, keys_of in lookups]
+    layouts = [(keys_of, table.value_width) for table, keys_of in lookups]
 
     def combine(block: pa.Table, answers: pa.Table) -> pa.Table:
         def found(lookup: int) -> np.ndarray:
-            keys_of, n_shards, width = layouts[lookup]
-            keys, codes = _distinct(keys_of(block))
+            keys_of, width = layouts[lookup]
             own = answers.filter(to_numpy(answers["lookup"]) == lookup).sort_by("shard")
-            values = np.empty((len(keys), width), np.int64)
-            values[_by_shard(keys, n_shards)[0]] = unpack(own["rows"], width)
-            return values.take(codes, axis=0)
+            return _grouped(keys_of(block)).spread(unpack(own["rows"], width))
 
         return finish(block, found)
 
@@ -135,6 +138,27 @@ def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
 def pack(rows: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
     """A matrix of natural numbers in seven bits a byte, cut into binary values at the bounds."""
     values = rows.ravel()
+    data, sizes = zip(*map(_encode, np.split(values, range(_PIECE, len(values), _PIECE))))
+    data = np.concatenate(data)
+    if bounds is None:
+        return from_bytes(data, np.array([0, len(data)]))
+    lengths = np.add.reduceat(np.concatenate(sizes), bounds[:-1] * rows.shape[1], dtype=np.int64)
+    return from_bytes(data, offsets_of(lengths))
+
+
+def unpack(packed: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The rows of some values from ``pack``, end to end."""
+    data, _ = to_bytes(packed.combine_chunks())
+    values, done = np.empty(np.count_nonzero(data < 0x80), np.int64), 0
+    while len(data):
+        ends = np.flatnonzero(data[: 2 * _PIECE] < 0x80)
+        _decode(data[: ends[-1] + 1], ends, values[done : done + len(ends)])
+        data, done = data[ends[-1] + 1 :], done + len(ends)
+    return values.reshape(-1, width)
+
+
+def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the numbers, low bits first, and how many each takes."""
     sizes = np.ones(len(values), np.uint8)
     for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
         sizes += values >= 1 << shift
@@ -142,64 +166,79 @@ def pack(rows: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
     data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
     while len(values):
         goes_on = values >= 0x80
-        data[places] = values.astype(np.uint8) & 0x7F | goes_on.view(np.uint8) << 7
+        data[places] = values.astype(np.uint8) | goes_on.view(np.uint8) * np.uint8(0x80)
         longer = np.flatnonzero(goes_on)
-        values, places = values[longer] >> 7, places[longer] + 1
-    return from_bytes(data, offsets[[0, -1] if bounds is None else bounds * rows.shape[1]])
+        values, places = values.take(longer) >> 7, places.take(longer) + 1
+    return data, sizes
 
 
-def unpack(packed: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The rows of some values from ``pack``, end to end."""
-    data, _ = to_bytes(packed.combine_chunks())
-    ends = np.flatnonzero(data < 0x80)
-    values = data[ends].astype(np.int64)
+def _decode(data: np.ndarray, ends: np.ndarray, values: np.ndarray) -> None:
+    values[:] = data.take(ends)
     # Before the first byte comes the last, which ends a number too.
-    longer = np.flatnonzero(data[ends - 1] >= 0x80)
-    places = ends[longer] - 1
+    longer = np.flatnonzero(data.take(ends - 1) >= 0x80)
+    places = ends.take(longer) - 1
     while len(longer):
-        values[longer] = values[longer] << 7 | data[places] & 0x7F
-        more = np.flatnonzero(data[places - 1] >= 0x80)
-        longer, places = longer[more], places[more] - 1
-    return values.reshape(-1, width)
-
-
-def _numbered(keys: np.ndarray) -> tuple[np.ndarray, int]:
-    """Number the distinct rows in the order in which they appear; also gives their count."""
-    codes = keys[:, 0]
-    for column in keys.T[1:]:
-        base = int(column.max(initial=0)) + 1
-        if (int(codes.max(initial=0)) + 1) * base >= 2**63:
-            codes, (column, distinct) = pd.factorize(codes)[0], pd.factorize(column)
-            base = len(distinct)
-        codes = codes * base + column
-    codes, distinct = pd.factorize(codes)
-    return codes, len(distinct)
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    codes, n_distinct = _numbered(keys)
-    examples = np.empty(n_distinct, np.int64)
-    examples[codes] = np.arange(len(codes))
-    return keys.take(examples, axis=0), codes
-
-
-def _summed(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    distinct, codes = _distinct(keys)
-    sums = np.zeros((values.shape[1], len(distinct)), np.int64)
-    for total, column in zip(sums, values.T):
-        np.add.at(total, codes, column)
-    return np.column_stack([distinct, *sums])
-
-
-def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts keys by shard, and their shards in that order."""
-    shards = hash_rows(keys, n_shards).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    return order, shards[order].astype(np.int32)
-
-
-def _routed(rows: np.ndarray, key_width: int, n_shards: int) -> pa.Table:
-    order, shards = _by_shard(rows[:, :key_width], n_shards)
-    bounds = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(rows))
-    packed = pack(rows.take(order, axis=0), bounds)
-    return pa.table({"tile": shards[bounds[:-1]], "n": np.diff(bounds), "rows": packed})
+        values[longer] = values.take(longer) << 7 | data.take(places) & 0x7F
+        more = np.flatnonzero(data.take(places - 1) >= 0x80)
+        longer, places = longer.take(more), places.take(more) - 1
+
+
+class _Groups(NamedTuple):
+    """Distinct ``keys`` by ascending hash, and where their rows start in the ``order`` of rows."""
+
+    keys: np.ndarray
+    hashes: np.ndarray
+    order: np.ndarray
+    starts: np.ndarray
+
+    def with_sums(self, values: np.ndarray | None) -> np.ndarray:
+        """Each key beside the sums of its rows' values, or beside their number."""
+        if values is None:
+            return np.column_stack([self.keys, np.diff(self.starts, append=len(self.order))])
+        sums = [np.add.reduceat(column[self.order], self.starts) for column in values.T]
+        return np.column_stack([self.keys, *sums])
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """From values for each key to values for each row."""
+        is_start, groups = np.zeros((2, len(self.order)), np.int32)
+        is_start[self.starts[1:]] = 1
+        groups[self.order] = is_start.cumsum(dtype=np.int32)
+        return values.take(groups, axis=0)
+
+
+def _grouped(keys: np.ndarray) -> _Groups:
+    """Equal keys keep their order. Hash and row number share one word, which sorts very fast."""
+    keys, row_bits = np.ascontiguousarray(keys), np.uint64(2**32 - 1)
+    words = np.arange(len(keys), dtype=np.uint64)
+    for start in range(0, len(keys), _PIECE):
+        words[start : start + _PIECE] |= hash_rows(keys[start : start + _PIECE]) & ~row_bits
+    words.sort()
+    order, hashes = (words & row_bits).view(np.int64), (words >> 32).astype(np.uint32)
+    keys = keys.take(order, axis=0)
+    differs = _differs_from_last(keys)
+    # The few runs in which different keys share a hash are sorted by key.
+    shared = np.unique(hashes[1:][differs[1:] & (hashes[1:] == hashes[:-1])])
+    firsts = np.searchsorted(hashes, shared)
+    rows = ranges(firsts, np.searchsorted(hashes, shared, side="right") - firsts)
+    mended = rows[np.lexsort([*keys[rows].T, hashes[rows]])]
+    order[rows], keys[rows] = order[mended], keys[mended]
+    differs[rows] = _differs_from_last(keys[rows])
+    starts = np.flatnonzero(differs)
+    return _Groups(keys.take(starts, axis=0), hashes.take(starts), order, starts)
+
+
+def _differs_from_last(keys: np.ndarray) -> np.ndarray:
+    differs = np.zeros(len(keys), bool)
+    differs[:1] = True
+    for column in keys.T:
+        differs[1:] |= column[1:] != column[:-1]
+    return differs
+
+
+def _routed(rows: np.ndarray, hashes: np.ndarray, n_shards: int) -> pa.Table:
+    """A shard is a range of hashes, so rows in the order of theirs are in the order of shards."""
+    shards = hashes * np.uint64(n_shards) >> 32
+    starts = np.flatnonzero(_differs_from_last(shards[:, None]))
+    bounds = np.append(starts, len(rows))
+    tiles = shards[starts].astype(np.int32)
+    return pa.table({"tile": tiles, "n": np.diff(bounds), "rows": pack(rows, bounds)})

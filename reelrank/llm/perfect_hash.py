@@ -24,7 +24,7 @@ class PerfectHash(NamedTuple):
         levels: list[np.ndarray] = []
         while len(keys):
             size = _BITS_PER_KEY * len(keys)
-            places = hash_rows(keys, size, seed=len(levels))
+            places = _places(keys, len(levels), size)
             levels.append(np.bincount(places, minlength=size) == 1)
             keys = keys[~levels[-1][places]]
         return cls(list(map(len, levels)), np.packbits(np.concatenate(levels)).tobytes())
@@ -35,8 +35,12 @@ class PerfectHash(NamedTuple):
         ranks = np.cumsum(bits) - 1
         slots, pending, start = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
         for level, size in enumerate(self.level_sizes):
-            places = start + hash_rows(keys[pending], size, seed=level)
+            places = start + _places(keys[pending], level, size)
             found = bits[places]
             slots[pending[found]] = ranks[places[found]]
             pending, start = pending[~found], start + size
         return slots
+
+
+def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
+    return (hash_rows(keys, seed=level) % np.uint64(size)).view(np.int64)

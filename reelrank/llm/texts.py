@@ -64,9 +64,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def hash_rows(rows: np.ndarray, buckets: int, seed: int = 0) -> np.ndarray:
-    """A bucket for each row of a matrix of 64-bit integers."""
+def hash_rows(rows: np.ndarray, seed: int = 0) -> np.ndarray:
+    """An unsigned 64-bit hash of each row of a matrix of 64-bit integers."""
     state = mixed(np.full(1, seed + 1, np.uint64))
     for column in rows.T:
         state = mixed(state ^ column.view(np.uint64))
-    return (state % np.uint64(buckets)).view(np.int64)
+    return state

@@ -1,27 +1,38 @@
 """A corpus as blocks of word ids, for models that pass over every n-gram.
 
-The vocabulary is a table like any other: it is never collected, broadcast or pruned.
+The vocabulary is a table like any other: it is never collected, broadcast or pruned. A block sends
+each of its distinct words to a shard once, so the most common word is no heavier than many others.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from reelrank.functions.hashing import hash_bucket
 from reelrank.functions.matrices import ranges, to_lists, to_numpy
-from reelrank.llm.packed import PACKED, by_block, pack, unpack
+from reelrank.llm.packed import PACKED, by_block, map_blocks, pack, unpack
 from reelrank.llm.tables import LARGE_ROWS, numbered, stored, whole_text
 from reelrank.llm.texts import offsets_of, slices, split_words
-from reelrank.operators.skew import lookup
+from reelrank.operators.skew import by_tile, lookup
+from reelrank.session import part_count
 from reelrank.sources.scratch import discard
 
 UNKNOWN, BEGIN, END, FIRST_WORD = range(4)
 BLOCK_BYTES = 8 * 2**20
 
+_BLOCKS_PER_SHARD = 4
+# The seed of Spark's own XXH64, so that tasks and SQL send a word to the same shard.
+_SEED = 42
+_SENT = "tile INT, block BIGINT, words STRING, rows BINARY"
+_VOCABULARY = "word STRING, word_id BIGINT"
 _BLOCK = "docs ARRAY<STRUCT<doc_id BIGINT, training BOOLEAN, n_tokens BIGINT>>, tokens BINARY"
 
 
@@ -55,19 +66,19 @@ def code_corpus(
         F.lit(True if training is None else training).eqNullSafe(True).alias("training"),
         whole_text(),
     )
-    local = rows.mapInArrow(cut, f"{_BLOCK}, words ARRAY<STRUCT<word STRING, n BIGINT>>")
+    local = rows.mapInArrow(cut, f"{_BLOCK}, words STRING, counts BINARY")
     written = stored(local.withColumn("serial", F.monotonically_increasing_id()), **LARGE_ROWS)
     numbers = numbered(written.select("serial"), "serial").toDF("serial", "block")
     local, n_blocks = lookup(written, (numbers, "serial")), numbers.count()
+    n_shards = part_count(documents.sparkSession, n_blocks, _BLOCKS_PER_SHARD)
+    route = partial(_words_by_shard, n_shards=n_shards)
+    sent = by_tile(map_blocks(local["block", "words", "counts"], route, _SENT), n_shards)
     if vocabulary is None:
-        seen = local.selectExpr("inline(words)").where("n > 0")
-        counts = seen.groupBy("word").agg(F.sum("n").alias("n"))
-        ranked = numbered(counts, F.desc("n"), "word")
-        vocabulary = ranked.select("word", (F.col("number") + FIRST_WORD).alias("word_id"))
-    # A word is joined once for each block that has it, so the most common one is not hot.
-    entries = local.selectExpr("block", "posexplode(words.word) AS (place, word)")
-    ids = entries.join(vocabulary, "word")
-    pairs = by_block(local.drop("words"), n_blocks).cogroup(by_block(ids.drop("word"), n_blocks))
+        counted = sent.applyInArrow(lambda shard: _ranked_words(shard, n_shards), _VOCABULARY)
+        vocabulary = stored(counted)
+    known = by_tile(vocabulary.withColumn("tile", hash_bucket(n_shards, "word")), n_shards)
+    ids = sent.cogroup(known).applyInArrow(_word_ids, "block BIGINT, rows BINARY")
+    pairs = by_block(local.drop("words", "counts"), n_blocks).cogroup(by_block(ids, n_blocks))
     blocks = stored(pairs.applyInArrow(_with_shared_ids, f"{_BLOCK}, block BIGINT"), **PACKED)
     discard(written)
     n_tokens = blocks.selectExpr("inline(docs)").agg(F.sum("n_tokens")).first()[0]
@@ -96,19 +107,54 @@ def _with_own_vocabulary(batch: pa.RecordBatch) -> pa.RecordBatch:
     places = to_numpy(coded.indices)
     learned = places[np.repeat(to_numpy(batch["training"]), n_words)]
     counts = np.bincount(learned, minlength=len(coded.dictionary))
-    entries = pa.StructArray.from_arrays([coded.dictionary, counts], ["word", "n"])
     docs = batch.drop_columns("text").append_column("n_tokens", pa.array(n_words + 1))
     return pa.record_batch({
         "docs": to_lists(docs.to_struct_array(), [len(docs)]),
         "tokens": pack(places[:, None]),
-        "words": to_lists(entries, [len(entries)]),
+        "words": pc.binary_join(to_lists(coded.dictionary, [len(counts)]), " "),
+        "counts": pack(counts[:, None]),
     })
 
 
+def _words_by_shard(block: pa.Table, n_shards: int) -> pa.Table:
+    """For each shard, the block's words that hash to it, with their places and training counts."""
+    words, _ = split_words(block["words"].combine_chunks())
+    hashes = map(xxh64_intdigest, block["words"][0].as_buffer().to_pybytes().split(), repeat(_SEED))
+    shards = np.fromiter(hashes, np.uint64).view(np.int64) % n_shards
+    places = np.argsort(shards)
+    tiles, sizes = np.unique(shards, return_counts=True)
+    rows = np.column_stack([places, unpack(block["counts"], 1)[places]])
+    return pa.table({
+        "tile": tiles.astype(np.int32),
+        "block": pa.repeat(block["block"][0], len(tiles)),
+        "words": pc.binary_join(to_lists(words.take(places), sizes), " "),
+        "rows": pack(rows, offsets_of(sizes)),
+    })
+
+
+def _ranked_words(sent: pa.Table, n_shards: int) -> pa.Table:
+    """The shards take ids in turn, each for its most common word left."""
+    words, _ = split_words(sent["words"].combine_chunks())
+    seen = pa.table({"word": words, "n": unpack(sent["rows"], 2)[:, 1]}).filter(pc.field("n") > 0)
+    totals = seen.group_by("word", use_threads=False).aggregate([("n", "sum")])
+    ranked = totals.sort_by([("n_sum", "descending"), ("word", "ascending")])["word"]
+    ids = FIRST_WORD + sent["tile"][0].as_py() + n_shards * np.arange(len(ranked))
+    return pa.table({"word": ranked, "word_id": ids})
+
+
+def _word_ids(sent: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    words, sizes = split_words(sent["words"].combine_chunks())
+    found = pc.index_in(words, vocabulary["word"].combine_chunks()).fill_null(len(vocabulary))
+    rows = unpack(sent["rows"], 2)
+    rows[:, 1] = np.append(to_numpy(vocabulary["word_id"]), UNKNOWN)[to_numpy(found)]
+    return pa.table({"block": sent["block"], "rows": pack(rows, offsets_of(sizes))})
+
+
 def _with_shared_ids(block: pa.Table, ids: pa.Table) -> pa.Table:
     places = unpack(block["tokens"], 1)[:, 0]
-    word_ids = np.full(places.max(initial=0) + 1, UNKNOWN)
-    word_ids[to_numpy(ids["place"])] = to_numpy(ids["word_id"])
+    found = unpack(ids["rows"], 2)
+    word_ids = np.empty(len(found), np.int64)
+    word_ids[found[:, 0]] = found[:, 1]
     ends = np.cumsum(to_numpy(block_documents(block)["n_tokens"]) - 1)
     tokens = pack(np.insert(word_ids[places], ends, END)[:, None])
     return pa.table({"docs": block["docs"], "tokens": tokens, "block": block["block"]})

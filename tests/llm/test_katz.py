@@ -120,3 +120,10 @@ def test_packed_sums_keep_keys_of_any_size(keys):
     parts = packed.partial_sums(matrix, np.ones((len(keys), 1), np.int64), 4)
     sums = packed.unpack(parts["rows"], 4).tolist()
     assert sorted(map(tuple, sums)) == sorted((*key, n) for key, n in Counter(keys).items())
+
+
+def test_keys_that_share_a_hash_stay_apart(monkeypatch):
+    monkeypatch.setattr(packed, "hash_rows", lambda rows: (rows[:, 0] % 3).astype(np.uint64) << 62)
+    keys = np.random.default_rng(0).integers(0, 7, (500, 2))
+    sums = packed.unpack(packed.partial_sums(keys, None, 5)["rows"], 3).tolist()
+    assert sorted(sums) == sorted([*key, n] for key, n in Counter(map(tuple, keys)).items())
