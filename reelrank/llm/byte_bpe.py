@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from reelrank.llm.tables import whole_text
 from reelrank.llm.texts import from_bytes, offsets_of, slices, to_bytes
-from reelrank.llm.word_cache import ID_TYPE, WordCache, WordEncoder
+from reelrank.llm.word_cache import CALL_BYTES, ID_TYPE, WordCache, WordEncoder
 
 # The pre-tokens of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -73,7 +73,7 @@ def encode(documents: DataFrame, model: bytes) -> DataFrame:
 
     def encode_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordCache(_word_encoder(model))
-        for batch in slices(batches):
+        for batch in slices(batches, limit=CALL_BYTES):
             ids, offsets = cache.encode(batch["text"])
             packed = from_bytes(ids, ID_TYPE.itemsize * offsets)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})

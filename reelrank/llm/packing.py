@@ -22,7 +22,7 @@ from reelrank.functions.matrices import ranges
 from reelrank.llm.cutting_stock import Pattern, integer_patterns, size_classes
 from reelrank.llm.tables import LARGE_ROWS, numbered, stored, whole_text
 from reelrank.llm.texts import from_bytes, offsets_of, slices
-from reelrank.llm.word_cache import ID_TYPE, WordCache, WordEncoder
+from reelrank.llm.word_cache import CALL_BYTES, ID_TYPE, WordCache, WordEncoder
 from reelrank.session import local_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -85,7 +85,7 @@ def token_windows(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordCache(_word_encoder(definition))
-        for batch in slices(batches):
+        for batch in slices(batches, limit=CALL_BYTES):
             ids, offsets = cache.encode(batch["text"])
             ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             n_windows = -(-lengths // capacity)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelrank.functions.matrices import to_numpy
 from reelrank.llm.texts import from_bytes, offsets_of, to_bytes
@@ -13,10 +14,12 @@ from reelrank.llm.texts import from_bytes, offsets_of, to_bytes
 # Token ids travel as binary values, each id a little-endian unsigned 32-bit integer.
 ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 1_000_000
+# Each call passes over the cache once, so it should bring about this much text.
+CALL_BYTES = 4 * 2**20
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_WORDS_PER_CALL = 20_000
+_WORDS_PER_CALL = 5_000
 
 # Gives the ids of a list of words end to end, and how many each word has.
 WordEncoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -33,8 +36,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class WordCache:
     """Encodes columns of text through a bounded memory of the words seen so far.
 
-    Texts are cut before each space that is followed by a visible character. The split pattern of
-    byte-level BPE always begins a new match there, so the parts can be encoded separately.
+    Texts are cut before each space that is followed by a visible character, and between an ASCII
+    letter and an ASCII character of another kind. The split pattern of byte-level BPE always begins
+    a new match there, so the parts can be encoded separately.
     """
 
     def __init__(self, encode_words: WordEncoder, capacity: int = CACHED_WORDS) -> None:
@@ -45,7 +49,9 @@ class WordCache:
         """The ids of all texts end to end, and the offsets of the texts among them."""
         data, offsets = to_bytes(texts)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) & (data[1:] > ord(" ")))
+        is_letter = (data | 0x20) - ord("a") < 26
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
         is_cut[spaces[~np.isin(data[spaces + 1], _WIDE_SPACE_LEADS)]] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         places = self._learn(from_bytes(data, cuts))
@@ -55,11 +61,17 @@ class WordCache:
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the cache. If it is full, the early and so common words stay."""
         n_known = len(self._words) if len(self._words) < self._capacity else self._capacity // 2
-        coded = pa.concat_arrays([self._words[:n_known], words]).dictionary_encode()
-        self._words, parts = coded.dictionary, [self._ids[:n_known]]
-        for start in range(n_known, len(self._words), _WORDS_PER_CALL):
-            new = self._words.slice(start, _WORDS_PER_CALL).cast(pa.string())
-            ids, counts = self._encode_words(to_numpy(new).tolist())
+        known, parts = self._words[:n_known], [self._ids[:n_known]]
+        coded = words.dictionary_encode()
+        # The cache is probed against these few words, which needs no hash table of its own size.
+        wanted = to_numpy(pc.index_in(known, coded.dictionary).fill_null(-1))
+        places = np.full(len(coded.dictionary), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = n_known + np.arange(len(new))
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            some = new.slice(start, _WORDS_PER_CALL).cast(pa.string())
+            ids, counts = self._encode_words(to_numpy(some).tolist())
             parts.append(from_bytes(ids.astype(ID_TYPE), ID_TYPE.itemsize * offsets_of(counts)))
-        self._ids = pa.concat_arrays(parts)
-        return to_numpy(coded.indices)[n_known:]
+        self._words, self._ids = pa.concat_arrays([known, new]), pa.concat_arrays(parts)
+        return places[to_numpy(coded.indices)]
