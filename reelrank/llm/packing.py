@@ -207,6 +207,8 @@ def _word_encoder(definition: str) -> WordEncoder:
     # Spark gives a task one core, and the library would start a thread for every core it sees.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
+    # Its own cache would never be hit, as each word comes once, and would outlive the task.
+    tokenizer.model._resize_cache(0)
     tokenizer.no_padding()
     tokenizer.no_truncation()
     tokenizer.encode_special_tokens = True

@@ -1,5 +1,7 @@
 """Arrow columns of text as flat arrays, for code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -31,8 +33,7 @@ def slices(
     for batch in batches:
         for start, end in even_runs(to_numpy(pc.binary_length(batch[column])), limit):
             yield batch.slice(start, end - start)
-        # A worker outlives its task, and would otherwise keep what the batch needed at its peak.
-        pa.default_memory_pool().release_unused()
+        _return_free_memory()
 
 
 def to_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,3 +71,10 @@ def hash_rows(rows: np.ndarray, seed: int = 0) -> np.ndarray:
     for column in rows.T:
         state = mixed(state ^ column.view(np.uint64))
     return state
+
+
+def _return_free_memory() -> None:
+    """A worker outlives its task, and would otherwise keep all that it needed at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
