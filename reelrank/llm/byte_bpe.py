@@ -2,8 +2,7 @@
 
 Sentencepiece merges characters by highest score, and byte-level BPE merges bytes by lowest rank. So
 each byte is given a character of its own, each piece minus its rank as the score, and all
-normalisation is turned off. The ids are those that the tiktoken library gives, unless a text has
-letters so new that only one of the two knows them as letters.
+normalisation is turned off. The ids are those that the tiktoken library gives.
 """
 
 import base64
@@ -14,10 +13,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from reelrank.llm.tables import whole_text
 from reelrank.llm.texts import from_bytes, offsets_of, slices, to_bytes
@@ -105,11 +105,12 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 def _word_encoder(model: bytes) -> WordEncoder:
     processor = SentencePieceProcessor(model_proto=model)
     whole = {piece: (number,) for number, piece in enumerate(_pieces(processor))}
-    split = regex.compile(SPLIT_PATTERN).findall
+    # Pattern engines differ in the letters that they know. This one has tiktoken's Unicode tables.
+    split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
 
     def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         matches = list(map(split, words))
-        pre_tokens = [_letters(match.encode()) for match in chain.from_iterable(matches)]
+        pre_tokens = [_letters(match.encode()) for match, _ in chain.from_iterable(matches)]
         # A pre-token that has a rank is one token, even if no chain of merges leads to it.
         ids = list(map(whole.get, pre_tokens, processor.encode(pre_tokens, num_threads=1)))
         bounds = offsets_of(list(map(len, ids)))[offsets_of(list(map(len, matches)))]

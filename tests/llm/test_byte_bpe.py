@@ -47,6 +47,16 @@ def test_cutting_into_cached_words_changes_no_id(small_cache, texts):
     assert [part.tobytes() for part in np.split(ids, offsets[1:-1])] == list(map(expected, texts))
 
 
+def test_every_character_is_split_off_as_tiktoken_does():
+    """An apostrophe joins the sign before it, but begins a match after a letter or a digit."""
+    ranks = ranks_of(RANK_FILES[0])
+    assigned_planes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000)]
+    text = "".join(f"{chr(code)}'s" for code in assigned_planes)
+    words = WordCache(byte_bpe._word_encoder(byte_bpe.sentencepiece_model(ranks)))
+    ids, _ = words.encode(pa.array([text]))
+    assert np.array_equal(ids, np.frombuffer(encoder(ranks)(text), "<u4"))
+
+
 @pytest.mark.parametrize("name", RANK_FILES)
 def test_odd_rows_match_tiktoken_and_come_back(spark, name):
     model, expected = byte_bpe.sentencepiece_model(ranks_of(name)), encoder(ranks_of(name))
