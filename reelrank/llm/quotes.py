@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from reelrank.functions.matrices import flatten, ranges, to_numpy
 from reelrank.llm.tables import numbered, stored, whole_text
+from reelrank.llm.texts import offsets_of
 from reelrank.operators.skew import lookup
 
 PART_MESSAGES = 1000
+TASK_MESSAGES = 1000
 
 _MARKS = re.compile(r"(?: {0,3}>)*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b.{0,80}:\s*$")
@@ -26,7 +29,7 @@ _PASSAGE = pa.struct({"level": pa.int32(), "hash": pa.int64(), "n_words": pa.int
 _PARSED = "STRUCT<text STRING, passages ARRAY<STRUCT<level INT, hash BIGINT, n_words INT>>>"
 
 
-def link_messages(messages: DataFrame) -> DataFrame:
+def link_messages(messages: DataFrame, task_messages: int = TASK_MESSAGES) -> DataFrame:
     """``(conv_id, position, turn, role, reply_to, by_quote, depth, text)`` for each message.
 
     A passage belongs to the first message of the conversation that has it unquoted, and a quote
@@ -38,6 +41,8 @@ def link_messages(messages: DataFrame) -> DataFrame:
     Rows repeated exactly are one message. Messages with a null ``conv_id`` form one conversation, a
     null turn comes last, and equal turns go by role and then by a hash of the text. Quotes are
     removed even if their source is not found, and a message of nothing else stays, empty.
+
+    ``task_messages`` affects only the cost: a longer conversation is ordered by many tasks.
     """
 
     @F.arrow_udf(_PARSED)
@@ -53,17 +58,26 @@ def link_messages(messages: DataFrame) -> DataFrame:
         parse(F.make_valid_utf8(whole_text())).alias("parsed"),
     )
     bodies = stored(bodies.select("*", "parsed.*").drop("parsed"))
-    rows = bodies.groupBy("conv", "turn", "role", "digest").agg(F.min("serial").alias("serial"))
+    rows = bodies.groupBy("conv", "turn", "role", "digest").agg(
+        F.min("serial").alias("serial"), F.expr("max(array_max(passages.level)) > 0 AS has_quotes")
+    )
     rows = numbered(rows, "conv", F.asc_nulls_last("turn"), "role", "digest")
 
-    threads = rows.groupBy("conv").agg(F.min("number").alias("root"), F.count("*").alias("size"))
-    tree = lookup(rows, (stored(threads), "conv"))
-    tree = tree.join(_quoted_parents(bodies, rows), "number", "left")
+    threads = rows.groupBy("conv").agg(
+        F.min("number").alias("root"),
+        F.count("*").alias("size"),
+        F.max(F.when(F.col("has_quotes"), F.col("number"))).alias("last_quoting"),
+    )
+    members = lookup(rows, (stored(threads), "conv"))
+    tree = members.join(_quoted_parents(bodies, members), "number", "left")
     previous = F.when(F.col("number") > F.col("root"), F.col("number") - 1)
     tree = stored(tree.withColumn("parent", F.coalesce("quoted", previous)))
 
     turns = rows.selectExpr("number AS parent", "turn AS reply_to")
-    places = lookup(tree, (turns, "parent"), how="left").join(_depth_first(tree), "number")
+    order = _walked(tree.where(F.col("size") <= task_messages))
+    if not (long := tree.where(F.col("size") > task_messages)).isEmpty():
+        order = order.union(_jumped(long))
+    places = lookup(tree, (turns, "parent"), how="left").join(order, "number")
     return places.join(bodies.select("serial", "text"), "serial").selectExpr(
         *["conv.conv_id", "position", "turn", "role", "reply_to"],
         *["quoted IS NOT NULL AS by_quote", "depth", "text"],
@@ -116,12 +130,17 @@ def _passages(lines: list[str]) -> Iterator[list[str]]:
             yield words
 
 
-def _quoted_parents(bodies: DataFrame, rows: DataFrame) -> DataFrame:
+def _quoted_parents(bodies: DataFrame, members: DataFrame) -> DataFrame:
     """``(number, quoted)``: the message that each answers, as far as quotes tell."""
-    numbers = rows.select("serial", "number")
-    passages = bodies.join(numbers, "serial").select("conv", "number", F.inline("passages"))
-    owners = passages.where("level = 0").groupBy("conv", "hash").agg(F.min("number").alias("owner"))
-    matches = lookup(passages.where("level > 0"), (stored(owners), ["conv", "hash"]), costly=True)
+
+    def passages(levels: str, messages: str) -> DataFrame:
+        chosen = bodies.selectExpr("serial", f"filter(passages, p -> p.{levels}) AS passages")
+        chosen = chosen.join(members.where(messages), "serial")
+        return chosen.select("conv", "number", F.inline("passages"))
+
+    quotable = passages("level = 0", "number < last_quoting")
+    owners = stored(quotable.groupBy("conv", "hash").agg(F.min("number").alias("owner")))
+    matches = lookup(passages("level > 0", "has_quotes"), (owners, ["conv", "hash"]), costly=True)
     votes = matches.where("owner < number").groupBy("number", "level", "owner").sum("n_words")
     winner = F.max(F.struct("sum(n_words)", "owner"))["owner"].alias("owner")
     levels = votes.groupBy("number", "level").agg(winner)
@@ -133,8 +152,37 @@ def _quoted_parents(bodies: DataFrame, rows: DataFrame) -> DataFrame:
     return links.groupBy("answer").agg(first_account).withColumnRenamed("answer", "number")
 
 
-def _depth_first(tree: DataFrame) -> DataFrame:
-    """``(number, position, depth)``, by pointer jumping along a walk around each tree.
+def _walked(tree: DataFrame) -> DataFrame:
+    """``(number, position, depth)`` in depth-first order, for trees that each fit in a row."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parents, sizes = flatten(batch["parents"])
+            parents = parents + offsets_of(sizes)[:-1].repeat(sizes)
+            positions, depths = _preorder(parents.tolist())
+            numbers = ranges(to_numpy(batch["root"]), sizes)
+            yield pa.record_batch({"number": numbers, "position": positions, "depth": depths})
+
+    links = "collect_list(struct(number, coalesce(parent, root) - root AS parent))"
+    trees = tree.groupBy("root").agg(F.expr(f"sort_array({links}).parent AS parents"))
+    return stored(trees.mapInArrow(walk, "number BIGINT, position BIGINT, depth BIGINT"))
+
+
+def _preorder(parents: list[int]) -> tuple[list[int], list[int]]:
+    """Positions and depths in a forest whose nodes follow their parents; a root is its own."""
+    replies = [(node, parent) for node, parent in enumerate(parents) if node != parent]
+    sizes, filled = [1] * len(parents), [1] * len(parents)
+    positions, depths = [0] * len(parents), [0] * len(parents)
+    for node, parent in reversed(replies):
+        sizes[parent] += sizes[node]
+    for node, parent in replies:
+        positions[node], depths[node] = positions[parent] + filled[parent], depths[parent] + 1
+        filled[parent] += sizes[node]
+    return positions, depths
+
+
+def _jumped(tree: DataFrame) -> DataFrame:
+    """``_walked`` for trees of any size, by pointer jumping along a walk around each.
 
     The walk enters message n at step 2n and leaves it at step 2n + 1. Every join is one to one, so
     no task holds a whole conversation, and one of n messages is done after log n passes.

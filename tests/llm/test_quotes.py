@@ -4,16 +4,18 @@ import random
 import textwrap
 from collections import defaultdict
 
+import pytest
+
 from reelrank.llm import jobs
-from reelrank.llm.quotes import conversations, link_messages, parse_quotes
+from reelrank.llm.quotes import TASK_MESSAGES, conversations, link_messages, parse_quotes
 from reelrank.session import local_table
 from tests.llm.corpus import prose, supplied, with_clashes
 from tests.support import assert_same_rows
 
 
-def linked(spark, rows):
+def linked(spark, rows, task_messages=TASK_MESSAGES):
     schema = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
-    return link_messages(with_clashes(local_table(spark, rows, schema)))
+    return link_messages(with_clashes(local_table(spark, rows, schema)), task_messages)
 
 
 def quoted(text):
@@ -54,7 +56,8 @@ def test_a_small_thread(spark):
     ]
 
 
-def test_a_long_thread_with_a_much_quoted_message_is_recovered(spark, no_broadcasts):
+@pytest.mark.parametrize("task_messages", [100, TASK_MESSAGES], ids=["many tasks", "one task"])
+def test_a_long_thread_with_a_much_quoted_message_is_recovered(spark, no_broadcasts, task_messages):
     chance, own = random.Random(0), [prose(n, 12, 10**6) for n in range(400)]
     choices = [[0, n - 1, n - 1, chance.randrange(n)] for n in range(1, 400)]
     parents = [None, *map(chance.choice, choices)]
@@ -69,7 +72,10 @@ def test_a_long_thread_with_a_much_quoted_message_is_recovered(spark, no_broadca
             yield from walk(reply, depth + 1)
 
     rows = [(7, turn, "user", text) for turn, text in enumerate(texts)]
-    parts = sorted(conversations(linked(spark, rows), part_messages=150).collect())
+    rows += [(8, turn, "user", text) for turn, text in enumerate(texts[:50])]
+    threads = conversations(linked(spark, rows, task_messages), part_messages=150)
+    *parts, beginning = sorted(threads.collect())
+    assert [message[1:] for message in beginning.messages] == [m for m in walk(0, 0) if m[0] < 50]
     assert [part.n_messages for part in parts] == [150, 150, 100]
     found = [tuple(message) for part in parts for message in part.messages]
     assert found == [(position, *message) for position, message in enumerate(walk(0, 0))]
