@@ -15,6 +15,10 @@ from reelrank.sources.tables import publish_once
 from reelrank.streaming.consumer import Consumer
 from reelrank.streaming.running_table import RunningTable, sum_per
 
+# These are null in the fact that a user was active on a day.
+_RATING_DETAILS = ["item_id", "rating", "rated_sec"]
+_FACT = ["rated_day", "user_id", *_RATING_DETAILS]
+
 
 class CurrentRatings(Consumer):
     """Each user's current rating of each movie. A late, older rating replaces nothing."""
@@ -35,9 +39,10 @@ class CurrentRatings(Consumer):
 class DailyActivity(Consumer):
     """Ratings by the UTC day they were given. A row that is delivered again counts once.
 
-    A row states up to three facts: its user was active that day, the rating was given, and it
-    arrived within ``late_after`` seconds. Spark's state store lets each fact through once, so a
-    batch only adds to the daily sums, and the order of deliveries cannot matter.
+    A row states two facts: the rating was given, and its user was active that day. Spark's state
+    store has one row for each fact, which counts its deliveries and those within ``late_after``
+    seconds. Less the batch's own, these counts tell what is new, so a batch only adds to the daily
+    sums, and the order of deliveries cannot matter.
     """
 
     def __init__(self, spark: SparkSession, folder: str, late_after: int = SECONDS_PER_DAY) -> None:
@@ -48,29 +53,32 @@ class DailyActivity(Consumer):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         deadline = event_time(F.col("rated_sec") + self._late_after)
-        on_time = F.when(F.col("arrived_at") <= deadline, "on_time")
-        facts = F.array_compact(F.array(F.lit("active"), F.lit("rated"), on_time))
         rows = (
             counted_ratings(stream)
             .where("rated_sec IS NOT NULL")
-            .withColumn("fact", F.explode(facts))
+            .withColumn("is_rating", F.explode(F.lit([True, False])))
+        )
+        deliveries = rows.select(
+            utc_date(F.col("rated_sec")).alias("rated_day"),
+            "user_id",
+            *[F.when(F.col("is_rating"), F.col(name)).alias(name) for name in _RATING_DETAILS],
+            F.when(F.col("arrived_at") <= deadline, 1).otherwise(0).alias("on_time"),
         )
-        details = [
-            F.when(F.col("fact") != "active", F.col(name)).alias(name)
-            for name in ("item_id", "rating", "rated_sec")
-        ]
-        stated = rows.select(
-            "fact", utc_date(F.col("rated_sec")).alias("rated_day"), "user_id", *details
+        so_far = deliveries.groupBy(_FACT).agg(
+            F.count("*").alias("n"), F.sum("on_time").alias("on_time")
         )
-        return without_local_copies(stated).dropDuplicates()
+        return so_far.union(deliveries.select(*_FACT, F.lit(-1), -F.col("on_time")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        fact = F.col("fact")
-        added = batch.groupBy("rated_day").agg(
-            F.count_if(fact == "rated").alias("n_ratings"),
-            F.count_if(fact == "active").alias("n_users"),
-            F.sum(F.when(fact == "rated", F.col("rating"))).alias("total"),
-            F.count_if(fact == "on_time").alias("n_on_time"),
+        facts = batch.groupBy(_FACT).agg(
+            F.expr("sum(n) = 0 AS is_new"),
+            F.expr("sum(on_time) = 0 AND max(on_time) > 0 AS is_newly_on_time"),
+        )
+        added = facts.groupBy("rated_day").agg(
+            F.expr("count(rating) FILTER (WHERE is_new) AS n_ratings"),
+            F.expr("count_if(is_new AND rating IS NULL) AS n_users"),
+            F.expr("sum(rating) FILTER (WHERE is_new) AS total"),
+            F.expr("count(rating) FILTER (WHERE is_newly_on_time) AS n_on_time"),
         )
         self._days.add(added, batch_id)
 
