@@ -20,21 +20,25 @@ from pyspark.sql import functions as F
 
 from reelrank.defaults import RECALL
 from reelrank.functions.hashing import hash_fraction
-from reelrank.functions.matrices import ranges, to_lists, to_matrix, to_numpy
+from reelrank.functions.matrices import ranges, to_matrix, to_numpy
 from reelrank.llm.tables import stored
+from reelrank.llm.texts import from_bytes, offsets_of
 from reelrank.operators.ranking import top_k_per_group
 from reelrank.operators.skew import HotKeys, spread
+from reelrank.session import busy_tasks
 from reelrank.sources.scratch import discard
 
 NEIGHBOURS = 20
 CELL_ROWS = 16
-TILE_ROWS = 4096
 MAX_SAMPLE_ROWS = 500_000
 CALIBRATION_QUERIES = 256
 
 _SAMPLE_ROWS_PER_CENTROID = 64
 _KMEANS_ITERATIONS = 12
 _ROWS_AT_ONCE = 512
+# A query is copied to each tile that it visits, so tiles grow with the index, up to 16 MiB.
+_TILE_VALUES = 2**21
+_SMALLEST_TILE = 4096
 _TILE_QUERIES = 8192
 # A first pass over this share of a query's cells finds a score that later hits must reach.
 _FIRST_PASS_SHARE = 1 / 32
@@ -67,12 +71,12 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def build_index(
-    vectors: DataFrame, max_sample_rows: int = MAX_SAMPLE_ROWS, tile_rows: int = TILE_ROWS
+    vectors: DataFrame, max_sample_rows: int = MAX_SAMPLE_ROWS, tile_rows: int | None = None
 ) -> MultiIndex:
     """Index every row of ``usable_vectors``. Vectors shorter than others are padded with zeros.
 
     The codebooks grow with the square root of the rows, and are fitted by k-means on a sample of
-    64 rows for each centroid, at most ``max_sample_rows``.
+    64 rows for each centroid, at most ``max_sample_rows``. ``tile_rows`` affects only the cost.
     """
     n_rows, size = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     n_rows, size = max(1, n_rows), max(2, size or 0)
@@ -88,6 +92,8 @@ def build_index(
         first, second = map(_nearest, np.array_split(_padded(batch, size), 2, axis=1), codebooks)
         return pa.array(first * len(codebooks[1]) + second)
 
+    even_share = max(_SMALLEST_TILE, n_rows // (2 * busy_tasks(vectors.sparkSession)))
+    tile_rows = tile_rows or min(even_share, math.ceil(_TILE_VALUES / size))
     tile_cells = math.ceil(math.prod(map(len, codebooks)) * tile_rows / n_rows)
     serial = F.monotonically_increasing_id()
     entries = vectors.withColumns({"cell": cell_of("vector"), "serial": serial})
@@ -128,7 +134,7 @@ def cells_for_recall(index: MultiIndex, queries: DataFrame, k: int, recall: floa
     sample = stored(queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES))
     every_tile = F.expr(f"explode(sequence(0L, {(index.n_cells - 1) // index.tile_cells}))")
     requests = spread(sample, ["query_id"]).withColumns(
-        {"floor": F.lit(-math.inf), "cells": F.array().cast("array<bigint>"), "tile": every_tile}
+        {"floor": F.lit(-math.inf), "cells": F.lit(b""), "tile": every_tile}
     )
     truth = _best(_rerank(index, requests, k), k).groupBy("query_id").agg(F.collect_list("cell"))
     depths = []
@@ -167,20 +173,29 @@ def _distances(codebooks: Codebooks, query: np.ndarray) -> list[np.ndarray]:
 
 
 def _traverse(index: MultiIndex, queries: DataFrame, start: int, end: int) -> DataFrame:
-    """One row for each query and ``tile`` that holds some of its ``cells`` of these ranks."""
+    """One row for each query and ``tile``, with a bitmap of its ``cells`` of these ranks."""
     codebooks, tile_cells = index.codebooks, index.tile_cells
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, vector in enumerate(to_numpy(batch["vector"])):
                 ranked = cells_by_distance(*_distances(codebooks, vector))
-                cells = np.sort(np.fromiter(islice(ranked, start, end), np.int64))
-                tiles, counts = np.unique(cells // tile_cells, return_counts=True)
+                cells = np.fromiter(islice(ranked, start, end), np.int64)
+                tiles, bitmaps = _bitmaps(cells, tile_cells)
                 copies = batch.take(np.full(len(tiles), row)).append_column("tile", pa.array(tiles))
-                yield copies.append_column("cells", to_lists(cells, counts))
+                yield copies.append_column("cells", bitmaps)
 
     rows = spread(queries.select("query_id", "vector", "floor"), ["query_id"])
-    return rows.mapInArrow(route, f"{rows.schema.toDDL()}, tile BIGINT, cells ARRAY<BIGINT>")
+    return rows.mapInArrow(route, f"{rows.schema.toDDL()}, tile BIGINT, cells BINARY")
+
+
+def _bitmaps(cells: np.ndarray, tile_cells: int) -> tuple[np.ndarray, pa.Array]:
+    """The tiles that hold these cells, and for each a binary value with a bit to a cell."""
+    tiles, rows = np.unique(cells // tile_cells, return_inverse=True)
+    marks = np.zeros((len(tiles), tile_cells), bool)
+    marks[rows, cells % tile_cells] = True
+    bits = np.packbits(marks, axis=1)
+    return tiles, from_bytes(bits, bits.shape[1] * np.arange(len(tiles) + 1))
 
 
 def _rerank(index: MultiIndex, requests: DataFrame, k: int) -> DataFrame:
@@ -194,19 +209,24 @@ def _rerank(index: MultiIndex, requests: DataFrame, k: int) -> DataFrame:
         for rows in (busy.split(requests, "query_id"), busy.replicate(entries))
     )
     size = sum(codebook.shape[1] for codebook in index.codebooks)
-    return asked.cogroup(held).applyInArrow(lambda a, b: _rerank_tile(a, b, size, k), _FOUND)
+    layout = size, index.tile_cells
+    return asked.cogroup(held).applyInArrow(lambda a, b: _rerank_tile(a, b, *layout, k), _FOUND)
 
 
-def _rerank_tile(requests: pa.Table, entries: pa.Table, size: int, k: int) -> pa.Table:
+def _rerank_tile(
+    requests: pa.Table, entries: pa.Table, size: int, tile_cells: int, k: int
+) -> pa.Table:
     """Each request's best entries in its cells, or in all cells if it names none."""
     entries = entries.sort_by("cell")
     cells, ids = to_numpy(entries["cell"]), to_numpy(entries["vec_id"])
     vectors = _padded(entries["vector"], size)
     chosen, scores = [np.empty(0, np.int64)], [np.empty(0)]
     asked = [to_numpy(requests[name]) for name in ("query_id", "floor", "cells")]
-    for query, query_id, floor, wanted in zip(_padded(requests["vector"], size), *asked):
-        starts, ends = np.searchsorted(cells, wanted), np.searchsorted(cells, wanted, side="right")
-        rows = ranges(starts, ends - starts) if len(wanted) else np.arange(len(ids))
+    counts = np.bincount(cells % tile_cells, minlength=tile_cells)
+    starts = offsets_of(counts)
+    for query, query_id, floor, bitmap in zip(_padded(requests["vector"], size), *asked):
+        wanted = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)))
+        rows = ranges(starts[wanted], counts[wanted]) if len(wanted) else np.arange(len(ids))
         rows = rows[ids[rows] != query_id]
         # Unlike a BLAS product, this adds every row in the same order, so equal vectors tie.
         products = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)

@@ -67,6 +67,13 @@ def test_a_mass_of_equal_vectors_is_split_and_ties_go_to_smaller_ids(spark, monk
     assert recall_of(search(spark, rows, recall=1, tile_rows=30)[1], rows) == 1
 
 
+def test_the_size_of_the_tiles_changes_no_result(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(1500, 12)).tolist()))
+    whole, tiled = (search(spark, rows, recall=0.7, tile_rows=size)[1] for size in (None, 150))
+    assert recall_of(whole, rows) < 1
+    assert sorted(whole.collect()) == sorted(tiled.collect())
+
+
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(0, [1.0, 2.0, 3.0]), (0, [1.0, 2.0, 3.0]), (1, [1.0]), (2, [0.0, -1.0]), (None, [9.0])]
