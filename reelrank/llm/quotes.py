@@ -2,9 +2,9 @@
 
 import re
 import unicodedata
-from collections.abc import Iterator
-from functools import reduce
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from functools import cache, reduce
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -28,6 +28,9 @@ _MIN_WORDS = 3
 _PASSAGE = pa.struct({"level": pa.int32(), "hash": pa.int64(), "n_words": pa.int32()})
 _PARSED = "STRUCT<text STRING, passages ARRAY<STRUCT<level INT, hash BIGINT, n_words INT>>>"
 
+# Gives the hash and the number of words of each passage in the lines of a paragraph.
+PassageHasher = Callable[[tuple[str, ...]], set[tuple[int, int]]]
+
 
 def link_messages(messages: DataFrame, task_messages: int = TASK_MESSAGES) -> DataFrame:
     """``(conv_id, position, turn, role, reply_to, by_quote, depth, text)`` for each message.
@@ -47,7 +50,9 @@ def link_messages(messages: DataFrame, task_messages: int = TASK_MESSAGES) -> Da
 
     @F.arrow_udf(_PARSED)
     def parse(texts: pa.Array) -> pa.Array:
-        parsed = map(parse_quotes, texts.to_pylist())
+        # A quote tends to lie in the same batch as its source, and is then not hashed again.
+        hasher = cache(_hashed_passages)
+        parsed = [parse_quotes(text, hasher) for text in texts.to_pylist()]
         return pa.array(parsed, pa.struct({"text": pa.string(), "passages": pa.list_(_PASSAGE)}))
 
     bodies = messages.select(
@@ -97,7 +102,9 @@ def conversations(linked: DataFrame, part_messages: int = PART_MESSAGES) -> Data
     )
 
 
-def parse_quotes(text: str) -> tuple[str, list[tuple[int, int, int]]]:
+def parse_quotes(
+    text: str, hasher: PassageHasher | None = None
+) -> tuple[str, list[tuple[int, int, int]]]:
     """A message's own text, and each passage's ``(level, hash, n_words)``; its own are level 0.
 
     A line that introduces a quote ("Ana wrote:") goes with it, and fenced code holds no quotes.
@@ -113,21 +120,23 @@ def parse_quotes(text: str) -> tuple[str, list[tuple[int, int, int]]]:
         lines.append((level, line[len(marks) :]))
         has_quotes |= level > 0
     passages = {
-        (level, xxh64_intdigest(" ".join(words).encode()) >> 1, len(words))
+        (level, *passage)
         for (level, _), paragraph in groupby(lines, lambda line: (line[0], not line[1].strip()))
-        for words in _passages([line for _, line in paragraph])
+        for passage in (hasher or _hashed_passages)(tuple(line.strip() for _, line in paragraph))
     }
     own = "\n".join(line for level, line in lines if not level)
     return re.sub(r"\n{3,}", "\n\n", own).strip("\r\n") if has_quotes else text, sorted(passages)
 
 
-def _passages(lines: list[str]) -> Iterator[list[str]]:
+def _hashed_passages(lines: tuple[str, ...]) -> set[tuple[int, int]]:
     """A paragraph, its lines and its sentences as plain words, so that a quote may be rewrapped."""
-    lines = [unicodedata.normalize("NFKC", line).casefold() for line in lines]
-    paragraph = " ".join(lines)
-    for passage in {paragraph, *lines, *_SENTENCE_END.split(paragraph)}:
-        if len(words := _WORD.findall(passage)) >= (1 if passage == paragraph else _MIN_WORDS):
-            yield words
+    plain = [unicodedata.normalize("NFKC", line).casefold() for line in lines]
+    sentences = list(map(_WORD.findall, _SENTENCE_END.split(" ".join(plain))))
+    parts = chain(sentences, map(_WORD.findall, plain if len(plain) > 1 else []))
+    passages = [list(chain(*sentences)), *(words for words in parts if len(words) >= _MIN_WORDS)]
+    return {
+        (xxh64_intdigest(" ".join(words).encode()) >> 1, len(words)) for words in passages if words
+    }
 
 
 def _quoted_parents(bodies: DataFrame, members: DataFrame) -> DataFrame:
