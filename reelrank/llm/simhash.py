@@ -65,7 +65,9 @@ def near_duplicates(
     distinct = stored(rows.groupBy("fingerprint").agg(first, F.count("*").alias("n")))
     # Stored, since two Python steps in one task would double the workers that an executor keeps.
     components = connected_components(stored(hamming_links(distinct, max_distance)))
-    grouped = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
+    # Never broadcast: as a hash table it takes many times the compressed size that Spark goes by.
+    components = components.toDF("fingerprint", "component").hint("merge")
+    grouped = distinct.join(components, "fingerprint", "left")
     grouped = grouped.where("n > 1 OR component IS NOT NULL")
     grouped = stored(grouped.withColumn("component", F.coalesce("component", "fingerprint")))
     leaders = stored(grouped.groupBy("component").agg(F.min("first").alias("leader")))

@@ -143,3 +143,14 @@ def test_results_are_the_same_when_nothing_is_small_and_much_is_hot(
     monkeypatch.setattr(skew, "LOOKUP_SLICE_ROWS", 1)
     job = all_jobs()[name]
     assert_same_rows(job(spark, datasets["odd"]), run_sql(datasets["odd"], expected_sql(job)))
+
+
+@pytest.mark.parametrize(("heap_mb", "is_broadcast"), [(750, False), (4000, True)])
+def test_a_lookup_broadcasts_only_what_the_heap_can_hold(
+    spark, monkeypatch, plan_of, heap_mb, is_broadcast
+):
+    monkeypatch.setattr(skew, "heap_bytes", lambda _: heap_mb * 2**20)
+    table = spark.range(200_000).withColumn("double", 2 * F.col("id"))
+    joined = skew.lookup(spark.range(199_999, 200_001), (table, "id"), how="left")
+    assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
+    assert_same_rows(joined, [(199_999, 399_998), (200_000, None)])
