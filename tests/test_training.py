@@ -1,5 +1,6 @@
 """Fitted models solve their equations, and published lists belong to the published model."""
 
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -218,3 +219,25 @@ def test_a_stopped_search_redoes_no_finished_trial(spark, datasets, tmp_path, mo
     assert_same_rows(resumed.best_model.item_factors, first.best_model.item_factors)
     monkeypatch.setattr(tuning, "Trainer", None)
     assert_same_rows(tuning.tune(*sets, grid, str(tmp_path)).trials, resumed.trials)
+
+
+def test_more_ratings_get_more_blocks_only_for_lack_of_memory():
+    assert training.block_count(6_000_000) == training.block_count(60_000_000)
+    assert training.block_count(10**9) * training.MAX_BLOCK_RATINGS >= 10**9
+
+
+def test_a_large_fit_leaves_none_of_its_iterations_on_disk(spark, monkeypatch):
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+
+    def shuffles():
+        return set(tracker.shuffleStatuses().keys().mkString(" ").split())
+
+    monkeypatch.setattr(training, "_LARGE_FIT_RATINGS", 1)
+    ratings = spark.range(900).selectExpr("id % 50 user_id", "id % 7 item_id", "1D + id % 4 rating")
+    before = shuffles()
+    model = train_als(ratings, replace(QUICK, max_iter=4))
+    deadline = time.monotonic() + 20
+    while len(shuffles() - before) >= 4:
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+    assert model.user_factors.count() == 50
