@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
+from reelrank.operators import item_based
 from reelrank.operators.co_rated import OverlapLimits, co_rated_movies
 from reelrank.operators.genome import user_taste_tags
 from reelrank.operators.item_based import predict_from_neighbours
 from reelrank.operators.like_minded import like_minded_users
+from reelrank.operators.skew import by_tile
 from reelrank.plans import expected_sql
 from reelrank.plans.neighbours import jobs
 from reelrank.plans.reports import jobs as reports
@@ -78,3 +80,31 @@ def test_one_shared_movie_can_be_enough(spark):
     assert_same_rows(
         like_minded_users(history, arrivals, min_common=1), [(0, 1, 1, 1, 0.5), (0, 2, 2, 1, 3.0)]
     )
+
+
+def values_sent_to_tiles(monkeypatch, module):
+    """A list that receives the total length of each array column that ``module`` sends to tiles."""
+    sent = []
+
+    def counting(rows, tasks):
+        sizes = [f"sum(size({name}))" for name, kind in rows.dtypes if kind.startswith("array")]
+        sent.extend(rows.selectExpr(*sizes).first() if sizes else [])
+        return by_tile(rows, tasks)
+
+    monkeypatch.setattr(module, "by_tile", counting)
+    return sent
+
+
+def everyone_rates_everything(n_users, n_movies):
+    stars = np.random.default_rng(0).integers(1, 11, (n_users, n_movies)) / 2
+    return [(*pair, rating, 0) for pair, rating in np.ndenumerate(stars)]
+
+
+def test_a_tile_gets_a_basket_only_from_its_own_movie_on(spark, tmp_path, monkeypatch):
+    tables = {"ratings": everyone_rates_everything(30, 20), "score_requests": [(1, 2), (3, 19)]}
+    data = Dataset(spark, write_dataset(tmp_path, **tables))
+    monkeypatch.setattr(item_based, "_TILE_VALUES", 200)
+    sent = values_sent_to_tiles(monkeypatch, item_based)
+    found = predict_from_neighbours(data.history, data.table("score_requests"))
+    assert_same_rows(found, run_sql(data.folder, expected_sql(jobs.predict_from_neighbours)))
+    assert 0 < sum(sent) <= 30 * (20 + 2 * sum(range(21)))
