@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import replace
+from threading import get_ident
 
 import numpy as np
 import pytest
@@ -241,3 +242,12 @@ def test_a_large_fit_leaves_none_of_its_iterations_on_disk(spark, monkeypatch):
         assert time.monotonic() < deadline
         time.sleep(0.1)
     assert model.user_factors.count() == 50
+
+
+def test_the_folds_of_a_large_table_are_fitted_two_at_a_time(spark, monkeypatch):
+    threads, fit = set(), Trainer.fit
+    monkeypatch.setattr(training, "MAX_BLOCK_RATINGS", 800)
+    monkeypatch.setattr(Trainer, "fit", lambda *args: threads.add(get_ident()) or fit(*args))
+    ratings = spark.range(900).selectExpr("id % 50 user_id", "id % 7 item_id", "1D + id % 4 rating")
+    folds = tuning.cross_validate(ratings, QUICK, folds=3).collect()
+    assert len(threads) == 2 and sum(fold.n_test for fold in folds) == 900
