@@ -1,31 +1,40 @@
 """Known users whose ratings agree with a newcomer's: a join on a minimum number of shared movies.
 
-Joining on every movie would pair each newcomer with all raters of the blockbusters. Three exact
-filters avoid that, and only the users that pass them are compared:
-
-* Users with ``min_common`` shared movies share one outside the ``min_common - 1`` most popular of
-  either (Chaudhuri, Ganti and Kaushik, 2006), and two outside the ``min_common - 2`` most popular.
-* So users with short profiles meet only through a pair of such movies, which few others have.
-* Where a profile is too long to list its pairs, users meet through one such movie, and bitmaps of
-  their movies bound the overlap, which discards most chance meetings inside the join.
+Users who share some movie are far more than the ratings, so such pairs never leave a task. Known
+users are dealt into blocks and newcomers into lanes, each with their whole profile. Every block
+meets every lane in a tile of bounded size, which returns only each newcomer's best.
+
+Users with ``min_common`` shared movies share one outside the ``min_common - 1`` most popular of
+either (Chaudhuri, Ganti and Kaushik, 2006). So a tile lists the raters of a newcomer's rarer movies
+alone, and looks the blockbusters up for just those users who can still share enough.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import LIST_LENGTH
-from reelrank.operators.ranking import best_per_group, top_k_per_group
+from reelrank.functions.hashing import hash_bucket
+from reelrank.functions.matrices import ranges, to_numpy
+from reelrank.functions.ties import ranked_order
+from reelrank.operators.ranking import best_per_group
 from reelrank.operators.ratings import raters
-from reelrank.operators.skew import HotKeys, lookup, spread, thinned
+from reelrank.operators.skew import by_tile, thinned
 from reelrank.schemas import PAIR
+from reelrank.session import part_count
 from reelrank.sources.scratch import materialize
 
 MIN_COMMON = 5
-SHORT_PROFILE = 32
+# The opinions in a block of known users, and in a lane of newcomers.
+SLICE_ROWS = 2_000_000
 
-_BITMAP_WORDS = 8
-_RATERS_PER_SLICE = 10_000
-_USERS = ["user_id", "other_user_id"]
+_MEETINGS_AT_ONCE = 2**19
+_MATCHES = "user_id BIGINT, other_user_id BIGINT, n_common BIGINT, mean_gap DOUBLE"
 
 
 def like_minded_users(
@@ -33,7 +42,7 @@ def like_minded_users(
     arrivals: DataFrame,
     k: int = LIST_LENGTH,
     min_common: int = MIN_COMMON,
-    slice_rows: int = _RATERS_PER_SLICE,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """For each user who is only in ``arrivals``, the ``k`` users of ``history`` who differ least.
 
@@ -41,100 +50,92 @@ def like_minded_users(
     difference of opinions over the ``n_common`` shared movies, of which there must be
     ``min_common``.
     """
-    new = materialize(_opinions(arrivals, True).join(raters(history), "user_id", "left_anti"))
-    opinions = materialize(_opinions(thinned(history, new, "item_id"), False).union(new))
-    entries = materialize(_described(opinions, min_common))
-    is_short = (F.col("n_movies") <= SHORT_PROFILE) & F.lit(min_common > 1)
-    candidates = _through_pairs(entries.where(is_short), min_common, slice_rows).union(
-        _through_movies(entries.withColumn("is_short", is_short), min_common, slice_rows)
-    )
-    compared = _compared(materialize(candidates.distinct()), opinions, slice_rows)
-    comparable = compared.where(F.col("n_common") >= min_common)
-    best = best_per_group(comparable, ["user_id"], -F.col("mean_gap"), "other_user_id", k)
+    spark = history.sparkSession
+    new = materialize(_opinions(arrivals).join(raters(history), "user_id", "left_anti"))
+    movies = materialize(new.select("item_id").distinct())
+    known = materialize(_opinions(thinned(history, movies, "item_id")))
+    n_new, n_known = new.count(), known.count()
+    n_lanes = max(1, math.ceil(n_new / slice_rows))
+    n_blocks = math.ceil(max(n_known / slice_rows, spark.sparkContext.defaultParallelism / n_lanes))
+    tasks = part_count(spark, n_known * n_lanes + n_new * n_blocks, SLICE_ROWS)
+
+    def compare(lane: pa.Table, block: pa.Table) -> pa.Table:
+        found = list(_best_matches(lane, block, k, min_common)) if len(lane) and len(block) else []
+        return pa.Table.from_batches(found) if found else pa.table({})
+
+    lane, first = hash_bucket(n_lanes, "user_id"), hash_bucket(n_blocks, "user_id") * n_lanes
+    lane_tiles = F.sequence(lane, F.lit(n_blocks * n_lanes - 1), F.lit(n_lanes))
+    lanes = new.withColumn("tile", F.explode(lane_tiles))
+    blocks = known.withColumn("tile", F.explode(F.sequence(first, first + n_lanes - 1)))
+    matches = by_tile(lanes, tasks).cogroup(by_tile(blocks, tasks)).applyInArrow(compare, _MATCHES)
+    best = best_per_group(matches, ["user_id"], -F.col("mean_gap"), "other_user_id", k)
     return best.select("user_id", "position", "other_user_id", "n_common", "mean_gap")
 
 
-def _opinions(ratings: DataFrame, is_new: bool) -> DataFrame:
-    opinions = ratings.groupBy(PAIR).agg(F.avg("rating").alias("opinion"))
-    return opinions.withColumn("is_new", F.lit(is_new))
-
-
-def _described(opinions: DataFrame, min_common: int) -> DataFrame:
-    """Add the user's bitmap, and the movie's ``position`` by popularity, up to ``min_common``."""
-    movies = opinions.groupBy("item_id").agg(
-        F.count("*").alias("n_raters"), F.count_if("is_new").alias("n_new")
-    )
-    on_both_sides = materialize(movies.where("n_new BETWEEN 1 AND n_raters - 1"))
-    rated = lookup(opinions, (on_both_sides, "item_id"))
-    popularity = F.struct(-F.col("n_raters"), "item_id")
-    popular = top_k_per_group(rated, ["user_id"], [F.desc("n_raters"), "item_id"], min_common)
-    popular = popular.groupBy("user_id").agg(
-        F.sort_array(F.collect_list(popularity))["item_id"].alias("popular")
-    )
-    users = rated.groupBy("user_id").agg(F.count("*").alias("n_movies"), _bitmap())
-    users = materialize(users.where(F.col("n_movies") >= min_common).join(popular, "user_id"))
-    position = f"coalesce(nullif(array_position(popular, item_id), 0), {min_common}) AS position"
-    entries = lookup(rated, (users, "user_id"))
-    return entries.selectExpr(*PAIR, "is_new", "n_movies", "bitmap", position)
-
-
-def _through_pairs(entries: DataFrame, min_common: int, slice_rows: int) -> DataFrame:
-    rarer = entries.where(F.col("position") > min_common - 2)
-    profiles = spread(rarer, ["user_id"]).groupBy("user_id", "is_new", "n_movies")
-    profiles = profiles.agg(F.sort_array(F.collect_list("item_id")).alias("movies"))
-    firsts = profiles.selectExpr("*", "posexplode(movies) AS (place, first)")
-    keyed = firsts.selectExpr("*", "explode(slice(movies, 1, place)) AS second")
-    keyed = keyed.selectExpr("user_id", "is_new", "n_movies", "xxhash64(first, second) AS key")
-    new = materialize(keyed.where("is_new"))
-    known = materialize(thinned(keyed.where("NOT is_new"), new, "key"))
-    return _meetings(new, known, F.lit(True), slice_rows)
-
-
-def _through_movies(entries: DataFrame, min_common: int, slice_rows: int) -> DataFrame:
-    """A long new profile meets known users of either kind, and a short one only the long ones."""
-    rarer = entries.where(F.col("position") == min_common)
-    sought = F.explode(F.when(F.col("is_short"), F.lit([False])).otherwise(F.lit([False, True])))
-    new = rarer.where("is_new").withColumn("is_short", sought)
-    # Each bit that the known user lacks stands for at least one movie that is not shared.
-    lacking = (f"bit_count(bitmap[{n}] & ~other.bitmap[{n}])" for n in range(_BITMAP_WORDS))
-    unshared = " + ".join(lacking)
-    key = F.xxhash64("item_id", "is_short")
-    return _meetings(
-        new.withColumn("key", key),
-        rarer.where("NOT is_new").withColumn("key", key),
-        F.col("n_movies") - F.expr(unshared) >= min_common,
-        slice_rows,
-    )
-
-
-def _meetings(new: DataFrame, known: DataFrame, may_match: Column, slice_rows: int) -> DataFrame:
-    """The users that share a ``key``, with the id of the one that has the ``shorter`` profile."""
-    crowded = HotKeys(known, "key", slice_rows)
-    others = spread(crowded.split(known, "user_id"), crowded.join_keys)
-    others = others.select(*crowded.join_keys, F.struct(known.columns).alias("other"))
-    return others.join(crowded.replicate(new), crowded.join_keys).where(may_match).selectExpr(
-        "user_id",
-        "other.user_id AS other_user_id",
-        "if(n_movies < other.n_movies, user_id, other.user_id) AS shorter",
-    )
-
-
-def _compared(candidates: DataFrame, opinions: DataFrame, slice_rows: int) -> DataFrame:
-    """Look each movie of the shorter profile up in the longer one."""
-    sociable = HotKeys(candidates, "shorter", slice_rows)
-    own = sociable.replicate(opinions.selectExpr("user_id AS shorter", "item_id", "opinion AS own"))
-    asked = sociable.split(candidates, F.xxhash64(*_USERS)).join(own, sociable.join_keys)
-    asked = asked.withColumn("longer", F.expr("if(shorter = user_id, other_user_id, user_id)"))
-    theirs = opinions.selectExpr("user_id AS longer", "item_id", "opinion")
-    return lookup(asked, (theirs, ["longer", "item_id"])).groupBy(_USERS).agg(
-        F.count("*").alias("n_common"), F.expr("avg(abs(own - opinion)) AS mean_gap")
-    )
-
-
-def _bitmap() -> Column:
-    slot = f"pmod(hash(item_id), {64 * _BITMAP_WORDS})"
-    words = [
-        f"bit_or(if({slot} div 64 = {word}, shiftleft(1L, {slot} % 64), 0L))"
-        for word in range(_BITMAP_WORDS)
-    ]
-    return F.expr(f"array({', '.join(words)}) AS bitmap")
+def _opinions(ratings: DataFrame) -> DataFrame:
+    return ratings.dropna(subset=PAIR).groupBy(PAIR).agg(F.avg("rating").alias("opinion"))
+
+
+class _Raters:
+    """A block's opinions, sorted by movie and user. Both are numbered within the block."""
+
+    def __init__(self, block: pa.Table) -> None:
+        users, self.user_ids = pd.factorize(to_numpy(block["user_id"]))
+        movies, self._movie_ids = pd.factorize(to_numpy(block["item_id"]))
+        keys = movies * len(self.user_ids) + users
+        order = np.argsort(keys)
+        self._keys, self.users = keys[order], users[order]
+        self.opinions = to_numpy(block["opinion"])[order]
+        self.counts = np.bincount(movies)
+        self.starts = np.cumsum(self.counts) - self.counts
+
+    def movies(self, item_ids: np.ndarray) -> np.ndarray:
+        """The number of each movie, or -1 if nobody here has rated it."""
+        return pd.Index(self._movie_ids).get_indexer(item_ids)
+
+    def find(self, movies: np.ndarray, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the users have rated their movie, and those users' opinions of it."""
+        keys = movies * len(self.user_ids) + users
+        places = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
+        found = np.flatnonzero(self._keys[places] == keys)
+        return found, self.opinions[places[found]]
+
+
+def _best_matches(
+    lane: pa.Table, block: pa.Table, k: int, min_common: int
+) -> Iterator[pa.RecordBatch]:
+    """Each newcomer's ``k`` best matches within one block, for a few newcomers at a time."""
+    known = _Raters(block)
+    movies = known.movies(to_numpy(lane["item_id"]))
+    ids, opinions = to_numpy(lane["user_id"]), to_numpy(lane["opinion"])
+    order = np.lexsort((-known.counts[movies], ids))
+    order = order[movies[order] >= 0]
+    ids, movies, opinions = ids[order], movies[order], opinions[order]
+    # A newcomer goes by the first of their rows, which run from their most popular movie down.
+    firsts = np.searchsorted(ids, ids)
+    rarer = np.flatnonzero(np.arange(len(ids)) - firsts >= min_common - 1)
+    work_so_far = np.cumsum(np.bincount(firsts[rarer], known.counts[movies[rarer]]))
+    portions = work_so_far[firsts[rarer]] // _MEETINGS_AT_ONCE
+
+    for rows in filter(len, np.split(rarer, np.flatnonzero(np.diff(portions)) + 1)):
+        n_raters = known.counts[movies[rows]]
+        met = ranges(known.starts[movies[rows]], n_raters)
+        meetings = (firsts[rows] * len(known.user_ids)).repeat(n_raters) + known.users[met]
+        pairs, pair_of, n_common = np.unique(meetings, return_inverse=True, return_counts=True)
+        gaps = np.bincount(pair_of, np.abs(opinions[rows].repeat(n_raters) - known.opinions[met]))
+        own, other = np.divmod(pairs, len(known.user_ids))
+        for place in reversed(range(min_common - 1)):
+            shared, theirs = known.find(movies[own + place], other)
+            n_common[shared] += 1
+            gaps[shared] += np.abs(opinions[own[shared] + place] - theirs)
+            hopeful = np.flatnonzero(n_common + place >= min_common)
+            own, other, n_common, gaps = (one[hopeful] for one in (own, other, n_common, gaps))
+        other_ids, mean_gaps = known.user_ids[other], gaps / n_common
+        ranked = ranked_order(own, -mean_gaps, other_ids)
+        best = ranked[np.arange(len(own)) - np.searchsorted(own, own) < k]
+        yield pa.record_batch({
+            "user_id": ids[own[best]].astype(np.int64),
+            "other_user_id": other_ids[best].astype(np.int64),
+            "n_common": n_common[best],
+            "mean_gap": mean_gaps[best],
+        })

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reelrank.operators import item_based
+from reelrank.operators import item_based, like_minded
 from reelrank.operators.co_rated import OverlapLimits, co_rated_movies
 from reelrank.operators.genome import user_taste_tags
 from reelrank.operators.item_based import predict_from_neighbours
@@ -108,3 +108,14 @@ def test_a_tile_gets_a_basket_only_from_its_own_movie_on(spark, tmp_path, monkey
     found = predict_from_neighbours(data.history, data.table("score_requests"))
     assert_same_rows(found, run_sql(data.folder, expected_sql(jobs.predict_from_neighbours)))
     assert 0 < sum(sent) <= 30 * (20 + 2 * sum(range(21)))
+
+
+def test_pairs_of_like_minded_users_are_never_stored(spark, tmp_path, monkeypatch):
+    rows = everyone_rates_everything(200, 6)
+    new = [(-1 - user, *rest, 0) for user, *rest in rows if user < 50]
+    data = Dataset(spark, write_dataset(tmp_path, ratings=rows, new_ratings=new))
+    sizes, store = [], like_minded.materialize
+    monkeypatch.setattr(like_minded, "materialize", lambda t: sizes.append(t.count()) or store(t))
+    found = like_minded_users(data.history, data.arrivals)
+    assert_same_rows(found, run_sql(data.folder, expected_sql(jobs.like_minded_users)))
+    assert max(sizes) <= len(rows) + len(new)
