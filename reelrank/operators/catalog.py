@@ -33,8 +33,13 @@ def attach_counts(rows: DataFrame, stats: DataFrame) -> DataFrame:
 
 def attach_genres(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Repeat each row once for every ``genre`` of its movie."""
+    return attach_genre_lists(rows, movies).withColumn("genre", F.explode("genre"))
+
+
+def attach_genre_lists(rows: DataFrame, movies: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Add the list of the movie's genres as ``genre``. Rows of unlisted movies drop out."""
     genre_lists = movies.select("item_id", genre_array(F.col("genres")).alias("genre"))
-    return lookup(rows, (genre_lists, "item_id")).withColumn("genre", F.explode("genre"))
+    return lookup(rows, (genre_lists, "item_id"), tasks=tasks)
 
 
 def filter_min_ratings(rows: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:

@@ -6,13 +6,22 @@ from pyspark.sql import functions as F
 from reelrank.defaults import LIST_LENGTH, MIN_RATINGS
 from reelrank.functions.catalog import genre_array
 from reelrank.functions.times import utc_year
-from reelrank.operators.catalog import attach_counts, attach_genres, filter_min_ratings
+from reelrank.operators.catalog import (
+    attach_counts,
+    attach_genre_lists,
+    attach_genres,
+    filter_min_ratings,
+)
 from reelrank.operators.ranking import best_per_group
+from reelrank.operators.skew import HotKeys
 from reelrank.operators.stats import item_stats
+from reelrank.session import MAX_TASKS, part_count
 
 # 2 ** 14 registers give a sketch a standard error of 0.8% in at most 16 KiB.
 SKETCH_PRECISION = 14
 
+_RATINGS_PER_TASK = 250_000
+
 
 def top_rated_by_genre(
     ratings: DataFrame, movies: DataFrame, k: int = LIST_LENGTH, min_ratings: int = MIN_RATINGS
@@ -27,7 +36,7 @@ def top_rated_by_genre(
 def genre_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings, raters and mean rating per genre and year, and the genre's share of that year."""
     dated = _with_year(ratings)
-    trends = attach_genres(dated, movies).groupBy("genre", "rated_year").agg(
+    trends = _genres_by_user(dated, movies).groupBy("genre", "rated_year").agg(
         F.count("*").alias("n_ratings"),
         F.count_distinct("user_id").alias("n_users"),
         F.avg("rating").alias("avg_rating"),
@@ -63,6 +72,19 @@ def estimate_audiences(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _genres_by_user(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``attach_genres`` in tasks of a bounded number of ratings, with each user's together.
+
+    Scattered ratings hardly combine by user and genre, and tasks that are sized by compressed bytes
+    would each keep millions of such groups in memory. Very active users are cut into slices.
+    """
+    tasks = min(part_count(ratings.sparkSession, ratings.count(), _RATINGS_PER_TASK), MAX_TASKS)
+    active = HotKeys(ratings, "user_id")
+    listed = attach_genre_lists(ratings.withColumn("origin", F.spark_partition_id()), movies, tasks)
+    dealt = active.split(listed, F.xxhash64("item_id", "origin"))
+    return dealt.repartition(tasks, *active.join_keys).withColumn("genre", F.explode("genre"))
+
+
 def _with_year(ratings: DataFrame) -> DataFrame:
     dated = ratings.where(F.col("rated_sec").isNotNull())
     return dated.withColumn("rated_year", utc_year(F.col("rated_sec")))

@@ -68,13 +68,18 @@ class HotKeys:
 
 
 def lookup(
-    rows: DataFrame, *tables: tuple[DataFrame, Key], how: str = "inner", costly: bool = False
+    rows: DataFrame,
+    *tables: tuple[DataFrame, Key],
+    how: str = "inner",
+    costly: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join rows, however often they repeat, to tables that have one row for each value of a key.
 
     A table that is measured to be small is broadcast; otherwise the hot keys are salted. The salt
     is the partition that a row comes from, which differs among copies but not between task
-    attempts. Finding hot keys takes a scan, so ``costly`` rows are then stored first.
+    attempts. Finding hot keys takes a scan, so ``costly`` rows are then stored first. A join that
+    shuffles runs in ``tasks`` tasks if given, and else in as many as its compressed bytes call for.
     """
     is_small = [fits_broadcast(table) for table, _ in tables]
     rows = materialize(rows) if costly and not all(is_small) else rows
@@ -85,6 +90,7 @@ def lookup(
         else:
             hot = HotKeys(rows, key, LOOKUP_SLICE_ROWS)
             joined = hot.split(joined, "salt")
+            joined = joined.repartition(tasks, *hot.join_keys) if tasks else joined
             # Unhinted, Spark would go by the compressed size and might broadcast it after all.
             joined = joined.join(hot.replicate(table).hint("merge"), hot.join_keys, how)
             joined = joined.drop("slice", "n_slices")

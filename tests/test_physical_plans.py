@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.model import FactorModel
-from reelrank.operators import skew
+from reelrank.operators import genres, skew
 from reelrank.operators.ranking import top_k_per_group
 from reelrank.operators.scoring import BatchScorer, with_predictions
 from reelrank.operators.skew import HotKeys
@@ -154,3 +154,14 @@ def test_a_lookup_broadcasts_only_what_the_heap_can_hold(
     joined = skew.lookup(spark.range(199_999, 200_001), (table, "id"), how="left")
     assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
     assert_same_rows(joined, [(199_999, 399_998), (200_000, None)])
+
+
+def test_genre_trends_take_tasks_in_proportion_to_the_ratings(spark, skewed, monkeypatch, plan_of):
+    monkeypatch.setattr(genres, "_RATINGS_PER_TASK", 3000)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    movies = spark.range(60_000).selectExpr("id AS item_id", "'Drama|War' AS genres")
+    trends = genres.genre_trends(skewed.withColumn("rated_sec", F.col("item_id")), movies)
+    for key in ("user_id", "item_id"):
+        assert re.search(rf"hashpartitioning\({key}#.*, 20\)", plan_of(trends))
+    expected = [(genre, 1970, 60_000, 40_001, 1.0) for genre in ("Drama", "War")]
+    assert_same_rows(trends.drop("avg_rating"), expected)
