@@ -15,13 +15,20 @@ def ranked_order(groups: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.
     return order[np.lexsort((ids[order], tiers))]
 
 
-def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The indexes of the ``k`` highest scores."""
+def best_of(
+    scores: np.ndarray, ids: np.ndarray, k: int, kinds: np.ndarray | None = None
+) -> np.ndarray:
+    """The indexes of the ``k`` highest scores.
+
+    If ids can break a tie only within ``kinds``, up to ``k`` contenders of each kind are returned.
+    """
     if len(scores) <= k:
         return np.arange(len(scores))
     contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k] - TIE)
-    order = ranked_order(np.zeros_like(contenders), scores[contenders], ids[contenders])
-    return contenders[order[:k]]
+    groups = np.zeros_like(contenders) if kinds is None else kinds[contenders]
+    order = ranked_order(groups, scores[contenders], ids[contenders])
+    places = np.arange(len(order)) - np.searchsorted(groups[order], groups[order])
+    return contenders[order[places < k]]
 
 
 def best_per_row(scores: np.ndarray, k: int) -> np.ndarray:

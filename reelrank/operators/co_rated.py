@@ -1,8 +1,9 @@
 """Movies with overlapping audiences: the top of each row of the sparse product ``A'A``.
 
 A user's movies travel as packed baskets, never as pairs. A task gets the baskets of the raters of
-some movies, counts partners in numpy, and returns only each movie's best. Two kinds of skew get
-their own exact treatment:
+some movies, counts partners in numpy, and returns only each movie's best. Movies are numbered by
+rising audience, so one 32-bit ``code`` in a basket tells both the movie and how many rated it. Two
+kinds of skew get their own exact treatment:
 
 * A movie whose raters' baskets would overfill a task is *shared*: its raters are spread over many
   tasks, and Spark adds up their partial counts.
@@ -21,16 +22,15 @@ from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import LIST_LENGTH, MIN_RATINGS
 from reelrank.functions.hashing import hash_bucket
-from reelrank.functions.matrices import flatten, ranges
+from reelrank.functions.matrices import flatten, ranges, to_numpy
 from reelrank.functions.ties import best_of
-from reelrank.operators.ranking import best_per_group, top_k_per_group
+from reelrank.operators.ranking import best_per_group, numbered, top_k_per_group
 from reelrank.operators.ratings import rating_pairs
 from reelrank.operators.skew import by_tile, lookup, thinned
 from reelrank.session import part_count
@@ -41,8 +41,8 @@ _LISTS_PER_BATCH = 1000
 # What a tile reports of a pair: the geometric mean of the two audiences, and their overlap as the
 # masks give it and as counted in this tile's baskets.
 _COUNTS = {
-    "item_id": "BIGINT",
-    "other_item_id": "BIGINT",
+    "code": "INT",
+    "other_code": "INT",
     "size": "DOUBLE",
     "n_masked": "BIGINT",
     "n_met": "BIGINT",
@@ -55,8 +55,8 @@ class OverlapLimits:
 
     # Movies in one basket; a user with more gets several, or a bit in the mask.
     basket_movies: int = 2048
-    # Partner visits that one call counts; a movie with over a quarter of that is shared.
-    tile_work: int = 16_000_000
+    # Partner visits that one call counts; a movie with over a sixteenth of that is shared.
+    tile_work: int = 64_000_000
 
 
 def co_rated_movies(
@@ -72,13 +72,15 @@ def co_rated_movies(
     pairs = materialize(rating_pairs(ratings).distinct())
     rated = lookup(pairs, (_describe_users(pairs, k, limits), "user_id"))
     movies = materialize(_describe_movies(rated, k, min_raters, limits))
-    movies = _with_floors(movies, pairs, k)
+    movies = numbered(_with_floors(movies, pairs, k), "n_raters", "item_id")
+    movies = movies.withColumn("code", F.expr("int(number)")).drop("number")
+    audiences = _Audiences(movies)
     total_work = movies.agg(F.sum("work")).first()[0] or 0
     n_tiles = part_count(ratings.sparkSession, total_work, limits.tile_work)
 
     piece = hash_bucket(F.col("n_pieces"), F.lit("piece"), "item_id")
     entries = (
-        lookup(rated, (movies, "item_id"))
+        lookup(rated, (movies.drop("n_raters", "work", "has_busy_rater"), "item_id"))
         .withColumn("piece", piece)
         .repartition("user_id", "piece")
     )
@@ -86,17 +88,21 @@ def co_rated_movies(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
         is_whole = tile["tile"][0].as_py() < n_tiles
-        counted = _count_partners(tile, k if is_whole else None)
+        counted = _count_partners(tile, audiences, k if is_whole else None)
         for some in batched(counted, _LISTS_PER_BATCH if is_whole else 1):
             yield pa.record_batch([np.concatenate(parts) for parts in zip(*some)], list(_COUNTS))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _COUNTS.items())
     counts = by_tile(_tiles(entries, n_tiles), n_tiles).applyInArrow(count, schema)
     overlaps = (
-        counts.groupBy("item_id", "other_item_id", "size", "n_masked")
+        counts.groupBy("code", "other_code", "size", "n_masked")
         .agg((F.sum("n_met") + F.col("n_masked")).alias("n_common"))
         .withColumn("similarity", F.col("n_common") / F.col("size"))
     )
+    ids = movies.select("code", "item_id")
+    other_ids = ids.toDF("other_code", "other_item_id")
+    overlaps = lookup(overlaps, (ids, "code"), (other_ids, "other_code"), costly=True)
+    overlaps = overlaps.select("item_id", "other_item_id", "n_common", "similarity")
     best = best_per_group(overlaps, ["item_id"], F.col("similarity"), "other_item_id", k)
     return best.select("item_id", "position", "other_item_id", "n_common", "similarity")
 
@@ -131,7 +137,7 @@ def _describe_movies(rated: DataFrame, k: int, min_raters: int, limits: OverlapL
     return movies.join(smallest.select("item_id", "position"), "item_id", "left").select(
         *movies.columns,
         F.col("position").isNotNull().alias("in_all_baskets"),
-        (F.col("work") > limits.tile_work / 4).alias("shared"),
+        (F.col("work") > limits.tile_work / 16).alias("shared"),
     )
 
 
@@ -181,56 +187,85 @@ def _tiles(entries: DataFrame, n_tiles: int) -> DataFrame:
 
 
 def _packed(role: str, *more: str) -> list[Column]:
-    """A bounded group of movies as parallel arrays. Masks are left out if all of them are 0."""
-    movies = F.collect_list(F.struct("item_id", "n_raters", "mask", *more))
+    """A bounded group of movies as parallel arrays, by code. Masks are left out if all are 0."""
+    movies = F.sort_array(F.collect_list(F.struct("code", "mask", *more)))
     # Empty and not null: Spark takes quadratic time to hand a run of null arrays to Arrow.
     masks = F.when(F.bit_or("mask") != 0, movies["mask"]).otherwise(F.array())
     return [
-        movies["item_id"].alias(f"{role}_ids"),
-        movies["n_raters"].alias(f"{role}_raters"),
+        movies["code"].alias(f"{role}_codes"),
         masks.alias(f"{role}_masks"),
         *[movies[name].alias(name) for name in more],
     ]
 
 
+class _Audiences:
+    """The first code with each number of raters. Of those, n ratings allow about the root of 2n."""
+
+    def __init__(self, movies: DataFrame) -> None:
+        steps = movies.groupBy("n_raters").agg(F.min("code")).toArrow().sort_by("n_raters")
+        self._sizes, firsts = map(to_numpy, steps.columns)
+        self._firsts = np.append(firsts, np.iinfo(np.int32).max)
+
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        """The number of raters of each movie."""
+        return self._sizes[self._firsts.searchsorted(codes, side="right") - 1].astype(float)
+
+    def codes_between(self, least: float, most: float) -> np.ndarray:
+        """Where the codes of the movies with so many raters begin and end."""
+        places = [self._sizes.searchsorted(least), self._sizes.searchsorted(most, side="right")]
+        return self._firsts[places]
+
+
 class _Packed:
-    """One role's movies in a tile: the rows as small ``codes``, and what is known of each code."""
+    """One role's movies in a tile: the ``codes`` of all rows end to end, and their masks."""
 
     def __init__(self, tile: pa.Table, role: str) -> None:
-        ids, self.lengths = flatten(tile[f"{role}_ids"])
-        codes, self.ids = pd.factorize(ids)
-        self.codes = codes.astype(np.int32)
-        self.raters, self.masks = np.zeros(len(self.ids)), np.zeros(len(self.ids), np.int64)
-        self.raters[codes] = flatten(tile[f"{role}_raters"])[0]
+        self.codes, self.lengths = flatten(tile[f"{role}_codes"])
+        self.ends = np.cumsum(self.lengths)
+        self.starts = self.ends - self.lengths
         masks, n_masks = flatten(tile[f"{role}_masks"])
-        self.masks[codes[np.repeat(n_masks > 0, self.lengths)]] = masks
-
-
-def _count_partners(tile: pa.Table, k: int | None) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each movie of a tile, the ``_COUNTS`` columns of its best ``k`` partners, or of all."""
+        masked = self.codes[np.repeat(n_masks > 0, self.lengths)]
+        self._masked, places = np.unique(masked[masks != 0], return_index=True)
+        self._masks = masks[masks != 0][places]
+
+    def masks(self, codes: np.ndarray) -> np.ndarray:
+        """The mask of each movie."""
+        if not len(self._masked):
+            return np.zeros_like(codes, np.int64)
+        places = self._masked.searchsorted(codes).clip(max=len(self._masked) - 1)
+        return self._masks[places] * (self._masked[places] == codes)
+
+    def first_from(self, rows: np.ndarray, code: int) -> np.ndarray:
+        """For each of the rows, where in ``codes`` its movies from ``code`` on begin."""
+        low, high = self.starts[rows], self.ends[rows]
+        while len(unsettled := np.flatnonzero(low < high)):
+            middle = (low[unsettled] + high[unsettled]) // 2
+            below = self.codes[middle] < code
+            low[unsettled[below]], high[unsettled[~below]] = middle[below] + 1, middle[~below]
+        return low
+
+
+def _count_partners(
+    tile: pa.Table, audiences: _Audiences, k: int | None
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each movie of a tile, the ``_COUNTS`` of the partners that may be its best, or of all."""
     movies, partners = _Packed(tile, "movie"), _Packed(tile, "partner")
-    # Each basket is sorted by audience, so that the partners within a movie's reach are one run.
-    audiences, by_audience = np.unique(partners.raters, return_inverse=True)
-    keys = np.repeat(np.arange(tile.num_rows), partners.lengths) * len(audiences)
-    keys += by_audience[partners.codes]
-    order = np.argsort(keys)
-    keys, baskets = keys[order], partners.codes[order]
-    ratios = np.zeros(len(movies.ids))
-    ratios[movies.codes] = np.maximum(flatten(tile["floor"])[0] - 1e-9, 1e-100) ** 2
-    lowest = np.searchsorted(audiences, movies.raters * ratios)
-    highest = np.searchsorted(audiences, movies.raters / ratios, side="right")
-    rows_by_movie = np.repeat(np.arange(tile.num_rows), movies.lengths)[np.argsort(movies.codes)]
-    movie_starts = np.cumsum(np.bincount(movies.codes))[:-1]
-    for movie, rows in enumerate(np.split(rows_by_movie, movie_starts)):
-        reach = rows * len(audiences) + [[lowest[movie]], [highest[movie]]]
-        starts, ends = keys.searchsorted(reach)
-        met = baskets[ranges(starts, ends - starts)]
-        others, n_met = np.unique(met, return_counts=True)
-        other_ids = partners.ids[others]
-        n_masked = np.bitwise_count(partners.masks[others] & movies.masks[movie])
-        size = np.sqrt(partners.raters[others] * movies.raters[movie])
-        # One more than k, because a movie also meets itself.
-        keep = best_of((n_met + n_masked) / size, other_ids, len(others) if k is None else k + 1)
-        keep = keep[other_ids[keep] != movies.ids[movie]]
-        own_id = np.full(len(keep), movies.ids[movie])
-        yield own_id, other_ids[keep], size[keep], n_masked[keep].astype(np.int64), n_met[keep]
+    order = np.argsort(movies.codes)
+    codes, firsts = np.unique(movies.codes[order], return_index=True)
+    floors = flatten(tile["floor"])[0][order[firsts]] - 1e-9
+    rows_by_movie = np.split(np.repeat(np.arange(tile.num_rows), movies.lengths)[order], firsts[1:])
+    described = zip(codes, audiences.of(codes), movies.masks(codes), floors, rows_by_movie)
+    for code, n_raters, mask, floor, rows in described:
+        starts, ends = partners.starts[rows], partners.ends[rows]
+        if floor > 0:
+            reach = audiences.codes_between(n_raters * floor**2, n_raters / floor**2)
+            starts, ends = (partners.first_from(rows, bound) for bound in reach)
+        others, n_met = np.unique(partners.codes[ranges(starts, ends - starts)], return_counts=True)
+        n_masked = np.bitwise_count(partners.masks(others) & mask).astype(np.int64)
+        their_raters = audiences.of(others)
+        size = np.sqrt(their_raters * n_raters)
+        # One more than k, because a movie also meets itself. Codes follow ids within an audience.
+        wanted = len(others) if k is None else k + 1
+        keep = best_of((n_met + n_masked) / size, others, wanted, kinds=their_raters)
+        keep = keep[others[keep] != code]
+        yield np.full(len(keep), code), others[keep], size[keep], n_masked[keep], n_met[keep]

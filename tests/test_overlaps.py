@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reelrank.operators import item_based, like_minded
+from reelrank.operators import co_rated, item_based, like_minded
 from reelrank.operators.co_rated import OverlapLimits, co_rated_movies
 from reelrank.operators.genome import user_taste_tags
 from reelrank.operators.item_based import predict_from_neighbours
@@ -119,3 +119,19 @@ def test_pairs_of_like_minded_users_are_never_stored(spark, tmp_path, monkeypatc
     found = like_minded_users(data.history, data.arrivals)
     assert_same_rows(found, run_sql(data.folder, expected_sql(jobs.like_minded_users)))
     assert max(sizes) <= len(rows) + len(new)
+
+
+def test_a_basket_holds_one_number_for_each_movie(spark, tmp_path, monkeypatch):
+    data = Dataset(spark, write_dataset(tmp_path, ratings=everyone_rates_everything(30, 20)))
+    sent = values_sent_to_tiles(monkeypatch, co_rated)
+    found = co_rated_movies(data.history)
+    assert_same_rows(found, run_sql(data.folder, expected_sql(jobs.co_rated_movies)))
+    assert 0 < sum(sent) <= 30 * 20 * (spark.sparkContext.defaultParallelism + 2)
+
+
+def test_tied_partners_with_different_audiences_go_by_id(spark, tmp_path):
+    audiences = {1: range(25), 2: [0, 1, *range(100, 198)]}
+    audiences |= {n: [n, *range(100 * n, 100 * n + 24)] for n in range(3, 8)}
+    rows = [(user, movie, 3.0, 0) for movie, users in audiences.items() for user in users]
+    found = co_rated_movies(Dataset(spark, write_dataset(tmp_path, ratings=rows)).history, k=1)
+    assert_same_rows(found.where("item_id = 1"), [(1, 1, 2, 2, 0.04)])
