@@ -46,7 +46,7 @@ def genre_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def user_genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings and mean rating per user and genre, and the genre's share of the user's ratings."""
-    profiles = attach_genres(ratings, movies).groupBy("user_id", "genre").agg(
+    profiles = _genres_by_user(ratings, movies).groupBy("user_id", "genre").agg(
         F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating")
     )
     return _with_share(profiles, ratings, "user_id")

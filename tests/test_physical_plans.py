@@ -165,3 +165,13 @@ def test_genre_trends_take_tasks_in_proportion_to_the_ratings(spark, skewed, mon
         assert re.search(rf"hashpartitioning\({key}#.*, 20\)", plan_of(trends))
     expected = [(genre, 1970, 60_000, 40_001, 1.0) for genre in ("Drama", "War")]
     assert_same_rows(trends.drop("avg_rating"), expected)
+
+
+def test_genre_profiles_slice_a_very_active_user(spark, plan_of):
+    ratings = spark.range(300_000).selectExpr(
+        "id div 299999 AS user_id", "id % 2 AS item_id", "3D AS rating"
+    )
+    movies = spark.range(1).selectExpr("id AS item_id", "'Drama' AS genres")
+    profiles = genres.user_genre_profiles(ratings, movies)
+    assert re.search(r"hashpartitioning\(user_id#\w+, slice#", plan_of(profiles))
+    assert_same_rows(profiles, [(0, "Drama", 150_000, 3.0, 150_000 / 299_999)])
