@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from reelrank.defaults import LIST_LENGTH, MODEL_SEED
 from reelrank.functions.vectors import distance
 from reelrank.operators.search import nearest_by_cosine
+from reelrank.operators.search.passes import SearchLimits
 from reelrank.sources.scratch import materialize
 
 TASTE_CLUSTERS = 10
+# Long vectors visit nearly every cell, and are copied once for each tile that they take part in.
+# Tiles of 64 MiB a side keep those copies few.
+LONG_VECTOR_LIMITS = SearchLimits(tile_values=2**23)
 
 
 def nearest_neighbours(
@@ -20,6 +24,7 @@ def nearest_neighbours(
     neighbour_column: str,
     k: int = LIST_LENGTH,
     recall: float = 1.0,
+    limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
     """For each id with ``features``, the ``k`` other ids among the candidates with the top cosine.
 
@@ -31,6 +36,7 @@ def nearest_neighbours(
         candidates.select(key.alias("candidate_id"), vector),
         k,
         recall,
+        limits,
     )
     return hits.toDF(id_column, "position", neighbour_column, "similarity")
 

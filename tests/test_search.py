@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.defaults import RECALL
-from reelrank.operators.search import SearchLimits, nearest_by_cosine, top_inner_products
+from reelrank.operators.search import SearchLimits, nearest_by_cosine, passes, top_inner_products
 from reelrank.operators.search.block import Block
+from reelrank.operators.similarity import LONG_VECTOR_LIMITS
 from tests.brute_force import best_lists
 from tests.support import assert_same_rows, rows_of
 
@@ -131,3 +132,10 @@ def test_approximate_cosines_skip_cells_and_reach_their_recall(spark):
     exact = best_lists(vectors, vectors, 10, cosine=True)
     assert len({(query, other) for query, _, other, _ in found if query != other}) == len(exact)
     assert 0.9 <= recall(found, exact) < 1
+
+
+def test_a_cell_of_long_vectors_is_copied_only_for_full_lanes(spark):
+    visits, members = (spark.range(n).selectExpr("0 AS cell") for n in (90_000, 30_000))
+    tile_rows = LONG_VECTOR_LIMITS.tile_values // 128
+    grid, _ = passes._plan_tiles(visits, members, tile_rows, square=True)
+    assert_same_rows(grid.select("n_blocks", "n_lanes"), [(1, 3)])
