@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.model import FactorModel
 from reelrank.operators import genres, skew
 from reelrank.operators.ranking import top_k_per_group
+from reelrank.operators.recommend import recommend_for_users
 from reelrank.operators.scoring import BatchScorer, with_predictions
 from reelrank.operators.skew import HotKeys
 from reelrank.plans import all_jobs, expected_sql
@@ -175,3 +176,15 @@ def test_genre_profiles_slice_a_very_active_user(spark, plan_of):
     profiles = genres.user_genre_profiles(ratings, movies)
     assert re.search(r"hashpartitioning\(user_id#\w+, slice#", plan_of(profiles))
     assert_same_rows(profiles, [(0, "Drama", 150_000, 3.0, 150_000 / 299_999)])
+
+
+def test_lists_are_not_shuffled_for_the_titles_of_a_large_pool(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    vectors = spark.range(1, 500).selectExpr("id", "array(float(id)) AS features")
+    model = FactorModel(vectors.toDF("user_id", "features"), vectors.toDF("item_id", "features"), 1)
+    movies = vectors.selectExpr("id AS item_id", "string(id) AS title")
+    stats = vectors.selectExpr("id AS item_id", "30L AS n_ratings", "3D AS avg_rating")
+    rated = vectors.selectExpr("id AS user_id", "499L AS item_id")
+    lists = recommend_for_users(model, None, rated, movies, stats, k=1)
+    assert "hashpartitioning" not in plan_of(lists)
+    assert_same_rows(lists, [(user, 1, 498, "498", 498.0 * user, 30) for user in range(1, 500)])

@@ -139,3 +139,16 @@ def test_a_cell_of_long_vectors_is_copied_only_for_full_lanes(spark):
     tile_rows = LONG_VECTOR_LIMITS.tile_values // 128
     grid, _ = passes._plan_tiles(visits, members, tile_rows, square=True)
     assert_same_rows(grid.select("n_blocks", "n_lanes"), [(1, 3)])
+
+
+def test_queries_that_the_head_settles_are_not_merged_again(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    queries, candidates = smooth_vectors(rng, 200, 2), smooth_vectors(rng, 1000, 2)
+    excluded = {(0, candidate) for candidate in range(10, 1000)} | {(1, 5)}
+    merged, merge = [], passes.merge_hits
+    monkeypatch.setattr(passes, "merge_hits", lambda hits, k: merged.append(hits) or merge(hits, k))
+    hits = top_inner_products(
+        *frames(spark, queries, candidates), 7, pair_frame(spark, excluded), limits=TIGHT
+    )
+    assert_same_rows(hits, best_lists(queries, candidates, 7, excluded))
+    assert 0 < merged[0].select("query_id").distinct().count() < 20
