@@ -12,7 +12,7 @@ from reelrank.model import AlsParams, FactorModel
 from reelrank.operators.ranking import numbered
 from reelrank.operators.ridge import fit_ridge, sparse_rows, with_folds
 from reelrank.operators.scoring import with_predictions
-from reelrank.operators.skew import lookup
+from reelrank.operators.skew import lookup, lookup_by_demand
 from reelrank.operators.stats import item_stats, with_item_stats
 from reelrank.operators.training import train_als
 from reelrank.schemas import PAIR
@@ -85,7 +85,8 @@ def predict_with_side_data(
     mean = (MIN_STARS + MAX_STARS) / 2 if mean is None else mean
     qualities = materialize(_movie_qualities(stats, movies, scores, mean))
     generosity = F.sum(F.col("rating") - F.col("quality")) / (F.count("*") + PRIOR_RATINGS)
-    generosities = lookup(ratings, (qualities, "item_id")).groupBy("user_id").agg(
+    rated = lookup_by_demand(ratings, qualities, "item_id", "n_ratings")
+    generosities = rated.groupBy("user_id").agg(
         F.count("*").alias("n_given"), generosity.alias("generosity")
     )
     fitted = train_als(ratings, params)

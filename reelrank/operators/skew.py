@@ -97,6 +97,24 @@ def lookup(
     return joined.drop("salt")
 
 
+def lookup_by_demand(rows: DataFrame, table: DataFrame, key: str, demand: str) -> DataFrame:
+    """``lookup`` in a table whose column ``demand`` counts the rows that have each key.
+
+    As many of the most wanted keys as fit are broadcast, and only the other keys' rows shuffled.
+    """
+    size = F.expr(f"sum({_ROW_OVERHEAD} + {_row_bytes(table.schema)})")
+    room = broadcast_limit(table.sparkSession)
+    # Counts that add up to n take about the root of 2n different values at most.
+    for count, n_bytes in sorted(table.groupBy(demand).agg(size).collect(), reverse=True):
+        room -= n_bytes
+        if room < 0:
+            is_wanted = F.col(demand) > count
+            wanted = F.broadcast(table.where(is_wanted))
+            rest = lookup(rows.join(wanted, key, "left_anti"), (table.where(~is_wanted), key))
+            return rows.join(wanted, key).unionByName(rest)
+    return rows.join(F.broadcast(table), key)
+
+
 class LookupTable:
     """A table with one row for each value of ``key``, which batch after batch is joined to.
 

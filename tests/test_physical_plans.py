@@ -188,3 +188,12 @@ def test_lists_are_not_shuffled_for_the_titles_of_a_large_pool(spark, monkeypatc
     lists = recommend_for_users(model, None, rated, movies, stats, k=1)
     assert "hashpartitioning" not in plan_of(lists)
     assert_same_rows(lists, [(user, 1, 498, "498", 498.0 * user, 30) for user in range(1, 500)])
+
+
+def test_only_the_rows_of_rare_keys_take_the_shuffled_lookup(spark, skewed, monkeypatch):
+    counts, left_over, lookup = skewed.groupBy("item_id").count(), [], skew.lookup
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(skew, "lookup", lambda *args: left_over.append(args[0]) or lookup(*args))
+    found = skew.lookup_by_demand(skewed, counts, "item_id", "count")
+    assert_same_rows(found, skewed.join(counts, "item_id"))
+    assert [rows.count() for rows in left_over] == [39_999]
