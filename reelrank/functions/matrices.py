@@ -49,6 +49,32 @@ def from_bytes(value: pa.BinaryScalar) -> list[np.ndarray]:
     return [to_numpy(column.values) for column in row.columns]
 
 
+def to_planes(*arrays: np.ndarray) -> bytes:
+    """``to_bytes`` for flat arrays and matrices, with the like bytes of a column side by side.
+
+    Signs, exponents and the high bytes of ids vary little, so they compress well once together.
+    """
+    parts = []
+    for array in map(np.ascontiguousarray, arrays):
+        planes = (array if array.ndim > 1 else array[:, None]).view(np.uint8)
+        parts += [np.int64(array.shape), array.ravel()[:0]]
+        parts += [planes[:, byte :: array.itemsize].T.ravel() for byte in range(array.itemsize)]
+    return to_bytes(*parts)
+
+
+def from_planes(value: pa.BinaryScalar) -> list[np.ndarray]:
+    """The inverse of ``to_planes``."""
+    arrays, parts = [], iter(from_bytes(value))
+    for shape in parts:
+        array = np.empty(shape, next(parts).dtype)
+        planes = (array if array.ndim > 1 else array[:, None]).view(np.uint8)
+        for byte in range(array.itemsize):
+            plane = planes[:, byte :: array.itemsize].T
+            plane[:] = next(parts).reshape(plane.shape)
+        arrays.append(array)
+    return arrays
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs ``start, start + 1, ...`` of the given lengths, end to end."""
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)

@@ -1,4 +1,8 @@
-"""Fitting factor models with MLlib's alternating least squares, for ids of any size."""
+"""Fitting factor models with MLlib's alternating least squares, for ids of any size.
+
+MLlib needs many blocks for a large table, and copies a vector to most of them in every iteration.
+There it draws only the random start, and ``packed_fit`` takes the same steps to the same model.
+"""
 
 import gc
 import math
@@ -13,7 +17,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.hashing import hash_bucket
 from reelrank.model import AlsParams, FactorModel
 from reelrank.operators.least_squares import fit_by_sums
-from reelrank.operators.ratings import add_ratings, rating_pairs
+from reelrank.operators.packed_fit import alternate_packed
+from reelrank.operators.ratings import add_ratings, raters, rating_pairs
 from reelrank.operators.skew import lookup
 from reelrank.operators.stats import ratings_per_id, stack_sides
 from reelrank.schemas import PAIR, TRIPLE
@@ -23,6 +28,9 @@ from reelrank.sources.scratch import materialize
 # MLlib keeps a block of ratings in one task's memory, at 8 bytes each.
 MAX_BLOCK_RATINGS = 20_000_000
 
+# From this size on, packing the ratings saves more than its further Spark jobs cost.
+_PACKED_RATINGS = 2_000_000
+
 # An id with this many ratings, and more than an average block, holds up every iteration.
 _HOT_RATINGS = 1_000_000
 
@@ -46,8 +54,8 @@ class Trainer:
     """Ratings prepared once for any number of fits, on all of their rows or on parts.
 
     MLlib takes 32-bit ids, so users and movies are given codes, and models are translated back.
-    ``ratings`` has the given columns plus the codes. With ``reuse`` it is a scratch table, which
-    pays off from the second fit on.
+    ``ratings`` has the given columns, plus the codes unless it is large enough to be packed. With
+    ``reuse`` it is a scratch table, which pays off from the second fit on.
     """
 
     def __init__(self, ratings: DataFrame, reuse: bool = True) -> None:
@@ -57,13 +65,14 @@ class Trainer:
         self._n_ratings = both_sides // 2
         self._users = ids.where("side = 'user'").selectExpr("id AS user_id", "code AS user_code")
         self._movies = ids.where("side = 'movie'").selectExpr("id AS item_id", "code AS item_code")
-        ratings = lookup(
-            ratings.dropna(subset=PAIR),
-            (self._users, "user_id"),
-            (self._movies.where("item_code < 0"), "item_id"),
-            how="left",
-            tasks=min(part_count(ids.sparkSession, self._n_ratings, _RATINGS_PER_JOIN), MAX_TASKS),
-        ).withColumn("item_code", F.coalesce("item_code", _own_code(F.col("item_id"))))
+        self._movie_counts = ids.where("side = 'movie'").selectExpr("id AS item_id", "n_ratings")
+        self._packed = self._n_ratings >= _PACKED_RATINGS
+        ratings = ratings.dropna(subset=PAIR)
+        if self._packed:
+            # Packing splits a hot movie, so only a user can hold up the iterations.
+            self._busiest = ids.where("side = 'user'").agg(F.max("n_ratings")).first()[0]
+        else:
+            ratings = self._coded(ratings)
         self.ratings = materialize(ratings) if reuse else ratings
 
     @property
@@ -83,7 +92,10 @@ class Trainer:
             self._check_for_mllib()
             movie_blocks = params.num_blocks or block_count(n_ratings, _MOVIE_BLOCKS)
             params = replace(params, num_blocks=params.num_blocks or block_count(n_ratings))
-            users, movies = self._fit_by_mllib(rows, params, movie_blocks)
+            if self._packed:
+                users, movies = self._fit_packed(rows, n_ratings, params)
+            else:
+                users, movies = self._fit_by_mllib(rows, params, movie_blocks)
             if n_ratings >= _LARGE_FIT_RATINGS:
                 _free_unused_shuffles(rows.sparkSession)
         return FactorModel(
@@ -93,6 +105,27 @@ class Trainer:
             {**asdict(params), "n_trained": n_ratings},
         )
 
+    def _coded(self, ratings: DataFrame) -> DataFrame:
+        tasks = part_count(ratings.sparkSession, self._n_ratings, _RATINGS_PER_JOIN)
+        return lookup(
+            ratings,
+            (self._users, "user_id"),
+            (self._movies.where("item_code < 0"), "item_id"),
+            how="left",
+            tasks=min(tasks, MAX_TASKS),
+        ).withColumn("item_code", F.coalesce("item_code", _own_code(F.col("item_id"))))
+
+    def _fit_packed(self, rows: DataFrame, n_ratings: int, params: AlsParams) -> list[DataFrame]:
+        """The vectors that ``_fit_by_mllib`` would give, from the same random start."""
+        users = self._users.join(raters(rows), "user_id", "left_semi")
+        # The start depends on the users' codes alone, so one rating for each is enough to draw it.
+        stand_ins = users.selectExpr("user_code", "user_code AS item_code", "1F AS rating")
+        drawn = _estimator(params, params.num_blocks).setMaxIter(0).fit(_planned_once(stand_ins))
+        start = drawn.userFactors.join(self._users, F.col("id") == F.col("user_code"))
+        return alternate_packed(
+            rows, n_ratings, self._movie_counts, start, params, _CHECKPOINT_INTERVAL
+        )
+
     def _fit_by_mllib(
         self, rows: DataFrame, params: AlsParams, movie_blocks: int
     ) -> list[DataFrame]:

@@ -115,7 +115,7 @@ def user_blocks(ratings: DataFrame, params: AlsParams) -> Iterator[UserBlocks]:
         F.count("*"), F.sum(rows.rating * rows.rating), F.approx_count_distinct("item_id", 0.02)
     ).first()
     n_user_blocks = max(_USER_BLOCKS, math.ceil(n_ratings / _MAX_BLOCK_RATINGS))
-    n_movie_blocks = max(_MOVIE_BLOCKS, math.ceil(n_movies * _n_sums(params) / _MAX_BLOCK_SUMS))
+    n_movie_blocks = movie_block_count(n_movies, params)
     tile = hash_bucket(n_user_blocks, "user_id") * n_movie_blocks
     tiles = (
         rows.mapInArrow(_combined, "user_id BIGINT, item_id BIGINT, n BIGINT, total DOUBLE")
@@ -134,6 +134,11 @@ def user_blocks(ratings: DataFrame, params: AlsParams) -> Iterator[UserBlocks]:
         yield UserBlocks(tiles, n_user_blocks, n_movie_blocks, n_ratings, squares, params)
 
 
+def movie_block_count(n_movies: int, params: AlsParams) -> int:
+    """Enough blocks of movies for a task to hold the sums of one."""
+    return max(_MOVIE_BLOCKS, math.ceil(n_movies * n_sums(params) / _MAX_BLOCK_SUMS))
+
+
 def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the repeats of a pair that lie close together, so that a mass of them shrinks."""
     for batch in batches:
@@ -150,12 +155,12 @@ def _packed_tile(
         return
     rows = pa.Table.from_batches(batches)
     user_block, movie_block = divmod(rows["tile"][0].as_py(), n_movie_blocks)
-    (user_ids, user), (item_ids, movie) = (_numbered(to_numpy(rows[key])) for key in PAIR)
+    (user_ids, user), (item_ids, movie) = (numbered(to_numpy(rows[key])) for key in PAIR)
     n, total = (_narrowed(to_numpy(rows[name])) for name in ("n", "total"))
     cells = _Cells(user, movie, n, total).take(np.argsort(user))
     is_popular = np.bincount(movie) > _FEW_RATERS
     rare = cells.take(~is_popular[cells.movie])
-    senders, sender = _numbered(rare.user)
+    senders, sender = numbered(rare.user)
     yield pa.record_batch({
         "user_block": pa.array([user_block], pa.int32()),
         "movie_block": pa.array([movie_block], pa.int32()),
@@ -183,13 +188,13 @@ def _solved_users(
     user_ids = np.unique(np.concatenate([ids for ids, _ in parts]))
     owners = [np.searchsorted(user_ids, ids)[cells.user] for ids, cells in parts]
     users = np.empty((len(user_ids), params.rank))
-    for some in _slices(len(user_ids), _IDS_AT_ONCE):
-        sums = np.zeros((_n_sums(params), some.stop - some.start))
+    for some in slices(len(user_ids), _IDS_AT_ONCE):
+        sums = np.zeros((n_sums(params), some.stop - some.start))
         for (_, cells), owner, vectors in zip(parts, owners, np.split(movies, n_movies.cumsum())):
             theirs = slice(*np.searchsorted(owner, [some.start, some.stop]))
             rated = cells.take(theirs)
             _add_sums(sums, owner[theirs] - some.start, vectors[rated.movie], rated)
-        users[some], _ = _solutions(sums, params)
+        users[some], _ = solutions(sums, params)
     return user_ids, users
 
 
@@ -199,8 +204,8 @@ def _shares(tiles: pa.Table, copies: pa.Table, params: AlsParams) -> pa.Table:
     numbers = []
     for ids, is_popular, senders, *columns in map(from_bytes, tiles["cells"]):
         cells, vectors = _Cells(*columns), users[np.searchsorted(user_ids, ids)]
-        sums, places = np.zeros((_n_sums(params), is_popular.sum())), is_popular.cumsum() - 1
-        for some in _slices(len(cells.n), _CELLS_AT_ONCE):
+        sums, places = np.zeros((n_sums(params), is_popular.sum())), is_popular.cumsum() - 1
+        for some in slices(len(cells.n), _CELLS_AT_ONCE):
             rated = cells.take(some).take(is_popular[cells.movie[some]])
             _add_sums(sums, places[rated.movie], vectors[rated.user], rated)
         numbers.append(to_bytes(sums.ravel(), vectors[senders].ravel()))
@@ -209,7 +214,7 @@ def _shares(tiles: pa.Table, copies: pa.Table, params: AlsParams) -> pa.Table:
 
 def _movie_rows(batches: Iterator[pa.RecordBatch], params: AlsParams) -> Iterator[pa.RecordBatch]:
     """Add up the shares of a block's movies as they arrive, and solve for those movies."""
-    item_ids, sums = np.empty(0, np.int64), [np.empty(0)] * _n_sums(params)
+    item_ids, sums = np.empty(0, np.int64), [np.empty(0)] * n_sums(params)
     wanted: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, rare, numbers in zip(batch["user_block"], batch["rare"], batch["numbers"]):
@@ -229,8 +234,8 @@ def _movie_rows(batches: Iterator[pa.RecordBatch], params: AlsParams) -> Iterato
     movie = np.concatenate([np.searchsorted(item_ids, ids) for ids in wanted.values()])
     blocks = np.repeat(np.int32(list(wanted)), [len(ids) for ids in wanted.values()])
     blocks = to_lists(blocks[np.argsort(movie, kind="stable")], np.bincount(movie))
-    for some in _slices(len(item_ids), _IDS_AT_ONCE):
-        vectors, explained = _solutions(np.array([term[some] for term in sums]), params)
+    for some in slices(len(item_ids), _IDS_AT_ONCE):
+        vectors, explained = solutions(np.array([term[some] for term in sums]), params)
         yield pa.record_batch({
             "item_id": item_ids[some],
             "features": from_matrix(vectors),
@@ -239,7 +244,8 @@ def _movie_rows(batches: Iterator[pa.RecordBatch], params: AlsParams) -> Iterato
         })
 
 
-def _n_sums(params: AlsParams) -> int:
+def n_sums(params: AlsParams) -> int:
+    """How many numbers make up the normal equations of one id."""
     return 1 + params.rank + params.rank * (params.rank + 1) // 2
 
 
@@ -255,7 +261,7 @@ def _add_sums(
         term += np.bincount(owner, left * right, len(term))
 
 
-def _solutions(sums: np.ndarray, params: AlsParams) -> tuple[np.ndarray, np.ndarray]:
+def solutions(sums: np.ndarray, params: AlsParams) -> tuple[np.ndarray, np.ndarray]:
     """The best vector for each column of sums, and what it takes off the squared ratings."""
     rank = params.rank
     penalty, moments, products = params.reg_param * sums[0], sums[1 : rank + 1].T, sums[rank + 1 :]
@@ -267,7 +273,8 @@ def _solutions(sums: np.ndarray, params: AlsParams) -> tuple[np.ndarray, np.ndar
     return vectors, (vectors * (moments + penalty[:, None] * vectors)).sum(axis=1)
 
 
-def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in rising order, and the place of each given id among them."""
     distinct, places = np.unique(ids, return_inverse=True)
     return distinct, places.astype(np.int32)
 
@@ -278,5 +285,6 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
     return single if (single == values).all() else values
 
 
-def _slices(length: int, step: int) -> Iterator[slice]:
+def slices(length: int, step: int) -> Iterator[slice]:
+    """Consecutive slices of at most ``step`` places that cover ``length``."""
     return (slice(start, min(start + step, length)) for start in range(0, length, step))
