@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.matrices import from_planes, to_planes
 from reelrank.model import AlsParams
-from reelrank.operators import packed_fit, training
+from reelrank.operators import packed_fit, training, tuning
 from reelrank.operators.training import Trainer, train_als
-from tests.support import vectors
+from reelrank.sources.scratch import materialize
+from tests.support import assert_same_rows, vectors
 
 QUICK = AlsParams(rank=3, max_iter=2)
 
@@ -67,3 +68,14 @@ def test_packing_refuses_a_null_rating(ratings, monkeypatch):
     pack_everything(monkeypatch)
     with pytest.raises(PythonException, match="rating must not be null"):
         train_als(ratings.withColumn("rating", F.expr("nullif(rating, 0.5D)")), QUICK)
+
+
+def test_a_large_backtest_stores_no_copy_of_the_ratings(ratings, monkeypatch):
+    dated = ratings.withColumn("rated_sec", F.expr("if(rating < 4, 0, 40000000)"))
+    expected, stored = tuning.backtest_by_year(dated, QUICK), []
+    pack_everything(monkeypatch)
+    monkeypatch.setattr(
+        training, "materialize", lambda rows: stored.extend(rows.columns) or materialize(rows)
+    )
+    assert_same_rows(tuning.backtest_by_year(dated, QUICK), expected, tolerance=1e-6)
+    assert stored and "rating" not in stored
