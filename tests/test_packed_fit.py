@@ -79,3 +79,11 @@ def test_a_large_backtest_stores_no_copy_of_the_ratings(ratings, monkeypatch):
     )
     assert_same_rows(tuning.backtest_by_year(dated, QUICK), expected, tolerance=1e-6)
     assert stored and "rating" not in stored
+
+
+def test_fits_that_share_the_cores_take_fewer_blocks(ratings, monkeypatch):
+    made, layout = [], packed_fit._layout
+    pack_everything(monkeypatch)
+    monkeypatch.setattr(packed_fit, "_layout", lambda *args: made.append(layout(*args)) or made[-1])
+    assert_same_model(Trainer(ratings).fit(QUICK), train_als(ratings, QUICK))
+    assert [(one.user_blocks, one.movie_blocks) for one in made] == [(4, 2), (8, 3)]
