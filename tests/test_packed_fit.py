@@ -12,6 +12,8 @@ from reelrank.functions.matrices import from_planes, to_planes
 from reelrank.model import AlsParams
 from reelrank.operators import packed_fit, training, tuning
 from reelrank.operators.training import Trainer, train_als
+from reelrank.plans import all_jobs
+from reelrank.sources.models import load_model
 from reelrank.sources.scratch import materialize
 from tests.support import assert_same_rows, vectors
 
@@ -87,3 +89,21 @@ def test_fits_that_share_the_cores_take_fewer_blocks(ratings, monkeypatch):
     monkeypatch.setattr(packed_fit, "_layout", lambda *args: made.append(layout(*args)) or made[-1])
     assert_same_model(Trainer(ratings).fit(QUICK), train_als(ratings, QUICK))
     assert [(one.user_blocks, one.movie_blocks) for one in made] == [(4, 2), (8, 3)]
+
+
+def assert_packing_changes_nothing(job, saved_in, spark, folder, out, monkeypatch):
+    def run(name):
+        rows = all_jobs()[job](spark, folder, f"{out}/{name}", params=QUICK)
+        return rows.drop("features").toArrow(), load_model(spark, f"{out}/{name}/{saved_in}")
+
+    expected_rows, expected_model = run("plain")
+    pack_everything(monkeypatch)
+    rows, model = run("packed")
+    assert rows.num_rows
+    assert_same_rows(rows, expected_rows, tolerance=1e-5)
+    assert_same_model(model, expected_model)
+
+
+def test_a_packed_model_serves_the_same_answers(spark, datasets, tmp_path, monkeypatch):
+    arguments = spark, datasets["odd"], tmp_path, monkeypatch
+    assert_packing_changes_nothing("serve_from_saved_model", "model", *arguments)
