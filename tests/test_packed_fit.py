@@ -107,3 +107,10 @@ def assert_packing_changes_nothing(job, saved_in, spark, folder, out, monkeypatc
 def test_a_packed_model_serves_the_same_answers(spark, datasets, tmp_path, monkeypatch):
     arguments = spark, datasets["odd"], tmp_path, monkeypatch
     assert_packing_changes_nothing("serve_from_saved_model", "model", *arguments)
+
+
+def test_packing_gives_the_implicit_model_of_mllib(ratings, monkeypatch):
+    strengths = ratings.withColumn("rating", F.round("rating") - 2)
+    expected = training.train_implicit_als(strengths, replace(QUICK, alpha=4.0))
+    pack_everything(monkeypatch)
+    assert_same_model(training.train_implicit_als(strengths, replace(QUICK, alpha=4.0)), expected)
