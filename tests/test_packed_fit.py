@@ -114,3 +114,8 @@ def test_packing_gives_the_implicit_model_of_mllib(ratings, monkeypatch):
     expected = training.train_implicit_als(strengths, replace(QUICK, alpha=4.0))
     pack_everything(monkeypatch)
     assert_same_model(training.train_implicit_als(strengths, replace(QUICK, alpha=4.0)), expected)
+
+
+def test_a_packed_model_is_saved_and_reloaded(spark, datasets, tmp_path, monkeypatch):
+    arguments = spark, datasets["odd"], tmp_path, monkeypatch
+    assert_packing_changes_nothing("train_and_save_model", "model", *arguments)
