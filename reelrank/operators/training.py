@@ -61,8 +61,10 @@ class Trainer:
 
     def __init__(self, ratings: DataFrame, reuse: bool = True, cheap: bool = False) -> None:
         ids = materialize(_with_codes(ratings_per_id(ratings)))
-        totals = ids.agg(F.sum("n_ratings"), F.max("n_ratings"), F.max(F.abs("code"))).first()
-        both_sides, self._busiest, self._last_code = (total or 0 for total in totals)
+        totals = ids.agg(
+            F.sum("n_ratings"), F.max("n_ratings"), F.max(F.abs("code")), F.count_if(F.isnull("id"))
+        ).first()
+        both_sides, self._busiest, self._last_code, self._null_ids = (n or 0 for n in totals)
         self._n_ratings = both_sides // 2
         self._users = ids.where("side = 'user'").selectExpr("id AS user_id", "code AS user_code")
         self._movies = ids.where("side = 'movie'").selectExpr("id AS item_id", "code AS item_code")
@@ -118,7 +120,10 @@ class Trainer:
 
     def _fit_packed(self, rows: DataFrame, n_ratings: int, params: AlsParams) -> list[DataFrame]:
         """The vectors that ``_fit_by_mllib`` would give, from the same random start."""
-        users = self._users.join(raters(rows), "user_id", "left_semi")
+        users = self._users
+        # Only if rows are left out can a user be without any.
+        if rows is not self.ratings or self._null_ids:
+            users = users.join(raters(rows), "user_id", "left_semi")
         # The start depends on the users' codes alone, so one rating for each is enough to draw it.
         stand_ins = users.selectExpr("user_code", "user_code AS item_code", "1F AS rating")
         drawn = _estimator(params, params.num_blocks).setMaxIter(0).fit(_planned_once(stand_ins))

@@ -119,3 +119,16 @@ def test_packing_gives_the_implicit_model_of_mllib(ratings, monkeypatch):
 def test_a_packed_model_is_saved_and_reloaded(spark, datasets, tmp_path, monkeypatch):
     arguments = spark, datasets["odd"], tmp_path, monkeypatch
     assert_packing_changes_nothing("train_and_save_model", "model", *arguments)
+
+
+def test_a_packed_fit_of_all_rows_does_not_list_its_raters_again(ratings, monkeypatch):
+    pack_everything(monkeypatch)
+    monkeypatch.setattr(training, "raters", None)
+    assert train_als(ratings, QUICK).user_factors.count() == 211
+
+
+def test_rows_without_an_id_do_not_shift_the_packed_start(spark, ratings, monkeypatch):
+    ratings = ratings.union(spark.sql("VALUES (5, NULL, 1D), (NULL, 5, 2D)"))
+    expected = train_als(ratings, QUICK)
+    pack_everything(monkeypatch)
+    assert_same_model(train_als(ratings, QUICK), expected)
