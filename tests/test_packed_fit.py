@@ -132,3 +132,8 @@ def test_rows_without_an_id_do_not_shift_the_packed_start(spark, ratings, monkey
     expected = train_als(ratings, QUICK)
     pack_everything(monkeypatch)
     assert_same_model(train_als(ratings, QUICK), expected)
+
+
+def test_a_packed_fit_gives_the_new_user_the_same_lists(spark, datasets, tmp_path, monkeypatch):
+    arguments = spark, datasets["odd"], tmp_path, monkeypatch
+    assert_packing_changes_nothing("recommend_new_user", "release", *arguments)
