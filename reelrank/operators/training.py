@@ -19,7 +19,7 @@ from reelrank.model import AlsParams, FactorModel
 from reelrank.operators.least_squares import fit_by_sums
 from reelrank.operators.packed_fit import alternate_packed
 from reelrank.operators.ratings import add_ratings, raters, rating_pairs
-from reelrank.operators.skew import lookup
+from reelrank.operators.skew import lookup, without_local_copies
 from reelrank.operators.stats import ratings_per_id, stack_sides
 from reelrank.schemas import PAIR, TRIPLE
 from reelrank.session import MAX_TASKS, map_concurrently, part_count
@@ -37,7 +37,7 @@ _HOT_RATINGS = 1_000_000
 _MAX_CODE = 2**31 - 1
 _CODE_FACTOR = 1_327_217_885
 _CODE_BUCKETS = 4099
-# As many as a task can sort without spilling when it joins them to their codes.
+# As many as a task can sort without spilling when it joins them to their codes or drops repeats.
 _RATINGS_PER_JOIN = 2_000_000
 _RATINGS_PER_BLOCK_PAIR = 25_000
 # Every iteration copies a vector to each block of the other side in which it has a rating, so more
@@ -168,8 +168,14 @@ def retrain_with_ratings(
 
 
 def interactions(ratings: DataFrame) -> DataFrame:
-    """Who rated what, as ratings of strength 1: stars and repeats are dropped."""
-    return rating_pairs(ratings).distinct().withColumn("rating", F.lit(1.0))
+    """Who rated what, as ratings of strength 1: stars and repeats are dropped.
+
+    The pairs come in order, so that they store compactly and counts by user combine before they
+    are shuffled. Ranges of pairs also split a very active user. ``ratings`` is scanned three times.
+    """
+    tasks = min(part_count(ratings.sparkSession, ratings.count(), _RATINGS_PER_JOIN), MAX_TASKS)
+    pairs = without_local_copies(rating_pairs(ratings)).repartitionByRange(tasks, *PAIR).distinct()
+    return pairs.sortWithinPartitions(*PAIR).withColumn("rating", F.lit(1.0))
 
 
 def train_implicit_als(observed: DataFrame, params: AlsParams = AlsParams()) -> FactorModel:
