@@ -137,3 +137,19 @@ def test_rows_without_an_id_do_not_shift_the_packed_start(spark, ratings, monkey
 def test_a_packed_fit_gives_the_new_user_the_same_lists(spark, datasets, tmp_path, monkeypatch):
     arguments = spark, datasets["odd"], tmp_path, monkeypatch
     assert_packing_changes_nothing("recommend_new_user", "release", *arguments)
+
+
+@pytest.mark.parametrize("id_type", ["int", "bigint"])
+def test_the_start_reaches_its_blocks_without_a_join(ratings, monkeypatch, id_type):
+    ids = (f"{id_type}({key} % 100003) AS {key}" for key in ("user_id", "item_id"))
+    ratings = ratings.selectExpr(*ids, "rating")
+    expected, joined, join = train_als(ratings, QUICK), [], type(ratings).join
+
+    def noted_join(left, right, *args):
+        joined.extend(left.columns + right.columns)
+        return join(left, right, *args)
+
+    pack_everything(monkeypatch)
+    monkeypatch.setattr(type(ratings), "join", noted_join)
+    assert_same_model(train_als(ratings, QUICK), expected)
+    assert joined and "features" not in joined
