@@ -1,5 +1,6 @@
 """Serving from a large model stores and shuffles little beyond its answers."""
 
+import re
 from functools import partial
 
 import pytest
@@ -9,7 +10,7 @@ from reelrank.operators import ranking, recommend, skew
 from reelrank.operators.search import SearchLimits, inner_product, top_inner_products
 from reelrank.plans.serving.jobs import serve_predictions
 from reelrank.sources.scratch import materialize
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 N_IDS = 300
 
@@ -62,3 +63,20 @@ def test_only_long_groups_take_the_distributed_sort(spark, monkeypatch):
     )
     assert_same_rows(ranking.with_positions(rows, "user_id", ["x"], 10), expected)
     assert sizes == [100]
+
+
+@pytest.mark.parametrize(
+    ("for_one", "for_all"),
+    [
+        (recommend.recommend_for_user, recommend.recommend_for_users),
+        (recommend.scenarios_for_user, recommend.recommend_scenarios),
+    ],
+)
+def test_one_users_lists_shuffle_no_vectors(spark, inputs, capsys, for_one, for_all):
+    model, *tables = inputs
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lists = for_one(model, 5, *tables)
+        lists.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("features" in columns for columns in shuffled)
+    assert_same_rows(lists, for_all(model, None, *tables).where("user_id = 5"))
